@@ -1,6 +1,7 @@
 """Dates held as text, and record times held as zone-less UTC timestamps."""
 
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -71,8 +72,8 @@ def micros_in(span: timedelta) -> int:
 
 
 def interval(span: timedelta) -> Column:
-    """A span as an SQL interval. In seconds, unlike in days, its length does not change with daylight saving."""
-    return F.expr(f"INTERVAL {micros_in(span)} MICROSECONDS")
+    """A span as an interval of seconds alone. A day-time interval would stretch with the session's daylight saving."""
+    return F.make_interval(secs=F.lit(Decimal(micros_in(span)).scaleb(-6)))
 
 
 def whole_seconds(micros: Column) -> Column:

@@ -33,7 +33,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     def is_event(event: Column) -> Column:
         headers, body = event["headers"], event["body"]
         good_headers = headers.isNull() | F.forall(F.map_values(headers), is_text)
-        return event.isNotNull() & good_headers & (body.isNull() | is_text(body))
+        return event.isNotNull() & good_headers & (body.isNull() | F.is_variant_null(body) | is_text(body))
 
     def as_text(event: Column) -> Column:
         headers = map_of_last_entries(F.map_entries(event["headers"].cast("map<string,string>")))

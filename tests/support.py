@@ -37,6 +37,14 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def forget_last_commits(folder: Path) -> None:
+    """Make every checkpoint under a folder look as if its job had died just before recording its last batch."""
+    for commits in folder.rglob("commits"):
+        last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
+        last.unlink()
+        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def table_rows(data_dir: str, table: str) -> list[dict]:
     """The rows of a table, in the order of its first column."""
     rows = pq.read_table(f"{data_dir}/{table}.parquet")
