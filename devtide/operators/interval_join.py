@@ -1,10 +1,9 @@
-"""Rows of one key whose times lie within some span of each other: as pairs, or only counted.
+"""Rows of one key whose times lie within some span of each other.
 
 Joining on the key alone would compare every row of a key with every other, in one task. Time is therefore cut into
 buckets twice as wide as the span. A row's window touches exactly two of them, and the bucket is part of the join key.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -13,12 +12,8 @@ from pyspark.sql import functions as F
 
 from devtide.functions.dates import epoch_micros, interval, micros_in, time_bucket
 from devtide.operators.salting import HotKeys, salt_sides
-from devtide.operators.scans import Scan, quantile_slicer
 from devtide.schemas import UTC_TIME
 
-# Above this many partners in one bucket, a sorted sweep is cheaper than comparing each with every probe.
-CROWDED_ABOVE = 128
-
 
 class Side(NamedTuple):
     """One input of a time-based join: its rows and the names of their key and time columns."""
@@ -27,9 +22,13 @@ class Side(NamedTuple):
     key: str
     time: str
 
+    def with_rows(self, rows: DataFrame) -> "Side":
+        """The same key and time over other rows."""
+        return Side(rows, self.key, self.time)
+
     def carrying(self, *columns: str) -> "Side":
         """This side with only its key, its time and the given columns."""
-        return self._replace(rows=self.rows.select(self.key, self.time, *columns))
+        return self.with_rows(self.rows.select(self.key, self.time, *columns))
 
     def keyed_rows(self) -> DataFrame:
         """The rows that can match at all."""
@@ -41,13 +40,26 @@ class Side(NamedTuple):
         return epoch_micros(F.col(self.time)) if zoneless else F.unix_micros(self.time)
 
 
+def bucket_of(micros: Column, within: timedelta) -> Column:
+    """The bucket that holds a time. Buckets are as wide as a whole window, so its two edges lie in adjacent ones."""
+    if within <= timedelta(0):
+        raise ValueError("The span of an interval join must be positive.")
+    return time_bucket(micros, 2 * within)
+
+
+def window_edges(micros: Column, within: timedelta) -> tuple[Column, Column]:
+    """The first and the last microsecond of the window around a time."""
+    return micros - micros_in(within), micros + micros_in(within)
+
+
 def interval_join(left: Side, right: Side, within: timedelta, hot_keys: HotKeys | None = None) -> DataFrame:
     """Every pair with equal keys whose times differ by at most `within`, for batches and streams alike.
 
     The sides must have different column names. Each left row is held twice, so the smaller side belongs there.
     """
-    left_rows = left.keyed_rows().withColumn("_left_bucket", _touched_buckets(left.micros(), within))
-    right_rows = right.keyed_rows().withColumn("_right_bucket", _bucket(right.micros(), within))
+    touched = F.array(*(bucket_of(edge, within) for edge in window_edges(left.micros(), within)))
+    left_rows = left.keyed_rows().withColumn("_left_bucket", F.explode(touched))
+    right_rows = right.keyed_rows().withColumn("_right_bucket", bucket_of(right.micros(), within))
     matches = [
         F.col(left.key) == F.col(right.key),
         F.col("_left_bucket") == F.col("_right_bucket"),
@@ -58,64 +70,3 @@ def interval_join(left: Side, right: Side, within: timedelta, hot_keys: HotKeys
         left_rows, right_rows = salt_sides(left_rows, left.key, right_rows, right.key, hot_keys)
         matches.append(F.col("_left_salt") == F.col("_right_salt"))
     return left_rows.join(right_rows, matches).select(*left.rows.columns, *right.rows.columns)
-
-
-def count_partners(
-    probes: Side, partners: Side, within: timedelta, by: Sequence[str] = (), crowded_above: int = CROWDED_ABOVE
-) -> DataFrame:
-    """The pairs of `interval_join` in weighted form: the probes' columns, the partners' `by` columns, and `pairs`.
-
-    Summing `pairs` over any grouping equals counting the join's rows over it. Pairs grow with the square of a key's
-    rows, so they are not formed where partners are crowded; a probe costs at most `crowded_above` comparisons per
-    bucket and value of `by`.
-    """
-    cell = F.struct(F.col(partners.key).alias("_key"), _bucket(partners.micros(), within).alias("_bucket"), *by)
-    placed = partners.keyed_rows().select(cell.alias("_cell"), partners.micros().alias("_partner_at"))
-    crowded = placed.groupBy("_cell").count().where(F.col("count") > crowded_above).select("_cell")
-    result = [*probes.rows.columns, *(F.col("_cell")[name].alias(name) for name in by), "pairs"]
-    if crowded.isEmpty():
-        return _compare_each(probes, placed, within).select(*result)
-    compared = _compare_each(probes, placed.join(crowded, "_cell", "left_anti"), within)
-    swept = _sweep(probes, placed.join(crowded, "_cell", "left_semi"), crowded, within)
-    return compared.select(*result).unionByName(swept.select(*result))
-
-
-def _compare_each(probes: Side, placed: DataFrame, within: timedelta) -> DataFrame:
-    near = F.abs(F.col("_at") - F.col("_partner_at")) <= micros_in(within)
-    return _visit_cells(probes, placed, within).where(near).withColumn("pairs", F.lit(1).cast("long"))
-
-
-def _sweep(probes: Side, placed: DataFrame, cells: DataFrame, within: timedelta) -> DataFrame:
-    """Walk through each cell in time, keeping count of the partners whose window is open."""
-    opens = F.struct((F.col("_partner_at") - micros_in(within)).alias("_at"), F.lit(1).alias("_change"))
-    closes = F.struct((F.col("_partner_at") + micros_in(within) + 1).alias("_at"), F.lit(-1).alias("_change"))
-    changes = (
-        placed.select("_cell", F.inline(F.array(opens, closes)))
-        .groupBy("_cell", "_at")
-        .agg(F.sum("_change").alias("_change"))
-    )
-    distinct_probes = probes.rows.groupBy(*probes.rows.columns).agg(F.count("*").alias("_copies"))
-    visits = _visit_cells(probes._replace(rows=distinct_probes), cells, within).withColumn("_change", F.lit(0))
-
-    # A change has no `_copies`, so it sorts before the probes of the same instant, whose own order is immaterial.
-    slices = quantile_slicer(placed, F.col("_partner_at"))(F.col("_at"))
-    scan = Scan(["_cell"], ["_at", "_copies"], slices)
-    walked = scan.running_sum(visits.unionByName(changes, allowMissingColumns=True), F.col("_change"), "_open")
-    return walked.withColumn("pairs", F.col("_open") * F.col("_copies")).where(F.col("pairs") > 0)
-
-
-def _visit_cells(probes: Side, cells: DataFrame, within: timedelta) -> DataFrame:
-    timed = probes.keyed_rows().withColumn("_at", probes.micros())
-    reaching = timed.withColumn("_reach", _touched_buckets(F.col("_at"), within))
-    return reaching.join(cells, [F.col(probes.key) == F.col("_cell._key"), F.col("_reach") == F.col("_cell._bucket")])
-
-
-def _bucket(micros: Column, within: timedelta) -> Column:
-    if within <= timedelta(0):
-        raise ValueError("The span of an interval join must be positive.")
-    return time_bucket(micros, 2 * within)
-
-
-def _touched_buckets(micros: Column, within: timedelta) -> Column:
-    span = micros_in(within)
-    return F.explode(F.array(_bucket(micros - span, within), _bucket(micros + span, within)))

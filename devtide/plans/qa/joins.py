@@ -12,7 +12,8 @@ from devtide.functions.dates import epoch_micros, month_start, whole_seconds
 from devtide.functions.sketches import distinct_sketch
 from devtide.functions.text import tag_occurrences
 from devtide.operators.asof_join import asof_join
-from devtide.operators.interval_join import Side, count_partners, interval_join
+from devtide.operators.interval_counts import weighted_pairs
+from devtide.operators.interval_join import Side, interval_join
 from devtide.plans.qa.feeds import current_rows, is_question
 from devtide.schemas import JOINED
 from devtide.sources.tables import read_table
@@ -53,20 +54,15 @@ def explode_tags(joined: DataFrame) -> DataFrame:
     return joined.withColumn("tag", F.explode(tag_occurrences(F.col("question_tags"))))
 
 
-def count_by_location(joined: DataFrame) -> DataFrame:
+def count_by_location(joined: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Joined records per user location. Those without a location form a group, but count 0."""
-    located = F.when(F.col("user_location").isNotNull(), _records(joined)).otherwise(0)
+    located = F.when(F.col("user_location").isNotNull(), weight).otherwise(0)
     return joined.groupBy("user_location").agg(F.sum(located).alias("location_count"))
 
 
 def count_by_location_and_tag(joined: DataFrame) -> DataFrame:
     """Tag occurrences per user location, the null location included."""
-    return explode_tags(joined).groupBy("user_location", "tag").agg(F.sum(_records(joined)).alias("tag_count"))
-
-
-def _records(joined: DataFrame) -> Column:
-    """How many joined records a row stands for: one, unless it comes from `count_partners`."""
-    return F.col("pairs") if "pairs" in joined.columns else F.lit(1)
+    return explode_tags(joined).groupBy("user_location", "tag").agg(F.count("*").alias("tag_count"))
 
 
 def _sides(spark: SparkSession, data_dir: str) -> tuple[Side, Side]:
@@ -74,9 +70,10 @@ def _sides(spark: SparkSession, data_dir: str) -> tuple[Side, Side]:
     return user_side(read_table(spark, data_dir, "qa_users")), question_side(questions)
 
 
-def _tags_with_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def _tag_pairs(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
+    """The join's tag occurrences in weighted form. Tags are split before it: once per question, not once per pair."""
     users, questions = _sides(spark, data_dir)
-    return count_partners(questions.carrying("question_tags"), users, JOIN_WINDOW, by=["user_location"])
+    return weighted_pairs(users, questions.with_rows(explode_tags(questions.rows)), JOIN_WINDOW, labels)
 
 
 def user_question_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,22 +85,23 @@ def user_question_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records of the seven-day join each user location has."""
     users, questions = _sides(spark, data_dir)
-    return count_by_location(count_partners(users.carrying("user_location"), questions, JOIN_WINDOW))
+    return count_by_location(weighted_pairs(users, questions, JOIN_WINDOW, ["user_location"]), F.col("pairs"))
 
 
 def tag_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tags are asked about where: tag occurrences per user location over the seven-day join."""
-    return count_by_location_and_tag(_tags_with_locations(spark, data_dir))
+    occurrences = _tag_pairs(spark, data_dir, "user_location", "tag")
+    return occurrences.groupBy("user_location", "tag").agg(F.sum("pairs").alias("tag_count"))
 
 
 def approx_askers_by_location_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag occurrences per location with an estimate of how many different people are behind them."""
     return (
-        explode_tags(_tags_with_locations(spark, data_dir))
+        _tag_pairs(spark, data_dir, "user_location", "tag", "user_id")
         .groupBy("user_location", "tag")
         .agg(
             F.sum("pairs").alias("tag_count"),
-            F.hll_sketch_estimate(distinct_sketch(F.col("owner_user_id"))).alias("askers"),
+            F.hll_sketch_estimate(distinct_sketch(F.col("user_id"))).alias("askers"),
         )
     )
 
@@ -112,7 +110,7 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, why the seven-day join loses the questions it loses, and how often it repeats the others."""
     users, questions = _sides(spark, data_dir)
     moments = questions.rows.groupBy("owner_user_id", "question_ts").agg(F.count("*").alias("copies"))
-    pairs = count_partners(questions.carrying(), users, JOIN_WINDOW)
+    pairs = weighted_pairs(users, questions, JOIN_WINDOW, ["owner_user_id", "question_ts"])
     paired = pairs.groupBy("owner_user_id", "question_ts").agg(F.sum("pairs").alias("pairs"))
     partners = F.coalesce(F.expr("pairs div copies"), F.lit(0))
 
@@ -147,7 +145,7 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_users_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per current location, and those of them whom the seven-day join finds asking; each user counts once."""
     users, questions = _sides(spark, data_dir)
-    askers = count_partners(users.carrying(), questions, JOIN_WINDOW).select("user_id").distinct()
+    askers = weighted_pairs(users, questions, JOIN_WINDOW, ["user_id"]).select("user_id").distinct()
     current = current_rows(read_table(spark, data_dir, "qa_users"), "location", "reputation")
     active = F.col("user_id").isNotNull()
     return (

@@ -50,7 +50,7 @@ def join_feeds(
     """Start publishing one message for each user record and each of that user's questions close to it in time."""
 
     def in_event_time(side: Side) -> Side:
-        return side._replace(rows=with_event_time(side.rows, F.col(side.time), timing.lateness, name=side.time))
+        return side.with_rows(with_event_time(side.rows, F.col(side.time), timing.lateness, name=side.time))
 
     pairs = interval_join(
         in_event_time(user_side(users.stream)),

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from devtide.operators.components import connected_components
 from devtide.operators.heavy_hitters import shrink_counts
-from devtide.operators.interval_join import Side, count_partners, interval_join
+from devtide.operators.interval_counts import weighted_pairs
+from devtide.operators.interval_join import Side, interval_join
 from devtide.operators.medians import with_median
 from devtide.operators.ranking import last_rows
 from devtide.operators.reach import nodes_by_distance
@@ -29,10 +30,10 @@ def timed_rows():
     rng = random.Random(5)
 
     def row():
-        time = day(rng.randint(-5, 5), microseconds=rng.choice([0, 0, 1]))
+        time = day(rng.randint(-20, 20) / 4, microseconds=rng.choice([0, 0, 1]))
         return rng.choice([1, 1, 1, 2, 3, None]), time, rng.choice(["x", "y", None])
 
-    return [row() for _ in range(150)], [row() for _ in range(150)]
+    return [row() for _ in range(500)], [row() for _ in range(150)]
 
 
 @pytest.fixture(scope="module")
@@ -53,20 +54,20 @@ def test_interval_join_gives_each_pair_once(sides, all_pairs, hot_keys):
     assert_same_rows(interval_join(*sides, WINDOW, hot_keys), all_pairs)
 
 
-@pytest.mark.parametrize("crowded_above", [0, 6, 1000])
-def test_partner_counts_equal_the_join_whether_swept_or_compared(sides, all_pairs, crowded_above):
-    counted = count_partners(*sides, WINDOW, by=["b_label"], crowded_above=crowded_above)
+@pytest.mark.parametrize("crowded_above", [0, 100, 1000])
+def test_weighted_pairs_equal_the_join_with_and_without_trees(sides, all_pairs, crowded_above):
+    counted = weighted_pairs(*sides, WINDOW, ["a", "a_ts", "a_label", "b_label"], crowded_above)
     expected = Counter((*pair[:3], pair[5]) for pair in all_pairs)
     totals = counted.groupBy("a", "a_ts", "a_label", "b_label").sum("pairs")
     assert_same_rows(totals, [(*group, count) for group, count in expected.items()])
 
 
-def test_partner_counts_never_form_the_pairs_of_a_hot_key(spark):
+def test_weighted_pairs_never_form_the_pairs_of_a_hot_key(spark):
     size = 200_000
     time = F.expr("TIMESTAMP_NTZ '2024-01-01 00:00:00' + id * INTERVAL '0.5' SECOND")
     left = Side(spark.range(size).select(F.lit(1).alias("a"), time.alias("a_ts")), "a", "a_ts")
     right = Side(spark.range(size).select(F.lit(1).alias("b"), time.alias("b_ts")), "b", "b_ts")
-    assert count_partners(left, right, WINDOW).agg(F.sum("pairs")).first()[0] == size * size
+    assert weighted_pairs(left, right, WINDOW, ["a"]).agg(F.sum("pairs")).first()[0] == size * size
 
 
 def test_only_keys_above_a_tasks_share_are_hot(spark):
