@@ -42,13 +42,7 @@ from devtide.plans.qa.joins import (
     tag_location_counts,
     user_question_join,
 )
-from devtide.plans.qa.messages import (
-    joined_from_json,
-    questions_from_json,
-    topic_health,
-    topic_preview,
-    users_from_json,
-)
+from devtide.plans.qa.messages import joined_from_json, topic_health, topic_preview
 from devtide.plans.qa.tags import (
     approx_view_quantiles,
     country_tag_specialities,
@@ -69,6 +63,7 @@ from devtide.streaming.posts import (
     stream_tag_windows,
     stream_unanswered_questions,
 )
+from devtide.streaming.typed_topics import questions_stream, users_stream
 from devtide.streaming.users import stream_users_upsert
 
 QUERIES = {
@@ -90,8 +85,6 @@ QUERIES = {
         active_users_by_location,
         question_location_asof,
         topic_preview,
-        questions_from_json,
-        users_from_json,
         joined_from_json,
         topic_health,
         tag_monthly_trend,
@@ -117,6 +110,8 @@ QUERIES = {
         stream_post_dedup,
         stream_posting_sessions,
         stream_unanswered_questions,
+        questions_stream,
+        users_stream,
         stream_users_upsert,
         # Profiles
         sql_answer_as_json,

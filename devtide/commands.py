@@ -190,7 +190,7 @@ def follow_feed(
 ) -> None:
     """Keep a table up to date from a landing folder of Parquet files.
 
-    Jobs: tag-windows and error-rates, which accept a lateness; clean-feed, sessions, unanswered, current-users and
+    Jobs: tag-windows, clean-feed and error-rates, which accept a lateness; sessions, unanswered, current-users and
     heat-cells.
     """
     start, table = _choose(FEED_FOLLOWERS, job)

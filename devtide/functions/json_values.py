@@ -1,5 +1,6 @@
 """Strict JSON decoding and encoding on top of `from_json` and `to_json`."""
 
+import re
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -36,7 +37,7 @@ def decoded_json(text: Column, value_type: T.DataType) -> Column:
 
 def member_ignoring_case(members: Column, key: str) -> Column:
     """The value under `key` in a map of JSON members, or else under any other casing of it."""
-    recased = F.map_filter(members, lambda name, _: F.lower(name) == key.lower())
+    recased = F.map_filter(members, lambda name, _: name.rlike(rf"(?i)\A{re.escape(key)}\z"))
     return F.coalesce(F.try_element_at(members, F.lit(key)), F.get(F.map_values(recased), 0))
 
 
@@ -44,7 +45,7 @@ def map_of_last_entries(entries: Column) -> Column:
     """A map from (key, value) structs in which keys may repeat, as they may in JSON; the last of a key counts."""
     keys = entries["key"]
     last = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
-    return F.map_from_entries(F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last))
+    return F.map_from_entries(last)
 
 
 def json_object(columns: Iterable[str], spelling: Callable[[str], str], keep_nulls: bool = False) -> Column:

@@ -21,11 +21,11 @@ def is_row_line(line: Column) -> Column:
 def decoded_attributes(line: Column, names: Sequence[str]) -> Column:
     """The named attributes of a line as a struct of texts, or null unless it is one well-formed element.
 
-    `from_xml` stops at the end of the first element, so a pattern checks that nothing follows it. The result is a
-    one-row generator, to be used directly in `select` or `withColumn`, so that each line is parsed only once.
+    The result is a one-row generator, to be used directly in `select` or `withColumn`, so that each line is parsed
+    only once.
     """
     attributes = record(**{f"@{name}": TEXT for name in names}, error=TEXT)
-    parsed = F.when(line.rlike(_ONE_ELEMENT), F.from_xml(_hide_other_attributes(line, names), attributes, _OPTIONS))
+    parsed = F.from_xml(_screened(line, names), attributes, _OPTIONS)
 
     def unwrap(element: Column) -> Column:
         well_formed = element.isNotNull() & element["error"].isNull()
@@ -34,8 +34,13 @@ def decoded_attributes(line: Column, names: Sequence[str]) -> Column:
     return F.explode(F.transform(F.array(parsed), unwrap))
 
 
-def _hide_other_attributes(line: Column, names: Sequence[str]) -> Column:
-    """Give unknown attributes a suffix, because `from_xml` would take `id` for `Id`."""
-    known = "|".join(map(re.escape, names))
-    up_to_unknown = rf"(?:\A\s*<[^\s/>]++|\G)(?:\s+(?:{known})\s*=\s*{_QUOTED})*+\s+[^\s=<>]++"
-    return F.regexp_replace(line, rf"({up_to_unknown})(\s*=\s*{_QUOTED})", "$1.other$2")
+def _screened(line: Column, names: Sequence[str]) -> Column:
+    """Make up for two liberties of `from_xml`: it ignores what follows the first element, and takes `id` for `Id`.
+
+    Nearly every line is one empty element with known attributes, and passes as it is. Of the others, those that go on
+    after their element become null, and unknown attributes get a suffix.
+    """
+    known = rf"(?:\s++(?:{'|'.join(map(re.escape, names))})\s*+=\s*+{_QUOTED})*+"
+    up_to_unknown = rf"(?:\A\s*<[^\s/>]++|\G){known}\s+[^\s=<>]++"
+    suffixed = F.regexp_replace(line, rf"({up_to_unknown})(\s*=\s*{_QUOTED})", "$1.other$2")
+    return F.when(line.rlike(rf"\A\s*<row{known}\s*/>\s*\z"), line).when(line.rlike(_ONE_ELEMENT), suffixed)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from devtide.operators.interval_join import Side
 from devtide.operators.scans import Scan, quantile_slicer
+from devtide.operators.skew_join import skew_join
 
 
 def asof_join(left: Side, right: Side, tie_break: str, name: str) -> DataFrame:
@@ -18,11 +19,10 @@ def asof_join(left: Side, right: Side, tie_break: str, name: str) -> DataFrame:
     known = right.keyed_rows().select(
         F.col(right.key).alias("_key"), right.micros().alias("_at"), ranked_row.alias("_row")
     )
-    asked = left.keyed_rows().select(F.col(left.key).alias("_key"), left.micros().alias("_at"))
-    instants = known.unionByName(asked, allowMissingColumns=True)
+    asking = left.rows.withColumns({"_key": F.col(left.key), "_at": left.micros()})
+    instants = known.unionByName(asking.select("_key", "_at").dropna(), allowMissingColumns=True)
 
     timeline = instants.groupBy("_key", "_at").agg(F.max("_row").alias("_row"))
     scan = Scan(["_key"], ["_at"], quantile_slicer(instants, F.col("_at"))(F.col("_at")))
     latest = scan.running_max(timeline, F.col("_row"), name)
-    same_instant = [F.col(left.key) == F.col("_key"), left.micros() == F.col("_at")]
-    return left.rows.join(latest, same_instant, "left").select(*left.rows.columns, name)
+    return skew_join(asking, latest, "_key", "_at", how="left").select(*left.rows.columns, name)

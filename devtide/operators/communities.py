@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from devtide.operators.components import follow_moves
 from devtide.operators.ranking import latest_per_key
+from devtide.operators.skew_join import skew_join
 from devtide.sources.scratch import Scratch, materialize
 
 
@@ -32,13 +33,13 @@ def _merges(links: DataFrame, total_weight: int) -> DataFrame:
     volumes = links.groupBy("src").agg(F.sum("weight").cast("double"))
     gains = (
         links.where(F.col("src") != F.col("dst"))
-        .join(volumes.toDF("dst", "dst_volume"), "dst")
-        .join(volumes.toDF("src", "src_volume"), "src")
+        .transform(skew_join, volumes.toDF("dst", "dst_volume"), "dst")
+        .transform(skew_join, volumes.toDF("src", "src_volume"), "src")
         .withColumn("gain", F.col("weight") - F.col("src_volume") * F.col("dst_volume") / total_weight)
         .where(F.col("gain") > 0)
     )
     best = latest_per_key(gains, ["src"], F.struct("gain", "dst"))
     margin = F.col("dst_volume") - F.col("src_volume")
     wishes = best.where((margin > 0) | ((margin == 0) & (F.col("dst") > F.col("src")))).select("src", "dst")
-    granted = wishes.join(wishes.select(F.col("src").alias("dst")), "dst", "left_anti")
+    granted = skew_join(wishes, wishes.select(F.col("src").alias("dst")), "dst", how="left_anti")
     return granted.select(F.col("src").alias("node"), F.col("dst").alias("target"))

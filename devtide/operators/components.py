@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devtide.operators.skew_join import skew_join
 from devtide.sources.scratch import Scratch, materialize
 
 
 def follow_moves(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace each value of `column` that is a `node` of `moves` with that node's `target`."""
-    moved = rows.join(moves.select(F.col("node").alias(column), "target"), column, "left")
+    moved = skew_join(rows, moves.select(F.col("node").alias(column), "target"), column, how="left")
     return moved.withColumn(column, F.coalesce("target", column)).select(*rows.columns)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add `component` to nodes (`id`, ...): the id of some member, shared by all that edges (`src`, `dst`) connect.
 
-    In each pass every node moves to the first of itself and its neighbours in a fresh pseudo-random order. That
-    removes a constant share of the nodes in expectation, so even a long chain takes a logarithmic number of passes.
+    In each pass every node moves, twice over, to the first of itself and its neighbours in a fresh pseudo-random order.
+    That removes a constant share of the nodes in expectation, so even a long chain takes few passes.
     """
     with Scratch(nodes.sparkSession, "contraction") as scratch:
         passes = []
@@ -33,7 +34,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             # From the smallest pass backwards, so that each join is only as large as its own pass.
             final = passes.pop()
             for moves in reversed(passes):
-                final = follow_moves(moves.toDF("start", "step"), "step", final).toDF("node", "target")
+                final = _chained(moves, final)
             labelled = follow_moves(labelled, "component", final)
         return materialize(labelled, "components")
 
@@ -49,4 +50,9 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
         F.explode(F.array("src", "dst")).alias("node"),
         F.when(src_first, F.col("src")).otherwise(F.col("dst")).alias("offer"),
     )
-    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("target"))
+    steps = offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("target"))
+    return _chained(steps, steps)
+
+
+def _chained(moves: DataFrame, further_moves: DataFrame) -> DataFrame:
+    return follow_moves(moves.toDF("start", "step"), "step", further_moves).toDF("node", "target")

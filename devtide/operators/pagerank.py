@@ -8,9 +8,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from devtide.operators.skew_join import skew_join
 from devtide.sources.scratch import Scratch, materialize
 
-_STEPS_PER_PASS = 4
+_STEPS_PER_PASS = 6
 _REMEMBERED_PASSES = 6
 
 
@@ -28,7 +29,7 @@ def pagerank(
     """
     with Scratch(nodes.sparkSession, "ranking") as scratch:
         shares = edges.groupBy("src").agg((damping / F.count("*")).alias("share"))
-        links = scratch.save(edges.join(shares, "src"))
+        links = scratch.save(skew_join(edges, shares, "src"))
         base = scratch.save(nodes.select("id", F.lit(1.0).alias("rank")))
         state, start, remembered = base, F.col("rank"), []
 
@@ -36,12 +37,11 @@ def pagerank(
             kept = remembered[1 - _REMEMBERED_PASSES :]
             remembered = [*kept, number]
             rank, change = F.col(f"rank_{number}"), F.col(f"change_{number}")
-            scale = F.greatest(rank, F.lit(1.0))
             previous, state = state, scratch.save(_run_pass(state, start, kept, number, links, base))
-            measured = state.agg(
+            measured = state.withColumn("scale", F.greatest(rank, F.lit(1.0))).agg(
                 F.sum(rank).alias("total"),
-                F.max(F.abs(change) / scale).alias("worst"),
-                *_change_products(remembered, scale),
+                F.max(F.abs(change) / F.col("scale")).alias("worst"),
+                *_change_products(remembered),
             ).first()
             if previous is not base:
                 scratch.release(previous)
@@ -57,7 +57,7 @@ def _run_pass(
     """The state's columns of the `kept` passes, plus the ranks after this pass and how much it changed them."""
     ranks = state.select("id", start.alias("rank"))
     for _ in range(_STEPS_PER_PASS):
-        sent = links.join(ranks.toDF("src", "rank"), "src").select("dst", F.col("share") * F.col("rank"))
+        sent = skew_join(links, ranks.toDF("src", "rank"), "src").select("dst", F.col("share") * F.col("rank"))
         ranks = base.union(sent).groupBy("id").agg(F.sum("rank").alias("rank"))
     return state.withColumn("start", start).join(ranks.toDF("id", "result"), "id").select(
         "id",
@@ -67,11 +67,9 @@ def _run_pass(
     )
 
 
-def _change_products(passes: list[int], scale: Column) -> list[Column]:
-    return [
-        F.sum(F.col(f"change_{a}") * F.col(f"change_{b}") / scale).alias(f"product_{a}_{b}")
-        for a, b in combinations_with_replacement(passes, 2)
-    ]
+def _change_products(passes: list[int]) -> list[Column]:
+    pairs = combinations_with_replacement(passes, 2)
+    return [F.expr(f"sum(change_{a} * change_{b} / scale) AS product_{a}_{b}") for a, b in pairs]
 
 
 def _best_mix(passes: list[int], measured: Row) -> Column:

@@ -1,5 +1,6 @@
 """Choosing rows by rank: the latest per key, the best per group, the last of a table."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from devtide.operators.scans import number_rows, quantile_slicer
 
-_CUTOFF_ERROR = 1e-5
+_CUTOFF_ERROR = 0.001
 
 
 def latest_per_key(
@@ -59,15 +60,17 @@ def most_frequent(value: Column, count: Column) -> Column:
 
 
 def last_rows(rows: DataFrame, position: str, n: int) -> DataFrame:
-    """The `n` rows that are greatest in a unique numeric column, with `from_end` counting from 1.
+    """The `n` rows that are greatest in a unique integer column, with `from_end` counting from 1.
 
-    Sorting and limiting would send `n` whole rows from every task to a single one. Instead a quantile of the one
-    column gives a cutoff that is sure to leave `n` rows and that the scan can skip files by.
+    Sorting and limiting would send `n` whole rows from every task to a single one. Instead, quantiles of the one
+    column give ever tighter cutoffs, each sure to leave `n` rows, that the scan can skip files by.
     """
-    total = rows.count()
-    if total > n:
-        fraction = max(0.0, (total - n - 1) / total - _CUTOFF_ERROR)
-        cutoff = rows.agg(F.percentile_approx(position, fraction, int(1 / _CUTOFF_ERROR) + 1)).first()[0]
-        rows = rows.where(F.col(position) >= cutoff)
+    before, remaining = math.inf, rows.count()
+    while 2 * n < remaining < before:
+        fraction = max(0.0, (remaining - n - 1) / remaining - _CUTOFF_ERROR)
+        (cutoff,) = rows.approxQuantile(position, [fraction], _CUTOFF_ERROR)
+        # The quantile is a double, which may lie just above the 64-bit position that it stands for.
+        rows = rows.where(F.col(position) >= math.floor(math.nextafter(cutoff, -math.inf)))
+        before, remaining = remaining, rows.count()
     slices = quantile_slicer(rows, F.col(position))(F.col(position))
     return number_rows(rows, [position], slices, "from_end", descending=True).where(F.col("from_end") <= n)

@@ -15,6 +15,7 @@ from devtide.session import shuffle_partitions
 
 # More slices than tasks, so that hashing slices to tasks comes out even.
 _SLICES_PER_TASK = 8
+_MAX_SLICES = 8192
 
 
 def quantile_slicer(rows: DataFrame, position: Column) -> Callable[[Column], Column]:
@@ -22,7 +23,7 @@ def quantile_slicer(rows: DataFrame, position: Column) -> Callable[[Column], Col
 
     It takes one pass over that column, and holds one boundary per slice.
     """
-    count = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    count = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
     fractions = [i / count for i in range(1, count)]
     quantiles = rows.select(position.alias("position")).approxQuantile("position", fractions, 0.25 / count)
     cuts = sorted(set(quantiles))

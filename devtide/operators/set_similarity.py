@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from devtide.operators.skew_join import skew_join
 from devtide.sources.scratch import materialize
 
 
@@ -24,16 +25,16 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     matches = (
         _candidates(contents, threshold)
         .unionByName(repeated)
-        .join(contents.toDF("set_a", "items_a"), "set_a")
-        .join(contents.toDF("set_b", "items_b"), "set_b")
+        .transform(skew_join, contents.toDF("set_a", "items_a"), "set_a")
+        .transform(skew_join, contents.toDF("set_b", "items_b"), "set_b")
         .withColumn("shared", shared)
         .where(_at_least(F.col("shared"), threshold, either))
         .select("set_a", "set_b", "shared", (F.col("shared") / either).alias("jaccard"))
     )
-    members = owners.join(contents, "items").select("set", "id")
+    members = skew_join(owners, contents, "items").select("set", "id")
     return (
-        matches.join(members.toDF("set_a", "a"), "set_a")
-        .join(members.toDF("set_b", "b"), "set_b")
+        skew_join(matches, members.toDF("set_a", "a"), "set_a")
+        .transform(skew_join, members.toDF("set_b", "b"), "set_b")
         .where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b")))
         .select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "shared", "jaccard")
     )
@@ -48,7 +49,7 @@ def _candidates(contents: DataFrame, threshold: Fraction) -> DataFrame:
     items = contents.select("set", F.size("items").alias("size"), F.explode("items").alias("item"))
     popularity = items.groupBy("item").agg(F.count("*").alias("popularity"))
     left = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("popularity"), "item"))
-    ranked = items.join(popularity, "item").select("item", "set", "size", left.alias("left"))
+    ranked = skew_join(items, popularity, "item").select("item", "set", "size", left.alias("left"))
 
     # A Jaccard similarity of t means an overlap of t / (1 + t) of the two sizes together.
     overlap = threshold / (1 + threshold)

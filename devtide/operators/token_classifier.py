@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devtide.operators.ranking import earliest_per_key
+from devtide.operators.skew_join import skew_join
 from devtide.sources.scratch import materialize
 
 
@@ -29,12 +30,12 @@ def predict_labels(
     model = (
         counts.join(token_rows, "token")
         .where(F.col("count") >= min_share * F.col("token_rows"))
-        .join(priors, "label")
+        .transform(skew_join, priors, "label")
         .where(lift > 1)
         .select("token", "label", "label_rows", F.log(lift).alias("evidence"))
     )
 
-    votes = examples.select("id", F.explode("tokens").alias("token")).join(materialize(model, "model"), "token")
+    votes = skew_join(examples.select("id", F.explode("tokens").alias("token")), materialize(model, "model"), "token")
     default_votes = examples.select(
         "id",
         F.lit(commonest.label).alias("label"),

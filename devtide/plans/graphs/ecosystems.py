@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from devtide.functions.text import tag_set
 from devtide.operators.communities import modularity_communities
 from devtide.operators.cooccurrence import count_pairs, links_both_ways, single_counts
+from devtide.operators.skew_join import skew_join
 from devtide.plans.qa.feeds import current_questions
 from devtide.sources.scratch import materialize
 from devtide.sources.tables import read_table
@@ -17,6 +18,6 @@ def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = materialize(count_pairs(questions.select(tag_set(F.col("tags")).alias("tags")), "tags"), "tag-pairs")
     members = modularity_communities(single_counts(pairs, "id", "questions"), links_both_ways(pairs))
     names = members.groupBy("community").agg(F.min("id").alias("name"), F.count("*").alias("community_size"))
-    return members.join(names, "community").select(
+    return skew_join(members, names, "community").select(
         F.col("id").alias("tag"), "questions", F.col("name").alias("community"), "community_size"
     )

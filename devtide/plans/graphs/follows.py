@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from devtide.operators.components import connected_components
 from devtide.operators.pagerank import pagerank
 from devtide.operators.reach import nodes_by_distance
+from devtide.operators.skew_join import skew_join
 from devtide.plans.profiles.crawl import current_profiles, used_languages
 from devtide.sources.scratch import materialize
 from devtide.sources.tables import read_table
@@ -30,7 +31,7 @@ def follow_edges(profiles: DataFrame) -> DataFrame:
         .withColumn("item", F.explode("items"))
         .withColumn("id", F.col("item").try_cast("long"))
         .where((other.cast("string") == F.col("item")) & (other != own))
-        .join(developers(profiles), "id", "left_semi")
+        .transform(skew_join, developers(profiles), "id", how="left_semi")
     )
     return mentions.select(
         F.when(F.col("outgoing"), own).otherwise(other).alias("src"),
@@ -56,7 +57,7 @@ def follow_components(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = read_table(spark, data_dir, "dev_profiles")
     members = connected_components(developers(profiles), follow_edges(profiles))
     groups = members.groupBy("component").agg(F.min("id").alias("component_id"), F.count("*").alias("component_size"))
-    return members.join(groups, "component").drop("component")
+    return skew_join(members, groups, "component").drop("component")
 
 
 def language_follow_distance(spark: SparkSession, data_dir: str) -> DataFrame:

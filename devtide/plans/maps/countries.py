@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from devtide.functions.mercator import View
 from devtide.functions.text import stated_country
 from devtide.operators.ranking import top_per_group
+from devtide.operators.skew_join import skew_join
 from devtide.plans.maps.heat import in_view, with_intensity
 from devtide.plans.profiles.crawl import LIST_SEPARATOR, current_profiles, used_languages
 from devtide.plans.qa.feeds import current_rows
+from devtide.sources.files import replace_output
 from devtide.sources.scratch import new_folder
 from devtide.sources.tables import read_table
 
@@ -18,14 +20,21 @@ LEADING_LANGUAGES = 3
 def with_country(rows: DataFrame, countries: DataFrame) -> DataFrame:
     """Add the `country` that a row's `location` ends with, in any case, and drop rows that name none."""
     names = countries.groupBy(F.lower("country").alias("folded")).agg(F.min("country").alias("country"))
-    return rows.join(names, F.lower(stated_country(F.col("location"))) == F.col("folded")).drop("folded")
+    stating = rows.withColumn("folded", F.lower(stated_country(F.col("location"))))
+    return skew_join(stating, names, "folded").drop("folded")
+
+
+def count_by_country(rows: DataFrame, countries: DataFrame, *groups: str) -> DataFrame:
+    """`count` the rows per `country` and `groups`. They are counted per location first, so few reach the lookup."""
+    by_location = rows.groupBy("location", *groups).count()
+    return with_country(by_location, countries).groupBy("country", *groups).agg(F.sum("count").alias("count"))
 
 
 def summarise_countries(profiles: DataFrame, countries: DataFrame) -> DataFrame:
     """`country`, `developers` and `languages`, the three that most of the country's developers use, best first."""
-    placed = with_country(current_profiles(profiles, "location", used_languages().alias("used")), countries)
-    developers = placed.groupBy("country").agg(F.count("*").alias("developers"))
-    users = placed.withColumn("language", F.explode("used")).groupBy("country", "language").count()
+    current = current_profiles(profiles, "location", used_languages().alias("used"))
+    developers = count_by_country(current, countries).toDF("country", "developers")
+    users = count_by_country(current.withColumn("language", F.explode("used")), countries, "language")
     leading = (
         top_per_group(users, ["country"], [F.desc("count"), "language"], LEADING_LANGUAGES)
         .groupBy("country")
@@ -36,14 +45,13 @@ def summarise_countries(profiles: DataFrame, countries: DataFrame) -> DataFrame:
 
 def country_heat_points(profiles: DataFrame, countries: DataFrame, view: View) -> DataFrame:
     """The countries in view with position, pixel, their developers as `value`, and its `intensity` in that view."""
-    placed = with_country(current_profiles(profiles, "location"), countries)
-    counts = placed.groupBy("country").agg(F.count("*").alias("value"))
+    counts = count_by_country(current_profiles(profiles, "location"), countries).toDF("country", "value")
     return with_intensity(in_view(countries, view).join(counts, "country"), "value")
 
 
 def publish_json(layer: DataFrame, folder: str) -> DataFrame:
     """Replace a layer's JSON-lines files, which the map page loads, and return a frame that reads them."""
-    layer.write.mode("overwrite").json(folder)
+    replace_output(layer.sparkSession, layer.write.format("json"), folder)
     return layer.sparkSession.read.schema(layer.schema).json(folder)
 
 

@@ -7,6 +7,7 @@ instead, so a point meets only the boxes of its own tile, through an ordinary eq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from devtide.operators.skew_join import skew_join
 from devtide.sources.tables import read_table
 
 TILE_DEGREES = 5
@@ -28,7 +29,8 @@ def with_regions(points: DataFrame, boxes: DataFrame) -> DataFrame:
     def contains(box: Column) -> Column:
         return (box["lat_low"] <= lat) & (lat < box["lat_high"]) & (box["lng_low"] <= lng) & (lng < box["lng_high"])
 
-    near = points.join(by_tile, [_tile(lat) == F.col("tile_lat"), _tile(lng) == F.col("tile_lng")], "left")
+    in_tiles = points.withColumns({"tile_lat": _tile(lat), "tile_lng": _tile(lng)})
+    near = skew_join(in_tiles, by_tile, "tile_lat", "tile_lng", how="left")
     return near.select(*points.columns, F.filter("boxes", contains)["region_name"].alias("regions"))
 
 

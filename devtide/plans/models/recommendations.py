@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from devtide.operators.cooccurrence import count_pairs, links_both_ways, single_counts
 from devtide.operators.ranking import top_overall, top_per_group
+from devtide.operators.skew_join import skew_join
 from devtide.plans.models.training import held_out
 from devtide.plans.profiles.crawl import current_profiles, entries
 from devtide.sources.scratch import materialize
@@ -48,16 +49,16 @@ def suggest_languages(developers: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
         developers.select("known")
         .distinct()
         .withColumn("src", F.explode("known"))
-        .join(users.toDF("src", "users"), "src")
+        .transform(skew_join, users.toDF("src", "users"), "src")
         .select("known", "src", (1 / ((F.col("users") + PRIOR_USERS) * F.size("known"))).alias("vote"))
     )
-    from_neighbours = own.join(links_both_ways(pairs), "src").select(
+    from_neighbours = skew_join(own, links_both_ways(pairs), "src").select(
         "known", F.col("dst").alias("language"), (F.col("vote") * F.col("weight")).alias("share")
     )
     tastes = own.groupBy("known").agg((PRIOR_USERS * F.sum("vote")).alias("prior_weight"))
     from_popularity = (
         tastes.withColumn("place", F.explode(F.sequence(F.lit(1), F.size("known") + k)))
-        .join(popular, "place")
+        .transform(skew_join, popular, "place")
         .select("known", "language", F.lit(0.0).alias("share"))
     )
     scored = (
@@ -65,12 +66,12 @@ def suggest_languages(developers: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
         .where(~F.array_contains("known", F.col("language")))
         .groupBy("known", "language")
         .agg(F.sum("share").alias("share"))
-        .join(users, "language")
+        .transform(skew_join, users, "language")
         .join(tastes, "known")
         .withColumn("score", F.round(F.col("share") + F.col("prior_weight") * F.col("users") / max(total, 1), 12))
     )
     best = top_per_group(scored, ["known"], [F.desc("score"), "language"], k)
-    return developers.join(best, "known").select("id", "place", "language", "score")
+    return skew_join(developers, best, "known").select("id", "place", "language", "score")
 
 
 def language_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from devtide.operators.skew_join import skew_join
 from devtide.plans.models.training import SEED
 from devtide.plans.profiles.crawl import current_profiles
 from devtide.sources.scratch import materialize
@@ -53,7 +54,7 @@ def _with_distances(members: DataFrame) -> DataFrame:
     beyond_own = F.when(lacks_some, F.greatest(F.max("norm") - F.sum(mean_squared), F.lit(0.0))).otherwise(0.0)
     within_own = F.sum((F.col("share") - F.col("mean")) ** 2)
     return (
-        shares.join(means, ["segment", "language"])
+        skew_join(shares, means, "segment", "language")
         .groupBy("id", "repos", "segment")
         .agg(F.sqrt(within_own + beyond_own).alias("distance"))
     )

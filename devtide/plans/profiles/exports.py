@@ -4,16 +4,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from devtide.plans.profiles.flatten import flat_tables, flat_users, override_location
-from devtide.schemas import COMMIT, PROFILE, REPO, TEXT, record, respelled
+from devtide.plans.profiles.flatten import FLAT_USER, flat_tables, flat_users, override_location
+from devtide.schemas import COMMIT, REPO, respelled
 from devtide.sources.csv_files import declare_external_table, read_csv, render_text, write_csv
 from devtide.sources.dumps import is_ok, parse_profiles, read_lines, restore_dump
+from devtide.sources.files import replace_output
 from devtide.sources.scratch import Scratch, new_folder
 from devtide.sources.tables import read_table
 
-FLAT_USER = record(**{f.name: TEXT if isinstance(f.dataType, T.ArrayType) else f.dataType for f in PROFILE})
 EXPORTS = {"users": FLAT_USER, "repos": REPO, "commits": COMMIT}
 
 # Header words that are not simply capitalised.
@@ -44,7 +43,8 @@ def export_dump(
     parsed = parse_profiles(read_lines(spark, dump).select("source", "line"), strict)
     with Scratch(spark, "parsed-profiles") as scratch:
         parsed = scratch.save(parsed.withColumn("line", F.when(~is_ok(), F.col("line"))))
-        parsed.where(~is_ok()).select("source", "line").write.mode("overwrite").parquet(f"{folder}/quarantine")
+        bad_lines = parsed.where(~is_ok()).select("source", "line")
+        replace_output(spark, bad_lines.write.format("parquet"), f"{folder}/quarantine")
         profiles = parsed.where(is_ok())
         if location is not None:
             profiles = override_location(profiles, location)

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from devtide.plans.profiles.crawl import LIST_SEPARATOR
-from devtide.schemas import PROFILE
+from devtide.schemas import PROFILE, TEXT, record
 from devtide.sources.tables import read_table
 
 PLACEHOLDER_LOCATION = "Danma"
 PREVIEW_ROWS = 10
 
+FLAT_USER = record(**{f.name: TEXT if isinstance(f.dataType, T.ArrayType) else f.dataType for f in PROFILE})
+
 
 def follow_lists_text(profiles: DataFrame) -> DataFrame:
     """Replace both follow lists with their non-null items joined by ';'. A null list stays null."""

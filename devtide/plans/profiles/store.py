@@ -1,5 +1,6 @@
 """The stored users, repos and commits tables, and merging newer crawls into them."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,17 +8,23 @@ from pyspark.sql import functions as F
 
 from devtide.operators.ranking import latest_per_key
 from devtide.plans.profiles.crawl import current_profiles
-from devtide.plans.profiles.flatten import flat_tables
-from devtide.schemas import PROFILE
+from devtide.plans.profiles.flatten import FLAT_USER, flat_tables
+from devtide.schemas import COMMIT, INT, LONG, PROFILE, REPO, fields_of, record
 from devtide.sources.dumps import is_ok, parse_profiles, read_lines, restore_dump
-from devtide.sources.files import child_names, is_committed, write_once
+from devtide.sources.files import base_name, is_committed, paths_starting_with, write_committed
 from devtide.sources.scratch import Scratch, new_folder
 from devtide.sources.tables import read_table
 
+_SCHEMAS = {
+    "users": FLAT_USER,
+    "repos": record(user_id=LONG, pos=INT, **fields_of(REPO)),
+    "commits": record(user_id=LONG, pos=INT, **fields_of(COMMIT)),
+}
 # The column of each table that holds the profile's id.
 _OWNER = {"users": "id", "repos": "user_id", "commits": "user_id"}
 # The ids that a generation inserted or replaced. It is written last, so it also marks the generation as whole.
 _CHANGES = "changes"
+_PREFIX = "generation-"
 
 
 @dataclass(frozen=True)
@@ -33,7 +40,7 @@ class ProfileStore:
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The current users, repos and commits, by name."""
         generation = self._require_current(spark)
-        return {name: spark.read.parquet(f"{generation}/{name}") for name in _OWNER}
+        return {name: spark.read.schema(schema).parquet(f"{generation}/{name}") for name, schema in _SCHEMAS.items()}
 
     def changes(self, spark: SparkSession) -> DataFrame:
         """`id` and `outcome` ('inserted' or 'replaced') of the profiles of the last merge."""
@@ -56,36 +63,33 @@ class ProfileStore:
         parsed = parse_profiles(read_lines(spark, dump)).withColumn("reason", reason)
         with Scratch(spark, "parsed-crawl") as scratch:
             parsed = scratch.save(parsed.withColumn("line", F.when(unusable, F.col("line"))))
-            write_once(parsed.where(unusable).select("source", "line", "reason"), f"{generation}/quarantine")
+            write_committed(parsed.where(unusable).select("source", "line", "reason"), f"{generation}/quarantine")
             last_states = latest_per_key(parsed.where(~unusable), ["id"], F.struct("split", "place"))
             self._merge(last_states.select(*PROFILE.names), generation)
 
     def _merge(self, profiles: DataFrame, generation: str) -> None:
         spark = profiles.sparkSession
-        stored = self.tables(spark) if self._current(spark) else None
         with Scratch(spark, "crawl") as scratch:
             profiles = scratch.save(profiles)
             ids = profiles.select("id")
             crawled = flat_tables(profiles)
-            stored = stored or {name: rows.limit(0) for name, rows in crawled.items()}
+            stored = self.tables(spark) if self._current(spark) else flat_tables(profiles.limit(0))
             for name, owner in _OWNER.items():
                 kept = stored[name].join(ids.toDF(owner), owner, "left_anti")
-                write_once(crawled[name].unionByName(kept), f"{generation}/{name}")
+                write_committed(crawled[name].unionByName(kept), f"{generation}/{name}")
             known = stored["users"].select("id", F.lit("replaced").alias("outcome"))
-            write_once(ids.join(known, "id", "left").fillna({"outcome": "inserted"}), f"{generation}/{_CHANGES}")
+            write_committed(ids.join(known, "id", "left").fillna({"outcome": "inserted"}), f"{generation}/{_CHANGES}")
 
-    def _numbers(self, spark: SparkSession) -> list[int]:
-        return [int(name) for name in child_names(spark, self.folder) if name.isdigit()]
-
-    def _path(self, number: int) -> str:
-        return f"{self.folder}/{number:06d}"
+    def _newest_first(self, spark: SparkSession) -> Iterator[str]:
+        return paths_starting_with(spark, f"{self.folder}/{_PREFIX}")
 
     def _next_generation(self, spark: SparkSession) -> str:
-        return self._path(max(self._numbers(spark), default=0) + 1)
+        newest = next(self._newest_first(spark), None)
+        number = int(base_name(newest).removeprefix(_PREFIX)) + 1 if newest else 1
+        return f"{self.folder}/{_PREFIX}{number:06d}"
 
     def _current(self, spark: SparkSession) -> str | None:
-        newest_first = map(self._path, reversed(self._numbers(spark)))
-        return next((path for path in newest_first if is_committed(spark, f"{path}/{_CHANGES}")), None)
+        return next((path for path in self._newest_first(spark) if is_committed(spark, f"{path}/{_CHANGES}")), None)
 
     def _require_current(self, spark: SparkSession) -> str:
         generation = self._current(spark)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from devtide.functions.dates import epoch_micros, millisecond_time
 from devtide.operators.medians import with_median
 from devtide.operators.ranking import top_per_group
+from devtide.operators.skew_join import skew_join
 from devtide.plans.qa.feeds import by_tag, current_rows, is_answer, is_question
 from devtide.sources.scratch import materialize
 from devtide.sources.tables import read_table
@@ -26,16 +27,16 @@ def tag_answer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
     wait = F.col("answer_created") - F.col("created")
     outcomes = (
-        questions.join(answers, "id", "left")
-        .groupBy("id", "tags")
+        skew_join(answers, questions, "id")
+        .groupBy("id")
         .agg(
-            (F.count("answer_id") > 0).alias("answered"),
+            F.lit(True).alias("answered"),
             F.bool_or(F.col("answer_id") == F.col("accepted_answer_id")).alias("accepted"),
             (F.min(F.when(wait >= 0, wait)) / 1000).alias("wait_ms"),
         )
     )
     histogram = (
-        by_tag(outcomes)
+        by_tag(questions.join(outcomes, "id", "left"))
         .groupBy("tag", "wait_ms")
         .agg(
             F.count("*").alias("questions"),
@@ -58,7 +59,7 @@ def tag_top_answerers(spark: SparkSession, data_dir: str) -> DataFrame:
         "parent_id", F.col("owner_user_id").alias("user_id"), F.coalesce("score", F.lit(0)).alias("score")
     )
     totals = (
-        by_tag(answers.join(questions, "parent_id"))
+        by_tag(skew_join(answers, questions, "parent_id"))
         .groupBy("tag", "user_id")
         .agg(F.count("*").alias("answers"), F.sum("score").alias("total_score"))
     )

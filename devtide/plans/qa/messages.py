@@ -10,9 +10,9 @@ from devtide.functions.dates import epoch_micros, micros_in, whole_seconds
 from devtide.functions.json_values import decoded_json, json_object, member_ignoring_case
 from devtide.functions.text import decimal_integer, digest
 from devtide.operators.scans import Scan, quantile_slicer
-from devtide.schemas import JOIN_QUESTION, JOIN_USER, JOINED, LONG, TEXT, attribute_name, joined_key, record, respelled
+from devtide.schemas import JOINED, LONG, TEXT, attribute_name, joined_key, record, respelled
 from devtide.sources.tables import read_table
-from devtide.sources.topics import JOINED_TOPIC, QUESTIONS_TOPIC, USERS_TOPIC, Topic, archived_topic, as_messages
+from devtide.sources.topics import JOINED_TOPIC, Topic, archived_topic, as_messages
 
 PREVIEW_MESSAGES = 10
 
@@ -53,16 +53,6 @@ def topic_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_topic(spark, archived_topic(data_dir, JOINED_TOPIC))
 
 
-def questions_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The question topic as the join reads it."""
-    return decode_leniently(archived_topic(data_dir, QUESTIONS_TOPIC).read(spark), JOIN_QUESTION)
-
-
-def users_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user topic as the join reads it."""
-    return decode_leniently(archived_topic(data_dir, USERS_TOPIC).read(spark), JOIN_USER)
-
-
 def joined_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined topic as a flat typed table."""
     return decode_joined(archived_topic(data_dir, JOINED_TOPIC).read(spark))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from devtide.functions.dates import leading_month, month_number
 from devtide.functions.text import tag_set
 from devtide.operators.ranking import top_overall
+from devtide.operators.skew_join import skew_join
 from devtide.plans.maps.countries import with_country
 from devtide.plans.qa.feeds import by_tag, current_questions, current_rows, questions_as_first_sent
 from devtide.session import shuffle_partitions
@@ -36,7 +37,7 @@ def tag_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     month_totals = questions.groupBy("month_start").agg(F.count("*").alias("all_questions"))
     counts = by_tag(questions).groupBy("tag", "month_start").agg(F.count("*").alias("questions"))
     calendar = Window.partitionBy("tag").orderBy(month_number(F.col("month_start")))
-    return counts.join(month_totals, "month_start").select(
+    return skew_join(counts, month_totals, "month_start").select(
         "tag",
         "month_start",
         "questions",
@@ -78,7 +79,7 @@ def country_tag_specialities(spark: SparkSession, data_dir: str) -> DataFrame:
     in_country = counts.groupBy("country").agg(F.sum("questions").cast("double").alias("in_country"))
     with_tag = F.sum("questions").over(Window.partitionBy("tag"))
     quotient = F.col("questions").cast("double") * world / (F.col("in_country") * with_tag)
-    return counts.join(in_country, "country").select("country", "tag", "questions", quotient.alias("quotient"))
+    return skew_join(counts, in_country, "country").select("country", "tag", "questions", quotient.alias("quotient"))
 
 
 def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = mined.freqItemsets.select(F.array_join(F.sort_array("items"), "|").alias("tag_set"), "items", "freq")
 
     supports = baskets.select(F.explode("items").alias("tag")).groupBy("tag").agg(F.count("*") / total)
-    members = sets.withColumn("tag", F.explode("items")).join(supports.toDF("tag", "tag_support"), "tag")
+    members = skew_join(sets.withColumn("tag", F.explode("items")), supports.toDF("tag", "tag_support"), "tag")
     support = F.max("freq") / total
     return members.groupBy("tag_set").agg(
         F.count("*").cast("int").alias("set_size"),

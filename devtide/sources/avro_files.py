@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from devtide.sources.files import replace_output
+
 # The class ships with Spark SQL, but its short name "avro" is only registered by an optional package.
 _FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
 def write_avro(rows: DataFrame, folder: str, record_name: str) -> None:
     """Replace the export in `folder` with one Avro record per row."""
-    rows.write.format(_FORMAT).mode("overwrite").option("recordName", record_name).save(folder)
+    replace_output(rows.sparkSession, rows.write.format(_FORMAT).option("recordName", record_name), folder)
 
 
 def read_avro(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from devtide.sources.files import replace_output
+
 NULL_TOKEN = "null"
 # Records may span lines, so a file cannot be split between tasks; short files keep reading parallel.
 RECORDS_PER_FILE = 500_000
@@ -23,7 +25,8 @@ def render_text(rows: DataFrame, null_token: str = NULL_TOKEN) -> DataFrame:
 def write_csv(rows: DataFrame, folder: str, header_name: Callable[[str], str] = str) -> None:
     """Replace the export in `folder`. Every file starts with a header, spelled by `header_name`."""
     headed = rows.toDF(*map(header_name, rows.columns))
-    headed.write.mode("overwrite").options(**_WRITING, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+    writer = headed.write.format("csv").options(**_WRITING, maxRecordsPerFile=RECORDS_PER_FILE)
+    replace_output(rows.sparkSession, writer, folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

@@ -8,7 +8,7 @@ from devtide.functions.json_values import decoded_json
 from devtide.functions.text import decimal_integer
 from devtide.functions.xml_rows import decoded_attributes, is_row_line
 from devtide.schemas import LONG, PROFILE, attribute_name
-from devtide.sources.files import stream_path
+from devtide.sources.files import file_stream, stream_path
 from devtide.sources.scratch import new_folder
 from devtide.sources.tables import read_table
 
@@ -30,12 +30,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, or of the files that arrive in a folder, as a stream with their `source` file."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.text(stream_path(spark, path), lineSep="\n")
+    lines = file_stream(spark).text(stream_path(spark, path), lineSep="\n")
     return lines.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("source"))
 
 
@@ -45,7 +42,9 @@ def restore_dump(spark: SparkSession, data_dir: str, table: str, in_order: bool
     if in_order:
         lines = lines.orderBy("line_no")
     folder = new_folder(spark, table)
-    lines.select(F.rtrim("line", F.lit("\n"))).write.text(folder, lineSep="\n")
+    # A stray line feed would split a record. To XML and JSON, a carriage return is the same white space.
+    one_line = F.regexp_replace("line", r"\r?\n", "\r")
+    lines.select(one_line).write.text(folder, lineSep="\n")
     return folder
 
 

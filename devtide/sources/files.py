@@ -1,10 +1,17 @@
-"""The few file-system questions that DataFrames cannot answer, for any storage that Hadoop can reach."""
+"""Careful writing, and the few file-system questions that DataFrames cannot answer, on any storage Hadoop reaches."""
 
 import re
+import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
+
+# Readers skip names that start with an underscore.
+_COMMIT_MARK = "_SUCCESS"
+_REPLACEABLE_MARK = "_DEVTIDE_OUTPUT"
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -19,12 +26,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, sorted; none if it does not exist."""
-    system, location = hadoop_path(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def paths_starting_with(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """The files and folders whose path is `prefix` plus the rest of one name, from the greatest name down."""
+    system, pattern = hadoop_path(spark, _literal(prefix) + "*")
+    matches = system.globStatus(pattern) or []
+    return (matches[i].getPath().toString() for i in reversed(range(len(matches))))
+
+
+def base_name(path: str) -> str:
+    """The last name of a path."""
+    return path.rpartition("/")[2]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -34,38 +45,70 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into the folder ran to its end."""
-    return is_file(spark, f"{folder}/_SUCCESS")
+    """Whether a `write_committed` into the folder ran to its end."""
+    return is_file(spark, f"{folder}/{_COMMIT_MARK}")
+
+
+def write_committed(rows: DataFrame, folder: str) -> None:
+    """Write Parquet into a new folder, and mark the folder once it is whole."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+
+
+def finished_attempt(spark: SparkSession, stem: str) -> str | None:
+    """The folder of the `write_once` under `stem` that ran to its end, if any did."""
+    return next((folder for folder in paths_starting_with(spark, f"{stem}.") if is_committed(spark, folder)), None)
 
 
-def write_once(rows: DataFrame, folder: str) -> None:
-    """Write Parquet unless an earlier attempt finished. What a broken attempt left is replaced."""
-    if not is_committed(rows.sparkSession, folder):
-        rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+def write_once(rows: DataFrame, stem: str) -> str:
+    """Write Parquet to `stem.ATTEMPT` unless an earlier attempt finished, and give the finished attempt's folder.
 
+    Every attempt has a folder of its own, so nothing is ever overwritten or has to be renamed.
+    """
+    folder = finished_attempt(rows.sparkSession, stem)
+    if folder is None:
+        folder = f"{stem}.{uuid.uuid4().hex[:12]}"
+        write_committed(rows, folder)
+    return folder
 
-def write_batch(rows: DataFrame, folder: str) -> None:
+
+def write_batch(rows: DataFrame, stem: str) -> None:
     """`write_once` for a micro-batch. A replayed batch is still computed, since only that commits its state."""
-    if is_committed(rows.sparkSession, folder):
+    if finished_attempt(rows.sparkSession, stem):
         rows.write.format("noop").mode("append").save()
     else:
-        write_once(rows, folder)
+        write_once(rows, stem)
+
+
+def replace_output(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
+    """Save an output that every run replaces. A folder that holds anything but such an output is refused."""
+    occupied = any(not base_name(path).startswith(("_", ".")) for path in paths_starting_with(spark, f"{folder}/"))
+    system, mark = hadoop_path(spark, f"{folder}/{_REPLACEABLE_MARK}")
+    if occupied and not system.exists(mark):
+        raise FileExistsError(f"{folder} holds files that are no earlier output of this library.")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").save(folder)
+    system.createNewFile(mark)
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """`path` as file streams accept it: they take folders and patterns, so one file becomes a pattern."""
     if not is_file(spark, path):
         return path
-    parent, slash, name = path.rpartition("/")
-    literal = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name)
-    return f"{parent}{slash}{{{literal}}}"
+    parent, slash, name = _literal(path).rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
 
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """A Parquet file, or a folder into which Parquet files keep arriving, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(stream_path(spark, path))
+    return file_stream(spark, files_per_batch).schema(schema).parquet(stream_path(spark, path))
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files. Spark would by default skip those that are moved in with an old timestamp."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def _literal(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)

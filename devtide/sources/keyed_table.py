@@ -8,10 +8,11 @@ from pyspark.sql import types as T
 
 from devtide.operators.ranking import latest_per_key
 from devtide.schemas import BOOL, LONG, fields_of, record
-from devtide.sources.files import child_names, is_committed, write_batch
+from devtide.sources.files import base_name, is_committed, paths_starting_with, write_batch
 
 DELETED = "deleted"
 
+_PREFIX = "version-"
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
@@ -52,7 +53,7 @@ class KeyedTable:
             kind, rows = _SNAPSHOT, whole.withColumns({DELETED: F.lit(False), "version": F.lit(version).cast("long")})
         else:
             kind = _CHANGES
-        write_batch(rows, f"{self.path}/{version:012d}.{kind}")
+        write_batch(rows, f"{self.path}/{_PREFIX}{version:012d}.{kind}")
 
     def replace(self, old_rows: DataFrame, new_rows: DataFrame, version: int) -> None:
         """Take `old_rows` out of the table and put `new_rows` in, as one version."""
@@ -63,11 +64,10 @@ class KeyedTable:
     def _live_folders(self, spark: SparkSession, before: int | None) -> list[str]:
         """The committed folders back to the latest snapshot, newest first."""
         folders = []
-        for name in reversed(child_names(spark, self.path)):
-            version, _, kind = name.partition(".")
-            wanted = version.isdigit() and (before is None or int(version) < before)
-            if wanted and is_committed(spark, f"{self.path}/{name}"):
-                folders.append(f"{self.path}/{name}")
+        for folder in paths_starting_with(spark, f"{self.path}/{_PREFIX}"):
+            version, kind, _ = base_name(folder).removeprefix(_PREFIX).split(".")
+            if (before is None or int(version) < before) and is_committed(spark, folder):
+                folders.append(folder)
                 if kind == _SNAPSHOT:
                     break
         return folders

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from devtide.plans.qa.dumps import post_messages, user_messages, zero_defaults, zip_locations
 from devtide.schemas import MESSAGE, POST, USER, attribute_name, narrowed, respelled
 from devtide.sources.dumps import is_ok, parse_xml_records, read_lines, restore_dump, stream_lines
-from devtide.sources.files import is_committed, stream_parquet, write_once
+from devtide.sources.files import finished_attempt, stream_parquet, write_once
 from devtide.sources.scratch import Scratch, new_folder
 from devtide.sources.topics import POSTS_TOPIC, QUESTIONS_TOPIC, USERS_TOPIC, FolderTopics, Topic, TopicStore
 from devtide.streaming.runner import StreamRun, await_all
@@ -43,14 +43,14 @@ def publish_users_with_locations(
     Positions count from the ends of both files, so the messages are first prepared in one batch, into an outbox
     beside the checkpoint. A rerun finds the outbox and publishes only what is still missing.
     """
-    outbox = f"{run.checkpoint}/outbox"
-    if not is_committed(spark, outbox):
+    outbox = finished_attempt(spark, f"{run.checkpoint}/outbox")
+    if outbox is None:
         with Scratch(spark, "user-dump") as scratch:
             records = parse_xml_records(read_lines(spark, dump), USER)
             records = scratch.save(records.withColumn("line", F.when(~is_ok(), F.col("line"))))
             located = zip_locations(records.where(is_ok()), scratch.save(read_lines(spark, locations)))
             complete = zero_defaults(located, USER).unionByName(records.where(~is_ok()))
-            write_once(user_messages(complete, topic.name), outbox)
+            outbox = write_once(user_messages(complete, topic.name), f"{run.checkpoint}/outbox")
     return run.part("publishing").publish(stream_parquet(spark, outbox, MESSAGE), topic.store)
 
 

@@ -61,10 +61,10 @@ def join_feeds(
     return run.part("joining").publish(joined_messages(pairs, joined.name), joined.store)
 
 
-def _hot_users(users: Feed, questions: Feed, folder: str) -> HotKeys:
+def _hot_users(users: Feed, questions: Feed, stem: str) -> HotKeys:
     """The users to salt: measured at the first start and then fixed, because the join's state is laid out by it."""
-    write_once(measure_hot_keys(users.backlog.select("id"), questions.backlog.select("owner_user_id")), folder)
-    hot = users.backlog.sparkSession.read.parquet(folder).collect()
+    measured = measure_hot_keys(users.backlog.select("id"), questions.backlog.select("owner_user_id"))
+    hot = measured.sparkSession.read.schema(measured.schema).parquet(write_once(measured, stem)).collect()
     return {row.key: (row.left_ways, row.right_ways) for row in hot}
 
 

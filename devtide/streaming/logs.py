@@ -18,6 +18,7 @@ EVENTS_PER_FILE = 10_000
 
 # Variants keep the JSON type, which a string field would silently convert.
 _POSTED_EVENTS = T.ArrayType(record(headers=T.MapType(TEXT, T.VariantType()), body=T.VariantType()))
+_EVENTS = T.ArrayType(record(headers=T.MapType(TEXT, TEXT), body=TEXT))
 _KEY_SEPARATOR = "/"
 
 
@@ -35,14 +36,17 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         good_headers = headers.isNull() | F.forall(F.map_values(headers), is_text)
         return event.isNotNull() & good_headers & (body.isNull() | F.is_variant_null(body) | is_text(body))
 
-    def as_text(event: Column) -> Column:
-        headers = map_of_last_entries(F.map_entries(event["headers"].cast("map<string,string>")))
-        body = F.coalesce(event["body"].cast("string"), F.lit(""))
-        return F.struct(F.coalesce(headers, F.create_map()).alias("headers"), body.alias("body"))
+    def completed(event: Column) -> Column:
+        headers = event["headers"]
+        has_repeats = F.size(F.array_distinct(F.map_keys(headers))) < F.size(headers)
+        deduplicated = F.when(has_repeats, map_of_last_entries(F.map_entries(headers)))
+        body = F.coalesce(event["body"], F.lit(""))
+        return F.struct(F.coalesce(deduplicated, headers, F.create_map()).alias("headers"), body.alias("body"))
 
     decoded = requests.withColumn("json", decoded_json(F.col("payload"), _POSTED_EVENTS))
     accepted = F.col("json.exact") & F.forall("json.value", is_event)
-    return decoded.withColumn("events", F.when(accepted, F.transform("json.value", as_text))).drop("json")
+    events = F.transform(F.col("json.value").cast(_EVENTS), completed)
+    return decoded.withColumn("events", F.when(accepted, events)).drop("json")
 
 
 def log_events(requests: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from devtide.functions.dates import as_utc_time, epoch_micros, from_epoch_micros, interval
@@ -12,7 +11,7 @@ from devtide.functions.text import digest
 from devtide.operators.periods import merge_sessions
 from devtide.plans.qa.feeds import by_tag, is_answer, is_question
 from devtide.schemas import DATE, LONG, POST, TEXT, UTC_TIME, fields_of, record
-from devtide.sources.files import make_folder, write_once
+from devtide.session import shuffle_partitions
 from devtide.sources.keyed_table import DELETED, KeyedTable
 from devtide.sources.scratch import new_folder
 from devtide.sources.tables import stream_table
@@ -53,29 +52,26 @@ def stream_tag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_clean_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version in a clean feed, with its `fingerprint` and the `batch` that first brought it."""
-    return spark.read.schema(record(**fields_of(VERSION), fingerprint=T.BinaryType(), batch=LONG)).parquet(folder)
+    """Every version in a clean feed."""
+    return spark.read.schema(VERSION).parquet(folder)
 
 
-def keep_clean_feed(posts: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
-    """Start appending each version of a post once, however often and however late it is redelivered.
+def keep_clean_feed(posts: DataFrame, folder: str, run: StreamRun, lateness: str | None = None) -> StreamingQuery:
+    """Start appending each version of a post once. The state holds a fingerprint per version, never its text.
 
-    The clean feed is its own memory, so there is no state to outgrow or expire. Copies collapse before the shuffle,
-    and as they share `record_ts`, only the fingerprints stored for the batch's span of time are read.
+    Streaming deduplication does not combine rows before its shuffle, so copies are first thinned out in salted shares,
+    and a flood of one version does not land on a single task. With a `lateness`, older fingerprints are forgotten and
+    older rows dropped; without, a repeat is recognised however late it comes.
     """
-
-    def append_new(deliveries: DataFrame, batch_id: int) -> None:
-        content = F.to_json(F.struct(epoch_micros(F.col("record_ts")), *POST.names))
-        versions = deliveries.distinct().withColumn("fingerprint", digest(content))
-        if batch_id > 0:
-            earliest, latest = _time_span(deliveries, "record_ts")
-            stored = read_clean_feed(deliveries.sparkSession, folder)
-            seen = stored.where((F.col("batch") < batch_id) & F.col("record_ts").between(earliest, latest))
-            versions = versions.join(seen.select("fingerprint"), "fingerprint", "left_anti")
-        write_once(versions, f"{folder}/batch={batch_id}")
-
-    make_folder(posts.sparkSession, folder)
-    return run.for_each_batch(posts.select(*VERSION.names), append_new)
+    content = F.to_json(F.struct(epoch_micros(F.col("record_ts")), *POST.names))
+    share = F.pmod(F.hash("seq"), F.lit(shuffle_partitions(posts.sparkSession)))
+    versions = (
+        with_event_time(posts, F.col("record_ts"), lateness)
+        .withColumns({"fingerprint": digest(content), "share": share})
+        .dropDuplicates(["event_time", "fingerprint", "share"])
+        .dropDuplicates(["event_time", "fingerprint"])
+    )
+    return run.append(versions.select(*VERSION.names), folder)
 
 
 def stream_post_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +98,7 @@ def keep_sessions(posts: DataFrame, folder: str, run: StreamRun) -> StreamingQue
     table = sessions_table(folder)
 
     def merge(spans: DataFrame, batch_id: int) -> None:
-        earliest, _ = _time_span(spans, "first_ts")
+        earliest = from_epoch_micros(F.lit(spans.agg(epoch_micros(F.min("first_ts"))).first()[0]).cast("long"))
         stored = table.read(spans.sparkSession, before=batch_id)
         recent = stored.where(F.col("last_ts") >= earliest - interval(SESSION_GAP))
         affected = recent.join(spans.select("user_id").distinct(), "user_id", "left_semi")
@@ -161,9 +157,3 @@ def overdue(unanswered: DataFrame, now: Column) -> DataFrame:
 def stream_unanswered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every question that, by the end of the feed, got no answer within a day."""
     return caught_up_table(stream_table(spark, data_dir, "qa_posts"), keep_unanswered, unanswered_table)
-
-
-def _time_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
-    """The earliest and the latest value of a time column, as constants that scans can skip files by."""
-    earliest, latest = rows.agg(epoch_micros(F.min(time)), epoch_micros(F.max(time))).first()
-    return from_epoch_micros(F.lit(earliest).cast("long")), from_epoch_micros(F.lit(latest).cast("long"))

@@ -46,6 +46,10 @@ class StreamRun:
         """Start appending a stream of messages to their topics."""
         return self.start(messages.sparkSession, store.publisher(messages))
 
+    def append(self, rows: DataFrame, folder: str) -> StreamingQuery:
+        """Start appending a stream's rows to a Parquet folder, each exactly once."""
+        return self.start(rows.sparkSession, rows.writeStream.format("parquet").option("path", folder))
+
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start passing each batch's new or changed rows to `handle`, which must tolerate a replayed batch id."""
         return self.start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle))

@@ -1,8 +1,10 @@
 """Building tables and comparing results."""
 
+import io
 import math
 import uuid
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -69,6 +71,13 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The text of a frame's physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_spec(result: DataFrame, query, data_dir: str | Path) -> None:
     """Check that a frame has exactly the columns and rows that the SQL statement of `query` gives."""
     expected = run_sql(data_dir, spec_sql(query))

@@ -67,8 +67,9 @@ def test_jobs_over_landing_folders(spark, run, tmp_path, awkward_dir):
     periods = LocationHistory(str(tmp_path / "history")).periods.read(spark)
     assert_matches_spec(periods, user_location_history, awkward_dir)
 
-    assert run("forward-logs --landing DATA/log_requests.parquet --store ~/logs --topic t --checkpoint ~/c2") == 0
-    assert run("archive-logs --landing DATA/log_requests.parquet --out ~/text --events-per-file 1 --checkpoint ~/c3") == 0
+    landing = "--landing DATA/log_requests.parquet"
+    assert run(f"forward-logs {landing} --store ~/logs --topic t --checkpoint ~/c2") == 0
+    assert run(f"archive-logs {landing} --out ~/text --events-per-file 1 --checkpoint ~/c3") == 0
     assert FolderTopics(str(tmp_path / "logs")).read(spark, "t").count() == len(list(tmp_path.glob("text/*/*.txt"))) > 0
 
 

@@ -1,7 +1,9 @@
 """Reading and publishing the XML dumps."""
 
 import json
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from itertools import zip_longest
 
 import pytest
@@ -20,7 +22,7 @@ from devtide.streaming.intake import (
     publish_users_with_locations,
     users_dump_to_topic,
 )
-from devtide.streaming.runner import StreamRun, await_all
+from devtide.streaming.runner import StreamRun, await_all, stop_all
 from tests.plain_python import xml_records
 from tests.support import assert_same_rows, forget_last_commits, table_rows, tags_of
 
@@ -130,13 +132,38 @@ def test_flow_resumes_every_stage_without_counting_twice(spark, tmp_path):
     posts.mkdir()
     users.mkdir()
     flow = Flow(str(tmp_path / "flow"))
-    (posts / "1.xml").write_text('<row PostTypeId="1" OwnerUserId="0" Tags="|go|" />\n<row PostTypeId="1" Tags="|c|" />')
+    question = '<row PostTypeId="1" OwnerUserId="0" Tags="|go|" />\n'
+    (posts / "1.xml").write_text(question + '<row PostTypeId="1" Tags="|c|" />')
     (users / "1.xml").write_text('<row Id="0" Location="Oby" />\n<row Location="Anonymous" />')
     flow.run_dumps(spark, str(posts), str(users))
     forget_last_commits(tmp_path)
-    (posts / "2.xml").write_text('<row PostTypeId="1" OwnerUserId="0" Tags="|go|" />\n<row OwnerUserId="0" />')
+    (posts / "2.xml").write_text(question + '<row OwnerUserId="0" />')
     for _ in range(2):
         flow.run_dumps(spark, str(posts), str(users))
 
     expected = [("UserLocation_Counts", "Oby", None, 2), ("TagLocation_Counts", "Oby", "go", 2)]
     assert_same_rows(current_totals(spark, flow.counts), expected)
+
+
+def test_a_live_flow_starts_on_empty_folders_and_counts_what_arrives(spark, tmp_path):
+    def eventually(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    records = {"posts": '<row PostTypeId="1" OwnerUserId="4" Tags="|go|" />', "users": '<row Id="4" Location="Oby" />'}
+    for name, record in records.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / f"{name}.xml").write_text(record)
+    flow = Flow(str(tmp_path / "flow"))
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(flow.run_dumps, spark, str(tmp_path / "posts"), str(tmp_path / "users"), "1 second")
+        try:
+            eventually(lambda: len(spark.streams.active) == 5)
+            for name in records:
+                (tmp_path / f"{name}.xml").rename(tmp_path / name / "1.xml")
+            eventually(lambda: current_totals(spark, flow.counts).count() == 2)
+        finally:
+            stop_all(spark.streams.active)
+    running.result()

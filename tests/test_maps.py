@@ -20,7 +20,8 @@ def gaps(a, b):
 def test_clusters_keep_all_markers_stay_apart_and_nest(spark, data_dir):
     positions = np.array([(row["lat"], row["lng"]) for row in table_rows(data_dir, "map_points")], dtype=float)
     positions = positions[(abs(positions[:, 0]) <= 90) & (abs(positions[:, 1]) <= 180)]
-    layers = dict(list(marker_radius_clusters(spark, data_dir).toArrow().to_pandas(integer_object_nulls=True).groupby("zoom")))
+    clusters = marker_radius_clusters(spark, data_dir).toArrow().to_pandas(integer_object_nulls=True)
+    layers = dict(list(clusters.groupby("zoom")))
     assert list(layers) == list(range(20))
 
     for zoom, layer in layers.items():

@@ -30,7 +30,8 @@ def question_rows(rows):
 
 
 @pytest.mark.parametrize(
-    "model, label, least", [(suspicious_profile_model, "is_suspicious", 0.75), (accepted_answer_model, "accepted", 0.65)]
+    "model, label, least",
+    [(suspicious_profile_model, "is_suspicious", 0.75), (accepted_answer_model, "accepted", 0.65)],
 )
 def test_scores_rank_held_out_rows_well(spark, large_dir, model, label, least):
     rows = model(spark, large_dir).collect()

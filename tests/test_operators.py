@@ -20,7 +20,9 @@ from devtide.operators.reach import nodes_by_distance
 from devtide.operators.salting import measure_hot_keys
 from devtide.operators.scans import Scan, quantile_slicer
 from devtide.operators.set_similarity import similar_sets
-from tests.support import assert_same_rows, day
+from devtide.operators.skew_join import skew_join
+from devtide.session import default_settings
+from tests.support import assert_same_rows, day, physical_plan
 
 WINDOW = timedelta(days=2)
 
@@ -70,6 +72,20 @@ def test_weighted_pairs_never_form_the_pairs_of_a_hot_key(spark):
     assert weighted_pairs(left, right, WINDOW, ["a"]).agg(F.sum("pairs")).first()[0] == size * size
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, how):
+    rows = spark.range(0, 90_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id")))
+    tiny_thresholds = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    with default_settings(spark, tiny_thresholds):
+        totals = skew_join(rows, rows.groupBy("key").count(), "key", how=how).groupBy("key").sum("id")
+        assert sum(row[1] for row in totals.collect()) == sum(range(90_000))
+    assert "skew=true" in physical_plan(totals)
+
+
 def test_only_keys_above_a_tasks_share_are_hot(spark):
     left = spark.range(900).select(F.when(F.col("id") < 600, 7).otherwise(F.col("id")))
     assert_same_rows(measure_hot_keys(left, spark.range(100)), [(7, 5, 1)])
@@ -94,7 +110,7 @@ def test_scans_equal_a_walk_through_each_group(spark, descending):
 
 
 def test_slices_are_even_however_positions_cluster(spark):
-    rows = spark.range(64_000).select(F.when(F.col("id") < 63_000, F.col("id")).otherwise(F.col("id") * 10**9).alias("at"))
+    rows = spark.range(64_000).selectExpr("if(id < 63000, id, id * 1000000000) AS at")
     sizes = rows.groupBy(quantile_slicer(rows, F.col("at"))(F.col("at"))).count().collect()
     assert max(row["count"] for row in sizes) <= 2 * 64_000 / len(sizes)
 
@@ -133,7 +149,8 @@ def test_search_keeps_more_labels_apart_than_one_word_holds(spark):
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(1, 2), Fraction(4, 5), Fraction(1)])
 def test_similar_sets_misses_no_pair(spark, threshold):
     rng = random.Random(6)
-    sets = [set(rng.choices(range(30), weights=range(30, 0, -1), k=rng.choice([1, 2, 3, 5, 12, 30]))) for _ in range(300)]
+    draws = rng.choices([1, 2, 3, 5, 12, 30], k=300)
+    sets = [set(rng.choices(range(30), weights=range(30, 0, -1), k=k)) for k in draws]
     sets += sets[:20]
     expected = [
         (i, j, len(a & b), len(a & b) / len(a | b))

@@ -13,7 +13,7 @@ from devtide.plans.profiles.exports import declare_table, export_dump, profile_d
 from devtide.plans.profiles.flatten import override_location
 from devtide.plans.profiles.store import ProfileStore, profile_recrawl_upsert
 from devtide.schemas import COMMIT, REPO
-from devtide.sources.files import write_once
+from devtide.sources.files import write_committed
 from devtide.sources.tables import read_table
 from tests.plain_python import crawled_profiles
 from tests.support import assert_same_rows, last_by_id
@@ -120,13 +120,14 @@ def test_a_merge_that_stops_midway_is_invisible_and_can_be_repeated(spark, tmp_p
     def fail_at_commits(rows, folder):
         if folder.endswith("commits"):
             raise OSError("disk gone")
-        write_once(rows, folder)
+        write_committed(rows, folder)
 
     store = ProfileStore(str(tmp_path / "store"))
-    store.merge_dump(spark, write_dump(tmp_path / "1.json", {"id": 1, "repo_list": [{"id": 10}, {"id": 11}]}, {"id": 2}))
+    earlier = write_dump(tmp_path / "1.json", {"id": 1, "repo_list": [{"id": 10}, {"id": 11}]}, {"id": 2})
+    store.merge_dump(spark, earlier)
     later = write_dump(tmp_path / "2.json", {"id": 1, "repo_list": [{"id": 12}]}, {"id": 3}, {})
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(store_module, "write_once", fail_at_commits)
+        patch.setattr(store_module, "write_committed", fail_at_commits)
         store.merge_dump(spark, later)
     assert contents() == ([1, 2], [10, 11])
 

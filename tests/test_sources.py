@@ -41,7 +41,7 @@ def test_keyed_table_ignores_unfinished_and_repeated_versions(spark, tmp_path):
     table = KeyedTable(str(tmp_path), PAIR, ("key",))
     for version, value in ((0, 1), (0, 99), (1, 2)):
         table.upsert(spark.createDataFrame([("a", value)], PAIR), version)
-    next(tmp_path.glob("*1.changes/_SUCCESS")).unlink()
+    next(tmp_path.glob("*1.changes.*/_SUCCESS")).unlink()
     assert_same_rows(table.read(spark), [("a", 1)])
     table.upsert(spark.createDataFrame([("a", 3)], PAIR), 1)
     assert_same_rows(table.read(spark), [("a", 3)])
@@ -58,6 +58,13 @@ def test_scratch_lives_in_the_shared_folder_and_removes_only_its_own_tables(spar
         assert kept.count() == 3
 
 
+def test_an_export_never_replaces_files_that_are_not_its_own(spark, awkward_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        export_posts(read_table(spark, awkward_dir, "qa_posts"), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_addresses_choose_the_topic_store():
     assert open_topics("kafka://a:9092,b:9092") == KafkaTopics("a:9092,b:9092")
     assert open_topics("hdfs:///topics") == FolderTopics("hdfs:///topics")

@@ -85,7 +85,7 @@ def test_join_loses_and_repeats_no_pair(spark, drill):
 def test_join_with_a_lateness_evicts_old_state(spark, drill):
     joined = Topic(FolderTopics(drill.out), JOINED_TOPIC)
     for seq, days in enumerate([0, 100, 200]):
-        deliver(Path(drill.data), "qa_users", [{"seq": seq, "id": seq * 50 + i, "record_ts": day(days)} for i in range(20)])
+        deliver(Path(drill.data), "qa_users", [{"id": seq * 50 + i, "record_ts": day(days)} for i in range(20)])
         deliver(Path(drill.data), "qa_posts", [{"seq": seq, "owner_user_id": seq * 50, "record_ts": day(days + 7)}])
         query = join.join_feeds(*table_feeds(spark, drill.data), joined, drill.run, join.JoinTiming(lateness="1 day"))
         await_all([query])
@@ -118,7 +118,7 @@ def test_a_batch_publishes_only_the_totals_it_changed(spark, drill):
 
 
 def test_restart_drill_really_stops_halfway(spark, sample_dir):
-    batches = {Path(file).parent.name for file in counts.stream_counts_resume(spark, sample_dir).inputFiles()}
+    batches = {Path(file).parent.stem for file in counts.stream_counts_resume(spark, sample_dir).inputFiles()}
     assert len(batches) == 2
 
 
@@ -129,7 +129,8 @@ def test_summary_stays_small_and_within_its_bound(spark, drill):
 
     drill.feed("topic_messages", start)
     exact = run_sql(drill.data, spec_sql(counts.stream_tag_counts)).to_pylist()
-    summary = {(row.user_location, row.tag): row.tag_count for row in leaders.tag_summary_table(drill.out).read(spark).collect()}
+    stored = leaders.tag_summary_table(drill.out).read(spark)
+    summary = {(row.user_location, row.tag): row.tag_count for row in stored.collect()}
     total = summary.pop((None, None))
     assert total == sum(row["tag_count"] for row in exact)
     assert len(summary) <= 20 < len(exact)
@@ -152,13 +153,18 @@ def test_backfill_equals_the_batch_counts_and_leaves_an_earlier_run_alone(spark,
 
 def test_forwarding_loses_no_event_and_quarantines_the_rest(spark, drill):
     topic = Topic(FolderTopics(drill.out), "logs")
-    drill.feed("log_requests", lambda: [logs.forward_logs(stream_table(spark, drill.data, "log_requests"), topic, drill.run)])
+
+    def start():
+        return [logs.forward_logs(stream_table(spark, drill.data, "log_requests"), topic, drill.run)]
+
+    drill.feed("log_requests", start)
     events = run_sql(drill.data, spec_sql(logs.log_intake_to_topic)).to_pylist()
     forwarded = topic.read(spark).select("msg_key", "msg_value")
     assert_same_rows(forwarded, [(f"{event['seq']}/{event['pos']}", event["body"]) for event in events])
 
     accepted = {event["seq"] for event in events}
-    rejected = [row for row in awkward_tables()["log_requests"] if row["seq"] not in accepted and row["payload"] != "[]"]
+    requests = awkward_tables()["log_requests"]
+    rejected = [row for row in requests if row["seq"] not in accepted and row["payload"] != "[]"]
     quarantined = topic.store.read(spark, QUARANTINE_TOPIC).select("seq", "msg_value")
     assert_same_rows(quarantined, [(row["seq"], row["payload"]) for row in rejected])
 
