@@ -2,8 +2,14 @@
 
 from devtide.plans.graphs.collaborators import similar_developers
 from devtide.plans.graphs.ecosystems import tag_communities
-from devtide.plans.graphs.follows import follow_components, follower_pagerank, language_follow_distance
+from devtide.plans.graphs.follows import (
+    follow_components,
+    follow_reciprocity,
+    follower_pagerank,
+    language_follow_distance,
+)
 from devtide.plans.languages.developers import developer_cohort_retention, language_pairs
+from devtide.plans.languages.geography import country_language_trend, language_commit_rhythm
 from devtide.plans.languages.repos import language_license_rollup, repo_contributor_concentration, top_repos_by_language
 from devtide.plans.languages.trends import (
     approx_active_developers,
@@ -16,8 +22,9 @@ from devtide.plans.maps.countries import country_geocode, country_heat_layer, co
 from devtide.plans.maps.grid_clusters import marker_cluster_layers
 from devtide.plans.maps.heat import heat_grid, heat_intensity, viewport_filter
 from devtide.plans.maps.hotspots import map_hotspots
+from devtide.plans.maps.places import location_resolution
 from devtide.plans.maps.radius_clusters import marker_radius_clusters
-from devtide.plans.maps.regions import region_tag
+from devtide.plans.maps.regions import region_language_mix, region_tag
 from devtide.plans.models.forecast import tag_volume_forecast
 from devtide.plans.models.profiles import repo_language_model, suspicious_profile_model
 from devtide.plans.models.questions import accepted_answer_model, question_tag_model
@@ -43,6 +50,7 @@ from devtide.plans.qa.joins import (
     user_question_join,
 )
 from devtide.plans.qa.messages import joined_from_json, topic_health, topic_preview
+from devtide.plans.qa.quality import dump_attribute_quality, post_link_audit
 from devtide.plans.qa.tags import (
     approx_view_quantiles,
     country_tag_specialities,
@@ -87,6 +95,8 @@ QUERIES = {
         topic_preview,
         joined_from_json,
         topic_health,
+        dump_attribute_quality,
+        post_link_audit,
         tag_monthly_trend,
         rising_tags,
         country_tag_specialities,
@@ -128,6 +138,8 @@ QUERIES = {
         # Languages
         language_pairs,
         developer_cohort_retention,
+        country_language_trend,
+        language_commit_rhythm,
         top_repos_by_language,
         language_license_rollup,
         repo_contributor_concentration,
@@ -145,14 +157,17 @@ QUERIES = {
         heat_intensity,
         heat_grid,
         map_hotspots,
+        location_resolution,
         marker_radius_clusters,
         region_tag,
+        region_language_mix,
         # Graphs
         similar_developers,
         tag_communities,
         follower_pagerank,
         follow_components,
         language_follow_distance,
+        follow_reciprocity,
         # Models
         tag_volume_forecast,
         suspicious_profile_model,

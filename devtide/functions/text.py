@@ -21,6 +21,11 @@ def stated_country(location: Column) -> Column:
     return F.btrim(F.substring_index(location, ",", -1), F.lit(_ASCII_WHITE_SPACE))
 
 
+def stated_city(location: Column) -> Column:
+    """The part of a location before its first comma (all of it if none), without outer white space."""
+    return F.btrim(F.substring_index(location, ",", 1), F.lit(_ASCII_WHITE_SPACE))
+
+
 def decimal_integer(text: Column) -> Column:
     """The 64-bit integer that the whole text spells in decimal, or null."""
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("long"))

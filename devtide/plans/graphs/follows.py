@@ -69,3 +69,21 @@ def language_follow_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     unreached = reached.groupBy("label").agg((current.count() - F.sum("nodes")).alias("nodes"))
     both = reached.unionByName(unreached.where(F.col("nodes") > 0), allowMissingColumns=True)
     return both.toDF("language", "hops", "developers")
+
+
+def follow_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each developer's follows are returned. Following many with few returns marks follow spam."""
+    edges = follow_edges(read_table(spark, data_dir, "dev_profiles"))
+    ties = edges.groupBy(F.least("src", "dst"), F.greatest("src", "dst")).agg(
+        F.array_distinct(F.array(F.min("src"), F.max("src"))).alias("followers")
+    )
+    returned = F.count_if(F.size("followers") == 2)
+    return (
+        ties.withColumn("id", F.explode("followers"))
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("following_count"),
+            returned.alias("returned"),
+            (returned / F.count("*")).alias("reciprocity"),
+        )
+    )

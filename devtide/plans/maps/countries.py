@@ -17,11 +17,11 @@ from devtide.sources.tables import read_table
 LEADING_LANGUAGES = 3
 
 
-def with_country(rows: DataFrame, countries: DataFrame) -> DataFrame:
-    """Add the `country` that a row's `location` ends with, in any case, and drop rows that name none."""
+def with_country(rows: DataFrame, countries: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the `country` that a row's `location` ends with, in any case. Only a "left" join keeps rows without one."""
     names = countries.groupBy(F.lower("country").alias("folded")).agg(F.min("country").alias("country"))
     stating = rows.withColumn("folded", F.lower(stated_country(F.col("location"))))
-    return skew_join(stating, names, "folded").drop("folded")
+    return skew_join(stating, names, "folded", how=how).drop("folded")
 
 
 def count_by_country(rows: DataFrame, countries: DataFrame, *groups: str) -> DataFrame:

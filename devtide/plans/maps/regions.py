@@ -4,7 +4,7 @@ Comparing every point with every box would be a nested loop. Each box is listed
 instead, so a point meets only the boxes of its own tile, through an ordinary equi-join.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from devtide.operators.skew_join import skew_join
@@ -43,3 +43,11 @@ def region_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every map point with each region that contains it, or once with a null region."""
     points = with_regions(read_table(spark, data_dir, "map_points"), read_table(spark, data_dir, "region_boxes"))
     return points.select("point_id", "lat", "lng", "language", F.explode_outer("regions").alias("region_name"))
+
+
+def region_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The markers of each language in each region, and their share of the region's markers that have a language."""
+    labelled = region_tag(spark, data_dir).dropna(subset=["region_name", "language"])
+    counts = labelled.groupBy("region_name", "language").agg(F.count("*").alias("markers"))
+    in_region = F.sum("markers").over(Window.partitionBy("region_name"))
+    return counts.withColumn("region_share", F.col("markers") / in_region)

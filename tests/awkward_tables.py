@@ -11,7 +11,7 @@ HOT_ID = 17
 INFINITY, NAN = float("inf"), float("nan")
 
 TEXTS = [None, "", "null", " padded ", 'a,"b"', "back\\slash", "two\nlines\r\n", "tab\t", "Émile 😀", "<p>x & y</p>"]
-LOCATIONS = [None, "", "Norland", "norland", "Oby, Norland\n", " Südmark ", "SÜDMARK", "Oby,", "Farpole", "Nowhere"]
+LOCATIONS = [None, "", "Norland", "norland", "Oby, Norland\n", " Südmark ", "SÜDMARK", "Oby,", "oby", "Farpole", "Afar"]
 TAGS = [None, "", "|", "|go|", "|go|go|", "|Go|sql|", "|go|sql|c++|", "|sql|go|", "<a><b>", "| go |", "|c-sharp|😀|￮|"]
 LANGUAGES = [None, "", "Go", "go", "C Sharp", "SQL", "C++", "Émile", "😀", "￮"]
 BAD_DATES = [None, "", "unknown", "2023-02-30T01:02:03.000", "0000-00-00T00:00:00.000", "2023-1-2", "2023-05-06"]

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from devtide.plans.qa.dumps import posts_xml_scan, users_xml_scan, zip_locations
+from devtide.plans.qa.quality import dump_attribute_quality
 from devtide.schemas import LONG, POST, USER, attribute_name
 from devtide.session import default_settings
 from devtide.sources.dumps import parse_xml_records, read_lines
@@ -24,7 +25,7 @@ from devtide.streaming.intake import (
 )
 from devtide.streaming.runner import StreamRun, await_all, stop_all
 from tests.plain_python import xml_records
-from tests.support import assert_same_rows, forget_last_commits, table_rows, tags_of
+from tests.support import assert_same_rows, forget_last_commits, table_rows, tags_of, write_tables
 
 
 def good_records(data_dir, table, schema):
@@ -46,6 +47,26 @@ def test_scan_agrees_with_a_real_xml_parser(spark, data_dir, scan, table, schema
     assert_same_rows(scan(spark, data_dir), expected)
 
 
+def test_attribute_quality_accounts_for_every_record(spark, data_dir):
+    expected = []
+    for dump, table, schema in (("posts", "post_lines", POST), ("users", "user_lines", USER)):
+        records = list(xml_records(data_dir, table, schema).values())
+        for name in schema.names:
+            usable = sum(record[name] not in (None, "") for record in records if record)
+            bad = records.count(None)
+            expected.append((dump, attribute_name(name), usable, len(records) - usable - bad, bad))
+    rows = dump_attribute_quality(spark, data_dir).collect()
+    assert_same_rows([(*r[:3], r.absent + r.empty + r.not_a_number, r.in_bad_record) for r in rows], expected)
+
+
+def test_attribute_quality_tells_the_reasons_apart(spark, tmp_path):
+    # The cut record is made up for the test.
+    kinds = ['<row Id="1" />', "<row />", '<row Id="" />', '<row Id="x" />', '<row Id="']
+    lines = [kind for copies, kind in enumerate(kinds, 1) for _ in range(copies)]
+    tables = write_tables(tmp_path, user_lines=[{"line_no": i, "line": line} for i, line in enumerate(lines)])
+    assert_same_rows(dump_attribute_quality(spark, tables).where("attribute = 'Id'"), [("users", "Id", 1, 2, 3, 4, 5)])
+
+
 def test_strict_scan_fails_whichever_columns_are_read(spark, awkward_dir):
     with pytest.raises(PySparkException, match="Bad record"):
         posts_xml_scan(spark, awkward_dir, strict=True).select("line_no").count()
