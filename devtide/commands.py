@@ -8,6 +8,7 @@ import inspect
 import os
 from collections.abc import Callable, Mapping
 from datetime import timedelta
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from devtide.plans.qa.exports import export_posts
 from devtide.plans.qa.history import LocationHistory
 from devtide.plans.qa.joins import JOIN_WINDOW
 from devtide.plans.qa.messages import PREVIEW_MESSAGES, preview_topic
-from devtide.schemas import TABLES
+from devtide.schemas import JOIN_QUESTION, JOIN_USER, TABLES
 from devtide.sources import jdbc, topics
 from devtide.sources.files import stream_parquet
 from devtide.sources.scratch import materialize
@@ -33,12 +34,13 @@ from devtide.streaming.counts import start_counts
 from devtide.streaming.flows import Flow, table_feeds
 from devtide.streaming.join import JoinTiming, join_topics
 from devtide.streaming.runner import StreamRun, await_all
+from devtide.streaming.typed_topics import land_records
 
 Choice = TypeVar("Choice")
 
 COMMANDS: list[Callable[..., None]] = []
 
-# The jobs that keep a table up to date from a landing folder, each with the table whose schema that folder has.
+# The jobs that follow a landing folder, each with the table whose schema that folder has.
 FEED_FOLLOWERS = {
     "tag-windows": (posts.keep_tag_windows, "qa_posts"),
     "clean-feed": (posts.keep_clean_feed, "qa_posts"),
@@ -48,10 +50,24 @@ FEED_FOLLOWERS = {
     "heat-cells": (heat.keep_heat_cells, "map_points"),
     "error-rates": (logs.keep_error_rates, "log_requests"),
 }
-# The jobs that keep a table up to date from a topic, each with that topic.
+# The jobs that follow a topic, each with that topic.
 TOPIC_FOLLOWERS = {
     "top-tags": (leaders.keep_top_tags, topics.TAG_COUNTS_TOPIC),
     "tag-summary": (leaders.keep_tag_summary, topics.JOINED_TOPIC),
+    "typed-questions": (partial(land_records, schema=JOIN_QUESTION), topics.QUESTIONS_TOPIC),
+    "typed-users": (partial(land_records, schema=JOIN_USER), topics.USERS_TOPIC),
+}
+# The jobs whose output is a keyed table rather than plain Parquet.
+KEYED_TABLES = {
+    "tag-windows": posts.tag_windows_table,
+    "sessions": posts.sessions_table,
+    "unanswered": posts.unanswered_table,
+    "current-users": users.current_users_table,
+    "heat-cells": heat.heat_cells_table,
+    "error-rates": logs.error_rates_table,
+    "top-tags": leaders.top_tags_table,
+    "tag-summary": leaders.tag_summary_table,
+    "merge-locations": lambda folder: LocationHistory(folder).periods,
 }
 
 
@@ -67,6 +83,13 @@ def _choose(choices: Mapping[str, Choice], name: str) -> Choice:
     return choices[name]
 
 
+def _write_or_show(rows: DataFrame, out: str | None) -> None:
+    if out:
+        rows.write.parquet(out)
+    else:
+        rows.show()
+
+
 def _emit(json_rows: DataFrame, out: str | None) -> None:
     """Write JSON rows to a new folder, or print them once all are computed, so that a failure prints none."""
     if out:
@@ -80,11 +103,7 @@ def _emit(json_rows: DataFrame, out: str | None) -> None:
 @command
 def query(spark: SparkSession, name: str, data: str, out: str | None = None) -> None:
     """Run a named query over a data folder, and write its result as Parquet to a new folder or show its start."""
-    result = _choose(QUERIES, name)(spark, data)
-    if out:
-        result.write.parquet(out)
-    else:
-        result.show()
+    _write_or_show(_choose(QUERIES, name)(spark, data), out)
 
 
 @command
@@ -205,11 +224,20 @@ def follow_feed(
 def follow_topic(
     spark: SparkSession, job: str, store: str, out: str, checkpoint: str, every: str | None = None
 ) -> None:
-    """Keep a table up to date from a topic: top-tags from the tag counts, or tag-summary from the joined topic."""
+    """Keep a table up to date from a topic.
+
+    Jobs: top-tags from the tag counts; tag-summary from the joined topic; typed-questions and typed-users.
+    """
     start, topic = _choose(TOPIC_FOLLOWERS, job)
     await_all([start(open_topics(store).subscribe(spark, topic), out, StreamRun(checkpoint, every))])
 
 
+@command
+def export_table(spark: SparkSession, job: str, folder: str, out: str | None = None) -> None:
+    """Write the current rows of the table that a job keeps in a folder as plain Parquet, or show their start."""
+    _write_or_show(_choose(KEYED_TABLES, job)(folder).read(spark), out)
+
+
 @command
 def forward_logs(
     spark: SparkSession,

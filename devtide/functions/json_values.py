@@ -9,7 +9,12 @@ from pyspark.sql import types as T
 
 from devtide.schemas import BOOL, TEXT, record
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "error",
+}
 
 
 def decoded_json(text: Column, value_type: T.DataType) -> Column:
@@ -42,10 +47,13 @@ def member_ignoring_case(members: Column, key: str) -> Column:
 
 
 def map_of_last_entries(entries: Column) -> Column:
-    """A map from (key, value) structs in which keys may repeat, as they may in JSON; the last of a key counts."""
-    keys = entries["key"]
-    last = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
-    return F.map_from_entries(last)
+    """A map from (key, value) structs whose keys may repeat, as in parsed text; the last of a key counts."""
+
+    def last_of_each(items: Column) -> Column:
+        keys = items["key"]
+        return F.filter(items, lambda item, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), item["key"]))
+
+    return F.map_from_entries(F.get(F.transform(F.array(entries), last_of_each), 0))
 
 
 def json_object(columns: Iterable[str], spelling: Callable[[str], str], keep_nulls: bool = False) -> Column:

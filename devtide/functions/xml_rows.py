@@ -6,12 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from devtide.functions.json_values import map_of_last_entries
 from devtide.schemas import TEXT, record
 
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _ONE_ELEMENT = rf"""\A\s*<([^\s/>]++)(?:[^"'/>]++|{_QUOTED})*+(?:/>|>(?>(?s:.*?)</\1\s*>))\s*\z"""
 _OPTIONS = {"attributePrefix": "@", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "error"}
 
+# `from_xml` refuses attribute values of more than 2^19 characters, so those from this length on are read apart.
+_OVERSIZED_FROM = 100_000
+_OVERSIZED = rf"""\s([^\s=]++)\s*=\s*("[^"<]{{{_OVERSIZED_FROM},}}+"|'[^'<]{{{_OVERSIZED_FROM},}}+')"""
+
 
 def is_row_line(line: Column) -> Column:
     """Whether a line is meant as a record, unlike declarations, root tags, comments and blank lines."""
@@ -24,16 +29,37 @@ def decoded_attributes(line: Column, names: Sequence[str]) -> Column:
     The result is a one-row generator, to be used directly in `select` or `withColumn`, so that each line is parsed
     only once.
     """
+    is_long = F.octet_length(line) > _OVERSIZED_FROM
+    slim_line = F.when(is_long, F.regexp_replace(line, _OVERSIZED, ' $1=""')).otherwise(line)
     attributes = record(**{f"@{name}": TEXT for name in names}, error=TEXT)
-    parsed = F.from_xml(_screened(line, names), attributes, _OPTIONS)
+    parsed = F.struct(
+        F.from_xml(_screened(slim_line, names), attributes, _OPTIONS).alias("element"),
+        F.when(is_long, _oversized_values(line)).alias("oversized"),
+    )
 
-    def unwrap(element: Column) -> Column:
-        well_formed = element.isNotNull() & element["error"].isNull()
-        return F.when(well_formed, F.struct(*(element[f"@{name}"].alias(name) for name in names)))
+    def unwrap(parts: Column) -> Column:
+        element, oversized = parts["element"], parts["oversized"]
+        values_decoded = oversized.isNull() | F.forall(F.map_values(oversized), F.isnotnull)
+        well_formed = element.isNotNull() & element["error"].isNull() & values_decoded
+        texts = (F.coalesce(oversized[name], element[f"@{name}"]).alias(name) for name in names)
+        return F.when(well_formed, F.struct(*texts))
 
     return F.explode(F.transform(F.array(parsed), unwrap))
 
 
+def _oversized_values(line: Column) -> Column:
+    """The oversized attributes by name, each decoded as element text, which may be of any length; null if broken."""
+
+    def entry(name: Column, quoted: Column) -> Column:
+        raw = F.substring(quoted, 2, F.length(quoted) - 2)
+        as_text = F.replace(F.regexp_replace(raw, r"\r\n|[\t\n\r]", " "), F.lit(">"), F.lit("&gt;"))
+        element = F.from_xml(F.concat(F.lit("<r><v>"), as_text, F.lit("</v></r>")), record(v=TEXT), _OPTIONS)
+        return F.struct(name.alias("key"), element["v"].alias("value"))
+
+    names, values = (F.regexp_extract_all(line, F.lit(_OVERSIZED), group) for group in (1, 2))
+    return map_of_last_entries(F.zip_with(names, values, entry))
+
+
 def _screened(line: Column, names: Sequence[str]) -> Column:
     """Make up for two liberties of `from_xml`: it ignores what follows the first element, and takes `id` for `Id`.
 

@@ -14,6 +14,7 @@ def shrink_counts(counts: DataFrame, keys: Sequence[str], count: str, capacity:
     A summary may be added to new exact counts and shrunk again, any number of times. After N occurrences in all, no
     count is too high, and none is too low by more than N / (capacity + 1), a missing key counting as 0.
     """
+    # The window below sees only these capacity + 1 rows.
     leaders = top_overall(counts, [F.desc(count), *keys], capacity + 1)
     overflow = F.max(F.when(F.col("place") > capacity, F.col(count)).otherwise(0)).over(Window.partitionBy())
     return leaders.withColumn(count, F.col(count) - overflow).where(F.col(count) > 0).select(*counts.columns)

@@ -102,5 +102,5 @@ class Scan:
 def number_rows(
     rows: DataFrame, order: Sequence[str], slices: Column, name: str, descending: bool = False
 ) -> DataFrame:
-    """Number all rows 1, 2, 3, ... along `order`, without sorting them in one task."""
+    """Number all rows 1, 2, 3, ... along `order`. Only the slices' sizes, never their rows, meet in one task."""
     return Scan((), order, slices, descending).running_sum(rows, F.lit(1), name)

@@ -25,8 +25,9 @@ def suspicion_signals() -> dict[str, Column]:
         **{f"log_{name}": magnitude(F.col(name)) for name in counters},
         **{f"has_{name}": F.col(name) != "" for name in texts},
         "bio_has_link": F.col("bio").rlike("(?i)https?://|www\\."),
-        "login_ends_in_digits": F.col("login").rlike(r"\d{3}\z"),
-        "is_hirable": F.col("hirable"),
+        "login_has_serial_number": F.col("login").rlike(r"\p{L}\d{3,}\z"),
+        "follow_excess": F.greatest(magnitude(F.col("following")) - magnitude(F.col("followers")), F.lit(0.0)),
+        "states_hirable": F.col("hirable").isNotNull(),
         "is_person": F.col("type") == "User",
         "log_original_repos": magnitude(F.array_size(F.filter("repo_list.fork", lambda fork: ~fork))),
         "log_best_stars": magnitude(F.array_max("repo_list.stargazers_count")),

@@ -10,7 +10,6 @@ from devtide.functions.dates import leading_month, month_start
 from devtide.functions.text import without_markup, words
 from devtide.plans.models.training import SEED
 from devtide.plans.qa.feeds import current_questions
-from devtide.schemas import DATE, DOUBLE, INT, LONG, TEXT, record
 from devtide.sources.scratch import materialize
 from devtide.sources.tables import read_table
 
@@ -22,8 +21,6 @@ VOCABULARY_SIZE = 20_000
 MIN_QUESTIONS_WITH_WORD = 3
 MAX_SHARE_WITH_WORD = 0.15
 
-THEME_SHARE = record(theme=INT, top_words=TEXT, month_start=DATE, questions=LONG, month_share=DOUBLE)
-
 _UPDATES = 30
 _QUESTIONS_PER_UPDATE = 100_000
 
@@ -36,26 +33,37 @@ def question_topics(spark: SparkSession, data_dir: str, themes: int = THEMES) ->
     month = F.coalesce(leading_month(F.col("creation_date")), month_start(F.col("record_ts"))).alias("month_start")
     questions = current_questions(read_table(spark, data_dir, "qa_posts"), month, "body")
     texts = materialize(questions.select("month_start", words(without_markup(F.col("body"))).alias("words")), "texts")
+    mixes, top_words = find_themes(texts, themes)
+    named = _monthly_shares(mixes).withColumn("top_words", F.get(F.lit(top_words).cast("array<string>"), "theme"))
+    return named.select("theme", "top_words", "month_start", "questions", "month_share")
+
+
+def find_themes(texts: DataFrame, themes: int) -> tuple[DataFrame, list[str]]:
+    """Add `mix`, the share of each theme, to rows with `words`; and give the words that mark each theme.
+
+    The model learns online, from mini-batches that add up to at least the whole corpus, and is then applied to all.
+    """
     total = texts.count()
     vocabulary = _telling_words(texts, total)
     if not vocabulary:
-        return spark.createDataFrame([], THEME_SHARE)
+        return texts.withColumn("mix", F.array_repeat(F.lit(0.0), themes)), []
 
     counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
     model = LDA(
         k=themes,
         maxIter=_UPDATES,
-        subsamplingRate=min(0.25, _QUESTIONS_PER_UPDATE / total),
+        subsamplingRate=max(1 / _UPDATES, min(0.25, _QUESTIONS_PER_UPDATE / total)),
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=SEED,
     ).fit(counted)
-    described = sorted(model.describeTopics(WORDS_PER_THEME).collect())
-    top_words = [" ".join(vocabulary[index] for index in theme.termIndices) for theme in described]
+    mixes = model.transform(counted).select(*texts.columns, vector_to_array(F.col("topicDistribution")).alias("mix"))
 
-    mix = vector_to_array(F.col("topicDistribution"))
-    shares = _monthly_shares(model.transform(counted).select("month_start", mix.alias("mix")))
-    return shares.withColumn("top_words", F.get(F.lit(top_words), "theme")).select(*THEME_SHARE.names)
+    # A word marks a theme if it is both common in it and rare in the others.
+    weights = model.topicsMatrix().toArray()
+    marking = weights * weights / weights.sum(axis=1, keepdims=True)
+    best_first = (-marking.T).argsort()[:, :WORDS_PER_THEME]
+    return mixes, [" ".join(vocabulary[index] for index in indices) for indices in best_first]
 
 
 def _telling_words(texts: DataFrame, total: int) -> list[str]:

@@ -9,11 +9,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devtide.plans.profiles.flatten import PREVIEW_ROWS, flat_tables
+from devtide.plans.profiles.flatten import PREVIEW_ROWS, flat_tables, lists_as_arrays
 from devtide.sources.tables import read_table
 
 DEFAULT_STATEMENT = f"SELECT * FROM users LIMIT {PREVIEW_ROWS}"
 
+# Children are counted through one of their fields: with count(*), Spark would read all fields of the nested lists.
 ACTIVITY_BY_STANDING = """
 SELECT hirable,
        is_suspicious,
@@ -22,15 +23,15 @@ SELECT hirable,
        coalesce(sum(commit_rows), 0) AS commits,
        max(followers) AS max_followers
 FROM users
-LEFT JOIN (SELECT line_no, count(*) AS repo_rows FROM repos GROUP BY line_no) USING (line_no)
-LEFT JOIN (SELECT line_no, count(*) AS commit_rows FROM commits GROUP BY line_no) USING (line_no)
+LEFT JOIN (SELECT line_no, count(coalesce(id, 0)) AS repo_rows FROM repos GROUP BY line_no) USING (line_no)
+LEFT JOIN (SELECT line_no, count(coalesce(repo_id, 0)) AS commit_rows FROM commits GROUP BY line_no) USING (line_no)
 GROUP BY hirable, is_suspicious
 """
 
 
 def register_tables(tables: Mapping[str, DataFrame]) -> None:
-    """Make tables available to SQL in their session, under the given names."""
-    for name, rows in tables.items():
+    """Offer users, repos and commits to SQL, along with `users_with_lists`, in which the lists are arrays."""
+    for name, rows in {**tables, "users_with_lists": lists_as_arrays(tables["users"])}.items():
         rows.createOrReplaceTempView(name)
 
 

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from devtide.plans.profiles.crawl import LIST_SEPARATOR
-from devtide.schemas import PROFILE, TEXT, record
+from devtide.schemas import PROFILE, TEXT, fields_of, record
 from devtide.sources.tables import read_table
 
 PLACEHOLDER_LOCATION = "Danma"
 PREVIEW_ROWS = 10
 
-FLAT_USER = record(**{f.name: TEXT if isinstance(f.dataType, T.ArrayType) else f.dataType for f in PROFILE})
+LIST_COLUMNS = [field.name for field in PROFILE if isinstance(field.dataType, T.ArrayType)]
+FLAT_USER = record(**fields_of(PROFILE) | dict.fromkeys(LIST_COLUMNS, TEXT))
 
 
 def follow_lists_text(profiles: DataFrame) -> DataFrame:
@@ -35,19 +36,27 @@ def flat_users(profiles: DataFrame) -> DataFrame:
     return child_ids_text(follow_lists_text(profiles))
 
 
-def child_rows(profiles: DataFrame, list_column: str) -> DataFrame:
-    """One row per entry of a nested list: the profile's `line_no` (if it has one) and id, the place, and the fields."""
+def lists_as_arrays(users: DataFrame) -> DataFrame:
+    """Flat users with their four list texts split into arrays again, so that SQL can explode them."""
+    return users.withColumns({name: F.array_remove(F.split(name, LIST_SEPARATOR), "") for name in LIST_COLUMNS})
+
+
+def child_rows(profiles: DataFrame, list_column: str, numbered: bool = True) -> DataFrame:
+    """One row per entry of a nested list: the profile's `line_no` (if any) and id, `pos` if `numbered`, and the fields.
+
+    Only without the numbering can Spark read a single field of the entries without reading all of them.
+    """
     origin = [name for name in profiles.columns if name == "line_no"]
-    exploded = profiles.select(*origin, F.col("id").alias("user_id"), F.posexplode(list_column).alias("pos", "entry"))
-    return exploded.select(*origin, "user_id", "pos", "entry.*")
+    entry = F.posexplode(list_column).alias("pos", "entry") if numbered else F.explode(list_column).alias("entry")
+    return profiles.select(*origin, F.col("id").alias("user_id"), entry).select("*", "entry.*").drop("entry")
 
 
-def flat_tables(profiles: DataFrame) -> dict[str, DataFrame]:
+def flat_tables(profiles: DataFrame, numbered: bool = False) -> dict[str, DataFrame]:
     """The users, repos and commits tables of some profiles, by name."""
     return {
         "users": flat_users(profiles),
-        "repos": child_rows(profiles, "repo_list"),
-        "commits": child_rows(profiles, "commit_list"),
+        "repos": child_rows(profiles, "repo_list", numbered),
+        "commits": child_rows(profiles, "commit_list", numbered),
     }
 
 
@@ -79,6 +88,4 @@ def location_override(spark: SparkSession, data_dir: str, location: str = PLACEH
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten users in load order, without their lists."""
-    scalars = [field.name for field in PROFILE if not isinstance(field.dataType, T.ArrayType)]
-    users = read_table(spark, data_dir, "dev_profiles").select("line_no", *scalars)
-    return users.orderBy("line_no").limit(PREVIEW_ROWS)
+    return read_table(spark, data_dir, "dev_profiles").drop(*LIST_COLUMNS).orderBy("line_no").limit(PREVIEW_ROWS)

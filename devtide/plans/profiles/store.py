@@ -72,8 +72,8 @@ class ProfileStore:
         with Scratch(spark, "crawl") as scratch:
             profiles = scratch.save(profiles)
             ids = profiles.select("id")
-            crawled = flat_tables(profiles)
-            stored = self.tables(spark) if self._current(spark) else flat_tables(profiles.limit(0))
+            crawled = flat_tables(profiles, numbered=True)
+            stored = self.tables(spark) if self._current(spark) else flat_tables(profiles.limit(0), numbered=True)
             for name, owner in _OWNER.items():
                 kept = stored[name].join(ids.toDF(owner), owner, "left_anti")
                 write_committed(crawled[name].unionByName(kept), f"{generation}/{name}")

@@ -101,7 +101,7 @@ def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     baskets = materialize(baskets, "tag-baskets")
     total = max(baskets.count(), FREQUENT_AT_LEAST)
 
-    # FP-growth takes a share and rounds share * total up; half a question less keeps that from overshooting.
+    # FP-growth asks for ceil(share * total) questions; half a question less keeps that from overshooting.
     needed = max(FREQUENT_AT_LEAST, -(-total // FREQUENT_ONE_IN))
     mined = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=shuffle_partitions(spark)).fit(baskets)
     sets = mined.freqItemsets.select(F.array_join(F.sort_array("items"), "|").alias("tag_set"), "items", "freq")

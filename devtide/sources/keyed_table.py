@@ -1,5 +1,6 @@
 """Upserts on plain Parquet, for jobs that keep a table up to date batch by batch."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,9 @@ class KeyedTable:
         If a version both removes and writes a key, the written row stays.
         """
         spark = changes.sparkSession
+        newest, _, _ = next(self._versions(spark), (version, None, None))
+        if newest > version:
+            raise ValueError(f"{self.path} is past version {version}; was it written under another checkpoint?")
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         rows = changes.select(*self.schema.names, deleted.alias(DELETED), F.lit(version).cast("long").alias("version"))
         earlier = self._live_folders(spark, version)
@@ -61,12 +65,18 @@ class KeyedTable:
         added = new_rows.withColumn(DELETED, F.lit(False))
         self.upsert(added.unionByName(removed, allowMissingColumns=True), version)
 
+    def _versions(self, spark: SparkSession) -> Iterator[tuple[int, str, str]]:
+        """The number, kind and folder of each committed version, newest first."""
+        for folder in paths_starting_with(spark, f"{self.path}/{_PREFIX}"):
+            if is_committed(spark, folder):
+                number, kind, _ = base_name(folder).removeprefix(_PREFIX).split(".")
+                yield int(number), kind, folder
+
     def _live_folders(self, spark: SparkSession, before: int | None) -> list[str]:
-        """The committed folders back to the latest snapshot, newest first."""
+        """The folders back to the latest snapshot."""
         folders = []
-        for folder in paths_starting_with(spark, f"{self.path}/{_PREFIX}"):
-            version, kind, _ = base_name(folder).removeprefix(_PREFIX).split(".")
-            if (before is None or int(version) < before) and is_committed(spark, folder):
+        for number, kind, folder in self._versions(spark):
+            if before is None or number < before:
                 folders.append(folder)
                 if kind == _SNAPSHOT:
                     break

@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from devtide.session import is_local
 from devtide.sources.files import hadoop_path
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {_SHARED_FOLDER} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="devtide-"))
     return context.getCheckpointDir()

@@ -24,7 +24,7 @@ from devtide.sources.topics import (
     archived_topic,
     as_messages,
 )
-from devtide.streaming.runner import StreamRun, await_all, stop_all
+from devtide.streaming.runner import StreamRun, await_all, start_all
 
 # The JSON key of each column in count messages.
 _MESSAGE_KEYS = {
@@ -76,12 +76,10 @@ TAG_COUNT = RunningCount(
 
 def start_counts(spark: SparkSession, joined: Topic, store: TopicStore, run: StreamRun) -> list[StreamingQuery]:
     """Start both counts side by side. Pass the result to `await_all`, so that a failure of either ends both."""
-    by_location = LOCATION_COUNT.start(joined.subscribe(spark), store, run)
-    try:
-        return [by_location, TAG_COUNT.start(joined.subscribe(spark), store, run)]
-    except BaseException:
-        stop_all([by_location])
-        raise
+    return start_all(
+        lambda: LOCATION_COUNT.start(joined.subscribe(spark), store, run),
+        lambda: TAG_COUNT.start(joined.subscribe(spark), store, run),
+    )
 
 
 def current_totals(spark: SparkSession, store: TopicStore) -> DataFrame:

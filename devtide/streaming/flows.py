@@ -15,7 +15,7 @@ from devtide.sources.topics import JOINED_TOPIC, QUESTIONS_TOPIC, USERS_TOPIC, F
 from devtide.streaming.counts import TAG_COUNT, current_totals, start_counts
 from devtide.streaming.intake import publish_posts, publish_users
 from devtide.streaming.join import Feed, JoinTiming, join_feeds, join_topics
-from devtide.streaming.runner import StreamRun
+from devtide.streaming.runner import StreamRun, start_all
 
 
 @dataclass(frozen=True)
@@ -55,8 +55,10 @@ class Flow:
         """Publish both XML dumps, join users and questions by the time they enter, and keep both counts."""
         run = StreamRun(f"{self.folder}/checkpoints", every)
         run.in_stages(
-            lambda: [publish_posts(spark, post_dump, self.questions.store, run.part("posts"))],
-            lambda: [publish_users(spark, user_dump, self.users, run.part("users"))],
+            lambda: start_all(
+                lambda: publish_posts(spark, post_dump, self.questions.store, run.part("posts")),
+                lambda: publish_users(spark, user_dump, self.users, run.part("users")),
+            ),
             lambda: [join_topics(spark, self.users, self.questions, self.joined, run.part("join"), timing)],
             lambda: start_counts(spark, self.joined, self.counts, run.part("counts")),
         )

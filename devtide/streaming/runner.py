@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from devtide.functions.dates import as_instant
-from devtide.session import default_settings
+from devtide.session import default_settings, is_local
 from devtide.sources.keyed_table import KeyedTable
 from devtide.sources.scratch import new_folder
 from devtide.sources.topics import TopicStore
@@ -19,7 +19,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_POLL_SECONDS = 0.02
+_POLL_SECONDS = 0.1
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,11 @@ class StreamRun:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a sink."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with default_settings(spark, _STATE_SETTINGS):
+        settings = dict(_STATE_SETTINGS)
+        if is_local(spark):
+            # Each shuffle partition commits a state store per batch, and Spark's default of 200 is made for clusters.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with default_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def publish(self, messages: DataFrame, store: TopicStore) -> StreamingQuery:
@@ -67,6 +71,18 @@ class StreamRun:
             stop_all(started)
 
 
+def start_all(*starters: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
+    """Start several queries, or none: if one cannot start, those before it are stopped."""
+    started: list[StreamingQuery] = []
+    try:
+        for start in starters:
+            started.append(start())
+    except BaseException:
+        stop_all(started)
+        raise
+    return started
+
+
 def await_all(queries: Sequence[StreamingQuery], until: Callable[[], bool] = lambda: False) -> None:
     """Wait until all queries have ended, or `until` holds. If one fails, stop the others and raise its error."""
     try:

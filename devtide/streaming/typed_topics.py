@@ -11,9 +11,14 @@ from devtide.sources.topics import QUESTIONS_TOPIC, USERS_TOPIC, Topic, archived
 from devtide.streaming.runner import StreamRun, await_all
 
 
-def land_topic(spark: SparkSession, topic: Topic, schema: T.StructType, folder: str, run: StreamRun) -> StreamingQuery:
-    """Start appending `seq`, `record_ts` and the fields of `schema` of each JSON object on a topic to a folder."""
-    return run.append(decode_leniently(topic.subscribe(spark), schema), folder)
+def land_records(messages: DataFrame, folder: str, run: StreamRun, schema: T.StructType) -> StreamingQuery:
+    """Start appending `seq`, `record_ts` and the fields of `schema` of each JSON object message to a folder."""
+    return run.append(decode_leniently(messages, schema), folder)
+
+
+def read_landed(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The records that `land_records` has appended."""
+    return spark.read.schema(record(**fields_of(ARRIVAL), **fields_of(schema))).parquet(folder)
 
 
 def questions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,5 +33,5 @@ def users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landed(spark: SparkSession, topic: Topic, schema: T.StructType) -> DataFrame:
     folder = new_folder(spark, "landed-topic")
-    await_all([land_topic(spark, topic, schema, f"{folder}/table", StreamRun(f"{folder}/checkpoint"))])
-    return spark.read.schema(record(**fields_of(ARRIVAL), **fields_of(schema))).parquet(f"{folder}/table")
+    await_all([land_records(topic.subscribe(spark), f"{folder}/table", StreamRun(f"{folder}/checkpoint"), schema)])
+    return read_landed(spark, f"{folder}/table", schema)

@@ -3,15 +3,17 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from devtide.cli import main
+from devtide.plans.maps.countries import country_summary
 from devtide.plans.qa.history import LocationHistory, user_location_history
 from devtide.plans.qa.joins import tag_location_counts
 from devtide.sources.topics import FolderTopics
 from devtide.streaming.counts import TAG_COUNT
 from devtide.streaming.flows import Flow
 from devtide.streaming.leaders import top_tags_table
-from devtide.streaming.posts import stream_tag_windows, tag_windows_table
+from devtide.streaming.posts import stream_tag_windows
 from tests.support import assert_matches_spec, assert_same_rows
 
 
@@ -61,7 +63,8 @@ def test_flow_and_backfill(spark, run, dumps, tmp_path, awkward_dir):
 def test_jobs_over_landing_folders(spark, run, tmp_path, awkward_dir):
     windows = "follow-feed --job tag-windows --landing DATA/qa_posts.parquet --out ~/windows --checkpoint ~/c1"
     assert run(f"{windows} --files-per-batch 1 --lateness", "400 days") == 0
-    assert_matches_spec(tag_windows_table(str(tmp_path / "windows")).read(spark), stream_tag_windows, awkward_dir)
+    assert run("export-table --job tag-windows --folder ~/windows --out ~/plain") == 0
+    assert_matches_spec(spark.read.parquet(str(tmp_path / "plain")), stream_tag_windows, awkward_dir)
 
     assert run("merge-locations --landing DATA/qa_users.parquet --load 1 --out ~/history") == 0
     periods = LocationHistory(str(tmp_path / "history")).periods.read(spark)
@@ -96,12 +99,13 @@ def test_failing_sql_reports_an_error_and_prints_no_rows(run, capsys, statement)
     assert json.loads(printed.err.splitlines()[-1])["error"]
 
 
-def test_map_layers_and_exports_are_replaced_by_a_rerun(spark, run, tmp_path):
+def test_map_layers_and_exports_are_replaced_by_a_rerun(spark, run, tmp_path, awkward_dir):
     assert run("publish-countries --data DATA --out ~/map") == 0
     assert run("publish-countries --data DATA --out ~/map --lat -85 --zoom 3") == 0
     (point,) = spark.read.json(str(tmp_path / "map" / "heat")).collect()
     assert (point.country, point.lat, point.lng, point.intensity) == ("Farpole", -90, 0, 1) and point.value > 0
-    assert all(len(row.languages) == 3 for row in spark.read.json(str(tmp_path / "map" / "summary")).collect())
+    summary = spark.read.json(str(tmp_path / "map" / "summary")).withColumn("languages", F.array_join("languages", ";"))
+    assert_matches_spec(summary, country_summary, awkward_dir)
 
     assert run("publish-markers --data DATA --out ~/markers --by-radius") == 0
     assert run("publish-markers --data DATA --out ~/markers") == 0

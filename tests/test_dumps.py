@@ -47,6 +47,18 @@ def test_scan_agrees_with_a_real_xml_parser(spark, data_dir, scan, table, schema
     assert_same_rows(scan(spark, data_dir), expected)
 
 
+def test_attributes_of_any_length_are_read_whole(spark, tmp_path):
+    # The broken endings are made up for the test.
+    text = " a&lt;b&#xA;\t]]>é" * 100_000
+    endings = ['" />', '&" />', '<" />', '" Body="" />', f"\" Tags='{text}\"' body='{text}x' />", '" Note="&#0;" />']
+    lines = [{"line_no": i, "line": f'<row Id="1" Body="{text}{ending}'} for i, ending in enumerate(endings)]
+    tables = write_tables(tmp_path, post_lines=lines)
+    expected = {no: r and (r["id"], r["body"], r["tags"]) for no, r in xml_records(tables, "post_lines", POST).items()}
+    rows = posts_xml_scan(spark, tables).collect()
+    assert [r.line_no for r in rows if expected[r.line_no] != ((r.id, r.body, r.tags) if r.id else None)] == []
+    assert sorted(r.line_no for r in rows if r.status == "ok") == [0, 4]
+
+
 def test_attribute_quality_accounts_for_every_record(spark, data_dir):
     expected = []
     for dump, table, schema in (("posts", "post_lines", POST), ("users", "user_lines", USER)):

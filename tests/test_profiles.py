@@ -13,10 +13,11 @@ from devtide.plans.profiles.exports import declare_table, export_dump, profile_d
 from devtide.plans.profiles.flatten import override_location
 from devtide.plans.profiles.store import ProfileStore, profile_recrawl_upsert
 from devtide.schemas import COMMIT, REPO
+from devtide.sources.dumps import parse_profiles
 from devtide.sources.files import write_committed
 from devtide.sources.tables import read_table
 from tests.plain_python import crawled_profiles
-from tests.support import assert_same_rows, last_by_id
+from tests.support import assert_same_rows, last_by_id, write_tables
 
 
 def joined_items(items):
@@ -46,6 +47,11 @@ def test_scan_agrees_with_a_real_json_parser(spark, data_dir):
     assert_same_rows(profile_json_scan(spark, data_dir), expected)
 
 
+def test_a_text_beyond_the_json_parsers_default_limit_is_read_whole(spark):
+    lines = spark.range(1).selectExpr("""concat('{"bio":"', repeat('x', 21000000 + id), '"}') AS line""")
+    assert_same_rows(parse_profiles(lines).selectExpr("status", "length(bio)"), [("ok", 21_000_000)])
+
+
 def test_csv_export_holds_every_record(spark, data_dir):
     def ids(children, field):
         return None if children is None else "".join(f";{c[field]}" for c in children if c and c[field] is not None)
@@ -137,6 +143,13 @@ def test_a_merge_that_stops_midway_is_invisible_and_can_be_repeated(spark, tmp_p
     assert_same_rows(store.quarantine(spark).select("line", "reason"), [("{}", "no id")])
 
 
+def test_sql_can_explode_the_lists(spark, tmp_path):
+    profile = {"line_no": 1, "following_list": ["7", None, "8"], "repo_list": [{"owner_id": 9}], "commit_list": []}
+    statement = "SELECT explode(following_list) AS id, repo_list, commit_list, follower_list FROM users_with_lists"
+    rows = sql_answer_as_json(spark, write_tables(tmp_path, dev_profiles=[profile]), statement).collect()
+    assert [list(json.loads(row.json_row).values()) for row in rows] == [["7", ["9"], [], None], ["8", ["9"], [], None]]
+
+
 def test_sql_defaults_to_ten_users_binds_parameters_and_reports_errors(spark, sample_dir):
     users = [json.loads(row.json_row) for row in sql_answer_as_json(spark, sample_dir, None).collect()]
     assert len(users) == 10 and all("hirable" in user for user in users)

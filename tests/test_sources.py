@@ -45,6 +45,8 @@ def test_keyed_table_ignores_unfinished_and_repeated_versions(spark, tmp_path):
     assert_same_rows(table.read(spark), [("a", 1)])
     table.upsert(spark.createDataFrame([("a", 3)], PAIR), 1)
     assert_same_rows(table.read(spark), [("a", 3)])
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.upsert(spark.createDataFrame([("a", 4)], PAIR), 0)
 
 
 def test_scratch_lives_in_the_shared_folder_and_removes_only_its_own_tables(spark):
