@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from devtide.sources.scratch import Scratch, materialize
 
 _WORD_BITS = 64
+# What has been seen is merged into one table this often, so that a long search does not slow down as it goes.
+_HOPS_PER_MERGE = 6
 
 
 def nodes_by_distance(goals: DataFrame, edges: DataFrame) -> DataFrame:
@@ -21,13 +23,16 @@ def nodes_by_distance(goals: DataFrame, edges: DataFrame) -> DataFrame:
         labels = scratch.save(numbered).select("label", (F.col("number") - bit).alias("word"), bit.alias("bit"))
 
         found = goals.join(labels, "label").groupBy("id", "word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits"))
-        levels = []
+        levels, seen = [], []
         while True:
             level = scratch.save(found.withColumn("hops", F.lit(len(levels))))
             levels.append(level)
             if level.isEmpty():
                 break
-            found = _next_level(level, scratch.together(levels), edges)
+            seen.append(level)
+            if len(seen) > _HOPS_PER_MERGE:
+                seen = [scratch.save(scratch.together(seen).groupBy("id", "word").agg(F.bit_or("bits").alias("bits")))]
+            found = _next_level(level, scratch.together(seen), edges)
 
         bits = scratch.together(levels).withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
         counts = bits.where(F.getbit("bits", "bit") == 1).groupBy("word", "bit", "hops").count()

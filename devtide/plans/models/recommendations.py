@@ -19,7 +19,7 @@ PRIOR_USERS = 20
 def visible_languages(profiles: DataFrame) -> DataFrame:
     """`id` and the sorted `known` languages of each profile that has any.
 
-    A held-out profile with several has that of its newest repository hidden, for suggestions to be judged against.
+    A held-out profile with several has that of its newest repository hidden, for suggestions to be checked against.
     """
 
     def is_usable(repo: Column) -> Column:

@@ -23,8 +23,12 @@ SELECT hirable,
        coalesce(sum(commit_rows), 0) AS commits,
        max(followers) AS max_followers
 FROM users
-LEFT JOIN (SELECT line_no, count(coalesce(id, 0)) AS repo_rows FROM repos GROUP BY line_no) USING (line_no)
-LEFT JOIN (SELECT line_no, count(coalesce(repo_id, 0)) AS commit_rows FROM commits GROUP BY line_no) USING (line_no)
+LEFT JOIN (
+    SELECT line_no, count(id) + count_if(id IS NULL) AS repo_rows FROM repos GROUP BY line_no
+) USING (line_no)
+LEFT JOIN (
+    SELECT line_no, count(repo_id) + count_if(repo_id IS NULL) AS commit_rows FROM commits GROUP BY line_no
+) USING (line_no)
 GROUP BY hirable, is_suspicious
 """
 

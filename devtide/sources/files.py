@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
+from devtide.session import shuffle_partitions
+
 # Readers skip names that start with an underscore.
 _COMMIT_MARK = "_SUCCESS"
 _REPLACEABLE_MARK = "_DEVTIDE_OUTPUT"
 
+_BATCH_BYTES_PER_TASK = 256 * 2**20
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's FileSystem and Path objects for a path."""
@@ -105,9 +109,14 @@ def stream_parquet(
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of arriving files. Spark would by default skip those that are moved in with an old timestamp."""
+    """A reader of arriving files, including those moved in with an old timestamp, which Spark would by default skip.
+
+    A large backlog is worked off in batches of a size that fits the session, so a failure costs only one of them.
+    """
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * shuffle_partitions(spark))
 
 
 def _literal(path: str) -> str:

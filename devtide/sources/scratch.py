@@ -62,7 +62,7 @@ class Scratch:
         return saved
 
     def together(self, saved: list[DataFrame]) -> DataFrame:
-        """The union of saved tables of one schema, as a single scan."""
+        """The union of saved tables, with the columns of the first, as a single scan."""
         return self._spark.read.schema(saved[0].schema).parquet(*(self._folders[table] for table in saved))
 
     def release(self, *saved: DataFrame) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from devtide.functions.dates import as_utc_time
 from devtide.functions.json_values import map_of_last_entries
 from devtide.schemas import MESSAGE
+from devtide.session import shuffle_partitions
 from devtide.sources.files import make_folder, stream_parquet, write_batch
 from devtide.sources.tables import table_path
 
@@ -27,6 +28,7 @@ LOGS_TOPIC = "flume-logs"
 QUARANTINE_TOPIC = "Quarantine"
 
 _KAFKA_SCHEME = "kafka://"
+_BATCH_MESSAGES_PER_TASK = 1_000_000
 
 
 def as_messages(rows: DataFrame, **fields: Column) -> DataFrame:
@@ -104,7 +106,8 @@ class KafkaTopics:
         return from_kafka_records(spark.read.load(format="kafka", **self._subscription(topics)))
 
     def subscribe(self, spark: SparkSession, *topics: str) -> DataFrame:
-        return from_kafka_records(spark.readStream.load(format="kafka", **self._subscription(topics)))
+        reader = spark.readStream.option("maxOffsetsPerTrigger", _BATCH_MESSAGES_PER_TASK * shuffle_partitions(spark))
+        return from_kafka_records(reader.load(format="kafka", **self._subscription(topics)))
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         return to_kafka_records(messages).writeStream.format("kafka").option("kafka.bootstrap.servers", self.servers)

@@ -39,7 +39,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_dir():
-    """Tables large enough to judge estimates and models by."""
+    """Tables large enough to measure the quality of estimates and models on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

@@ -12,12 +12,6 @@ def columns_read(plan):
     return {name for schema in re.findall(r"ReadSchema: (.*)", plan) for name in re.findall(r"(\w+):", schema)}
 
 
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if ".plans." in query.__module__])
-def test_no_plan_has_a_nested_loop_or_runs_python(spark, awkward_dir, name):
-    plan = physical_plan(QUERIES[name](spark, awkward_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
-
-
 def test_tag_counts_read_only_questions_and_six_columns(spark, sample_dir):
     plan = physical_plan(QUERIES["tag_location_counts"](spark, sample_dir))
     assert "EqualTo(post_type_id,1)" in plan

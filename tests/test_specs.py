@@ -1,17 +1,25 @@
-"""Every query against its plain SQL statement, and on tables without rows."""
+"""Every query against its SQL statement and on empty tables. No plan may loop over pairs or run Python."""
+
+import re
 
 import pytest
 
 from devtide.catalog import QUERIES
 from devtide.specs import spec_sql
-from tests.support import assert_matches_spec
+from tests.support import assert_matches_spec, physical_plan
+
+
+def run_checking_plan(name, spark, tables):
+    result = QUERIES[name](spark, tables)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", physical_plan(result))
+    return result
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if spec_sql(query)])
 def test_query_equals_its_sql(spark, data_dir, name):
-    assert_matches_spec(QUERIES[name](spark, data_dir), QUERIES[name], data_dir)
+    assert_matches_spec(run_checking_plan(name, spark, data_dir), QUERIES[name], data_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_of_empty_tables_is_empty(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+    assert run_checking_plan(name, spark, empty_dir).collect() == []
