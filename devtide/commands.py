@@ -15,7 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from devtide.catalog import QUERIES
 from devtide.functions.mercator import View
-from devtide.plans.maps import countries, grid_clusters, radius_clusters
+from devtide.plans.maps import countries
+from devtide.plans.maps.grid import publish_layers
+from devtide.plans.maps.grid_clusters import grid_clusters
+from devtide.plans.maps.heat import HeatStyle, world_heat_cells
+from devtide.plans.maps.radius_clusters import radius_clusters
 from devtide.plans.profiles import adhoc, exports
 from devtide.plans.profiles.flatten import flat_tables
 from devtide.plans.profiles.store import ProfileStore
@@ -358,7 +362,21 @@ def publish_markers(spark: SparkSession, data: str, out: str, by_radius: bool =
     """Replace the marker cluster layers of all zooms, clustered on a grid or by distance."""
     points = read_table(spark, data, "map_points")
     if by_radius:
-        clusters = radius_clusters.radius_clusters(points)
+        clusters = radius_clusters(points)
     else:
-        clusters = grid_clusters.grid_clusters(points, read_table(spark, data, "region_boxes"))
-    grid_clusters.publish_layers(clusters, out)
+        clusters = grid_clusters(points, read_table(spark, data, "region_boxes"))
+    publish_layers(clusters, out)
+
+
+@command
+def publish_heat(
+    spark: SparkSession,
+    data: str,
+    out: str,
+    radius: float = HeatStyle.radius,
+    blur: float = HeatStyle.blur,
+    cap: float = HeatStyle.cap,
+) -> None:
+    """Replace the heat cell layers of all zooms."""
+    cells = world_heat_cells(read_table(spark, data, "map_points"), HeatStyle(radius, blur, cap))
+    publish_layers(cells, out)

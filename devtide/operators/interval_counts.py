@@ -44,8 +44,10 @@ def weighted_pairs(
     beside_edge = F.filter("_path", lambda node: node % 2 == F.col("_closes"))
     covering = _count_per_node(windows, trees, F.transform(beside_edge, lambda node: node.bitwiseXOR(1)), labels)
     inside = _count_per_node(points, trees, F.col("_path"), labels)
+    inside = inside.withColumnsRenamed({"_at": "_right_at", "count": "_right_count"})
+    # The planner does not see that the levels multiply both sides, and might take one for small enough to broadcast.
     return (
-        covering.join(inside.withColumnsRenamed({"_at": "_right_at", "count": "_right_count"}), [*_CELL, "_node"])
+        covering.join(inside.hint("merge"), [*_CELL, "_node"])
         .where(F.abs(F.col("_at") - F.col("_right_at")) <= micros_in(within))
         .groupBy(*labels)
         .agg(F.sum(F.col("count") * F.col("_right_count")).alias("pairs"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devtide.functions.mercator import MAX_ZOOM, on_earth, pixel_x, pixel_y
+from devtide.sources.files import replace_output
 
 
 def with_pixels(points: DataFrame, zoom: int) -> DataFrame:
@@ -28,3 +29,9 @@ def at_every_zoom(cells: DataFrame) -> DataFrame:
     return repeated.withColumns(
         {name: F.call_function("shiftright", F.col(name), halvings) for name in ("cell_x", "cell_y")}
     )
+
+
+def publish_layers(cells: DataFrame, folder: str) -> DataFrame:
+    """Replace the stored layers, partitioned so that one zoom can be read alone, and return a frame over them."""
+    replace_output(cells.sparkSession, cells.write.format("parquet").partitionBy("zoom"), folder)
+    return cells.sparkSession.read.schema(cells.schema).parquet(folder).select(*cells.columns)

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from devtide.functions.mercator import MAX_ZOOM
 from devtide.operators.ranking import most_frequent
-from devtide.plans.maps.grid import at_every_zoom, with_cells, with_pixels
+from devtide.plans.maps.grid import at_every_zoom, publish_layers, with_cells, with_pixels
 from devtide.plans.maps.regions import with_regions
-from devtide.sources.files import replace_output
 from devtide.sources.scratch import new_folder
 from devtide.sources.tables import read_table
 
@@ -44,12 +43,6 @@ def grid_clusters(points: DataFrame, boxes: DataFrame) -> DataFrame:
     )
 
 
-def publish_layers(clusters: DataFrame, folder: str) -> DataFrame:
-    """Replace the stored layers, partitioned so that one zoom can be read alone, and return a frame over them."""
-    replace_output(clusters.sparkSession, clusters.write.format("parquet").partitionBy("zoom"), folder)
-    return clusters.sparkSession.read.schema(clusters.schema).parquet(folder).select(*clusters.columns)
-
-
 def marker_cluster_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the grid clusters of all map points for every zoom, and give what was written."""
     clusters = grid_clusters(read_table(spark, data_dir, "map_points"), read_table(spark, data_dir, "region_boxes"))

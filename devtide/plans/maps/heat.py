@@ -1,5 +1,7 @@
 """The heat map: weighted points binned into cells."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,26 +9,32 @@ from devtide.functions.mercator import MAX_ZOOM, View
 from devtide.plans.maps.grid import at_every_zoom, with_cells, with_pixels
 from devtide.sources.tables import read_table
 
-# How the page draws heat. A point glows as far as its radius plus its blur, and a cell is half of that wide.
-RADIUS_PIXELS = 25
-BLUR_PIXELS = 15
-GLOW_PIXELS = RADIUS_PIXELS + BLUR_PIXELS
-CELL_PIXELS = GLOW_PIXELS / 2
 # Weights halve with each zoom out, this many times at most.
 MAX_HALVINGS = 12
-FULL_HEAT = 1.0
 MIN_INTENSITY = 0.05
 
 
-def weighted_points(points: DataFrame) -> DataFrame:
-    """The points that give off heat: a missing weight is 1, and any other has to be positive and finite."""
-    weighted = points.withColumn("weight", F.coalesce("weight", F.lit(1.0)))
-    return weighted.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
+@dataclass(frozen=True)
+class HeatStyle:
+    """How the page draws heat: a point's radius and blur in pixels, and the weight at which a cell is fully hot."""
 
+    radius: float = 25
+    blur: float = 15
+    cap: float = 1.0
 
-def in_view(points: DataFrame, view: View) -> DataFrame:
-    """The points whose glow can reach into a view, with their pixel `x` and `y` at its zoom."""
-    return with_pixels(points, view.zoom).where(view.shows(F.col("x"), F.col("y"), GLOW_PIXELS))
+    @property
+    def glow_pixels(self) -> float:
+        """How far a point can be seen."""
+        return self.radius + self.blur
+
+    @property
+    def cell_pixels(self) -> float:
+        """How wide a cell is."""
+        return self.glow_pixels / 2
+
+    def heat(self, weight: Column, zoom: Column | int) -> Column:
+        """The heat of a cell that holds a weight at a zoom."""
+        return F.least(scaled_weight(weight, zoom), F.lit(self.cap))
 
 
 def scaled_weight(weight: Column, zoom: Column | int) -> Column:
@@ -34,9 +42,15 @@ def scaled_weight(weight: Column, zoom: Column | int) -> Column:
     return weight / F.pow(2.0, F.least(MAX_ZOOM - F.lit(zoom), F.lit(MAX_HALVINGS)))
 
 
-def heat_of(weight: Column, zoom: Column | int) -> Column:
-    """The heat of a cell that holds a weight at a zoom."""
-    return F.least(scaled_weight(weight, zoom), F.lit(FULL_HEAT))
+def weighted_points(points: DataFrame) -> DataFrame:
+    """The points that give off heat: a missing weight is 1, and any other has to be positive and finite."""
+    weighted = points.withColumn("weight", F.coalesce("weight", F.lit(1.0)))
+    return weighted.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
+
+
+def in_view(points: DataFrame, view: View, style: HeatStyle = HeatStyle()) -> DataFrame:
+    """The points whose glow can reach into a view, with their pixel `x` and `y` at its zoom."""
+    return with_pixels(points, view.zoom).where(view.shows(F.col("x"), F.col("y"), style.glow_pixels))
 
 
 def with_intensity(rows: DataFrame, value: str) -> DataFrame:
@@ -45,23 +59,17 @@ def with_intensity(rows: DataFrame, value: str) -> DataFrame:
     return rows.withColumn("intensity", F.greatest(F.try_divide(value, greatest), F.lit(MIN_INTENSITY)))
 
 
-def viewport_filter(spark: SparkSession, data_dir: str, view: View = View()) -> DataFrame:
-    """The map points that can show in a view, with their pixels."""
-    points = read_table(spark, data_dir, "map_points").select("point_id", "lat", "lng", "weight")
-    return in_view(points, view)
-
-
-def heat_intensity(spark: SparkSession, data_dir: str, view: View = View()) -> DataFrame:
-    """The heat cells of a view, each with its drawing intensity relative to the hottest of them."""
-    points = with_cells(in_view(weighted_points(read_table(spark, data_dir, "map_points")), view), CELL_PIXELS)
-    cells = points.groupBy("cell_x", "cell_y").agg(heat_of(F.sum("weight"), view.zoom).alias("heat"))
+def view_heat_cells(points: DataFrame, view: View, style: HeatStyle = HeatStyle()) -> DataFrame:
+    """The occupied cells of one view, with their `heat` and `intensity`."""
+    placed = with_cells(in_view(weighted_points(points), view, style), style.cell_pixels)
+    cells = placed.groupBy("cell_x", "cell_y").agg(style.heat(F.sum("weight"), view.zoom).alias("heat"))
     return with_intensity(cells, "heat")
 
 
-def heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heat cells of the whole world at every zoom, each with its weighted centre and its heat."""
-    points = with_cells(with_pixels(weighted_points(read_table(spark, data_dir, "map_points")), MAX_ZOOM), CELL_PIXELS)
-    finest = points.groupBy("cell_x", "cell_y").agg(
+def world_heat_cells(points: DataFrame, style: HeatStyle = HeatStyle()) -> DataFrame:
+    """Per zoom and occupied cell: its points, the pixel of their weighted centre, their scaled weight and its heat."""
+    placed = with_cells(with_pixels(weighted_points(points), MAX_ZOOM), style.cell_pixels)
+    finest = placed.groupBy("cell_x", "cell_y").agg(
         F.count("*").alias("points"),
         F.sum("weight").alias("weight"),
         *(F.sum(F.col("weight") * F.col(axis)).alias(f"moment_{axis}") for axis in "xy"),
@@ -80,6 +88,21 @@ def heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
             centre("x"),
             centre("y"),
             scaled_weight(weight, zoom).alias("weight_sum"),
-            heat_of(weight, zoom).alias("heat"),
+            style.heat(weight, zoom).alias("heat"),
         )
     )
+
+
+def viewport_filter(spark: SparkSession, data_dir: str, view: View = View()) -> DataFrame:
+    """The map points that can show in a view, with their pixels."""
+    return in_view(read_table(spark, data_dir, "map_points").select("point_id", "lat", "lng", "weight"), view)
+
+
+def heat_intensity(spark: SparkSession, data_dir: str, view: View = View()) -> DataFrame:
+    """The heat cells of a view, each with its drawing intensity relative to the hottest of them."""
+    return view_heat_cells(read_table(spark, data_dir, "map_points"), view)
+
+
+def heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heat cells of the whole world at every zoom, each with its weighted centre and its heat."""
+    return world_heat_cells(read_table(spark, data_dir, "map_points"))

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devtide.functions.mercator import MAX_ZOOM
-from devtide.plans.maps.grid import at_every_zoom, with_cells, with_pixels
-from devtide.plans.maps.grid_clusters import CLUSTER_PIXELS, publish_layers
+from devtide.plans.maps.grid import at_every_zoom, publish_layers, with_cells, with_pixels
+from devtide.plans.maps.grid_clusters import CLUSTER_PIXELS
 from devtide.sources.scratch import Scratch, materialize, new_folder
 from devtide.sources.tables import read_table
 
@@ -74,8 +74,9 @@ def _absorptions(spots: DataFrame, radius: float) -> DataFrame:
         contenders = contenders.withColumn(f"block_{axis}", block(F.col(axis)))
 
     distance = F.hypot(F.col("x") - F.col("rival_x"), F.col("y") - F.col("rival_y"))
+    # The planner does not see that the zooms multiply both sides, and might take one for small enough to broadcast.
     first_defeats = (
-        contenders.join(rivals, ["zoom", "block_x", "block_y"])
+        contenders.join(rivals.hint("merge"), ["zoom", "block_x", "block_y"])
         .where((F.col("rival") > F.col("spot")) & (distance <= radius))
         .groupBy("spot")
         .agg(F.max(F.struct("zoom", -distance, "rival")).alias("defeat"))

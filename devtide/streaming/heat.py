@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from devtide.functions.mercator import View
 from devtide.plans.maps.grid import with_cells, with_pixels
-from devtide.plans.maps.heat import CELL_PIXELS, heat_of, weighted_points
+from devtide.plans.maps.heat import HeatStyle, weighted_points
 from devtide.schemas import DOUBLE, LONG, TEXT, UTC_TIME, record
 from devtide.sources.keyed_table import KeyedTable
 from devtide.sources.tables import stream_table
@@ -22,14 +22,16 @@ def heat_cells_table(folder: str) -> KeyedTable:
     return KeyedTable(folder, HEAT_CELL, ("language", "cell_x", "cell_y"))
 
 
-def keep_heat_cells(points: DataFrame, folder: str, run: StreamRun, zoom: int = View.zoom) -> StreamingQuery:
+def keep_heat_cells(
+    points: DataFrame, folder: str, run: StreamRun, zoom: int = View.zoom, style: HeatStyle = HeatStyle()
+) -> StreamingQuery:
     """Start publishing the new totals of the cells that each batch of positions touches."""
     table = heat_cells_table(folder)
-    cells = with_cells(with_pixels(weighted_points(points), zoom), CELL_PIXELS)
+    cells = with_cells(with_pixels(weighted_points(points), zoom), style.cell_pixels)
     totals = cells.groupBy(*table.keys).agg(
         F.count("*").alias("points"),
         F.sum("weight").alias("weight_sum"),
-        heat_of(F.sum("weight"), zoom).alias("heat"),
+        style.heat(F.sum("weight"), zoom).alias("heat"),
         F.max("record_ts").alias("last_ts"),
     )
     return run.for_each_batch(totals, table.upsert)

@@ -143,12 +143,14 @@ def error_rates_table(folder: str) -> KeyedTable:
 def keep_error_rates(requests: DataFrame, folder: str, run: StreamRun, lateness: str | None = None) -> StreamingQuery:
     """Start upserting hourly error totals, timed by each event's own timestamp if it has a usable one.
 
-    With a `lateness`, hours older than that are closed and leave the state; without, any late event still counts.
+    With a `lateness`, hours older than that are closed and leave the state, and an event that claims to be from after
+    its request is counted at the request's time, because one wrong clock would otherwise close every open hour.
     """
     stamp = _header("timestamp")
     stamped = F.when(stamp.rlike(r"\A[0-9]{1,13}\z"), from_epoch_micros(stamp.cast("long") * 1000))
+    happened = F.least(stamped, "record_ts") if lateness else F.coalesce(stamped, "record_ts")
     totals = (
-        with_event_time(log_events(requests), F.coalesce(stamped, "record_ts"), lateness)
+        with_event_time(log_events(requests), happened, lateness)
         .groupBy(F.window("event_time", "1 hour"), "basename")
         .agg(F.count("*").alias("event_count"), F.count_if(F.upper(_header("level")) == "ERROR").alias("error_count"))
         .withColumn("hour_start", as_utc_time(F.col("window.start")))

@@ -112,10 +112,23 @@ def test_map_layers_and_exports_are_replaced_by_a_rerun(spark, run, tmp_path, aw
     one_zoom = spark.read.option("mergeSchema", "true").parquet(str(tmp_path / "markers" / "zoom=3"))
     assert "top_region" in one_zoom.columns and "parent_id" not in one_zoom.columns
 
+    assert run("publish-heat --data DATA --out ~/heat --cap 0.5") == 0
+    assert spark.read.parquet(str(tmp_path / "heat")).agg(F.max("heat")).first()[0] == 0.5
+
     assert run("export-avro --data DATA --out ~/avro") == 0
     assert list(tmp_path.glob("avro/*.avro"))
 
 
+def test_import_takes_its_password_from_the_environment(spark, run, tmp_path, monkeypatch):
+    # An in-memory database inside Spark's own process; its credentials are made up for the test.
+    monkeypatch.setenv("SOURCE_PASSWORD", "made-up")
+    url = "jdbc:derby:memory:command_line;create=true"
+    spark.range(9).write.jdbc(url, "staff", properties={"user": "tester"})
+    login = "--user tester --password-variable SOURCE_PASSWORD"
+    assert run(f"import-table --url {url} {login} --table staff --readers 2 --out ~/copy") == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "copy")), [(i,) for i in range(9)])
+
+
 def test_named_queries_run_and_unknown_names_are_refused(spark, run, tmp_path, awkward_dir):
     assert run("query --name tag_location_counts --data DATA --out ~/result") == 0
     assert_matches_spec(spark.read.parquet(str(tmp_path / "result")), tag_location_counts, awkward_dir)

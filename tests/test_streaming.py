@@ -93,6 +93,32 @@ def test_join_with_a_lateness_evicts_old_state(spark, drill):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2 * 20 + 1
 
 
+@pytest.mark.parametrize(
+    "feed, job, row, state_rows",
+    [
+        ("qa_posts", posts.keep_tag_windows, {"post_type_id": 1, "tags": "|go|"}, 7),
+        ("qa_posts", posts.keep_clean_feed, {}, 2),
+        ("log_requests", logs.keep_error_rates, {"payload": "[{}]"}, 1),
+    ],
+)
+def test_a_lateness_leaves_only_recent_state(spark, drill, feed, job, row, state_rows):
+    for seq, days in enumerate([0, 100]):
+        deliver(Path(drill.data), feed, [{"seq": seq, "record_ts": day(days), **row}])
+        query = job(stream_table(spark, drill.data, feed), drill.out, drill.run, lateness="1 day")
+        await_all([query])
+    assert sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"]) == state_rows
+
+
+def test_a_wrong_clock_in_one_event_does_not_close_the_current_hours(spark, drill):
+    far_future = '[{"headers":{"timestamp":"9999999999999"}}]'
+    for seq, payload in enumerate([far_future, "[{}]", "[{}]"]):
+        deliver(Path(drill.data), "log_requests", [{"seq": seq, "record_ts": day(), "payload": payload}])
+        requests = stream_table(spark, drill.data, "log_requests")
+        await_all([logs.keep_error_rates(requests, drill.out, drill.run, lateness="1 day")])
+    hours = logs.error_rates_table(drill.out).read(spark).select(F.year("hour_start"), "event_count")
+    assert_same_rows(hours, [(2024, 3)])
+
+
 def test_counts_and_their_leaders_continue_after_restarts(spark, drill):
     store = FolderTopics(str(drill.folder / "topics"))
 
