@@ -189,9 +189,9 @@ def run_flow(
 
 
 @command
-def backfill(spark: SparkSession, data: str, out: str) -> None:
+def backfill(spark: SparkSession, data: str, out: str, every: str | None = None) -> None:
     """Rebuild the joined topic and both counts from the start of a data folder's feeds, into a new folder."""
-    Flow(out).backfill(*table_feeds(spark, data))
+    Flow(out).backfill(*table_feeds(spark, data), every)
 
 
 @command

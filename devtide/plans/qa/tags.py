@@ -12,6 +12,7 @@ from devtide.operators.ranking import top_overall
 from devtide.operators.skew_join import skew_join
 from devtide.plans.maps.countries import with_country
 from devtide.plans.qa.feeds import by_tag, current_questions, current_rows, questions_as_first_sent
+from devtide.schemas import DOUBLE, INT, LONG, TEXT, record
 from devtide.session import shuffle_partitions
 from devtide.sources.scratch import materialize
 from devtide.sources.tables import read_table
@@ -24,6 +25,7 @@ GROWTH_DAMPING = 10
 # A tag set is frequent if one question in this many has it, and at least this many questions do.
 FREQUENT_ONE_IN = 1000
 FREQUENT_AT_LEAST = 2
+TAG_SET = record(tag_set=TEXT, set_size=INT, questions=LONG, support=DOUBLE, lift=DOUBLE)
 
 VIEW_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The rank of an estimate is off by at most one in this many.
@@ -99,7 +101,9 @@ def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     questions = current_questions(read_table(spark, data_dir, "qa_posts"), "tags")
     baskets = questions.select(tag_set(F.col("tags")).alias("items")).where(F.size("items") > 0)
     baskets = materialize(baskets, "tag-baskets")
-    total = max(baskets.count(), FREQUENT_AT_LEAST)
+    total = baskets.count()
+    if total < FREQUENT_AT_LEAST:
+        return spark.createDataFrame([], TAG_SET).limit(0)
 
     # FP-growth asks for ceil(share * total) questions; half a question less keeps that from overshooting.
     needed = max(FREQUENT_AT_LEAST, -(-total // FREQUENT_ONE_IN))

@@ -35,12 +35,11 @@ def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
 
 
 def declare_external_table(spark: SparkSession, name: str, folder: str, schema: T.StructType) -> DataFrame:
-    """Declare a table of the current database over an export, in place of any earlier table of that name.
+    """Declare a table over an export, in place of any earlier table or temporary view of that name.
 
     The table does not own the files: dropping it leaves them where they are.
     """
-    # The qualified name keeps a temporary view of the same name out of it.
-    table = ".".join("`" + part.replace("`", "``") + "`" for part in (spark.catalog.currentDatabase(), name))
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", args={"table": table})
-    spark.catalog.createTable(table, path=folder, source="csv", schema=schema, **_READING)
-    return spark.table(table)
+    spark.catalog.dropTempView(name)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
+    spark.catalog.createTable(name, path=folder, source="csv", schema=schema, **_READING)
+    return spark.table(name)

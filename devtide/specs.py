@@ -11,5 +11,14 @@ from pathlib import Path
 
 def spec_sql(query: Callable) -> str | None:
     """The SQL that states the result of `query`, or None if it has none."""
-    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    return _sql_beside(query, query.__name__)
+
+
+def exact_sql(query: Callable) -> str | None:
+    """The SQL for the true figures that a query named `approx_...` estimates, which is named `exact_...`."""
+    return _sql_beside(query, query.__name__.replace("approx_", "exact_", 1))
+
+
+def _sql_beside(query: Callable, name: str) -> str | None:
+    path = Path(inspect.getfile(query)).with_name(f"{name}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

@@ -63,10 +63,10 @@ class Flow:
             lambda: start_counts(spark, self.joined, self.counts, run.part("counts")),
         )
 
-    def backfill(self, users: Feed, posts: Feed, timing: JoinTiming = JoinTiming()) -> None:
+    def backfill(self, users: Feed, posts: Feed, every: str | None = None, timing: JoinTiming = JoinTiming()) -> None:
         """Build the joined topic and both counts from the start of the typed feeds, touching no other folder."""
         spark = users.stream.sparkSession
-        run = StreamRun(f"{self.folder}/checkpoints")
+        run = StreamRun(f"{self.folder}/checkpoints", every)
         questions = Feed(posts.stream.where(is_question()), posts.backlog.where(is_question()))
         run.in_stages(
             lambda: [join_feeds(users, questions, self.joined, run.part("join"), timing)],

@@ -13,7 +13,7 @@ from devtide.operators.interval_join import Side, interval_join
 from devtide.operators.salting import HotKeys, measure_hot_keys
 from devtide.plans.qa.joins import JOIN_WINDOW, question_side, user_side
 from devtide.plans.qa.messages import decode_joined, decode_leniently, joined_messages
-from devtide.schemas import JOIN_QUESTION, JOIN_USER
+from devtide.schemas import JOIN_QUESTION, JOIN_USER, narrowed
 from devtide.sources.files import write_once
 from devtide.sources.scratch import new_folder
 from devtide.sources.topics import JOINED_TOPIC, QUESTIONS_TOPIC, USERS_TOPIC, FolderTopics, Topic, archived_topic
@@ -21,7 +21,7 @@ from devtide.streaming.runner import StreamRun, await_all, with_event_time
 
 
 class Feed(NamedTuple):
-    """Typed records as a stream, and those that have arrived so far as a table."""
+    """Typed records as a stream, and at least the join key of those that have arrived so far as a table."""
 
     stream: DataFrame
     backlog: DataFrame
@@ -39,9 +39,10 @@ class JoinTiming:
     lateness: str | None = None
 
 
-def topic_feed(spark: SparkSession, topic: Topic, schema: T.StructType) -> Feed:
+def topic_feed(spark: SparkSession, topic: Topic, schema: T.StructType, key: str) -> Feed:
     """The records on a topic, from its start."""
-    return Feed(decode_leniently(topic.subscribe(spark), schema), decode_leniently(topic.read(spark), schema))
+    stream = decode_leniently(topic.subscribe(spark), schema)
+    return Feed(stream, backlog=decode_leniently(topic.read(spark), narrowed(schema, key)))
 
 
 def join_feeds(
@@ -77,7 +78,7 @@ def join_topics(
     timing: JoinTiming = JoinTiming(),
 ) -> StreamingQuery:
     """Start joining the user and question topics into the joined topic."""
-    feeds = topic_feed(spark, users, JOIN_USER), topic_feed(spark, questions, JOIN_QUESTION)
+    feeds = topic_feed(spark, users, JOIN_USER, "id"), topic_feed(spark, questions, JOIN_QUESTION, "owner_user_id")
     return join_feeds(*feeds, joined, run, timing)
 
 

@@ -46,7 +46,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     decoded = requests.withColumn("json", decoded_json(F.col("payload"), _POSTED_EVENTS))
     accepted = F.col("json.exact") & F.forall("json.value", is_event)
     events = F.transform(F.col("json.value").cast(_EVENTS), completed)
-    return decoded.withColumn("events", F.when(accepted, events)).drop("json")
+    # As a one-row generator, the checks are not copied into the filters of later steps.
+    return decoded.withColumn("events", F.explode(F.array(F.when(accepted, events)))).drop("json")
 
 
 def log_events(requests: DataFrame) -> DataFrame:

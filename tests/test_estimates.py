@@ -7,36 +7,11 @@ import pytest
 from devtide.plans.languages.trends import approx_active_developers
 from devtide.plans.qa.joins import approx_askers_by_location_tag
 from devtide.plans.qa.tags import approx_view_quantiles
-from devtide.specs import spec_sql
+from devtide.specs import exact_sql, spec_sql
 from devtide.streaming.counts import stream_tag_counts
 from devtide.streaming.leaders import stream_heavy_tags
 from tests.support import last_by_id, run_sql, tags_of
 
-EXACT_ASKERS = """
-SELECT location, tag, count(*), count(DISTINCT id)
-FROM (
-    SELECT u.location, u.id, unnest(string_split(q.tags, '|')) AS tag
-    FROM qa_users u JOIN qa_posts q ON u.id = q.owner_user_id AND q.post_type_id = 1
-    WHERE q.record_ts BETWEEN u.record_ts - INTERVAL 7 DAY AND u.record_ts + INTERVAL 7 DAY
-)
-WHERE tag <> '' GROUP BY ALL
-"""
-
-EXACT_AUTHORS = r"""
-WITH profiles AS (FROM dev_profiles WHERE id IS NOT NULL QUALIFY line_no = max(line_no) OVER (PARTITION BY id)),
-languages AS (SELECT r.id, min(r.language) AS language FROM (SELECT unnest(repo_list) AS r FROM profiles) GROUP BY 1),
-activity AS (
-    SELECT DISTINCT language, c.author_id,
-           date_trunc('month', try_cast(regexp_extract(c.commit_at, '^\d{4}-\d\d-\d\d') AS DATE))::DATE AS month
-    FROM (SELECT unnest(commit_list) AS c FROM profiles) JOIN languages ON c.repo_id = id
-    WHERE language IS NOT NULL AND c.author_id IS NOT NULL AND month IS NOT NULL
-)
-SELECT m.language, m.month, count(DISTINCT author_id) FILTER (a.month = m.month), count(DISTINCT author_id)
-FROM (SELECT DISTINCT language, month FROM activity) m
-JOIN activity a ON a.language = m.language AND a.month BETWEEN m.month - INTERVAL 11 MONTH AND m.month
-GROUP BY ALL
-"""
-
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
 def tables(request):
@@ -57,13 +32,15 @@ def assert_good_estimates(pairs):
 
 
 def test_askers_are_close_and_occurrences_exact(spark, tables):
-    truth, found = exact(tables, EXACT_ASKERS), by_first_two(approx_askers_by_location_tag(spark, tables).collect())
+    truth = exact(tables, exact_sql(approx_askers_by_location_tag))
+    found = by_first_two(approx_askers_by_location_tag(spark, tables).collect())
     assert {key: row[0] for key, row in found.items()} == {key: row[0] for key, row in truth.items()}
     assert_good_estimates([(found[key][1], truth[key][1]) for key in truth])
 
 
 def test_monthly_and_yearly_authors_are_close(spark, tables):
-    truth, found = exact(tables, EXACT_AUTHORS), by_first_two(approx_active_developers(spark, tables).collect())
+    truth = exact(tables, exact_sql(approx_active_developers))
+    found = by_first_two(approx_active_developers(spark, tables).collect())
     assert found.keys() == truth.keys()
     assert_good_estimates([pair for key in truth for pair in zip(found[key], truth[key])])
 

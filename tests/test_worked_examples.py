@@ -10,6 +10,7 @@ from devtide.functions.text import decimal_integer, stated_country, tag_occurren
 from devtide.plans.maps.heat import HeatStyle, world_heat_cells
 from devtide.plans.qa.history import LocationHistory
 from devtide.plans.qa.joins import join_coverage, location_counts, tag_location_counts, user_question_join
+from devtide.plans.qa.tags import frequent_tag_sets
 from devtide.schemas import TABLES
 from tests.support import assert_same_rows, day, write_tables
 
@@ -56,6 +57,13 @@ def test_coverage_names_why_each_question_is_lost(spark, feeds):
     assert_same_rows(outcomes, [("matched", 5, 6), *lost])
 
 
+@pytest.mark.parametrize("total, with_pair, frequent", [(1, 1, False), (2, 2, True), (3000, 3, True), (3001, 3, False)])
+def test_a_tag_set_needs_two_questions_and_one_in_a_thousand(spark, tmp_path, total, with_pair, frequent):
+    posts = [{"seq": i, "id": i, "post_type_id": 1, "tags": "|b|a|" if i < with_pair else "|c|"} for i in range(total)]
+    found = frequent_tag_sets(spark, write_tables(tmp_path, qa_posts=posts)).collect()
+    assert ("a|b" in {row.tag_set for row in found}) == frequent
+
+
 def test_late_sightings_split_and_merge_periods(spark, tmp_path):
     history = LocationHistory(str(tmp_path))
 
