@@ -1,7 +1,5 @@
 """Spreading the hot keys of a stream-stream join, where adaptive execution cannot split them."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +7,16 @@ from devtide.session import shuffle_partitions
 
 # Splitting one side n ways copies the other side's rows of that key n times.
 MAX_WAYS = 64
-
-HotKeys = Mapping[int, tuple[int, int]]
+# Pieces are well below a task's share, so that hashing them to tasks comes out even.
+_PIECES_PER_TASK = 4
+# In a small backlog every key looks hot.
+_MIN_PIECE_ROWS = 1000
 
 
 def measure_hot_keys(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
-    """From two one-column frames: `key`, `left_ways` and `right_ways` for each key too large for one task.
+    """From two one-column frames: `key`, `left_ways` and `right_ways` for each key that has to be split.
 
-    A key is listed if one side has more rows of it than a task's fair share, so there are fewer such keys than
-    shuffle partitions.
+    A listed key fills at least one piece, so there are at most four per shuffle partition, whatever the data's size.
     """
     sides = left_keys.toDF("key").withColumn("is_left", F.lit(True))
     sides = sides.unionByName(right_keys.toDF("key").withColumn("is_left", F.lit(False)))
@@ -27,34 +26,27 @@ def measure_hot_keys(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
         .agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
     )
     total = counts.agg(F.sum(F.col("left") + F.col("right"))).scalar()
-    fair_share = total / shuffle_partitions(counts.sparkSession)
+    piece = F.greatest(total / (_PIECES_PER_TASK * shuffle_partitions(counts.sparkSession)), F.lit(_MIN_PIECE_ROWS))
 
     def ways(side: str) -> Column:
-        return F.least(F.floor(F.col(side) / fair_share) + 1, F.lit(MAX_WAYS)).cast("int").alias(f"{side}_ways")
+        return F.least(F.floor(F.col(side) / piece) + 1, F.lit(MAX_WAYS)).cast("int").alias(f"{side}_ways")
 
     return counts.select("key", ways("left"), ways("right")).where(F.col("left_ways") * F.col("right_ways") > 1)
 
 
-def salt_sides(
-    left: DataFrame, left_key: str, right: DataFrame, right_key: str, hot_keys: HotKeys
-) -> tuple[DataFrame, DataFrame]:
-    """Add `_left_salt` and `_right_salt`, which are equal exactly once for any two rows of one key.
+def salted(rows: DataFrame, key: str, hot_keys: DataFrame, side: str) -> DataFrame:
+    """Add `_left_salt` or `_right_salt`, by `side`. The two are equal exactly once for any two rows of one key.
 
-    A hot key becomes a grid: a left row picks one line and is copied along it, and a right row likewise a column.
+    A key of `measure_hot_keys` becomes a grid: a left row picks one line and is copied along it, and a right row
+    likewise a column. Other keys are a grid of one cell.
     """
-
-    def ways(key: str, side: int) -> Column:
-        lookup = F.map_from_arrays(F.lit(list(hot_keys)), F.lit([split[side] for split in hot_keys.values()]))
-        return F.coalesce(F.try_element_at(lookup.cast("map<long,int>"), F.col(key)), F.lit(1))
-
-    def pick(rows: DataFrame, choices: Column) -> Column:
-        return F.pmod(F.hash(*rows.columns), choices)
-
-    line = pick(left, ways(left_key, 0))
-    along_line = F.transform(F.sequence(F.lit(0), ways(left_key, 1) - 1), lambda column: line * MAX_WAYS + column)
-    column = pick(right, ways(right_key, 1))
-    along_column = F.transform(F.sequence(F.lit(0), ways(right_key, 0) - 1), lambda line: line * MAX_WAYS + column)
+    other = "right" if side == "left" else "left"
+    ways = {name: F.coalesce(f"{name}_ways", F.lit(1)) for name in (side, other)}
+    # The input partition tells exact copies apart, and is the same when a task is retried.
+    picked = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways[side])
     return (
-        left.withColumn("_left_salt", F.explode(along_line)),
-        right.withColumn("_right_salt", F.explode(along_column)),
+        rows.join(F.broadcast(hot_keys.withColumnRenamed("key", "_hot")), F.col(key) == F.col("_hot"), "left")
+        .withColumn(f"_{side}", picked)
+        .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0), ways[other] - 1)))
+        .select(*rows.columns, (F.col("_left") * MAX_WAYS + F.col("_right")).alias(f"_{side}_salt"))
     )

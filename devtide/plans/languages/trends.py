@@ -9,7 +9,7 @@ from devtide.operators.ranking import most_frequent
 from devtide.operators.skew_join import skew_join
 from devtide.plans.profiles.crawl import current_commits, current_repos, distinct_commits, repo_languages
 from devtide.plans.qa.feeds import by_tag, current_questions
-from devtide.sources.scratch import materialize
+from devtide.sources.scratch import new_folder
 from devtide.sources.tables import read_table
 
 
@@ -97,8 +97,9 @@ def rolling_authors(sketches: DataFrame) -> DataFrame:
 
 def approx_active_developers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct authors per language, by month and over twelve months, from stored monthly sketches."""
-    sketches = monthly_author_sketches(read_table(spark, data_dir, "dev_profiles"))
-    return rolling_authors(materialize(sketches, "author-sketches"))
+    folder = new_folder(spark, "author-sketches")
+    monthly_author_sketches(read_table(spark, data_dir, "dev_profiles")).write.parquet(folder)
+    return rolling_authors(spark.read.parquet(folder))
 
 
 def language_code_vs_questions(spark: SparkSession, data_dir: str) -> DataFrame:

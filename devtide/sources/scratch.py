@@ -26,7 +26,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in shared storage. Lazy results read from it, so it is left to the cluster's retention."""
+    """An unused path in shared storage. What a job writes there stays, for the cluster's retention to clear."""
     return f"{_shared_root(spark)}/devtide/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -36,8 +36,12 @@ def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` now, once, and return a frame that reads the stored result."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
+    """Compute `rows` now, once, and return a frame that reads the result, which is kept until the application ends."""
+    own_folder = new_folder(rows.sparkSession, purpose)
+    stored = _write_and_read(rows, own_folder)
+    system, location = hadoop_path(rows.sparkSession, own_folder)
+    system.deleteOnExit(location)
+    return stored
 
 
 class Scratch:

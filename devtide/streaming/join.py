@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from devtide.operators.interval_join import Side, interval_join
-from devtide.operators.salting import HotKeys, measure_hot_keys
+from devtide.operators.salting import measure_hot_keys
 from devtide.plans.qa.joins import JOIN_WINDOW, question_side, user_side
 from devtide.plans.qa.messages import decode_joined, decode_leniently, joined_messages
 from devtide.schemas import JOIN_QUESTION, JOIN_USER, narrowed
@@ -62,11 +62,11 @@ def join_feeds(
     return run.part("joining").publish(joined_messages(pairs, joined.name), joined.store)
 
 
-def _hot_users(users: Feed, questions: Feed, stem: str) -> HotKeys:
+def _hot_users(users: Feed, questions: Feed, stem: str) -> DataFrame | None:
     """The users to salt: measured at the first start and then fixed, because the join's state is laid out by it."""
     measured = measure_hot_keys(users.backlog.select("id"), questions.backlog.select("owner_user_id"))
-    hot = measured.sparkSession.read.schema(measured.schema).parquet(write_once(measured, stem)).collect()
-    return {row.key: (row.left_ways, row.right_ways) for row in hot}
+    hot = measured.sparkSession.read.schema(measured.schema).parquet(write_once(measured, stem))
+    return None if hot.isEmpty() else hot
 
 
 def join_topics(

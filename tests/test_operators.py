@@ -51,8 +51,9 @@ def all_pairs(timed_rows):
     return [a + b for a in left for b in right if a[0] is not None and a[0] == b[0] and abs(a[1] - b[1]) <= WINDOW]
 
 
-@pytest.mark.parametrize("hot_keys", [None, {1: (3, 4), 2: (1, 2)}])
-def test_interval_join_gives_each_pair_once(sides, all_pairs, hot_keys):
+@pytest.mark.parametrize("hot", [None, [(1, 3, 4), (2, 1, 2)]])
+def test_interval_join_gives_each_pair_once(spark, sides, all_pairs, hot):
+    hot_keys = spark.createDataFrame(hot, "key long, left_ways int, right_ways int") if hot else None
     assert_same_rows(interval_join(*sides, WINDOW, hot_keys), all_pairs)
 
 
@@ -86,9 +87,9 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, how):
     assert "skew=true" in physical_plan(totals)
 
 
-def test_only_keys_above_a_tasks_share_are_hot(spark):
-    left = spark.range(900).select(F.when(F.col("id") < 600, 7).otherwise(F.col("id")))
-    assert_same_rows(measure_hot_keys(left, spark.range(100)), [(7, 5, 1)])
+def test_a_hot_key_is_cut_into_quarters_of_a_tasks_share(spark):
+    left = spark.range(90_000).select(F.when(F.col("id") < 60_000, 7).otherwise(F.col("id")))
+    assert_same_rows(measure_hot_keys(left, spark.range(10_000)), [(7, 20, 1)])
 
 
 @pytest.mark.parametrize("descending", [False, True])

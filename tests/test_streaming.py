@@ -82,6 +82,20 @@ def test_join_loses_and_repeats_no_pair(spark, drill):
     assert_matches_spec(decode_joined(joined.read(spark)).drop("seq"), join.topics_to_joined_stream, drill.data)
 
 
+@pytest.mark.parametrize("lateness", [None, "1 day"])
+def test_a_salted_user_still_meets_every_question_after_a_restart(spark, drill, lateness):
+    joined = Topic(FolderTopics(drill.out), JOINED_TOPIC)
+    for questions in (5000, 10):
+        deliver(Path(drill.data), "qa_users", [{"id": 1, "record_ts": day()}])
+        asked = [{"id": i, "owner_user_id": 1, "record_ts": day()} for i in range(questions)]
+        deliver(Path(drill.data), "qa_posts", asked)
+        query = join.join_feeds(*table_feeds(spark, drill.data), joined, drill.run, join.JoinTiming(lateness=lateness))
+        await_all([query])
+    assert joined.read(spark).count() == 2 * 5010
+    users_in_state = query.lastProgress["stateOperators"][0]["numRowsTotal"] - 5010
+    assert users_in_state == 2 * 2 * 6, "two user records, each in two buckets and six salts"
+
+
 def test_join_with_a_lateness_evicts_old_state(spark, drill):
     joined = Topic(FolderTopics(drill.out), JOINED_TOPIC)
     for seq, days in enumerate([0, 100, 200]):
