@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from devtide.operators.interval_join import Side
 from devtide.operators.scans import Scan, quantile_slicer
-from devtide.operators.skew_join import skew_join
+from devtide.operators.skew_join import find_hot_keys, skew_join
 
 
 def asof_join(left: Side, right: Side, tie_break: str, name: str) -> DataFrame:
@@ -20,9 +20,11 @@ def asof_join(left: Side, right: Side, tie_break: str, name: str) -> DataFrame:
         F.col(right.key).alias("_key"), right.micros().alias("_at"), ranked_row.alias("_row")
     )
     asking = left.rows.withColumns({"_key": F.col(left.key), "_at": left.micros()})
-    instants = known.unionByName(asking.select("_key", "_at").dropna(), allowMissingColumns=True)
+    asked = asking.select("_key", "_at")
+    instants = known.unionByName(asked.dropna(), allowMissingColumns=True)
 
     timeline = instants.groupBy("_key", "_at").agg(F.max("_row").alias("_row"))
     scan = Scan(["_key"], ["_at"], quantile_slicer(instants, F.col("_at"))(F.col("_at")))
     latest = scan.running_max(timeline, F.col("_row"), name)
-    return skew_join(asking, latest, "_key", "_at", how="left").select(*left.rows.columns, name)
+    answered = skew_join(asking, latest, "_key", "_at", how="left", hot=find_hot_keys(asked))
+    return answered.select(*left.rows.columns, name)

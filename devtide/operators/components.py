@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devtide.operators.skew_join import skew_join
+from devtide.operators.skew_join import HotKeys, find_hot_keys, skew_join
 from devtide.sources.scratch import Scratch, materialize
 
 
-def follow_moves(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+def follow_moves(rows: DataFrame, column: str, moves: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Replace each value of `column` that is a `node` of `moves` with that node's `target`."""
-    moved = skew_join(rows, moves.select(F.col("node").alias(column), "target"), column, how="left")
+    moved = skew_join(rows, moves.select(F.col("node").alias(column), "target"), column, how="left", hot=hot)
     return moved.withColumn(column, F.coalesce("target", column)).select(*rows.columns)
 
 
@@ -25,7 +25,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         while not edges.isEmpty():
             moves = scratch.save(_moves(edges, seed=len(passes)))
             passes.append(moves)
-            contracted = scratch.save(_undirected(follow_moves(follow_moves(edges, "src", moves), "dst", moves)))
+            hubs = find_hot_keys(edges.select(F.explode(F.array("src", "dst"))))
+            moved = follow_moves(follow_moves(edges, "src", moves, hubs), "dst", moves, hubs)
+            contracted = scratch.save(_undirected(moved))
             scratch.release(edges)
             edges = contracted
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devtide.functions.dates import epoch_micros, interval, micros_in, time_bucket
-from devtide.operators.salting import salted
+from devtide.operators.stream_salting import salted
 from devtide.schemas import UTC_TIME
 
 

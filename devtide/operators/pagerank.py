@@ -1,5 +1,6 @@
 """PageRank, iterated until the scores stop changing."""
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import combinations_with_replacement
 from operator import add
@@ -8,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from devtide.operators.skew_join import skew_join
+from devtide.operators.skew_join import find_hot_keys, skew_join
 from devtide.sources.scratch import Scratch, materialize
 
 _STEPS_PER_PASS = 6
@@ -28,48 +29,55 @@ def pagerank(
     It ends when no rank changes by more than `tolerance` of its value in a pass.
     """
     with Scratch(nodes.sparkSession, "ranking") as scratch:
+        hot = find_hot_keys(edges.select("src"))
         shares = edges.groupBy("src").agg((damping / F.count("*")).alias("share"))
-        links = scratch.save(skew_join(edges, shares, "src"))
+        links = scratch.save(skew_join(edges, shares, "src", hot=hot))
         base = scratch.save(nodes.select("id", F.lit(1.0).alias("rank")))
-        state, start, remembered = base, F.col("rank"), []
 
+        def step(ranks: DataFrame) -> DataFrame:
+            sent = skew_join(links, ranks.toDF("src", "rank"), "src", hot=hot)
+            received = sent.select("dst", F.col("share") * F.col("rank"))
+            return base.union(received).groupBy("id").agg(F.sum("rank").alias("rank"))
+
+        state, start, remembered = base, F.col("rank"), []
         for number in range(max_passes):
-            kept = remembered[1 - _REMEMBERED_PASSES :]
-            remembered = [*kept, number]
-            rank, change = F.col(f"rank_{number}"), F.col(f"change_{number}")
-            previous, state = state, scratch.save(_run_pass(state, start, kept, number, links, base))
-            measured = state.withColumn("scale", F.greatest(rank, F.lit(1.0))).agg(
-                F.sum(rank).alias("total"),
-                F.max(F.abs(change) / F.col("scale")).alias("worst"),
-                *_change_products(remembered),
-            ).first()
+            remembered = [*remembered, number][-_REMEMBERED_PASSES:]
+            previous, state = state, scratch.save(_run_pass(state, start, remembered, step))
+            measured = _measure(state, remembered)
             if previous is not base:
                 scratch.release(previous)
             if (measured["worst"] or 0.0) <= tolerance:
-                return materialize(state.select("id", (rank / (measured["total"] or 1.0)).alias("score")), "pagerank")
+                score = F.col(f"rank_{number}") / (measured["total"] or 1.0)
+                return materialize(state.select("id", score.alias("score")), "pagerank")
             start = _best_mix(remembered, measured)
     raise RuntimeError(f"PageRank did not settle within {max_passes} passes.")
 
 
-def _run_pass(
-    state: DataFrame, start: Column, kept: list[int], number: int, links: DataFrame, base: DataFrame
-) -> DataFrame:
-    """The state's columns of the `kept` passes, plus the ranks after this pass and how much it changed them."""
+def _run_pass(state: DataFrame, start: Column, passes: list[int], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A state with the ranks after each of `passes` and how much it changed them; the last of them is run now."""
+    *earlier, number = passes
     ranks = state.select("id", start.alias("rank"))
     for _ in range(_STEPS_PER_PASS):
-        sent = skew_join(links, ranks.toDF("src", "rank"), "src").select("dst", F.col("share") * F.col("rank"))
-        ranks = base.union(sent).groupBy("id").agg(F.sum("rank").alias("rank"))
-    return state.withColumn("start", start).join(ranks.toDF("id", "result"), "id").select(
+        ranks = step(ranks)
+    before_and_after = state.withColumn("start", start).join(ranks.toDF("id", "result"), "id")
+    return before_and_after.select(
         "id",
-        *(f"{column}_{earlier}" for earlier in kept for column in ("rank", "change")),
+        *(f"{column}_{old}" for old in earlier for column in ("rank", "change")),
         F.col("result").alias(f"rank_{number}"),
         (F.col("result") - F.col("start")).alias(f"change_{number}"),
     )
 
 
-def _change_products(passes: list[int]) -> list[Column]:
-    pairs = combinations_with_replacement(passes, 2)
-    return [F.expr(f"sum(change_{a} * change_{b} / scale) AS product_{a}_{b}") for a, b in pairs]
+def _measure(state: DataFrame, passes: list[int]) -> Row:
+    """The last pass's `total` rank and `worst` relative change, and the inner products of all passes' changes."""
+    last = passes[-1]
+    products = combinations_with_replacement(passes, 2)
+    scaled = state.withColumn("scale", F.greatest(f"rank_{last}", F.lit(1.0)))
+    return scaled.selectExpr(
+        f"sum(rank_{last}) AS total",
+        f"max(abs(change_{last}) / scale) AS worst",
+        *(f"sum(change_{a} * change_{b} / scale) AS product_{a}_{b}" for a, b in products),
+    ).first()
 
 
 def _best_mix(passes: list[int], measured: Row) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devtide.operators.skew_join import HotKeys, find_hot_keys, skew_join
 from devtide.sources.scratch import Scratch, materialize
 
 _WORD_BITS = 64
@@ -22,8 +23,9 @@ def nodes_by_distance(goals: DataFrame, edges: DataFrame) -> DataFrame:
         bit = (F.col("number") % _WORD_BITS).cast("int")
         labels = scratch.save(numbered).select("label", (F.col("number") - bit).alias("word"), bit.alias("bit"))
 
-        found = goals.join(labels, "label").groupBy("id", "word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits"))
-        levels, seen = [], []
+        marked = skew_join(goals, labels, "label")
+        found = marked.groupBy("id", "word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits"))
+        levels, seen, hot = [], [], find_hot_keys(edges.select("dst"))
         while True:
             level = scratch.save(found.withColumn("hops", F.lit(len(levels))))
             levels.append(level)
@@ -32,7 +34,7 @@ def nodes_by_distance(goals: DataFrame, edges: DataFrame) -> DataFrame:
             seen.append(level)
             if len(seen) > _HOPS_PER_MERGE:
                 seen = [scratch.save(scratch.together(seen).groupBy("id", "word").agg(F.bit_or("bits").alias("bits")))]
-            found = _next_level(level, scratch.together(seen), edges)
+            found = _next_level(level, scratch.together(seen), edges, hot)
 
         bits = scratch.together(levels).withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
         counts = bits.where(F.getbit("bits", "bit") == 1).groupBy("word", "bit", "hops").count()
@@ -40,8 +42,8 @@ def nodes_by_distance(goals: DataFrame, edges: DataFrame) -> DataFrame:
         return materialize(named, "distances")
 
 
-def _next_level(level: DataFrame, seen: DataFrame, edges: DataFrame) -> DataFrame:
-    offered = edges.join(level.withColumnRenamed("id", "dst"), "dst").select(
+def _next_level(level: DataFrame, seen: DataFrame, edges: DataFrame, hot: HotKeys) -> DataFrame:
+    offered = skew_join(edges, level.withColumnRenamed("id", "dst"), "dst", hot=hot).select(
         F.col("src").alias("id"), "word", F.col("bits").alias("offered"), F.lit(0).cast("long").alias("known")
     )
     known = seen.select("id", "word", F.lit(0).cast("long").alias("offered"), F.col("bits").alias("known"))

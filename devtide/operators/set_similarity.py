@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from devtide.operators.skew_join import skew_join
+from devtide.operators.skew_join import find_hot_keys, skew_join
 from devtide.sources.scratch import materialize
 
 
@@ -49,7 +49,8 @@ def _candidates(contents: DataFrame, threshold: Fraction) -> DataFrame:
     items = contents.select("set", F.size("items").alias("size"), F.explode("items").alias("item"))
     popularity = items.groupBy("item").agg(F.count("*").alias("popularity"))
     left = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("popularity"), "item"))
-    ranked = skew_join(items, popularity, "item").select("item", "set", "size", left.alias("left"))
+    rated = skew_join(items, popularity, "item", hot=find_hot_keys(items.select("item")))
+    ranked = rated.select("item", "set", "size", left.alias("left"))
 
     # A Jaccard similarity of t means an overlap of t / (1 + t) of the two sizes together.
     overlap = threshold / (1 + threshold)

@@ -1,17 +1,55 @@
 """An equi-join in which one key may hold any share of the rows."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from devtide.session import shuffle_partitions
+
+# The hashes of hot keys, by the number of pieces that each is cut into.
+HotKeys = dict[int, list[int]]
+
+_MIN_HOT_ROWS = 20_000
+_SAMPLED_PER_HOT_KEY = 100
+# Hashing pieces to tasks only comes out even if there are several per task, and many in all.
+_PIECES_PER_TASK = 8
+_MIN_PIECES = 1024
+
+
+def find_hot_keys(keys: DataFrame) -> HotKeys:
+    """From a frame of only the key columns, the keys that hold over half a task's share of its rows.
 
-def skew_join(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """`rows.join(other, keys, how)`, planned so that adaptive execution can always split a hot key of `rows`.
+    They divide a fixed number of pieces by their shares, whatever the data's size. They only steer where rows go,
+    never the result, so a cheap stand-in will do, such as the key column of a table before it is deduplicated.
+    """
+    tasks, total = shuffle_partitions(keys.sparkSession), keys.count()
+    hot_from = max(total / (2 * tasks), _MIN_HOT_ROWS)
+    if total < 2 * hot_from:
+        return {}
+    fraction = _SAMPLED_PER_HOT_KEY / hot_from
+    counts = keys.sample(fraction, seed=0).groupBy(F.xxhash64(*keys.columns)).count()
+    hot: HotKeys = {}
+    for key_hash, count in counts.where(F.col("count") >= _SAMPLED_PER_HOT_KEY).collect():
+        pieces = count / (fraction * total) * max(_PIECES_PER_TASK * tasks, _MIN_PIECES)
+        hot.setdefault(2 ** math.ceil(math.log2(pieces)), []).append(key_hash)
+    return hot
+
+
+def skew_join(
+    rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """`rows.join(other, keys, how)`, for inner and left kinds of join, without sending a hot key to one task.
 
-    Spark splits a skewed partition only if both sides come straight from the join's own shuffle and no later step
-    relies on its partitioning. A join to a per-key aggregate, or one followed by such, therefore sends a hot key to a
-    single task. Joining on an expression that merely equals the key keeps the planner from sharing that shuffle.
+    The keys that `find_hot_keys` gave as `hot` are salted: their rows are cut into pieces, and their rows of
+    `other` copied to each. Any others are left for adaptive execution to split. It only does so if no aggregate before
+    or after shares the join's shuffle, which joining on an expression that merely equals the key rules out.
     Whether a small side is broadcast instead is left to Spark, which checks its size.
     """
+    if hot:
+        salted_rows, copied_other = _salted(rows, other, keys, hot)
+        return skew_join(salted_rows, copied_other, *keys, "_salt", how=how).drop("_salt")
 
     def same_as(name: str) -> Column:
         return F.greatest(name, name)
@@ -19,3 +57,12 @@ def skew_join(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner")
     renamed = {key: f"_other_{key}" for key in keys}
     equal = [same_as(key) == same_as(other_key) for key, other_key in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def _salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    salts = F.coalesce(*(F.when(key_hash.isin(hashes), pieces) for pieces, hashes in hot.items()), F.lit(1))
+    return (
+        rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts)),
+        other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devtide.operators.ranking import earliest_per_key
-from devtide.operators.skew_join import skew_join
+from devtide.operators.skew_join import find_hot_keys, skew_join
 from devtide.sources.scratch import materialize
 
 
@@ -35,7 +35,8 @@ def predict_labels(
         .select("token", "label", "label_rows", F.log(lift).alias("evidence"))
     )
 
-    votes = skew_join(examples.select("id", F.explode("tokens").alias("token")), materialize(model, "model"), "token")
+    tokens = examples.select("id", F.explode("tokens").alias("token"))
+    votes = skew_join(tokens, materialize(model, "model"), "token", hot=find_hot_keys(tokens.select("token")))
     default_votes = examples.select(
         "id",
         F.lit(commonest.label).alias("label"),

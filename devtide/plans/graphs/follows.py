@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from devtide.operators.components import connected_components
 from devtide.operators.pagerank import pagerank
 from devtide.operators.reach import nodes_by_distance
-from devtide.operators.skew_join import skew_join
+from devtide.operators.skew_join import find_hot_keys, skew_join
 from devtide.plans.profiles.crawl import current_profiles, used_languages
 from devtide.sources.scratch import materialize
 from devtide.sources.tables import read_table
@@ -25,13 +25,15 @@ def follow_edges(profiles: DataFrame) -> DataFrame:
         return F.struct(F.col(list_column).alias("items"), F.lit(outgoing).alias("outgoing"))
 
     both_lists = F.array(items("following_list", outgoing=True), items("follower_list", outgoing=False))
+    all_items = profiles.select(F.inline(both_lists)).select(F.explode("items").alias("item"))
+    most_mentioned = find_hot_keys(all_items.select(F.col("item").try_cast("long")))
     own, other = F.col("profile_id"), F.col("id")
     mentions = (
         current.select("profile_id", F.inline(both_lists))
-        .withColumn("item", F.explode("items"))
+        .select("profile_id", "outgoing", F.explode("items").alias("item"))
         .withColumn("id", F.col("item").try_cast("long"))
         .where((other.cast("string") == F.col("item")) & (other != own))
-        .transform(skew_join, developers(profiles), "id", how="left_semi")
+        .transform(skew_join, developers(profiles), "id", how="left_semi", hot=most_mentioned)
     )
     return mentions.select(
         F.when(F.col("outgoing"), own).otherwise(other).alias("src"),
@@ -57,7 +59,7 @@ def follow_components(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = read_table(spark, data_dir, "dev_profiles")
     members = connected_components(developers(profiles), follow_edges(profiles))
     groups = members.groupBy("component").agg(F.min("id").alias("component_id"), F.count("*").alias("component_size"))
-    return skew_join(members, groups, "component").drop("component")
+    return skew_join(members, groups, "component", hot=find_hot_keys(members.select("component"))).drop("component")
 
 
 def language_follow_distance(spark: SparkSession, data_dir: str) -> DataFrame:

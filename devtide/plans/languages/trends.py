@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from devtide.functions.dates import leading_month, leading_year, month_number
 from devtide.functions.sketches import distinct_sketch
 from devtide.operators.ranking import most_frequent
-from devtide.operators.skew_join import skew_join
-from devtide.plans.profiles.crawl import current_commits, current_repos, distinct_commits, repo_languages
+from devtide.plans.profiles.crawl import current_commits, current_repos, distinct_commits, with_repo_language
 from devtide.plans.qa.feeds import by_tag, current_questions
 from devtide.sources.scratch import new_folder
 from devtide.sources.tables import read_table
@@ -64,7 +63,7 @@ def language_commit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         distinct_commits(profiles)
         .withColumn("month_start", leading_month(F.col("commit_at")))
         .dropna(subset="month_start")
-        .transform(skew_join, repo_languages(profiles), "repo_id", how="left")
+        .transform(with_repo_language, profiles, how="left")
     )
     return activity.groupBy("month_start", "language").agg(
         F.count("*").alias("commits"),
@@ -78,7 +77,7 @@ def monthly_author_sketches(profiles: DataFrame) -> DataFrame:
     commits = current_commits(profiles, "repo_id", "author_id", "commit_at")
     dated = commits.select("repo_id", "author_id", leading_month(F.col("commit_at")).alias("month_start")).dropna()
     return (
-        skew_join(dated, repo_languages(profiles), "repo_id")
+        with_repo_language(dated, profiles)
         .groupBy("language", "month_start")
         .agg(distinct_sketch(F.col("author_id")).alias("authors"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from devtide.operators.cooccurrence import count_pairs, links_both_ways, single_counts
 from devtide.operators.ranking import top_overall, top_per_group
-from devtide.operators.skew_join import skew_join
+from devtide.operators.skew_join import find_hot_keys, skew_join
 from devtide.plans.models.training import held_out
 from devtide.plans.profiles.crawl import current_profiles, entries
 from devtide.sources.scratch import materialize
@@ -71,7 +71,8 @@ def suggest_languages(developers: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
         .withColumn("score", F.round(F.col("share") + F.col("prior_weight") * F.col("users") / max(total, 1), 12))
     )
     best = top_per_group(scored, ["known"], [F.desc("score"), "language"], k)
-    return skew_join(developers, best, "known").select("id", "place", "language", "score")
+    suggested = skew_join(developers, best, "known", hot=find_hot_keys(developers.select("known")))
+    return suggested.select("id", "place", "language", "score")
 
 
 def language_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

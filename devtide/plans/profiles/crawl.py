@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from devtide.functions.text import digest
 from devtide.operators.ranking import latest_per_key
+from devtide.operators.skew_join import find_hot_keys, skew_join
 from devtide.sources.dumps import parse_profiles
 from devtide.sources.tables import read_table
 
@@ -60,6 +61,12 @@ def repo_languages(profiles: DataFrame) -> DataFrame:
     return repos.groupBy(F.col("id").alias("repo_id")).agg(F.min("language").alias("language"))
 
 
+def with_repo_language(commits: DataFrame, profiles: DataFrame, how: str = "inner") -> DataFrame:
+    """Add its repository's `language` to each of some commits of the profiles."""
+    hot_repos = find_hot_keys(profiles.select(F.explode("commit_list.repo_id")))
+    return skew_join(commits, repo_languages(profiles), "repo_id", how=how, hot=hot_repos)
+
+
 def used_languages() -> Column:
     """The distinct languages of a profile's repositories."""
     return F.array_distinct(F.array_compact(F.col("repo_list.language")))

@@ -7,7 +7,7 @@ from devtide.functions.dates import epoch_micros, millisecond_time
 from devtide.operators.medians import with_median
 from devtide.operators.ranking import top_per_group
 from devtide.operators.skew_join import skew_join
-from devtide.plans.qa.feeds import by_tag, current_rows, is_answer, is_question
+from devtide.plans.qa.feeds import by_tag, current_rows, hot_questions, is_answer, is_question
 from devtide.sources.scratch import materialize
 from devtide.sources.tables import read_table
 
@@ -17,9 +17,8 @@ ANSWERERS_PER_TAG = 5
 def tag_answer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tag: questions, those answered, those with an accepted answer, and the median wait for the first answer."""
     created = epoch_micros(millisecond_time(F.col("creation_date"))).alias("created")
-    posts = current_rows(
-        read_table(spark, data_dir, "qa_posts"), "post_type_id", "parent_id", "accepted_answer_id", "tags", created
-    )
+    feed = read_table(spark, data_dir, "qa_posts")
+    posts = current_rows(feed, "post_type_id", "parent_id", "accepted_answer_id", "tags", created)
     questions = posts.where(is_question()).select("id", "accepted_answer_id", "tags", "created")
     answers = posts.where(is_answer()).select(
         F.col("parent_id").alias("id"), F.col("id").alias("answer_id"), F.col("created").alias("answer_created")
@@ -27,7 +26,7 @@ def tag_answer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
     wait = F.col("answer_created") - F.col("created")
     outcomes = (
-        skew_join(answers, questions, "id")
+        skew_join(answers, questions, "id", hot=hot_questions(feed))
         .groupBy("id")
         .agg(
             F.lit(True).alias("answered"),
@@ -51,15 +50,14 @@ def tag_answer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_top_answerers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five users whose answers scored most in each tag, with their current name and location."""
-    posts = current_rows(
-        read_table(spark, data_dir, "qa_posts"), "post_type_id", "parent_id", "owner_user_id", "score", "tags"
-    )
+    feed = read_table(spark, data_dir, "qa_posts")
+    posts = current_rows(feed, "post_type_id", "parent_id", "owner_user_id", "score", "tags")
     questions = posts.where(is_question()).select(F.col("id").alias("parent_id"), "tags")
     answers = posts.where(is_answer() & F.col("owner_user_id").isNotNull()).select(
         "parent_id", F.col("owner_user_id").alias("user_id"), F.coalesce("score", F.lit(0)).alias("score")
     )
     totals = (
-        by_tag(skew_join(answers, questions, "parent_id"))
+        by_tag(skew_join(answers, questions, "parent_id", hot=hot_questions(feed)))
         .groupBy("tag", "user_id")
         .agg(F.count("*").alias("answers"), F.sum("score").alias("total_score"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from devtide.functions.text import tag_set
 from devtide.operators.ranking import earliest_per_key, latest_per_key
+from devtide.operators.skew_join import HotKeys, find_hot_keys
 from devtide.schemas import ANSWER_TYPE, QUESTION_TYPE
 
 
@@ -40,3 +41,8 @@ def questions_as_first_sent(posts: DataFrame, *columns: Column | str) -> DataFra
 def by_tag(questions: DataFrame) -> DataFrame:
     """One row per distinct tag of each question, with `tag` in place of `tags`."""
     return questions.withColumn("tag", F.explode(tag_set(F.col("tags")))).drop("tags")
+
+
+def hot_questions(posts: DataFrame) -> HotKeys:
+    """The hot keys of a join from answers to their questions."""
+    return find_hot_keys(posts.select("parent_id").dropna())

@@ -163,7 +163,8 @@ def active_users_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def question_location_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question once, with its owner's location and reputation as last known when it was sent."""
     users, questions = _sides(spark, data_dir)
-    matched = asof_join(questions, users.carrying("user_seq", "user_location", "user_reputation"), "user_seq", "owner")
+    owners = users.carrying("user_seq", "user_location", "user_reputation")
+    matched = asof_join(questions.carrying("question_seq", "question_id"), owners, tie_break="user_seq", name="owner")
     age = epoch_micros(F.col("question_ts")) - epoch_micros(F.col("owner.user_ts"))
     return matched.select(
         "question_seq",

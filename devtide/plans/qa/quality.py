@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from devtide.functions.text import decimal_integer
 from devtide.functions.xml_rows import decoded_attributes, is_row_line
 from devtide.operators.skew_join import skew_join
-from devtide.plans.qa.feeds import current_rows, is_answer, is_question
+from devtide.plans.qa.feeds import current_rows, hot_questions, is_answer, is_question
 from devtide.schemas import ANSWER_TYPE, LONG, POST, QUESTION_TYPE, USER, attribute_name
 from devtide.sources.tables import read_table
 
@@ -44,7 +44,8 @@ def dump_attribute_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether answers point to questions and accepted answers point back, which answer statistics rely on."""
-    posts = current_rows(read_table(spark, data_dir, "qa_posts"), "post_type_id", "parent_id", "accepted_answer_id")
+    feed = read_table(spark, data_dir, "qa_posts")
+    posts = current_rows(feed, "post_type_id", "parent_id", "accepted_answer_id")
     target = F.when(is_question(), F.col("accepted_answer_id")).when(is_answer(), F.col("parent_id"))
     links = posts.select("id", "post_type_id", target.alias("target")).dropna(subset="target")
     targets = posts.select("id", "post_type_id", "parent_id").toDF("target", "target_type", "target_parent")
@@ -57,7 +58,7 @@ def post_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("sound")
     )
     return (
-        skew_join(links, targets.withColumn("found", F.lit(True)), "target", how="left")
+        skew_join(links, targets.withColumn("found", F.lit(True)), "target", how="left", hot=hot_questions(feed))
         .groupBy(F.when(is_question(), "accepted_answer").otherwise("parent").alias("link"), verdict.alias("verdict"))
         .agg(F.count("*").alias("posts"), F.min("id").alias("example_id"))
     )

@@ -8,7 +8,12 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str = "devtide") -> SparkSession:
     """The session for command-line runs. Master and resources come from spark-submit."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    settings = {
+        "spark.ui.enabled": "false",
+        # Beyond 2,000 partitions Spark otherwise records average block sizes, and adaptive execution sees no skew.
+        "spark.shuffle.accurateBlockSkewedFactor": "5.0",
+    }
+    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

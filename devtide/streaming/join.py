@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from devtide.operators.interval_join import Side, interval_join
-from devtide.operators.salting import measure_hot_keys
+from devtide.operators.stream_salting import measure_hot_keys
 from devtide.plans.qa.joins import JOIN_WINDOW, question_side, user_side
 from devtide.plans.qa.messages import decode_joined, decode_leniently, joined_messages
 from devtide.schemas import JOIN_QUESTION, JOIN_USER, narrowed

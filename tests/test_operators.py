@@ -17,10 +17,10 @@ from devtide.operators.interval_join import Side, interval_join
 from devtide.operators.medians import with_median
 from devtide.operators.ranking import last_rows
 from devtide.operators.reach import nodes_by_distance
-from devtide.operators.salting import measure_hot_keys
 from devtide.operators.scans import Scan, quantile_slicer
 from devtide.operators.set_similarity import similar_sets
-from devtide.operators.skew_join import skew_join
+from devtide.operators.skew_join import find_hot_keys, skew_join
+from devtide.operators.stream_salting import measure_hot_keys
 from devtide.session import default_settings
 from tests.support import assert_same_rows, day, physical_plan
 
@@ -87,6 +87,19 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, how):
     assert "skew=true" in physical_plan(totals)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_hot_keys_and_changes_no_result(spark, how):
+    rows = spark.range(120_000).selectExpr("id", "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN id ELSE id % 4 END AS key")
+    other = spark.createDataFrame([(2, "a"), (2, "b"), (5, "c"), (None, "d")], "key int, name string")
+    hot = find_hot_keys(rows.select("key"))
+    assert sum(map(len, hot.values())) == 3
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = skew_join(rows, other, "key", how=how, hot=hot)
+        assert Counter(joined.collect()) == Counter(rows.join(other, "key", how).select(joined.columns).collect())
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_a_hot_key_is_cut_into_quarters_of_a_tasks_share(spark):
     left = spark.range(90_000).select(F.when(F.col("id") < 60_000, 7).otherwise(F.col("id")))
     assert_same_rows(measure_hot_keys(left, spark.range(10_000)), [(7, 20, 1)])
