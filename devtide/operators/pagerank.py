@@ -35,7 +35,8 @@ def pagerank(
         base = scratch.save(nodes.select("id", F.lit(1.0).alias("rank")))
 
         def step(ranks: DataFrame) -> DataFrame:
-            sent = skew_join(links, ranks.toDF("src", "rank"), "src", hot=hot)
+            # A hash join spares sorting the links; their shuffle is shared by all steps of a pass.
+            sent = skew_join(links, ranks.toDF("src", "rank").hint("shuffle_hash"), "src", hot=hot)
             received = sent.select("dst", F.col("share") * F.col("rank"))
             return base.union(received).groupBy("id").agg(F.sum("rank").alias("rank"))
 

@@ -42,20 +42,20 @@ def skew_join(
 ) -> DataFrame:
     """`rows.join(other, keys, how)`, for inner and left kinds of join, without sending a hot key to one task.
 
-    The keys that `find_hot_keys` gave as `hot` are salted: their rows are cut into pieces, and their rows of
-    `other` copied to each. Any others are left for adaptive execution to split. It only does so if no aggregate before
-    or after shares the join's shuffle, which joining on an expression that merely equals the key rules out.
-    Whether a small side is broadcast instead is left to Spark, which checks its size.
+    With `hot` from `find_hot_keys`, those keys are salted: their rows are cut into pieces, and their rows of `other`
+    copied to each. Without, which suits a lookup that Spark will most likely find small enough to broadcast, splitting
+    is left to adaptive execution. That never splits a join whose shuffle an aggregate shares, so the join is then on
+    an expression that merely equals the key.
     """
     if hot:
         salted_rows, copied_other = _salted(rows, other, keys, hot)
-        return skew_join(salted_rows, copied_other, *keys, "_salt", how=how).drop("_salt")
+        return skew_join(salted_rows, copied_other, *keys, "_salt", how=how, hot={}).drop("_salt")
 
-    def same_as(name: str) -> Column:
-        return F.greatest(name, name)
+    def join_key(name: str) -> Column:
+        return F.greatest(name, name) if hot is None else F.col(name)
 
     renamed = {key: f"_other_{key}" for key in keys}
-    equal = [same_as(key) == same_as(other_key) for key, other_key in renamed.items()]
+    equal = [join_key(key) == join_key(other_key) for key, other_key in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
