@@ -23,20 +23,9 @@ def predict_labels(
     if not total:
         return examples.select("id", F.lit(None).cast(training.schema["label"].dataType).alias("predicted"))
 
-    counts = training.select("label", F.explode("tokens").alias("token")).groupBy("token", "label").count()
-    token_rows = counts.groupBy("token").agg(F.sum("count").alias("token_rows"))
-    prior = F.col("label_rows") / total
-    lift = (F.col("count") + smoothing * prior) / (F.col("token_rows") + smoothing) / prior
-    model = (
-        counts.join(token_rows, "token")
-        .where(F.col("count") >= min_share * F.col("token_rows"))
-        .transform(skew_join, priors, "label")
-        .where(lift > 1)
-        .select("token", "label", "label_rows", F.log(lift).alias("evidence"))
-    )
-
+    model = materialize(_evidence(training, priors, total, smoothing, min_share), "model")
     tokens = examples.select("id", F.explode("tokens").alias("token"))
-    votes = skew_join(tokens, materialize(model, "model"), "token", hot=find_hot_keys(tokens.select("token")))
+    votes = skew_join(tokens, model, "token", hot=find_hot_keys(tokens.select("token")))
     default_votes = examples.select(
         "id",
         F.lit(commonest.label).alias("label"),
@@ -52,3 +41,18 @@ def predict_labels(
     # Sums that are equal but for the order of adding must tie, so that reruns agree.
     best_first = F.struct(-F.round("score", 9), "label")
     return earliest_per_key(scores, ["id"], best_first, [F.col("label").alias("predicted")])
+
+
+def _evidence(training: DataFrame, priors: DataFrame, total: int, smoothing: float, min_share: float) -> DataFrame:
+    """The model: for each token, the labels that it speaks for, and the logarithm of how strongly."""
+    counts = training.select("label", F.explode("tokens").alias("token")).groupBy("token", "label").count()
+    token_rows = counts.groupBy("token").agg(F.sum("count").alias("token_rows"))
+    prior = F.col("label_rows") / total
+    lift = (F.col("count") + smoothing * prior) / (F.col("token_rows") + smoothing) / prior
+    return (
+        counts.join(token_rows, "token")
+        .where(F.col("count") >= min_share * F.col("token_rows"))
+        .transform(skew_join, priors, "label")
+        .where(lift > 1)
+        .select("token", "label", "label_rows", F.log(lift).alias("evidence"))
+    )

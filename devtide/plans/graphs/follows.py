@@ -1,6 +1,6 @@
 """The graph of who follows whom."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devtide.operators.components import connected_components
@@ -19,21 +19,12 @@ def developers(profiles: DataFrame) -> DataFrame:
 
 def follow_edges(profiles: DataFrame) -> DataFrame:
     """`src` follows `dst`, according to either of them. Items that are not another crawled profile's id are ignored."""
-    current = current_profiles(profiles, "follower_list", "following_list")
-
-    def items(list_column: str, outgoing: bool) -> Column:
-        return F.struct(F.col(list_column).alias("items"), F.lit(outgoing).alias("outgoing"))
-
-    both_lists = F.array(items("following_list", outgoing=True), items("follower_list", outgoing=False))
-    all_items = profiles.select(F.inline(both_lists)).select(F.explode("items").alias("item"))
-    most_mentioned = find_hot_keys(all_items.select(F.col("item").try_cast("long")))
-    own, other = F.col("profile_id"), F.col("id")
+    own, other = F.col("profile_id"), F.col("other_id")
+    hot = find_hot_keys(_mentions(profiles).select(other))
     mentions = (
-        current.select("profile_id", F.inline(both_lists))
-        .select("profile_id", "outgoing", F.explode("items").alias("item"))
-        .withColumn("id", F.col("item").try_cast("long"))
-        .where((other.cast("string") == F.col("item")) & (other != own))
-        .transform(skew_join, developers(profiles), "id", how="left_semi", hot=most_mentioned)
+        _mentions(current_profiles(profiles, "follower_list", "following_list"), "profile_id")
+        .where(other != own)
+        .transform(skew_join, developers(profiles).toDF("other_id"), "other_id", how="left_semi", hot=hot)
     )
     return mentions.select(
         F.when(F.col("outgoing"), own).otherwise(other).alias("src"),
@@ -41,6 +32,17 @@ def follow_edges(profiles: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _mentions(profiles: DataFrame, *columns: str) -> DataFrame:
+    """`columns`, `outgoing` and `other_id` for each item of the two follow lists that is a plain decimal number."""
+    lists = [
+        F.struct(F.col(name).alias("items"), F.lit(name == "following_list").alias("outgoing"))
+        for name in ("following_list", "follower_list")
+    ]
+    items = profiles.select(*columns, F.inline(F.array(*lists))).withColumn("item", F.explode("items"))
+    number = F.col("item").try_cast("long")
+    return items.where(number.cast("string") == F.col("item")).select(*columns, "outgoing", number.alias("other_id"))
+
+
 def follower_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each developer's followers, followings and PageRank in the follow graph."""
     profiles = read_table(spark, data_dir, "dev_profiles")

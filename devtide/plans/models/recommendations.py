@@ -52,20 +52,9 @@ def suggest_languages(developers: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
         .transform(skew_join, users.toDF("src", "users"), "src")
         .select("known", "src", (1 / ((F.col("users") + PRIOR_USERS) * F.size("known"))).alias("vote"))
     )
-    from_neighbours = skew_join(own, links_both_ways(pairs), "src").select(
-        "known", F.col("dst").alias("language"), (F.col("vote") * F.col("weight")).alias("share")
-    )
     tastes = own.groupBy("known").agg((PRIOR_USERS * F.sum("vote")).alias("prior_weight"))
-    from_popularity = (
-        tastes.withColumn("place", F.explode(F.sequence(F.lit(1), F.size("known") + k)))
-        .transform(skew_join, popular, "place")
-        .select("known", "language", F.lit(0.0).alias("share"))
-    )
     scored = (
-        from_neighbours.unionByName(from_popularity)
-        .where(~F.array_contains("known", F.col("language")))
-        .groupBy("known", "language")
-        .agg(F.sum("share").alias("share"))
+        _candidates(own, links_both_ways(pairs), popular, k)
         .transform(skew_join, users, "language")
         .join(tastes, "known")
         .withColumn("score", F.round(F.col("share") + F.col("prior_weight") * F.col("users") / max(total, 1), 12))
@@ -75,6 +64,21 @@ def suggest_languages(developers: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
     return suggested.select("id", "place", "language", "score")
 
 
+def _candidates(own: DataFrame, links: DataFrame, popular: DataFrame, k: int) -> DataFrame:
+    """Per set of known languages: its neighbours and at least `k` popular others, with the votes that each gets."""
+    from_neighbours = skew_join(own, links, "src").select(
+        "known", F.col("dst").alias("language"), (F.col("vote") * F.col("weight")).alias("share")
+    )
+    places = own.select("known").distinct().withColumn("place", F.explode(F.sequence(F.lit(1), F.size("known") + k)))
+    from_popularity = skew_join(places, popular, "place").select("known", "language", F.lit(0.0).alias("share"))
+    return (
+        from_neighbours.unionByName(from_popularity)
+        .where(~F.array_contains("known", F.col("language")))
+        .groupBy("known", "language")
+        .agg(F.sum("share").alias("share"))
+    )
+
+
 def language_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three languages that each developer does not use yet and is likely to pick up, best first."""
     developers = visible_languages(read_table(spark, data_dir, "dev_profiles"))

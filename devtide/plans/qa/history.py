@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from devtide.operators.periods import validity_periods
 from devtide.operators.ranking import latest_per_key
-from devtide.operators.skew_join import skew_join
+from devtide.operators.skew_join import find_hot_keys, skew_join
 from devtide.schemas import INT, LONG, TEXT, UTC_TIME, record
 from devtide.sources.keyed_table import KeyedTable
 from devtide.sources.scratch import Scratch, new_folder
@@ -40,15 +40,20 @@ class LocationHistory:
         """
         spark = user_rows.sparkSession
         arrived = user_rows.select(F.col("id").alias("user_id"), "record_ts", "seq", "location")
-        touched = arrived.select("user_id").distinct()
-        stored = skew_join(self.sightings.read(spark, before=load), touched, "user_id", how="left_semi")
+        touched = arrived.select("user_id")
+        hot = find_hot_keys(touched) or None
+
+        def stored_for_touched(table: KeyedTable) -> DataFrame:
+            return skew_join(table.read(spark, before=load), touched.distinct(), "user_id", how="left_semi", hot=hot)
+
+        stored = stored_for_touched(self.sightings)
         both = arrived.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
 
         with Scratch(spark, "history-load") as scratch:
             sightings = scratch.save(latest_per_key(both, self.sightings.keys, "seq"))
             self.sightings.upsert(sightings.where("is_new"), load)
-            outdated = skew_join(self.periods.read(spark, before=load), touched, "user_id", how="left_semi")
-            self.periods.replace(outdated, validity_periods(sightings, "user_id", "record_ts", "location"), load)
+            rebuilt = validity_periods(sightings, "user_id", "record_ts", "location")
+            self.periods.replace(stored_for_touched(self.periods), rebuilt, load)
 
 
 def user_location_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Quoted CSV that any text survives, and external tables over it."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ NULL_TOKEN = "null"
 # Records may span lines, so a file cannot be split between tasks; short files keep reading parallel.
 RECORDS_PER_FILE = 500_000
 
-_DIALECT = {"header": "true", "nullValue": NULL_TOKEN, "escape": '"', "lineSep": "\n"}
+# Quotes are escaped by doubling. Unless both escape options say so, the reader drops NUL characters near quotes.
+_DIALECT = {"header": "true", "nullValue": NULL_TOKEN, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _WRITING = {**_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _READING = {**_DIALECT, "multiLine": "true"}
 
@@ -37,9 +39,13 @@ def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
 def declare_external_table(spark: SparkSession, name: str, folder: str, schema: T.StructType) -> DataFrame:
     """Declare a table over an export, in place of any earlier table or temporary view of that name.
 
-    The table does not own the files: dropping it leaves them where they are.
+    The table does not own the files: dropping it leaves them where they are. An earlier table that does own its files
+    is renamed rather than dropped, so no data is lost.
     """
     spark.catalog.dropTempView(name)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        names = {"name": name, "aside": f"{name}_replaced_{uuid.uuid4().hex[:8]}"}
+        spark.sql("ALTER TABLE IDENTIFIER(:name) RENAME TO IDENTIFIER(:aside)", args=names)
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
     spark.catalog.createTable(name, path=folder, source="csv", schema=schema, **_READING)
     return spark.table(name)

@@ -17,7 +17,7 @@ LANGUAGES = [None, "", "Go", "go", "C Sharp", "SQL", "C++", "Émile", "😀", "
 BAD_DATES = [None, "", "unknown", "2023-02-30T01:02:03.000", "0000-00-00T00:00:00.000", "2023-1-2", "2023-05-06"]
 
 ODD_XML = [
-    '﻿<?xml version="1.0" encoding="utf-8"?>',
+    '\ufeff<?xml version="1.0" encoding="utf-8"?>',
     "<posts>",
     "",
     '  <!-- <row Id="1" /> -->',

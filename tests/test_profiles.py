@@ -10,9 +10,10 @@ from devtide.plans.profiles import store as store_module
 from devtide.plans.profiles.adhoc import answer_sql, sql_answer_as_json
 from devtide.plans.profiles.crawl import profile_json_scan
 from devtide.plans.profiles.exports import declare_table, export_dump, profile_dump_to_csv
-from devtide.plans.profiles.flatten import override_location
+from devtide.plans.profiles.flatten import FLAT_USER, override_location
 from devtide.plans.profiles.store import ProfileStore, profile_recrawl_upsert
 from devtide.schemas import COMMIT, REPO
+from devtide.sources.csv_files import declare_external_table
 from devtide.sources.dumps import parse_profiles
 from devtide.sources.files import write_committed
 from devtide.sources.tables import read_table
@@ -99,6 +100,14 @@ def test_dropping_the_external_table_keeps_its_files(spark, tmp_path):
     assert_same_rows(declare_table(spark, str(tmp_path), "users").select("id", "followings"), [(1, 3)])
 
 
+def test_declaring_a_table_never_costs_a_managed_table_its_data(spark, tmp_path):
+    export_dump(spark, write_dump(tmp_path / "dump.json", {"id": 1}), str(tmp_path))
+    spark.range(5).write.saveAsTable("people")
+    assert declare_external_table(spark, "people", str(tmp_path / "users"), FLAT_USER).count() == 1
+    (aside,) = spark.catalog.listTables(pattern="people_replaced_*")
+    assert spark.table(aside.name).count() == 5
+
+
 def test_location_override_leaves_all_else_alone(spark, awkward_dir):
     profiles = read_table(spark, awkward_dir, "dev_profiles")
     assert_same_rows(override_location(profiles, "Oby").drop("location"), profiles.drop("location").collect())

@@ -1,6 +1,7 @@
 """Stored tables, scratch space, topics, Avro and database imports."""
 
 import uuid
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from devtide.plans.qa.exports import export_posts, read_exported_posts
 from devtide.schemas import LONG, MESSAGE, TEXT, record
+from devtide.sources.csv_files import read_csv, write_csv
 from devtide.sources.jdbc import Database, import_table
 from devtide.sources.keyed_table import KeyedTable
 from devtide.sources.scratch import Scratch, new_folder
@@ -60,6 +62,14 @@ def test_scratch_lives_in_the_shared_folder_and_removes_only_its_own_tables(spar
         assert kept.count() == 3
 
 
+def test_every_short_text_of_special_characters_survives_csv(spark, tmp_path):
+    texts = ["".join(chars) for size in range(5) for chars in product('",\r\n\\ #\x00\ufeffa', repeat=size)]
+    rows = [(text, i, text) for i, text in enumerate([None, *texts])]
+    schema = record(first=TEXT, number=LONG, last=TEXT)
+    write_csv(spark.createDataFrame(rows, schema), str(tmp_path))
+    assert_same_rows(read_csv(spark, str(tmp_path), schema), rows)
+
+
 def test_an_export_never_replaces_files_that_are_not_its_own(spark, awkward_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
