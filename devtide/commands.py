@@ -12,8 +12,10 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from devtide.catalog import QUERIES
+from devtide.functions.dates import as_utc_time
 from devtide.functions.mercator import View
 from devtide.plans.maps import countries
 from devtide.plans.maps.grid import publish_layers
@@ -242,6 +244,13 @@ def export_table(spark: SparkSession, job: str, folder: str, out: str | None = N
     _write_or_show(_choose(KEYED_TABLES, job)(folder).read(spark), out)
 
 
+@command
+def alerts(spark: SparkSession, folder: str, out: str | None = None) -> None:
+    """Write or show the questions in the table of the job `unanswered` whose day for an answer has now run out."""
+    unanswered = posts.unanswered_table(folder).read(spark)
+    _write_or_show(posts.overdue(unanswered, now=as_utc_time(F.current_timestamp())), out)
+
+
 @command
 def forward_logs(
     spark: SparkSession,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 _MILLISECOND_TIME = _DATE + r"T([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def leading_date(text: Column) -> Column:
@@ -48,12 +49,12 @@ def month_from_number(number: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970 of a UTC time. A cast would shift it by the session's time zone."""
-    return ((time - F.expr(_EPOCH)).cast("decimal(20,6)") * 1_000_000).cast("long")
+    return F.call_function("div", time - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
 def from_epoch_micros(micros: Column) -> Column:
     """The inverse of `epoch_micros`."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * micros
 
 
 def as_instant(time: Column) -> Column:

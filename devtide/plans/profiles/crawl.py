@@ -26,7 +26,7 @@ def entries(list_column: str, *fields: str) -> Column:
 
 def current_profiles(profiles: DataFrame, *columns: Column | str) -> DataFrame:
     """`profile_id` and `columns` of the last crawled state of each profile that has an id."""
-    identified = profiles.withColumn("profile_id", F.col("id")).dropna(subset="profile_id")
+    identified = profiles.where(F.col("id").isNotNull()).withColumn("profile_id", F.col("id"))
     return latest_per_key(identified, ["profile_id"], "line_no", columns)
 
 

@@ -14,7 +14,7 @@ from devtide.streaming.counts import TAG_COUNT
 from devtide.streaming.flows import Flow
 from devtide.streaming.leaders import top_tags_table
 from devtide.streaming.posts import stream_tag_windows
-from tests.support import assert_matches_spec, assert_same_rows
+from tests.support import assert_matches_spec, assert_same_rows, day, deliver
 
 
 @pytest.fixture
@@ -76,6 +76,14 @@ def test_jobs_over_landing_folders(spark, run, tmp_path, awkward_dir):
     assert FolderTopics(str(tmp_path / "logs")).read(spark, "t").count() == len(list(tmp_path.glob("text/*/*.txt"))) > 0
 
 
+def test_alerts_leave_out_questions_that_are_still_waiting(spark, run, tmp_path):
+    asked = [day(), day().replace(year=2999)]
+    deliver(tmp_path, "qa_posts", [{"seq": i, "id": i, "post_type_id": 1, "record_ts": t} for i, t in enumerate(asked)])
+    assert run("follow-feed --job unanswered --landing ~/qa_posts.parquet --out ~/open --checkpoint ~/c") == 0
+    assert run("alerts --folder ~/open --out ~/alerts") == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "alerts")).select("question_id"), [(0,)])
+
+
 def test_sql_over_each_kind_of_storage(run, dumps, capsys):
     assert run("export-profiles --dump ~/profiles.json --out ~/csv --strict") == 0
     assert run("merge-crawl --data DATA --dump ~/profiles.json --out ~/store") == 0
