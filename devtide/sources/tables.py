@@ -16,6 +16,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream: its present rows first, then those of files that are added to it."""
-    return stream_parquet(spark, table_path(data_dir, name), TABLES[name], files_per_batch)
+    return stream_parquet(spark, table_path(data_dir, name), TABLES[name])

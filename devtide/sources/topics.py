@@ -147,11 +147,11 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def open_topics(address: str, files_per_batch: int | None = None) -> TopicStore:
+def open_topics(address: str) -> TopicStore:
     """The store at an address: `kafka://host:port[,host:port]`, or else a folder."""
     if address.startswith(_KAFKA_SCHEME):
         return KafkaTopics(address.removeprefix(_KAFKA_SCHEME))
-    return FolderTopics(address, files_per_batch)
+    return FolderTopics(address)
 
 
 def archived_topic(data_dir: str, name: str) -> Topic:

@@ -6,7 +6,8 @@ import pytest
 
 from devtide.catalog import QUERIES
 from devtide.specs import spec_sql
-from tests.support import assert_matches_spec, physical_plan
+from tests.awkward_tables import awkward_tables
+from tests.support import assert_matches_spec, physical_plan, write_tables
 
 
 def run_checking_plan(name, spark, tables):
@@ -23,3 +24,35 @@ def test_query_equals_its_sql(spark, data_dir, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_of_empty_tables_is_empty(spark, empty_dir, name):
     assert run_checking_plan(name, spark, empty_dir).collect() == []
+
+
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """The awkward tables with so many records of the hot user that the join's counts go through trees."""
+    users = [user for seed in range(10) for user in awkward_tables(seed)["qa_users"]]
+    return write_tables(tmp_path_factory.mktemp("crowded"), **awkward_tables() | {"qa_users": users})
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "location_counts",
+        "tag_location_counts",
+        "join_coverage",
+        "active_users_by_location",
+        "question_location_asof",
+        "user_location_history",
+        "tag_answer_stats",
+        "tag_top_answerers",
+        "post_link_audit",
+        "language_commit_trend",
+        "follow_reciprocity",
+        "similar_developers",
+    ],
+)
+def test_query_equals_its_sql_on_the_paths_for_hot_keys(spark, crowded_dir, monkeypatch, name):
+    # With these thresholds every key of the small tables is salted.
+    monkeypatch.setattr("devtide.operators.skew_join._MIN_HOT_ROWS", 1)
+    monkeypatch.setattr("devtide.operators.skew_join._SAMPLED_PER_HOT_KEY", 1)
+    monkeypatch.setattr("devtide.operators.skew_join.shuffle_partitions", lambda _: 2000)
+    assert_matches_spec(run_checking_plan(name, spark, crowded_dir), QUERIES[name], crowded_dir)
