@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from devtide.session import shuffle_partitions
 
@@ -63,6 +64,12 @@ def _salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     salts = F.coalesce(*(F.when(key_hash.isin(hashes), pieces) for pieces, hashes in hot.items()), F.lit(1))
     return (
-        rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts)),
+        rows.withColumn("_salt", F.pmod(spread_hash(rows), salts)),
         other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
+
+
+def spread_hash(rows: DataFrame) -> Column:
+    """A hash of each row's plain columns and its input partition, which parts equal rows and is the same on a retry."""
+    plain = (field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType))
+    return F.hash(F.spark_partition_id(), *plain)
