@@ -1,6 +1,6 @@
 """Python over whole texts inside tasks, a few megabytes at a time."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from typing import TypeVar
 
 import pyarrow as pa
@@ -39,22 +39,33 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield tuple(value.as_py() for value in row)
 
 
-def with_text_fields(
-    rows: DataFrame, fields: str, compute: Callable[[list[bytes]], Sequence[tuple]], column: str = "text"
+def record_batch(rows: Collection[tuple], **types: str) -> pa.RecordBatch:
+    """Tuples as an Arrow batch with the given column names and Arrow types."""
+    return pa.RecordBatch.from_struct_array(pa.array(list(rows), pa.struct(types.items())))
+
+
+def with_fields(
+    rows: DataFrame, fields: str, compute: Callable[[list[tuple]], Sequence[tuple]], text: Column, *more: Column
 ) -> DataFrame:
     """Add the columns that `fields` declares, replacing any of the same name.
 
-    `compute` gets a run of texts as UTF-8, null as empty, and gives one tuple for each. No row is shuffled, and the
-    other columns never leave the JVM.
+    `compute` gets a run of tuples of `text` and `more`, and gives a tuple of fields for each. No row is shuffled, and
+    the other columns never leave the JVM.
     """
     schema = T.StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
-    def text_fields(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for texts in runs(text.as_py() for text in batch):
-                yield pa.array(compute(texts), arrow_type)
+    def computed_fields(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for run in runs(rows_of(map(pa.RecordBatch.from_struct_array, batches)), lambda row: len(row[0])):
+            yield pa.array(compute(run), arrow_type)
 
-    result = text_fields(utf8(column))
+    result = computed_fields(F.struct(text, *more))
     return rows.withColumns({name: result[name] for name in schema.names})
+
+
+def with_text_fields(
+    rows: DataFrame, fields: str, compute: Callable[[list[bytes]], Sequence[tuple]], column: str = "text"
+) -> DataFrame:
+    """`with_fields` for a function of a run of texts alone, as UTF-8 with null as empty."""
+    return with_fields(rows, fields, lambda run: compute([text for (text,) in run]), utf8(column))

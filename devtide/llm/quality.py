@@ -1,10 +1,11 @@
 """A quality classifier on supervised subword embeddings (Joulin et al., 2017).
 
-Words and their character n-grams are hashed into a table of learned vectors. A document is the mean of its vectors,
-and a softmax layer turns that into the probabilities of the labels 0 and 1.
+Words, word pairs and character n-grams are hashed into a table of learned vectors. A document is the mean of its
+vectors, and a softmax layer turns that into the probabilities of the labels 0 and 1.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from devtide.llm.corpus import lookup_join
 from devtide.llm.learning import labelled_sample, softmax
 from devtide.sources.scratch import Scratch
 
-_SHORTEST_NGRAM, _LONGEST_NGRAM = 3, 5
+_LONGEST_NGRAM = 5
 _WORDS_AT_ONCE = 20_000
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -37,7 +38,7 @@ def fit_quality(
     max_bytes: int = 12 * 2**20,
     bucket_bits: int = 18,
     dimensions: int = 16,
-    epochs: int = 4,
+    steps: int = 12_000,
 ) -> QualityModel:
     """Learn from the whole texts of the documents that `labels` (`doc_id`, `label`) marks 0 or 1.
 
@@ -52,7 +53,7 @@ def fit_quality(
         drawn = scratch.save(usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(stride)) == 0).distinct())
         sample = labelled_sample(lookup_join(docs.select("doc_id", utf8()), drawn, "doc_id"), max_rows, max_bytes)
     examples = [(*_bag(row.text, bucket_bits), row.label) for row in sample]
-    return _descend(examples, 2**bucket_bits, dimensions, epochs)
+    return _descend(examples, 2**bucket_bits, dimensions, steps)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -66,7 +67,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def score(text: bytes) -> tuple[float]:
         total, count = np.zeros(2), 0
-        for buckets in _subwords(text, bucket_bits):
+        for buckets in _buckets(text, bucket_bits):
             total += votes.take(buckets, axis=1).sum(axis=1)
             count += len(buckets)
         return (softmax(total / max(count, 1) + bias)[1],)
@@ -74,41 +75,53 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return with_text_fields(docs, "score double", lambda texts: [score(text) for text in texts])
 
 
-def _subwords(text: bytes, bucket_bits: int) -> Iterator[np.ndarray]:
-    """The buckets of all words and of the n-grams inside them, where a space marks each end of a word."""
-    all_words = text.split()
-    for start in range(0, len(all_words), _WORDS_AT_ONCE):
-        words = all_words[start : start + _WORDS_AT_ONCE]
-        spaced = b" ".join([b"", *words, b""]).decode(errors="replace")
-        characters = np.frombuffer(spaced.encode("utf-32-le"), np.uint32).astype(np.uint64)
-        in_word = characters != ord(" ")
-        hashes = [np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))]
-        grams = (characters[:-1] * _MIXER + characters[1:]) * _MIXER
-        unbroken = np.ones(len(grams), bool)
-        for size in range(_SHORTEST_NGRAM, _LONGEST_NGRAM + 1):
-            grams = (grams[:-1] + characters[size - 1 :]) * _MIXER
-            unbroken = unbroken[:-1] & in_word[size - 2 : -1]
-            hashes.append(grams.compress(unbroken))
-        yield (np.concatenate(hashes) >> np.uint64(64 - bucket_bits)).view(np.int64)
+def _buckets(text: bytes, bucket_bits: int) -> Iterator[np.ndarray]:
+    """The bucket of every word n-gram and character n-gram of a text, a stretch of words at a time."""
+    words = text.split()
+    for start in range(0, len(words), _WORDS_AT_ONCE):
+        stretch = words[start : start + _WORDS_AT_ONCE]
+        hashes = np.concatenate([*_word_ngrams(stretch), *_character_ngrams(stretch)])
+        yield (hashes >> np.uint64(64 - bucket_bits)).view(np.int64)
+
+
+def _word_ngrams(words: list[bytes]) -> list[np.ndarray]:
+    """Hashes of words and word pairs. All repeats of pairs share one hash, or a mean could not show repetition."""
+    singles = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    pairs = np.sort((singles[:-1] * _MIXER + singles[1:]) * _MIXER)
+    pairs[1:][pairs[1:] == pairs[:-1]] = 0
+    return [singles, pairs]
+
+
+def _character_ngrams(words: list[bytes]) -> Iterator[np.ndarray]:
+    """Hashes of the n-grams inside each word, where a space marks both its ends."""
+    spaced = b" ".join([b"", *words, b""]).decode(errors="replace")
+    characters = np.frombuffer(spaced.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    in_word = characters != ord(" ")
+    grams = (characters[:-1] * _MIXER + characters[1:]) * _MIXER
+    unbroken = np.ones(len(grams), bool)
+    for size in range(3, _LONGEST_NGRAM + 1):
+        grams = (grams[:-1] + characters[size - 1 :]) * _MIXER
+        unbroken = unbroken[:-1] & in_word[size - 2 : -1]
+        yield grams.compress(unbroken)
 
 
 def _bag(text: bytes, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """A text's distinct buckets, and the share of each in its mean."""
-    found = np.concatenate([np.empty(0, np.int64), *_subwords(text, bucket_bits)])
+    found = np.concatenate([np.empty(0, np.int64), *_buckets(text, bucket_bits)])
     buckets, counts = np.unique(found.astype(np.int32), return_counts=True)
     return buckets, (counts / max(len(found), 1)).astype(np.float32)
 
 
-def _descend(examples: Sequence[tuple], n_buckets: int, dimensions: int, epochs: int) -> QualityModel:
+def _descend(examples: Sequence[tuple], n_buckets: int, dimensions: int, steps: int) -> QualityModel:
     """Stochastic gradient descent on the cross-entropy, one example a step, at a rate that falls to zero."""
     random = np.random.default_rng(0)
     embeddings = np.zeros((n_buckets, dimensions), np.float32)
     output = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
-    for step, index in enumerate(order):
+    epochs = (random.permutation(len(examples)) for _ in range(steps))
+    for step, index in zip(range(steps), chain.from_iterable(epochs)):
         buckets, shares, label = examples[index]
-        rate = 0.05 * (1 - step / len(order))
+        rate = 0.1 * (1 - step / steps)
         vectors = embeddings.take(buckets, axis=0)
         mean = shares @ vectors
         error = softmax(mean @ output + bias)

@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from devtide.llm.bpe import decode_tokens, encode_texts, read_vocabulary
 from devtide.llm.corpus import in_fold, read_corpus
+from devtide.llm.decontamination import find_contamination
 from devtide.llm.language import fit_languages, identify_languages
+from devtide.llm.license_templates import default_templates
+from devtide.llm.licenses import scan_licenses
+from devtide.llm.lm_scoring import score_texts
 from devtide.llm.quality import fit_quality, score_quality
+from devtide.llm.repeats import remove_repeats
 from devtide.llm.simhash import near_duplicate_groups
 
 
@@ -32,6 +37,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a context tree and under unigrams. A tenth is held out."""
+    held_out = in_fold(0, folds=10)
+    scores = score_texts(read_corpus(spark, data_dir), training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document loses when all repeats of 400 bytes are removed, and a digest of what it keeps."""
+    return remove_repeats(read_corpus(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        (F.length("kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, the strictest family among them, and where each match lies."""
+    scanned = scan_licenses(read_corpus(spark, data_dir), default_templates())
+    return scanned.select("doc_id", "licenses", "strictest", "matches")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = read_vocabulary()
@@ -42,3 +71,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the benchmark items that it contains, if any."""
+    return find_contamination(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
