@@ -35,6 +35,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert a number of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _END_OF_UNSHOWN = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _UNSHOWN}
 
 
@@ -58,7 +60,7 @@ def parse(html: str) -> list[Node]:
     builder = _Builder()
     for text, closes, tag, attributes in _tokens(html):
         if text:
-            builder.write(unescape(text))
+            builder.write(_decoded(text))
         if closes:
             builder.end(tag)
         elif tag:
@@ -66,6 +68,10 @@ def parse(html: str) -> list[Node]:
     return builder.finish()
 
 
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+
+
 def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     """Each stretch of text with the tag after it, if any: whether that is an end tag, its name and its attributes."""
     position = 0

@@ -49,7 +49,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 2**23,
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = max(math.ceil(total_bytes / shard_bytes), shuffle_partitions(docs.sparkSession))
     # A text has about two segments for every `length` bytes, so this is half a shard's share.
-    crowded = _crowded_routes(texts, length, max(total_bytes / length / shards, _MIN_CROWD))
+    crowded = crowded_routes(texts, length, max(total_bytes / length / shards, _MIN_CROWD))
 
     spans = _matched(_parcels(texts, length, crowded, shards, shard_bytes), length, batch_size)
     covered = spans.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(
@@ -62,7 +62,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 2**23,
     return cut.select(*(F.col("row")[name].alias(name) for name in docs.drop(*added).columns), *added)
 
 
-def _crowded_routes(texts: DataFrame, length: int, limit: float) -> frozenset[int]:
+def crowded_routes(texts: DataFrame, length: int, limit: float) -> frozenset[int]:
     """The routes of over `limit` different segments, from a sample of those. They are a few per shard at most."""
     crowded: frozenset[int] = frozenset()
 
