@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from devtide.functions.json_spelling import with_text_values_quoted
 from devtide.schemas import BOOL, TEXT, record
 
 _STANDARD_JSON = {
@@ -22,18 +23,22 @@ def decoded_json(text: Column, value_type: T.DataType) -> Column:
 
     `value` is null unless the text is one well-formed value of the outer shape of `value_type`; inside it, a field
     of the wrong type is null and the others are kept. `exact` is true if, besides, no field had the wrong type.
+    Anything but a string in a text field keeps its JSON text, exactly as it was spelled.
 
     `from_json` ignores whatever follows the first value, so the text is read inside an envelope whose end has to be
     reached. The result is a one-row generator, to be used directly in `select` or `withColumn`: Catalyst cannot
     push filters through it, so the text is parsed once however often the result is used.
     """
     envelope = record(values=T.ArrayType(value_type), closed=BOOL, error=TEXT)
-    parsed = F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')), envelope, _STANDARD_JSON)
+    enclosed = F.concat(F.lit('{"values":['), with_text_values_quoted(text, value_type), F.lit('],"closed":true}'))
+    parsed = F.from_json(enclosed, envelope, _STANDARD_JSON)
 
     def unwrap(outer: Column) -> Column:
         faultless = outer["error"].isNull()
-        only_mistyped = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-        whole = outer["closed"] & (F.array_size(outer["values"]) == 1) & (faultless | only_mistyped)
+        # A text could close the envelope's array itself. Only a single value fits both into that and into an object.
+        fits_object = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+        single = (faultless & ~text.contains("]")) | fits_object
+        whole = outer["closed"] & (F.array_size(outer["values"]) == 1) & single
         value = F.when(whole, F.get(outer["values"], 0))
         return F.struct(value.alias("value"), (faultless & value.isNotNull()).alias("exact"))
 
