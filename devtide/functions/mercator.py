@@ -48,3 +48,17 @@ class View:
         across = F.abs(x - pixel_x(F.lit(self.lng), self.zoom))
         down = F.abs(y - pixel_y(F.lit(self.lat), self.zoom))
         return (across <= self.width / 2 + padding) & (down <= self.height / 2 + padding)
+
+    def may_show(self, lat: Column, lng: Column, padding: float) -> Column:
+        """Plain ranges of coordinates, which a scan can skip files by, that hold the padded view and a pixel more."""
+        radians_per_pixel = 2 * math.pi / _world_pixels(self.zoom)
+        across, down = ((size / 2 + padding + 1) * radians_per_pixel for size in (self.width, self.height))
+        centre = math.asinh(math.tan(math.radians(max(min(self.lat, MAX_LATITUDE), -MAX_LATITUDE))))
+
+        def latitude(stretched: float) -> float:
+            # All that lies beyond the world's edge is drawn on it.
+            beyond = abs(stretched) >= math.pi
+            return math.copysign(90, stretched) if beyond else math.degrees(math.atan(math.sinh(stretched)))
+
+        west, east = self.lng - math.degrees(across), self.lng + math.degrees(across)
+        return lat.between(latitude(centre - down), latitude(centre + down)) & lng.between(west, east)

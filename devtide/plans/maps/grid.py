@@ -1,11 +1,20 @@
 """Points on the pixel grid of the map, at one zoom or at all of them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devtide.functions.mercator import MAX_ZOOM, on_earth, pixel_x, pixel_y
+from devtide.session import shuffle_partitions
 from devtide.sources.files import replace_output
 
+ZOOM_CELL = ("tile", "zoom", "cell_x", "cell_y")
+
+# However crowded a tile is, it holds at most 4^9 cells of its band's finest zoom.
+_ZOOMS_PER_BAND = 10
+
 
 def with_pixels(points: DataFrame, zoom: int) -> DataFrame:
     """Keep the points that have a position, and add their pixel `x` and `y` at a zoom."""
@@ -18,17 +27,30 @@ def with_cells(points: DataFrame, cell_pixels: float) -> DataFrame:
     return points.withColumns({f"cell_{axis}": F.floor(F.col(axis) / cell_pixels) for axis in "xy"})
 
 
-def at_every_zoom(cells: DataFrame) -> DataFrame:
-    """Repeat rows about cells of the greatest zoom for each `zoom`, moved to the cell that contains them there.
+def rolled_up(points: DataFrame, labels: Sequence[str], finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add up all other columns per zoom, cell and `labels`, from rows with their cell at the greatest zoom.
 
-    One zoom out halves every pixel coordinate exactly, so cells nest, and points need only be projected and
-    aggregated once.
+    One zoom out halves every pixel coordinate exactly, so cells nest. The zooms are taken in bands. A band's finest
+    totals are shuffled once, by their cell at its coarsest zoom, which is their `tile`; all its zooms are then summed
+    where they lie, and the next band starts from the tiles' totals. `finish` gets each band's totals, and may
+    aggregate them by `ZOOM_CELL` without a further shuffle.
     """
-    repeated = cells.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(MAX_ZOOM))))
-    halvings = MAX_ZOOM - F.col("zoom")
-    return repeated.withColumns(
-        {name: F.call_function("shiftright", F.col(name), halvings) for name in ("cell_x", "cell_y")}
-    )
+    cell = ("cell_x", "cell_y")
+    sums = [F.sum(name).alias(name) for name in points.drop(*cell, *labels).columns]
+
+    def zoomed_out(cells: DataFrame, zooms: Column) -> DataFrame:
+        return cells.withColumns({name: F.call_function("shiftright", F.col(name), zooms) for name in cell})
+
+    bands = []
+    for finest in range(MAX_ZOOM, -1, -_ZOOMS_PER_BAND):
+        totals = points.groupBy(*cell, *labels).agg(*sums)
+        tile = F.xxhash64(*(F.shiftright(name, _ZOOMS_PER_BAND - 1) for name in cell))
+        tiled = totals.withColumn("tile", tile).repartition(shuffle_partitions(points.sparkSession), "tile")
+        zooms = F.sequence(F.lit(max(finest - _ZOOMS_PER_BAND + 1, 0)), F.lit(finest))
+        in_band = zoomed_out(tiled.withColumn("zoom", F.explode(zooms)), finest - F.col("zoom"))
+        bands.append(finish(in_band.groupBy(*ZOOM_CELL, *labels).agg(*sums)).drop("tile"))
+        points = zoomed_out(totals, F.lit(_ZOOMS_PER_BAND))
+    return reduce(DataFrame.unionByName, bands)
 
 
 def publish_layers(cells: DataFrame, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from devtide.functions.mercator import MAX_ZOOM
 from devtide.operators.ranking import most_frequent
-from devtide.plans.maps.grid import at_every_zoom, publish_layers, with_cells, with_pixels
+from devtide.plans.maps.grid import ZOOM_CELL, publish_layers, rolled_up, with_cells, with_pixels
 from devtide.plans.maps.regions import with_regions
 from devtide.sources.scratch import new_folder
 from devtide.sources.tables import read_table
@@ -19,24 +19,18 @@ _LABELS = ("region", "language")
 def grid_clusters(points: DataFrame, boxes: DataFrame) -> DataFrame:
     """Per zoom and occupied cell: the markers, their mean position, and their commonest region and language."""
     markers = with_regions(with_cells(with_pixels(points, MAX_ZOOM), CLUSTER_PIXELS), boxes)
-    finest = (
-        markers.withColumn("region", F.get("regions", 0))
-        .groupBy("cell_x", "cell_y", *_LABELS)
-        .agg(F.count("*").alias("markers"), F.sum("lat").alias("lat"), F.sum("lng").alias("lng"))
-    )
+    labelled = markers.withColumns({"region": F.get("regions", 0), "markers": F.lit(1)})
+    # Each marker is tallied once per kind of label, so that one aggregation finds both winners.
+    kinds = F.posexplode(F.array(*_LABELS)).alias("kind", "label")
+    return rolled_up(labelled.select("cell_x", "cell_y", "markers", "lat", "lng", kinds), ["kind", "label"], _clusters)
 
-    # Each marker is tallied once per kind of label, so that one pair of aggregations finds both winners.
-    tallies = (
-        at_every_zoom(finest.select("*", F.posexplode(F.array(*_LABELS)).alias("kind", "label")))
-        .groupBy("zoom", "cell_x", "cell_y", "kind", "label")
-        .agg(*(F.sum(name).alias(name) for name in ("markers", "lat", "lng")))
-    )
 
+def _clusters(tallies: DataFrame) -> DataFrame:
     def of_kind(kind: int, column: str) -> Column:
         return F.when(F.col("kind") == kind, F.col(column))
 
     count = F.sum(of_kind(0, "markers"))
-    return tallies.groupBy("zoom", "cell_x", "cell_y").agg(
+    return tallies.groupBy(*ZOOM_CELL).agg(
         count.alias("markers"),
         *((F.sum(of_kind(0, axis)) / count).alias(axis) for axis in ("lat", "lng")),
         *(most_frequent(of_kind(i, "label"), F.col("markers")).alias(f"top_{name}") for i, name in enumerate(_LABELS)),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devtide.functions.mercator import MAX_ZOOM, View
-from devtide.plans.maps.grid import at_every_zoom, with_cells, with_pixels
+from devtide.plans.maps.grid import rolled_up, with_cells, with_pixels
 from devtide.sources.tables import read_table
 
 # Weights halve with each zoom out, this many times at most.
@@ -50,7 +50,8 @@ def weighted_points(points: DataFrame) -> DataFrame:
 
 def in_view(points: DataFrame, view: View, style: HeatStyle = HeatStyle()) -> DataFrame:
     """The points whose glow can reach into a view, with their pixel `x` and `y` at its zoom."""
-    return with_pixels(points, view.zoom).where(view.shows(F.col("x"), F.col("y"), style.glow_pixels))
+    nearby = points.where(view.may_show(F.col("lat"), F.col("lng"), style.glow_pixels))
+    return with_pixels(nearby, view.zoom).where(view.shows(F.col("x"), F.col("y"), style.glow_pixels))
 
 
 def with_intensity(rows: DataFrame, value: str) -> DataFrame:
@@ -69,28 +70,18 @@ def view_heat_cells(points: DataFrame, view: View, style: HeatStyle = HeatStyle(
 def world_heat_cells(points: DataFrame, style: HeatStyle = HeatStyle()) -> DataFrame:
     """Per zoom and occupied cell: its points, the pixel of their weighted centre, their scaled weight and its heat."""
     placed = with_cells(with_pixels(weighted_points(points), MAX_ZOOM), style.cell_pixels)
-    finest = placed.groupBy("cell_x", "cell_y").agg(
-        F.count("*").alias("points"),
-        F.sum("weight").alias("weight"),
-        *(F.sum(F.col("weight") * F.col(axis)).alias(f"moment_{axis}") for axis in "xy"),
-    )
-    zoom, weight = F.col("zoom"), F.sum("weight")
+    zoom, weight = F.col("zoom"), F.col("weight")
+    moments = ((weight * F.col(axis)).alias(f"moment_{axis}") for axis in "xy")
 
     def centre(axis: str) -> Column:
-        mean = F.sum(f"moment_{axis}") / weight / F.pow(2.0, MAX_ZOOM - zoom)
+        mean = F.col(f"moment_{axis}") / weight / F.pow(2.0, MAX_ZOOM - zoom)
         return F.floor(mean + 0.5).alias(f"pixel_{axis}")
 
-    return (
-        at_every_zoom(finest)
-        .groupBy("zoom", "cell_x", "cell_y")
-        .agg(
-            F.sum("points").alias("points"),
-            centre("x"),
-            centre("y"),
-            scaled_weight(weight, zoom).alias("weight_sum"),
-            style.heat(weight, zoom).alias("heat"),
-        )
-    )
+    def heat_cells(totals: DataFrame) -> DataFrame:
+        heat = scaled_weight(weight, zoom).alias("weight_sum"), style.heat(weight, zoom).alias("heat")
+        return totals.select("zoom", "cell_x", "cell_y", "points", centre("x"), centre("y"), *heat)
+
+    return rolled_up(placed.select("cell_x", "cell_y", F.lit(1).alias("points"), weight, *moments), [], heat_cells)
 
 
 def viewport_filter(spark: SparkSession, data_dir: str, view: View = View()) -> DataFrame:

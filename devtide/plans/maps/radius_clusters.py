@@ -1,103 +1,90 @@
 """Marker clusters by distance, which nest from zoom to zoom and do not split at grid lines.
 
-Markers on one pixel of the greatest zoom are a *spot*, and spots have a fixed pseudo-random rank. Zooming out, a spot
-anchors a cluster of its own until a higher-ranked spot comes within the radius; from then on its whole cluster belongs
-to that spot's cluster (the forest of quick shift; Vedaldi and Soatto, 2008). So at every zoom, anchors are more than
-the radius apart, and every merge bridges at most the radius. Unlike greedy clustering, this needs no pass per zoom.
+Markers on one pixel of the greatest zoom start as one cluster, anchored there. Zoom by zoom outwards, the anchors are
+taken in turn: one survives unless an earlier survivor is within the radius, and otherwise its cluster joins the nearest
+survivor. So survivors are more than the radius apart, and every anchor is within the radius of its parent's.
+
+The turns follow a four-colouring of cells as wide as the radius. Cells of one colour are out of each other's reach, so
+an anchor's fate depends on a few cells around it only, and tiles with such a margin are settled independently.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devtide.functions.mercator import MAX_ZOOM
-from devtide.plans.maps.grid import at_every_zoom, publish_layers, with_cells, with_pixels
+from devtide.plans.maps.grid import publish_layers, with_cells, with_pixels
 from devtide.plans.maps.grid_clusters import CLUSTER_PIXELS
 from devtide.sources.scratch import Scratch, materialize, new_folder
 from devtide.sources.tables import read_table
 
+_TILE_CELLS = {"x": 16, "y": 8}
+# A chain of ever earlier colours crosses three cells in x and one in y, and a parent lies one cell further.
+_MARGIN_CELLS = {"x": 4, "y": 2}
+_SUMS = ("markers", "lat_sum", "lng_sum")
+_ANCHOR = ("x", "y", "anchor_lat", "anchor_lng")
+
 
 def radius_clusters(points: DataFrame, radius: float = CLUSTER_PIXELS) -> DataFrame:
     """Per zoom and cluster: its id, its `parent_id` one zoom out, its markers, their mean, and its anchor's position.
 
     A cluster keeps its id for as long as it has the same anchor.
     """
-    with Scratch(points.sparkSession, "spots") as scratch:
-        spots = scratch.save(_spots(points))
-        anchors = _resolve(_absorptions(spots, radius), scratch)
-        placed = materialize(spots.join(anchors, "spot"), "anchored-spots")
-
-    memberships = placed.select("*", F.posexplode("anchors").alias("zooms_out", "cluster_id"))
-    is_anchor = F.col("spot") == F.col("cluster_id")
-    return memberships.groupBy((MAX_ZOOM - F.col("zooms_out")).alias("zoom"), "cluster_id").agg(
-        F.max(F.get("anchors", F.col("zooms_out") + 1)).alias("parent_id"),
-        F.sum("markers").alias("markers"),
-        *((F.sum(F.col(axis) * F.col("markers")) / F.sum("markers")).alias(axis) for axis in ("lat", "lng")),
-        *(F.max(F.when(is_anchor, F.col(axis))).alias(f"anchor_{axis}") for axis in ("lat", "lng")),
-    )
+    with Scratch(points.sparkSession, "zooms") as scratch:
+        clusters, layers = _spots(points), []
+        for zoom in range(MAX_ZOOM, -1, -1):
+            with_parents = _with_parents(clusters, radius * 2.0 ** (MAX_ZOOM - zoom))
+            layers.append(scratch.save(with_parents.withColumn("zoom", F.lit(zoom + 1))))
+            clusters = _parents(layers[-1])
+        every = scratch.together(layers[1:]).unionByName(clusters.withColumn("zoom", F.lit(0)), allowMissingColumns=True)
+        means = ((F.col(f"{axis}_sum") / F.col("markers")).alias(axis) for axis in ("lat", "lng"))
+        shown = every.select("zoom", "cluster_id", "parent_id", "markers", *means, "anchor_lat", "anchor_lng")
+        return materialize(shown, "radius-clusters")
 
 
 def _spots(points: DataFrame) -> DataFrame:
-    # The 64-bit hash of one 64-bit number is a bijection, so it serves as both a unique id and a random rank.
-    spot = F.xxhash64(F.shiftleft("cell_x", 32) + F.col("cell_y")).alias("spot")
-    means = (F.avg(name).alias(name) for name in ("lat", "lng", "x", "y"))
-    return with_cells(with_pixels(points, MAX_ZOOM), 1).groupBy(spot).agg(F.count("*").alias("markers"), *means)
-
-
-def _cell_leaders(spots: DataFrame, cell_pixels: float) -> DataFrame:
-    """The highest-ranked spot of each cell at each zoom, with its pixel at that zoom."""
-    scale = F.pow(2.0, MAX_ZOOM - F.col("zoom"))
+    # The 64-bit hash of one 64-bit number is a bijection, so it is both a unique id and a fair turn within a cell.
+    spot = F.xxhash64(F.shiftleft("cell_x", 32) + F.col("cell_y")).alias("cluster_id")
+    sums = (total.alias(name) for name, total in zip(_SUMS, [F.count("*"), F.sum("lat"), F.sum("lng")]))
+    anchor = (F.avg(name.removeprefix("anchor_")).alias(name) for name in _ANCHOR)
+    return with_cells(with_pixels(points, MAX_ZOOM), 1).groupBy(spot).agg(*sums, *anchor)
+
+
+def _with_parents(clusters: DataFrame, reach: float) -> DataFrame:
+    """Add `parent_id`. A tile holds a bounded number of anchors, since the zoom before has already thinned them."""
+    tiled, at_home = with_cells(clusters, reach), F.lit(True)
+    for axis, size in _TILE_CELLS.items():
+        cell, margin = F.col(f"cell_{axis}"), _MARGIN_CELLS[axis]
+        tiles = F.sequence(F.floor((cell - margin) / size), F.floor((cell + margin) / size))
+        tiled = tiled.withColumn(f"tile_{axis}", F.explode(tiles))
+        at_home &= F.col(f"tile_{axis}") == F.floor(cell / size)
+    colour = 2 * F.pmod("cell_y", F.lit(2)) + F.pmod("cell_x", F.lit(2))
+    in_turn = F.sort_array(F.collect_list(F.struct(colour.alias("turn"), *clusters.columns, at_home.alias("at_home"))))
+
+    def squared_gap(a: Column, b: Column) -> Column:
+        return (a["x"] - b["x"]) * (a["x"] - b["x"]) + (a["y"] - b["y"]) * (a["y"] - b["y"])
+
+    def take_turn(survivors: Column, anchor: Column) -> Column:
+        absorbed = F.exists(survivors, lambda survivor: squared_gap(survivor, anchor) <= reach**2)
+        return F.when(absorbed, survivors).otherwise(F.array_append(survivors, anchor))
+
+    def with_parent(anchor: Column) -> Column:
+        gaps = F.transform("survivors", lambda to: F.struct(squared_gap(to, anchor), to["cluster_id"].alias("id")))
+        return anchor.withField("parent_id", F.array_min(gaps)["id"])
+
+    tiles = tiled.groupBy("tile_x", "tile_y").agg(in_turn.alias("anchors"))
+    nobody = F.array().cast(tiles.schema["anchors"].dataType.simpleString())
     return (
-        at_every_zoom(with_cells(spots, cell_pixels))
-        .groupBy("zoom", "cell_x", "cell_y")
-        .agg(F.max("spot").alias("spot"), *((F.max_by(axis, "spot") / scale).alias(axis) for axis in "xy"))
-        .select("zoom", "spot", "x", "y")
-    )
-
-
-def _absorptions(spots: DataFrame, radius: float) -> DataFrame:
-    """Per spot: `anchors`, itself once for each zoom at which it is one, and `next`, the spot that then absorbs it.
-
-    All spots of a cell half the radius wide are in reach of each other, so only cell leaders can be anchors. That
-    bounds the comparisons per spot and zoom at 64, however crowded a place is.
-    """
-    leaders = _cell_leaders(spots, radius / 2)
-    zoomed_out = leaders.where(F.col("zoom") > 0).select(F.col("zoom") - 1, "spot", F.col("x") / 2, F.col("y") / 2)
-    contenders = spots.select(F.lit(MAX_ZOOM).alias("zoom"), "spot", "x", "y").union(zoomed_out)
-
-    def block(pixel: Column) -> Column:
-        return F.floor(pixel / (2 * radius))
-
-    rivals = leaders.toDF("zoom", "rival", "rival_x", "rival_y")
-    for axis in "xy":
-        first = block(F.col(f"rival_{axis}") - radius)
-        rivals = rivals.withColumn(f"block_{axis}", F.explode(F.array(first, first + 1)))
-        contenders = contenders.withColumn(f"block_{axis}", block(F.col(axis)))
-
-    distance = F.hypot(F.col("x") - F.col("rival_x"), F.col("y") - F.col("rival_y"))
-    # The planner does not see that the zooms multiply both sides, and might take one for small enough to broadcast.
-    first_defeats = (
-        contenders.join(rivals.hint("merge"), ["zoom", "block_x", "block_y"])
-        .where((F.col("rival") > F.col("spot")) & (distance <= radius))
-        .groupBy("spot")
-        .agg(F.max(F.struct("zoom", -distance, "rival")).alias("defeat"))
-    )
-    own_zooms = MAX_ZOOM - F.coalesce("defeat.zoom", F.lit(-1))
-    return spots.join(first_defeats, "spot", "left").select(
-        "spot", F.array_repeat("spot", own_zooms).alias("anchors"), F.col("defeat.rival").alias("next")
+        tiles.withColumn("survivors", F.aggregate("anchors", nobody, take_turn))
+        .select(F.inline(F.transform(F.filter("anchors", lambda anchor: anchor["at_home"]), with_parent)))
+        .select(*clusters.columns, "parent_id")
     )
 
 
-def _resolve(chains: DataFrame, scratch: Scratch) -> DataFrame:
-    """Complete every spot's anchors, from the greatest zoom outwards, by jumping ever further along `next`."""
-    while True:
-        chains = scratch.save(chains)
-        if chains.dropna(subset="next").isEmpty():
-            return chains.drop("next")
-        further_out = F.slice("next_anchors", F.size("anchors") + 1, MAX_ZOOM + 1)
-        jumped = chains.join(chains.toDF("next", "next_anchors", "after_next"), "next").select(
-            "spot", F.concat("anchors", further_out).alias("anchors"), F.col("after_next").alias("next")
-        )
-        chains = chains.where(F.col("next").isNull()).unionByName(jumped)
+def _parents(layer: DataFrame) -> DataFrame:
+    survives = F.col("cluster_id") == F.col("parent_id")
+    sums = (F.sum(name).alias(name) for name in _SUMS)
+    anchor = (F.max(F.when(survives, F.col(name))).alias(name) for name in _ANCHOR)
+    return layer.groupBy("parent_id").agg(*sums, *anchor).withColumnRenamed("parent_id", "cluster_id")
 
 
 def marker_radius_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,16 @@ def gaps(a, b):
     return np.linalg.norm(a[:, None] - b, axis=2)
 
 
-def test_clusters_keep_all_markers_stay_apart_and_nest(spark, data_dir):
+@pytest.fixture(scope="module")
+def dense_dir(tmp_path_factory):
+    """Points so close together that, at some zooms, anchors compete across many tiles."""
+    spots = np.random.default_rng(0).uniform(-0.2, 0.2, (3000, 2)).tolist()
+    return write_tables(tmp_path_factory.mktemp("dense"), map_points=[{"lat": lat, "lng": lng} for lat, lng in spots])
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "dense_dir"])
+def test_clusters_keep_all_markers_stay_apart_and_nest_within_the_radius(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
     positions = np.array([(row["lat"], row["lng"]) for row in table_rows(data_dir, "map_points")], dtype=float)
     positions = positions[(abs(positions[:, 0]) <= 90) & (abs(positions[:, 1]) <= 180)]
     clusters = marker_radius_clusters(spark, data_dir).toArrow().to_pandas(integer_object_nulls=True)
@@ -33,8 +42,9 @@ def test_clusters_keep_all_markers_stay_apart_and_nest(spark, data_dir):
             continue
         outer = layers[zoom - 1].set_index("cluster_id")["markers"]
         assert layer.groupby("parent_id")["markers"].sum().to_dict() == outer.to_dict()
-        absorbed = anchors[(layer["parent_id"] != layer["cluster_id"]).to_numpy()] / 2
-        assert ((gaps(absorbed, pixels(*positions.T, zoom - 1)) <= 81).sum(axis=1) > 1).all()
+        parents = layers[zoom - 1].set_index("cluster_id").loc[layer["parent_id"]]
+        parent_anchors = pixels(parents["anchor_lat"], parents["anchor_lng"], zoom - 1)
+        assert np.linalg.norm(anchors / 2 - parent_anchors, axis=1).max() <= 80.01
 
 
 @pytest.mark.parametrize("apart, merged_from", [(79, 10), (81, 9)])

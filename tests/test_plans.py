@@ -3,8 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from devtide.catalog import QUERIES
+from devtide.functions.mercator import View
+from devtide.plans.maps.grid import with_pixels
+from devtide.plans.maps.heat import viewport_filter
+from devtide.sources.tables import read_table
 from tests.support import physical_plan
 
 
@@ -39,3 +44,17 @@ def test_scans_parse_once_and_never_shuffle(spark, sample_dir, name):
     plan = physical_plan(scanned.dropna(subset=scanned.columns[2:5]))
     assert len(re.findall(r"from_xml\(StructField\(@|from_json\(", plan)) == 1
     assert "Exchange" not in plan
+
+
+def test_a_zoomed_in_view_pushes_its_bounds_into_the_scan(spark, sample_dir):
+    view = View(lat=50.0, lng=10.0, zoom=6)
+    shown = viewport_filter(spark, sample_dir, view)
+    assert re.search(r"GreaterThanOrEqual\(lat,45\.\d+\), LessThanOrEqual\(lat,53\.", physical_plan(shown))
+    everywhere = with_pixels(read_table(spark, sample_dir, "map_points"), view.zoom)
+    assert shown.count() == everywhere.where(view.shows(F.col("x"), F.col("y"), 40)).count()
+
+
+def test_cells_are_not_shuffled_once_they_are_repeated_for_each_zoom(spark, sample_dir):
+    tree = physical_plan(QUERIES["heat_grid"](spark, sample_dir)).split("\n\n")[0]
+    steps = "".join(step[0] for step in re.findall("Generate|Exchange", tree))
+    assert steps == "GEEGEEE"
