@@ -1,6 +1,8 @@
 """Community detection by greedy modularity merging (after Clauset, Newman and Moore, 2004), many merges at a time."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devtide.operators.components import follow_moves
@@ -9,27 +11,37 @@ from devtide.operators.skew_join import skew_join
 from devtide.sources.scratch import Scratch, materialize
 
 
-def modularity_communities(nodes: DataFrame, links: DataFrame, max_passes: int = 12) -> DataFrame:
+def modularity_communities(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add `community`, the id of some member, to nodes (`id`, ...).
 
     `links` holds `src`, `dst` and `weight` in both directions. Communities only ever merge along a link, so
-    unconnected nodes stay apart. Merging ends when none raises modularity, or after `max_passes`.
+    unconnected nodes stay apart. Merging goes on until no merge of two communities would raise modularity.
     """
     with Scratch(nodes.sparkSession, "merging") as scratch:
-        total_weight = links.agg(F.sum("weight")).first()[0]
-        members = nodes.withColumn("community", F.col("id"))
-        for _ in range(max_passes if total_weight else 0):
-            moves = scratch.save(_merges(links, total_weight))
+        members, links = scratch.save(nodes.withColumn("community", F.col("id"))), scratch.save(links)
+        total_weight = links.agg(F.sum("weight")).first()[0] or 1
+        for seed in count():
+            moves = scratch.save(_merges(links, total_weight, seed))
             if moves.isEmpty():
-                break
-            members = follow_moves(members, "community", moves)
+                return materialize(members, "communities")
             merged = follow_moves(follow_moves(links, "src", moves), "dst", moves)
+            spent = members, links, moves
+            members = scratch.save(follow_moves(members, "community", moves))
             links = scratch.save(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        return materialize(members, "communities")
+            scratch.release(*spent)
+
+
+def _merges(links: DataFrame, total_weight: int, seed: int) -> DataFrame:
+    """Each community joins the neighbour that gains most, if that one ranks higher and stays where it is.
+
+    A rank is the volume times a random factor from 1 to 4, so a hub takes all its leaves at once and a chain shrinks by
+    a constant share. The pair that gains most of all wish for each other, so while any gain is left, one of them moves.
+    """
 
+    def rank(end: str) -> Column:
+        factor = 1 + 3 * F.pmod(F.xxhash64(F.lit(seed), end), F.lit(2**20)) / 2**20
+        return F.struct((F.col(f"{end}_volume") * factor).alias("rank"), F.col(end).alias("id"))
 
-def _merges(links: DataFrame, total_weight: int) -> DataFrame:
-    """Each community joins the neighbour that gains most, if that one is heavier and stays where it is."""
     volumes = links.groupBy("src").agg(F.sum("weight").cast("double"))
     gains = (
         links.where(F.col("src") != F.col("dst"))
@@ -39,7 +51,6 @@ def _merges(links: DataFrame, total_weight: int) -> DataFrame:
         .where(F.col("gain") > 0)
     )
     best = latest_per_key(gains, ["src"], F.struct("gain", "dst"))
-    margin = F.col("dst_volume") - F.col("src_volume")
-    wishes = best.where((margin > 0) | ((margin == 0) & (F.col("dst") > F.col("src")))).select("src", "dst")
+    wishes = best.where(rank("src") < rank("dst")).select("src", "dst")
     granted = skew_join(wishes, wishes.select(F.col("src").alias("dst")), "dst", how="left_anti")
     return granted.select(F.col("src").alias("node"), F.col("dst").alias("target"))

@@ -8,22 +8,20 @@ from devtide.operators.skew_join import find_hot_keys, skew_join
 from devtide.sources.scratch import materialize
 
 
-def predict_labels(
-    training: DataFrame, examples: DataFrame, smoothing: float = 10.0, min_share: float = 0.03
-) -> DataFrame:
+def predict_labels(training: DataFrame, examples: DataFrame, smoothing: float = 10.0) -> DataFrame:
     """`id` and `predicted` for examples (`id`, `tokens`), learnt from training rows (`tokens`, `label`).
 
     Tokens are distinct within a row. A token's evidence for a label is how much likelier the label is with it than
-    overall, shrunk as if `smoothing` average rows also had the token. The model is sparse: a token only speaks for
-    labels that have `min_share` of its rows, which bounds the work per token. With no evidence the commonest label
-    wins, and with no training rows the prediction is null.
+    overall, shrunk as if `smoothing` average rows also had the token. The model is sparse: a token speaks for every
+    label that it makes likelier, and is silent on the others. With no evidence the commonest label wins, and with no
+    training rows the prediction is null.
     """
     priors = materialize(training.groupBy("label").agg(F.count("*").alias("label_rows")), "priors")
     total, commonest = priors.agg(F.sum("label_rows"), F.max(F.struct("label_rows", "label"))).first()
     if not total:
         return examples.select("id", F.lit(None).cast(training.schema["label"].dataType).alias("predicted"))
 
-    model = materialize(_evidence(training, priors, total, smoothing, min_share), "model")
+    model = materialize(_evidence(training, priors, total, smoothing), "model")
     tokens = examples.select("id", F.explode("tokens").alias("token"))
     votes = skew_join(tokens, model, "token", hot=find_hot_keys(tokens.select("token")))
     default_votes = examples.select(
@@ -43,15 +41,14 @@ def predict_labels(
     return earliest_per_key(scores, ["id"], best_first, [F.col("label").alias("predicted")])
 
 
-def _evidence(training: DataFrame, priors: DataFrame, total: int, smoothing: float, min_share: float) -> DataFrame:
+def _evidence(training: DataFrame, priors: DataFrame, total: int, smoothing: float) -> DataFrame:
     """The model: for each token, the labels that it speaks for, and the logarithm of how strongly."""
     counts = training.select("label", F.explode("tokens").alias("token")).groupBy("token", "label").count()
     token_rows = counts.groupBy("token").agg(F.sum("count").alias("token_rows"))
     prior = F.col("label_rows") / total
     lift = (F.col("count") + smoothing * prior) / (F.col("token_rows") + smoothing) / prior
     return (
-        counts.join(token_rows, "token")
-        .where(F.col("count") >= min_share * F.col("token_rows"))
+        skew_join(counts, token_rows, "token")
         .transform(skew_join, priors, "label")
         .where(lift > 1)
         .select("token", "label", "label_rows", F.log(lift).alias("evidence"))

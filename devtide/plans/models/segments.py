@@ -1,60 +1,36 @@
 """Segmenting developers by their mix of languages."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devtide.operators.skew_join import skew_join
-from devtide.plans.models.training import SEED
-from devtide.plans.profiles.crawl import current_profiles
+from devtide.operators.k_means import k_means
+from devtide.operators.skew_join import find_hot_keys, skew_join
+from devtide.plans.profiles.crawl import current_repos
 from devtide.sources.scratch import materialize
 from devtide.sources.tables import read_table
 
 SEGMENTS = 8
-# Centres are dense vectors that every task holds, so they have at most this many dimensions.
-_CLUSTERED_LANGUAGES = 4096
 
 
 def developer_segments(spark: SparkSession, data_dir: str, segments: int = SEGMENTS) -> DataFrame:
     """Each developer's k-means segment by language shares, and how far their mix is from that segment's mean."""
-    languages = F.array_compact(F.col("repo_list.language")).alias("languages")
-    current = current_profiles(read_table(spark, data_dir, "dev_profiles"), languages)
-    coders = materialize(current.where(F.size("languages") > 0).toDF("id", "languages"), "language-mixes")
-    return _with_distances(materialize(_assign(coders, segments), "segments"))
-
-
-def _assign(coders: DataFrame, segments: int) -> DataFrame:
-    if coders.isEmpty():
-        return coders.withColumn("segment", F.lit(0))
-    counting = CountVectorizer(inputCol="languages", outputCol="counts", vocabSize=_CLUSTERED_LANGUAGES).fit(coders)
-    mixes = Normalizer(inputCol="counts", outputCol="features", p=1.0).transform(counting.transform(coders))
-    model = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=1e-3, seed=SEED).fit(mixes)
-    return model.transform(mixes).select(*coders.columns, "segment")
-
-
-def _with_distances(members: DataFrame) -> DataFrame:
-    """Distances over all languages, from each member's own languages and what the mean holds beyond them."""
-    shares = (
-        members.select("id", "segment", F.size("languages").cast("long").alias("repos"), F.explode("languages"))
-        .groupBy("id", "repos", "segment", F.col("col").alias("language"))
-        .agg((F.count("*") / F.col("repos")).alias("share"))
-    )
-    means = (
-        shares.groupBy("segment", "language")
-        .agg(F.sum("share").alias("sum"))
-        .join(members.groupBy("segment").count(), "segment")
-        .select("segment", "language", (F.col("sum") / F.col("count")).alias("mean"))
+    coders = materialize(_language_mixes(read_table(spark, data_dir, "dev_profiles")), "language-mixes")
+    # Equal mixes are one weighted point, so they share a segment and a popular mix costs no more than a rare one.
+    points = coders.groupBy("point", "mix").agg(F.count("*").alias("weight"))
+    clusters = k_means(points.select("point", "weight", F.inline("mix")), segments)
+    members = skew_join(coders.drop("mix"), clusters, "point", hot=find_hot_keys(coders.select("point")))
+    return members.select("id", "repos", F.col("cluster").alias("segment"), "distance")
+
+
+def _language_mixes(profiles: DataFrame) -> DataFrame:
+    """Each developer's `repos` that have a language, the `mix` of those languages, and its digest `point`."""
+    counts = current_repos(profiles, "language").dropna().groupBy("profile_id", "language").count()
+    mix = F.transform(
+        "uses", lambda use: F.struct(use["language"].alias("dimension"), (use["count"] / F.col("repos")).alias("value"))
     )
-    segment = Window.partitionBy("segment")
-    mean_squared = F.col("mean") ** 2
-    means = means.withColumns({"norm": F.sum(mean_squared).over(segment), "width": F.count("*").over(segment)})
-
-    lacks_some = F.count("*") < F.max("width")
-    beyond_own = F.when(lacks_some, F.greatest(F.max("norm") - F.sum(mean_squared), F.lit(0.0))).otherwise(0.0)
-    within_own = F.sum((F.col("share") - F.col("mean")) ** 2)
     return (
-        skew_join(shares, means, "segment", "language")
-        .groupBy("id", "repos", "segment")
-        .agg(F.sqrt(within_own + beyond_own).alias("distance"))
+        counts.groupBy(F.col("profile_id").alias("id"))
+        .agg(F.sum("count").alias("repos"), F.sort_array(F.collect_list(F.struct("language", "count"))).alias("uses"))
+        .select("id", "repos", mix.alias("mix"))
+        .withColumn("point", F.sha2(F.to_json("mix"), 256))
     )

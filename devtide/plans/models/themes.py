@@ -1,76 +1,75 @@
 """The themes of question bodies, found without tags by latent Dirichlet allocation."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from devtide.functions.dates import leading_month, month_start
 from devtide.functions.text import without_markup, words
+from devtide.operators.ranking import top_per_group
+from devtide.operators.skew_join import skew_join
 from devtide.plans.models.training import SEED
 from devtide.plans.qa.feeds import current_questions
-from devtide.sources.scratch import materialize
+from devtide.sources.scratch import Scratch, materialize
 from devtide.sources.tables import read_table
 
 THEMES = 12
 WORDS_PER_THEME = 8
-# The model is a themes-by-vocabulary matrix that every task holds, so the vocabulary has a fixed size.
-VOCABULARY_SIZE = 20_000
-# A word tells themes apart only if several questions have it, but not a large share of all.
-MIN_QUESTIONS_WITH_WORD = 3
-MAX_SHARE_WITH_WORD = 0.15
 
-_UPDATES = 30
-_QUESTIONS_PER_UPDATE = 100_000
+# The model is a themes-by-features matrix that every task holds, so all words are hashed into this many features.
+_HASHED_WORDS = 2**16
+_PASSES = 20
 
 
 def question_topics(spark: SparkSession, data_dir: str, themes: int = THEMES) -> DataFrame:
     """Per theme and month: the theme's top words, the questions that are mostly about it, and its share of the text.
 
-    A month's shares sum to 1. Questions without any telling word make up the null theme.
+    A month's shares sum to 1. Questions with no word but those that all questions have make up the null theme.
     """
     month = F.coalesce(leading_month(F.col("creation_date")), month_start(F.col("record_ts"))).alias("month_start")
     questions = current_questions(read_table(spark, data_dir, "qa_posts"), month, "body")
-    texts = materialize(questions.select("month_start", words(without_markup(F.col("body"))).alias("words")), "texts")
-    mixes, top_words = find_themes(texts, themes)
-    named = _monthly_shares(mixes).withColumn("top_words", F.get(F.lit(top_words).cast("array<string>"), "theme"))
-    return named.select("theme", "top_words", "month_start", "questions", "month_share")
+    with Scratch(spark, "question-words") as scratch:
+        texts = scratch.save(questions.select("month_start", words(without_markup(F.col("body"))).alias("words")))
+        mixes = materialize(with_theme_mix(texts, themes), "theme-mixes")
+    named = _monthly_shares(mixes).join(_top_words(mixes, themes), "theme", "left")
+    top_words = F.when(F.col("theme").isNotNull(), F.coalesce("top_words", F.lit("")))
+    return named.select("theme", top_words.alias("top_words"), "month_start", "questions", "month_share")
 
 
-def find_themes(texts: DataFrame, themes: int) -> tuple[DataFrame, list[str]]:
-    """Add `mix`, the share of each theme, to rows with `words`; and give the words that mark each theme.
+def with_theme_mix(texts: DataFrame, themes: int) -> DataFrame:
+    """Add `mix`, the share of each theme, to rows with `words`.
 
-    The model learns online, from mini-batches that add up to at least the whole corpus, and is then applied to all.
+    Every word counts, by its inverse document frequency, and every pass of the training is as large as the table.
     """
-    total = texts.count()
-    vocabulary = _telling_words(texts, total)
-    if not vocabulary:
-        return texts.withColumn("mix", F.array_repeat(F.lit(0.0), themes)), []
-
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
-    model = LDA(
-        k=themes,
-        maxIter=_UPDATES,
-        subsamplingRate=max(1 / _UPDATES, min(0.25, _QUESTIONS_PER_UPDATE / total)),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=SEED,
-    ).fit(counted)
-    mixes = model.transform(counted).select(*texts.columns, vector_to_array(F.col("topicDistribution")).alias("mix"))
-
-    # A word marks a theme if it is both common in it and rare in the others.
-    weights = model.topicsMatrix().toArray()
-    marking = weights * weights / weights.sum(axis=1, keepdims=True)
-    best_first = (-marking.T).argsort()[:, :WORDS_PER_THEME]
-    return mixes, [" ".join(vocabulary[index] for index in indices) for indices in best_first]
-
-
-def _telling_words(texts: DataFrame, total: int) -> list[str]:
-    counts = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    usable = F.col("count").between(MIN_QUESTIONS_WITH_WORD, MAX_SHARE_WITH_WORD * total)
-    telling = counts.where(usable & F.col("word").rlike(r"\p{L}.|.\p{L}"))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()]
+    if texts.isEmpty():
+        return texts.withColumn("mix", F.array_repeat(F.lit(0.0), themes))
+    stages = [
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASHED_WORDS),
+        IDF(inputCol="counts", outputCol="features"),
+        LDA(k=themes, maxIter=_PASSES, subsamplingRate=1, learningOffset=1, optimizeDocConcentration=False, seed=SEED),
+    ]
+    themed = Pipeline(stages=stages).fit(texts).transform(texts)
+    return themed.select(*texts.columns, vector_to_array(F.col("topicDistribution")).alias("mix"))
+
+
+def _top_words(mixes: DataFrame, themes: int) -> DataFrame:
+    """The words that mark each theme: common in it, and more so than in the others."""
+    by_theme = F.array(*(F.sum(F.col("mix")[theme]) for theme in range(themes)))
+    weights = (
+        mixes.select(F.explode(F.array_distinct("words")).alias("word"), "mix")
+        .groupBy("word")
+        .agg(F.count("*").alias("questions"), by_theme.alias("weights"))
+        .select("word", "questions", F.posexplode("weights").alias("theme", "weight"))
+    )
+    shares = mixes.select(F.posexplode("mix").alias("theme", "part")).groupBy("theme").agg(F.avg("part").alias("share"))
+    marking = F.col("weight") * F.log(F.try_divide("weight", F.col("questions") * F.col("share")))
+    marked = skew_join(weights, shares, "theme").withColumn("marking", marking).where(F.col("marking") > 0)
+    top = top_per_group(marked, ["theme"], [F.desc("marking"), "word"], WORDS_PER_THEME)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return top.groupBy("theme").agg(F.array_join(in_order, " ").alias("top_words"))
 
 
 def _monthly_shares(mixes: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 HELD_OUT_ONE_IN = 5
 SEED = 7
 
+_MAX_STEPS = 1000
+
 
 def held_out(id_: Column) -> Column:
     """Whether a row is kept out of training, so that its prediction shows how good the model is."""
@@ -24,6 +26,8 @@ def with_probability(rows: DataFrame, label: str, regularization: float) -> Data
     positives, total = training.agg(F.count_if(label), F.count("*")).first()
     if positives in (0, total):
         return rows.withColumn("score", F.lit((positives + 1) / (total + 2)))
-    learner = LogisticRegression(regParam=regularization, standardization=False, maxIter=40, tol=1e-4)
+    learner = LogisticRegression(regParam=regularization, standardization=False, maxIter=_MAX_STEPS, tol=1e-4)
     model = learner.fit(training.select("features", F.col(label).cast("double").alias("label")))
+    if model.summary.totalIterations >= _MAX_STEPS:
+        raise RuntimeError(f"The model of {label} has not converged after {_MAX_STEPS} steps.")
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))

@@ -175,3 +175,34 @@ def test_planted_themes_are_found_in_their_own_months(spark, tmp_path):
     for month, stem in stems.items():
         on_theme = [row for row in rows if all(word.startswith(stem) for word in row.top_words.split())]
         assert sum(row.month_share for row in on_theme if row.month_start.month == month) > 0.8
+
+
+def test_large_themes_with_a_large_vocabulary_keep_all_their_words(spark, tmp_path):
+    stems = {1: "index", 2: "pixel", 3: "socket"}
+
+    def body(number, stem):
+        return " ".join([*(f"{stem}{i}" for i in range(30)), *(f"rare{stem}{number}x{i}" for i in range(3))])
+
+    questions = [
+        {"record_ts": day().replace(month=month), "body": body(number, stem)}
+        for number in range(2300)
+        for month, stem in stems.items()
+    ]
+    questions.append({"record_ts": day().replace(month=4), "body": "unique"})
+    rows = question_topics(spark, write_tables(tmp_path, qa_posts=question_rows(questions))).collect()
+    assert None not in {row.theme for row in rows}
+    for month, stem in stems.items():
+        on_theme = [row for row in rows if row.top_words.startswith(stem) and row.month_start.month == month]
+        assert sum(row.questions for row in on_theme) > 0.9 * 2300
+
+
+@pytest.mark.parametrize("width", [4000, 5000])
+def test_segments_tell_rare_languages_apart_among_thousands(spark, tmp_path, width):
+    mixes = [[f"common{i}" for i in range(width)]] * 11 + [[f"rare{i % 4}"] for i in range(40)]
+    profiles = [
+        {"line_no": id_, "id": id_, "repo_list": [{"language": language} for language in mix]}
+        for id_, mix in enumerate(mixes)
+    ]
+    rows = developer_segments(spark, write_tables(tmp_path, dev_profiles=profiles)).collect()
+    assert sorted(Counter(row.segment for row in rows).values()) == [10, 10, 10, 10, 11]
+    assert max(row.distance for row in rows) < 1e-9
