@@ -3,15 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devtide.operators.grid_salting import spread_out
+
+_FIRSTS_PER_PIECE = 128
+
 
 def count_pairs(sets: DataFrame, items: str) -> DataFrame:
     """From a column of arrays without repeats: `a`, `b` and `together`, the number of rows holding both.
 
     `a` is at most `b`, and the rows with `a` equal to `b` count single items. Equal sets are counted before they are
-    expanded, and pairs only ever form inside one row's own array, never between rows.
+    expanded, and pairs only ever form inside one row's own array, never between rows. The pairs of a long array are
+    spread over many tasks, each of which takes a few of its items as `a`.
     """
     distinct_sets = sets.groupBy(F.sort_array(items).alias("items")).count()
-    firsts = distinct_sets.select("items", "count", F.posexplode("items").alias("pos", "a"))
+    is_long = F.size("items") > _FIRSTS_PER_PIECE
+    pieces = (
+        distinct_sets.where(is_long)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(_FIRSTS_PER_PIECE))))
+        .select(F.slice("items", F.col("start"), F.size("items")).alias("items"), "count")
+    )
+    work = distinct_sets.where(~is_long).unionByName(spread_out(pieces, "items"))
+    firsts = work.select("items", "count", F.posexplode(F.slice("items", 1, _FIRSTS_PER_PIECE)).alias("pos", "a"))
     from_a_on = F.slice("items", F.col("pos") + 1, F.size("items"))
     pairs = firsts.select("a", F.explode(from_a_on).alias("b"), "count")
     return pairs.groupBy("a", "b").agg(F.sum("count").alias("together"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devtide.functions.dates import epoch_micros, interval, micros_in, time_bucket
-from devtide.operators.stream_salting import salted
+from devtide.operators.grid_salting import Salting, spread_out
 from devtide.schemas import UTC_TIME
 
 
@@ -52,11 +52,11 @@ def window_edges(micros: Column, within: timedelta) -> tuple[Column, Column]:
     return micros - micros_in(within), micros + micros_in(within)
 
 
-def interval_join(left: Side, right: Side, within: timedelta, hot_keys: DataFrame | None = None) -> DataFrame:
+def interval_join(left: Side, right: Side, within: timedelta, salting: Salting | None = None) -> DataFrame:
     """Every pair with equal keys whose times differ by at most `within`, for batches and streams alike.
 
     The sides must have different column names. Each left row is held twice, so the smaller side belongs there.
-    Streams pass the result of `measure_hot_keys`; in a batch, adaptive execution splits what is still too large.
+    A `salting` splits the keys that are crowded even within a bucket.
     """
     touched = F.array(*(bucket_of(edge, within) for edge in window_edges(left.micros(), within)))
     left_rows = left.keyed_rows().withColumn("_left_bucket", F.explode(touched))
@@ -67,8 +67,9 @@ def interval_join(left: Side, right: Side, within: timedelta, hot_keys: DataFram
         F.col(right.time) >= F.col(left.time) - interval(within),
         F.col(right.time) <= F.col(left.time) + interval(within),
     ]
-    if hot_keys is not None:
-        left_rows = salted(left_rows, left.key, hot_keys, "left")
-        right_rows = salted(right_rows, right.key, hot_keys, "right")
+    if salting is not None:
+        left_rows = spread_out(salting.applied(left_rows, left.key, "left"), left.key, "_left_bucket", "_left_salt")
+        right_rows = salting.applied(right_rows, right.key, "right")
+        right_rows = spread_out(right_rows, right.key, "_right_bucket", "_right_salt")
         matches.append(F.col("_left_salt") == F.col("_right_salt"))
     return left_rows.join(right_rows, matches).select(*left.rows.columns, *right.rows.columns)

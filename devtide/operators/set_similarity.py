@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from devtide.operators.grid_salting import grid_join
 from devtide.operators.skew_join import find_hot_keys, skew_join
 from devtide.sources.scratch import materialize
 
@@ -31,10 +32,10 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .where(_at_least(F.col("shared"), threshold, either))
         .select("set_a", "set_b", "shared", (F.col("shared") / either).alias("jaccard"))
     )
-    members = skew_join(owners, contents, "items").select("set", "id")
+    members = materialize(skew_join(owners, contents, "items").select("set", "id"), "set-members")
+    firsts = materialize(skew_join(matches, members.toDF("set_a", "a"), "set_a"), "set-matches")
     return (
-        skew_join(matches, members.toDF("set_a", "a"), "set_a")
-        .transform(skew_join, members.toDF("set_b", "b"), "set_b")
+        grid_join(firsts, members.toDF("set_b", "b"), "set_b")
         .where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b")))
         .select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "shared", "jaccard")
     )
@@ -44,7 +45,8 @@ def _candidates(contents: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of different sets that could reach the threshold, as `set_a` (the smaller) and `set_b`.
 
     With every set sorted from its rarest item to its most popular, two sets can share no more than what is left of
-    either from their first common item on. So they have to meet early, and popular items are never joined on.
+    either from their first common item on. So they have to meet early. Only sets without rarer items meet on a
+    popular one, and those meetings are spread over all tasks.
     """
     items = contents.select("set", F.size("items").alias("size"), F.explode("items").alias("item"))
     popularity = items.groupBy("item").agg(F.count("*").alias("popularity"))
@@ -56,8 +58,8 @@ def _candidates(contents: DataFrame, threshold: Fraction) -> DataFrame:
     overlap = threshold / (1 + threshold)
     prefixes = materialize(ranked.where(_at_least(F.col("left"), threshold, F.col("size"))), "prefixes")
     smaller = prefixes.where(_at_least(F.col("left"), overlap, 2 * F.col("size")))
-    meetings = smaller.toDF("item", "set_a", "size_a", "left_a").join(
-        prefixes.toDF("item", "set_b", "size_b", "left_b"), "item"
+    meetings = grid_join(
+        smaller.toDF("item", "set_a", "size_a", "left_a"), prefixes.toDF("item", "set_b", "size_b", "left_b"), "item"
     )
     size_a, size_b = F.col("size_a"), F.col("size_b")
     ordered = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))

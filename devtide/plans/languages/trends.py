@@ -77,7 +77,7 @@ def monthly_author_sketches(profiles: DataFrame) -> DataFrame:
     commits = current_commits(profiles, "repo_id", "author_id", "commit_at")
     dated = commits.select("repo_id", "author_id", leading_month(F.col("commit_at")).alias("month_start")).dropna()
     return (
-        with_repo_language(dated, profiles)
+        with_repo_language(dated.distinct(), profiles)
         .groupBy("language", "month_start")
         .agg(distinct_sketch(F.col("author_id")).alias("authors"))
     )

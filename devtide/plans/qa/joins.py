@@ -12,6 +12,7 @@ from devtide.functions.dates import epoch_micros, month_start, whole_seconds
 from devtide.functions.sketches import distinct_sketch
 from devtide.functions.text import tag_occurrences
 from devtide.operators.asof_join import asof_join
+from devtide.operators.grid_salting import batch_salting
 from devtide.operators.interval_counts import weighted_pairs
 from devtide.operators.interval_join import Side, interval_join
 from devtide.plans.qa.feeds import current_rows, is_question
@@ -79,7 +80,8 @@ def _tag_pairs(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
 def user_question_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user record paired with every question of that user that was sent within seven days of it."""
     users, questions = _sides(spark, data_dir)
-    return interval_join(users, questions, JOIN_WINDOW).select("user_seq", "question_seq", *JOINED.names)
+    salting = batch_salting(users.rows.select(users.key), questions.rows.select(questions.key))
+    return interval_join(users, questions, JOIN_WINDOW, salting).select("user_seq", "question_seq", *JOINED.names)
 
 
 def location_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,24 +53,22 @@ class Flow:
         timing: JoinTiming = JoinTiming(),
     ) -> None:
         """Publish both XML dumps, join users and questions by the time they enter, and keep both counts."""
-        run = StreamRun(f"{self.folder}/checkpoints", every)
-        run.in_stages(
-            lambda: start_all(
+        StreamRun(f"{self.folder}/checkpoints", every).in_stages(
+            lambda run: start_all(
                 lambda: publish_posts(spark, post_dump, self.questions.store, run.part("posts")),
                 lambda: publish_users(spark, user_dump, self.users, run.part("users")),
             ),
-            lambda: [join_topics(spark, self.users, self.questions, self.joined, run.part("join"), timing)],
-            lambda: start_counts(spark, self.joined, self.counts, run.part("counts")),
+            lambda run: [join_topics(spark, self.users, self.questions, self.joined, run.part("join"), timing)],
+            lambda run: start_counts(spark, self.joined, self.counts, run.part("counts")),
         )
 
     def backfill(self, users: Feed, posts: Feed, every: str | None = None, timing: JoinTiming = JoinTiming()) -> None:
         """Build the joined topic and both counts from the start of the typed feeds, touching no other folder."""
         spark = users.stream.sparkSession
-        run = StreamRun(f"{self.folder}/checkpoints", every)
         questions = Feed(posts.stream.where(is_question()), posts.backlog.where(is_question()))
-        run.in_stages(
-            lambda: [join_feeds(users, questions, self.joined, run.part("join"), timing)],
-            lambda: start_counts(spark, self.joined, self.counts, run.part("counts")),
+        StreamRun(f"{self.folder}/checkpoints", every).in_stages(
+            lambda run: [join_feeds(users, questions, self.joined, run.part("join"), timing)],
+            lambda run: start_counts(spark, self.joined, self.counts, run.part("counts")),
         )
 
 

@@ -1,5 +1,6 @@
 """The running join of users and questions."""
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import NamedTuple
@@ -9,15 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from devtide.operators.grid_salting import Salting, measure_hot_keys
 from devtide.operators.interval_join import Side, interval_join
-from devtide.operators.stream_salting import measure_hot_keys
 from devtide.plans.qa.joins import JOIN_WINDOW, question_side, user_side
 from devtide.plans.qa.messages import decode_joined, decode_leniently, joined_messages
-from devtide.schemas import JOIN_QUESTION, JOIN_USER, narrowed
+from devtide.schemas import JOIN_QUESTION, JOIN_USER, attribute_name
 from devtide.sources.files import write_once
 from devtide.sources.scratch import new_folder
 from devtide.sources.topics import JOINED_TOPIC, QUESTIONS_TOPIC, USERS_TOPIC, FolderTopics, Topic, archived_topic
-from devtide.streaming.runner import StreamRun, await_all, with_event_time
+from devtide.streaming.runner import StreamRun, await_all, stream_settings, with_event_time
 
 
 class Feed(NamedTuple):
@@ -40,9 +41,10 @@ class JoinTiming:
 
 
 def topic_feed(spark: SparkSession, topic: Topic, schema: T.StructType, key: str) -> Feed:
-    """The records on a topic, from its start."""
-    stream = decode_leniently(topic.subscribe(spark), schema)
-    return Feed(stream, backlog=decode_leniently(topic.read(spark), narrowed(schema, key)))
+    """The records on a topic, from its start. The backlog only steers the salting, so its key is merely searched."""
+    digits = F.regexp_extract("msg_value", rf'(?i)"{attribute_name(key)}"\s*:\s*"?(-?\d+)', 1)
+    backlog = topic.read(spark).select(digits.try_cast("long").alias(key))
+    return Feed(decode_leniently(topic.subscribe(spark), schema), backlog)
 
 
 def join_feeds(
@@ -57,16 +59,24 @@ def join_feeds(
         in_event_time(user_side(users.stream)),
         in_event_time(question_side(questions.stream)),
         timing.within,
-        _hot_users(users, questions, f"{run.checkpoint}/hot-users"),
+        _salting(users, questions, f"{run.checkpoint}/salting"),
     )
     return run.part("joining").publish(joined_messages(pairs, joined.name), joined.store)
 
 
-def _hot_users(users: Feed, questions: Feed, stem: str) -> DataFrame | None:
-    """The users to salt: measured at the first start and then fixed, because the join's state is laid out by it."""
-    measured = measure_hot_keys(users.backlog.select("id"), questions.backlog.select("owner_user_id"))
-    hot = measured.sparkSession.read.schema(measured.schema).parquet(write_once(measured, stem))
-    return None if hot.isEmpty() else hot
+def _salting(users: Feed, questions: Feed, stem: str) -> Salting:
+    """How users are split: decided at the first start and then fixed, because the join's state is laid out by it.
+
+    Users who are hot in the backlog get a grid of their own. Any other may become hot later, so the questions of all
+    are split too, in a number of ways that grows with the root of the partitions. That is stored under the null key.
+    """
+    spark = users.backlog.sparkSession
+    with stream_settings(spark) as partitions:
+        measured = measure_hot_keys(users.backlog.select("id"), questions.backlog.select("owner_user_id"))
+    everyone = spark.range(0, 1, 1, 1).select(F.lit(None), F.lit(1), F.lit(math.isqrt(2 * partitions)))
+    stored = spark.read.schema(measured.schema).parquet(write_once(measured.union(everyone), stem))
+    right_ways = {row.key: row.right_ways for row in stored.collect()}
+    return Salting(stored if len(right_ways) > 1 else None, base_ways=right_ways[None])
 
 
 def join_topics(

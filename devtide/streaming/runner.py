@@ -1,13 +1,14 @@
 """Starting streaming queries and waiting for them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from devtide.functions.dates import as_instant
-from devtide.session import default_settings, is_local
+from devtide.session import default_settings, is_local, shuffle_partitions
 from devtide.sources.keyed_table import KeyedTable
 from devtide.sources.scratch import new_folder
 from devtide.sources.topics import TopicStore
@@ -39,11 +40,7 @@ class StreamRun:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a sink."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        settings = dict(_STATE_SETTINGS)
-        if is_local(spark):
-            # Each shuffle partition commits a state store per batch, and Spark's default of 200 is made for clusters.
-            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        with default_settings(spark, settings):
+        with stream_settings(spark):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def publish(self, messages: DataFrame, store: TopicStore) -> StreamingQuery:
@@ -58,19 +55,34 @@ class StreamRun:
         """Start passing each batch's new or changed rows to `handle`, which must tolerate a replayed batch id."""
         return self.start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(handle))
 
-    def in_stages(self, *stages: Callable[[], Sequence[StreamingQuery]]) -> None:
-        """Run stages that each read what the one before writes: side by side if live, else one after the other."""
+    def in_stages(self, *stages: Callable[["StreamRun"], Sequence[StreamingQuery]]) -> None:
+        """Run stages that each read what the one before writes.
+
+        They first catch up one after the other, so each starts with its backlog in view. A live run then restarts
+        them side by side.
+        """
+        for stage in stages:
+            await_all(stage(replace(self, every=None)))
         started: list[StreamingQuery] = []
         try:
-            for stage in stages:
-                started += stage()
-                if not self.every:
-                    await_all(started)
+            for stage in stages if self.every else ():
+                started += stage(self)
             await_all(started)
         finally:
             stop_all(started)
 
 
+@contextmanager
+def stream_settings(spark: SparkSession) -> Iterator[int]:
+    """Apply the settings that streams start under, and give the number of partitions that a new one gets."""
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each shuffle partition commits a state store per batch, and Spark's default of 200 is made for clusters.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
+        yield shuffle_partitions(spark)
+
+
 def start_all(*starters: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
     """Start several queries, or none: if one cannot start, those before it are stopped."""
     started: list[StreamingQuery] = []

@@ -11,7 +11,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from devtide.schemas import TABLES
@@ -107,3 +108,17 @@ def _close(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-11) or (math.isnan(a) and math.isnan(b))
     return a == b
+
+
+def wide_session(spark: SparkSession, partitions: int = 32) -> SparkSession:
+    """A session that plans as on a cluster: with many partitions, and without broadcasts of its own accord."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def busiest_task_share(rows: DataFrame) -> float:
+    """The greatest share of a frame's rows that one task makes."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

@@ -5,12 +5,15 @@ import statistics
 from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, combinations_with_replacement
 
 import pytest
 from pyspark.sql import functions as F
 
+from devtide.operators.communities import modularity_communities
 from devtide.operators.components import connected_components
+from devtide.operators.cooccurrence import count_pairs
+from devtide.operators.grid_salting import Salting, grid_join, measure_hot_keys
 from devtide.operators.heavy_hitters import shrink_counts
 from devtide.operators.interval_counts import weighted_pairs
 from devtide.operators.interval_join import Side, interval_join
@@ -20,9 +23,9 @@ from devtide.operators.reach import nodes_by_distance
 from devtide.operators.scans import Scan, quantile_slicer
 from devtide.operators.set_similarity import similar_sets
 from devtide.operators.skew_join import find_hot_keys, skew_join
-from devtide.operators.stream_salting import measure_hot_keys
+from devtide.operators.token_classifier import predict_labels
 from devtide.session import default_settings
-from tests.support import assert_same_rows, day, physical_plan
+from tests.support import assert_same_rows, busiest_task_share, day, physical_plan, wide_session
 
 WINDOW = timedelta(days=2)
 
@@ -51,10 +54,12 @@ def all_pairs(timed_rows):
     return [a + b for a in left for b in right if a[0] is not None and a[0] == b[0] and abs(a[1] - b[1]) <= WINDOW]
 
 
+@pytest.mark.parametrize("base_ways", [1, 3])
 @pytest.mark.parametrize("hot", [None, [(1, 3, 4), (2, 1, 2)]])
-def test_interval_join_gives_each_pair_once(spark, sides, all_pairs, hot):
+def test_interval_join_gives_each_pair_once(spark, sides, all_pairs, hot, base_ways):
     hot_keys = spark.createDataFrame(hot, "key long, left_ways int, right_ways int") if hot else None
-    assert_same_rows(interval_join(*sides, WINDOW, hot_keys), all_pairs)
+    salting = Salting(hot_keys, base_ways) if hot or base_ways > 1 else None
+    assert_same_rows(interval_join(*sides, WINDOW, salting), all_pairs)
 
 
 @pytest.mark.parametrize("crowded_above", [0, 100, 1000])
@@ -179,3 +184,48 @@ def test_shrinking_lowers_all_counts_by_the_first_that_does_not_fit(spark):
     counts = spark.createDataFrame([("a", 9), ("b", 4), ("c", 2), ("d", 2), (None, 1)], "key string, n long")
     assert_same_rows(shrink_counts(counts, ["key"], "n", 3), [("a", 7), ("b", 2)])
     assert_same_rows(shrink_counts(counts, ["key"], "n", 5), counts.collect())
+
+
+def test_equal_rows_of_a_hot_key_get_different_salts(spark):
+    session = wide_session(spark)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(0, 120_000, 1, 32).select(F.least(F.col("id"), F.lit(7)).alias("key"))
+    assert busiest_task_share(skew_join(rows, rows.distinct(), "key", hot=find_hot_keys(rows))) < 0.25
+
+
+def test_the_ways_of_a_hot_key_grow_with_the_partitions(spark):
+    session = wide_session(spark, 100)
+    ((_, left_ways, right_ways),) = measure_hot_keys(session.range(10**6).select(F.lit(7)), session.range(9)).collect()
+    assert (left_ways, right_ways) == (400, 1)
+
+
+def test_a_key_that_is_hot_on_both_sides_is_spread(spark):
+    rows = wide_session(spark).range(6000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    pairs = grid_join(rows, rows.toDF("key", "other"), "key")
+    assert pairs.count() == 2000**2 + 4000
+    assert busiest_task_share(pairs) < 0.25
+
+
+def test_pairs_of_long_sets_are_all_counted(spark):
+    sets = [list(range(300)), list(range(100, 229)), list(range(128)), [], [5, 250], [250, 5]]
+    expected = Counter(pair for items in sets for pair in combinations_with_replacement(sorted(items), 2))
+    pairs = count_pairs(spark.createDataFrame([(items,) for items in sets], "items array<int>"), "items")
+    assert_same_rows(pairs, [(*pair, count) for pair, count in expected.items()])
+
+
+def test_a_chain_is_merged_until_no_merge_gains(spark):
+    links = [(node + side, node + 1 - side, 1) for node in range(199) for side in (0, 1)]
+    members = modularity_communities(spark.range(200), spark.createDataFrame(links, "src long, dst long, weight long"))
+    community = dict(members.collect())
+    volumes = Counter(community[src] for src, _, _ in links)
+    between = [(community[src], community[dst]) for src, dst, _ in links if community[src] != community[dst]]
+    assert all(volumes[a] * volumes[b] >= len(links) for a, b in between)
+    assert 1 - len(between) / len(links) - sum((volume / len(links)) ** 2 for volume in volumes.values()) > 0.8
+
+
+def test_a_token_may_speak_for_any_number_of_labels(spark):
+    rows = spark.range(4 * 1600).selectExpr(
+        "id", "id % 1600 AS label", "array(concat('a', id % 40), concat('b', id % 1600 div 40)) AS tokens"
+    )
+    predictions = predict_labels(rows.where("id >= 1600"), rows.where("id < 1600"))
+    assert_same_rows(predictions, [(label, label) for label in range(1600)])

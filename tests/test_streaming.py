@@ -17,7 +17,15 @@ from devtide.streaming import counts, heat, join, leaders, logs, posts, users
 from devtide.streaming.flows import Flow, table_feeds
 from devtide.streaming.runner import StreamRun, await_all
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_spec, assert_same_rows, day, deliver, forget_last_commits, run_sql
+from tests.support import (
+    assert_matches_spec,
+    assert_same_rows,
+    day,
+    deliver,
+    forget_last_commits,
+    run_sql,
+    wide_session,
+)
 
 
 class Drill:
@@ -104,7 +112,24 @@ def test_join_with_a_lateness_evicts_old_state(spark, drill):
         query = join.join_feeds(*table_feeds(spark, drill.data), joined, drill.run, join.JoinTiming(lateness="1 day"))
         await_all([query])
     assert joined.read(spark).count() == 3
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2 * 20 + 1
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 20 * 2 * 4 + 1, "two buckets and four salts"
+
+
+@pytest.mark.parametrize("partitions, ways", [(8, 4), (18, 6)])
+def test_an_owner_who_becomes_hot_after_an_empty_start_is_spread(spark, drill, partitions, ways):
+    joined = Topic(FolderTopics(drill.out), JOINED_TOPIC)
+    deliveries = [
+        (partitions, [], []),
+        (50, [{"id": 1, "record_ts": day()}], [{"id": i, "owner_user_id": 1, "record_ts": day()} for i in range(3000)]),
+    ]
+    for setting, sent_users, asked in deliveries:
+        deliver(Path(drill.data), "qa_users", sent_users)
+        deliver(Path(drill.data), "qa_posts", asked)
+        query = join.join_feeds(*table_feeds(wide_session(spark, setting), drill.data), joined, drill.run)
+        await_all([query])
+    by_task = [row["count"] for row in joined.read(spark).groupBy(F.input_file_name()).count().collect()]
+    assert sum(by_task) == 3000 and len(by_task) > ways / 2
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3000 + 2 * ways
 
 
 @pytest.mark.parametrize(
