@@ -84,13 +84,33 @@ def write_batch(rows: DataFrame, stem: str) -> None:
 
 
 def replace_output(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
-    """Save an output that every run replaces. A folder that holds anything but such an output is refused."""
+    """Save an output that every run replaces. A folder that holds anything but such an output is refused.
+
+    The new output is written beside the folder and takes its name only once it is whole, so a run that fails or stops
+    leaves the earlier one readable. That one is never deleted: it stays beside the folder as `_NAME.replaced-...`.
+    """
+    system, target = hadoop_path(spark, folder)
     occupied = any(not base_name(path).startswith(("_", ".")) for path in paths_starting_with(spark, f"{folder}/"))
-    system, mark = hadoop_path(spark, f"{folder}/{_REPLACEABLE_MARK}")
-    if occupied and not system.exists(mark):
+    if is_file(spark, folder) or (occupied and not is_file(spark, f"{folder}/{_REPLACEABLE_MARK}")):
         raise FileExistsError(f"{folder} holds files that are no earlier output of this library.")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").save(folder)
-    system.createNewFile(mark)
+
+    def beside(role: str) -> str:
+        return f"{system.makeQualified(target).getParent().toString()}/_{target.getName()}.{role}-{uuid.uuid4().hex}"
+
+    def rename(old: str, new: str) -> None:
+        if not system.rename(hadoop_path(spark, old)[1], hadoop_path(spark, new)[1]):
+            raise OSError(f"Could not rename {old} to {new}.")
+
+    own_folder = beside("new")
+    try:
+        writer.save(own_folder)
+        system.createNewFile(hadoop_path(spark, f"{own_folder}/{_REPLACEABLE_MARK}")[1])
+        if system.exists(target):
+            rename(folder, beside("replaced"))
+        rename(own_folder, folder)
+    finally:
+        system.delete(hadoop_path(spark, own_folder)[1], True)
+    spark.catalog.refreshByPath(folder)
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
