@@ -19,6 +19,7 @@ from devtide.sources.scratch import materialize
 # Up to this many windows in one key's bucket, comparing each with every row is cheaper than building a tree.
 CROWDED_ABOVE = 128
 
+_SAMPLED_PER_CROWD = 16
 _WINDOWS_PER_LEAF = 16
 _CELL = ["_key", "_bucket"]
 
@@ -29,15 +30,12 @@ def weighted_pairs(
     """The `labels` columns of `interval_join`, with `pairs` saying how many of its rows each row stands for."""
     edges = F.posexplode(F.array(*window_edges(left.micros(), within))).alias("_closes", "_point")
     windows = _placed(left, edges, labels, within)
-    crowded = (
-        windows.groupBy(*_CELL)
-        .agg(F.count("*").alias("_windows"), F.min("_point").alias("_low"), F.max("_point").alias("_high"))
-        .where(F.col("_windows") > crowded_above)
-    )
-    if crowded.isEmpty():
+    # Both plans give the same counts, so a sample may choose between them.
+    fraction = min(_SAMPLED_PER_CROWD / max(crowded_above, 1), 1.0)
+    if _crowded(windows.sample(fraction, seed=0), fraction * crowded_above).isEmpty():
         return interval_join(left, right, within).select(*labels, F.lit(1).cast("long").alias("pairs"))
 
-    trees = materialize(crowded, "crowded-buckets")
+    trees = materialize(_crowded(windows, crowded_above), "crowded-buckets")
     points = _placed(right, right.micros().alias("_point"), labels, within)
 
     # From its opening edge a window covers the right siblings along that edge's path; up to its closing edge, the left.
@@ -54,6 +52,11 @@ def weighted_pairs(
     )
 
 
+def _crowded(windows: DataFrame, above: float) -> DataFrame:
+    extent = F.min("_point").alias("_low"), F.max("_point").alias("_high")
+    return windows.groupBy(*_CELL).agg(F.count("*").alias("_windows"), *extent).where(F.col("_windows") > above)
+
+
 def _placed(side: Side, point: Column, labels: Sequence[str], within: timedelta) -> DataFrame:
     own_labels = [name for name in labels if name in side.rows.columns]
     rows = side.keyed_rows().select(*own_labels, F.col(side.key).alias("_key"), side.micros().alias("_time"), point)

@@ -32,12 +32,20 @@ VIEW_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 2000
 
 
+def _tallied_by_tag(questions: DataFrame, period: str) -> DataFrame:
+    """A stored count of the `questions` per period and `tag`, in which the null tag counts all of a period's."""
+    with_null = F.array_append(F.coalesce(tag_set(F.col("tags")), F.array()), F.lit(None).cast("string"))
+    counts = questions.withColumn("tag", F.explode(with_null)).groupBy("tag", period).count()
+    return materialize(counts.withColumnRenamed("count", "questions"), "tag-tallies")
+
+
 def tag_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag's questions per month, with its share of the month, the month before and a three-month total."""
     month = leading_month(F.col("creation_date")).alias("month_start")
     questions = current_questions(read_table(spark, data_dir, "qa_posts"), "tags", month).dropna(subset="month_start")
-    month_totals = questions.groupBy("month_start").agg(F.count("*").alias("all_questions"))
-    counts = by_tag(questions).groupBy("tag", "month_start").agg(F.count("*").alias("questions"))
+    tallies = _tallied_by_tag(questions, "month_start")
+    month_totals = tallies.where(F.col("tag").isNull()).select("month_start", F.col("questions").alias("all_questions"))
+    counts = tallies.dropna(subset="tag")
     calendar = Window.partitionBy("tag").orderBy(month_number(F.col("month_start")))
     return skew_join(counts, month_totals, "month_start").select(
         "tag",
@@ -53,14 +61,14 @@ def rising_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty tags whose questions grew most from the ninety days before to the feed's last ninety days."""
     posts = read_table(spark, data_dir, "qa_posts")
     questions = questions_as_first_sent(posts, "tags", F.to_date("record_ts").alias("day"))
-    age = F.date_diff(questions.agg(F.max("day")).scalar(), "day")
+    tallies = _tallied_by_tag(questions, "day")
+    age = F.date_diff(tallies.agg(F.max("day")).scalar(), "day")
+    recent = F.sum(F.when(F.col("age") < RISING_PERIOD.days, F.col("questions")).otherwise(0))
     counts = (
-        by_tag(questions.withColumn("age", age).where(F.col("age") < 2 * RISING_PERIOD.days))
+        tallies.withColumn("age", age)
+        .where(F.col("tag").isNotNull() & (F.col("age") < 2 * RISING_PERIOD.days))
         .groupBy("tag")
-        .agg(
-            F.count_if(F.col("age") < RISING_PERIOD.days).alias("recent"),
-            F.count_if(F.col("age") >= RISING_PERIOD.days).alias("earlier"),
-        )
+        .agg(recent.alias("recent"), (F.sum("questions") - recent).alias("earlier"))
         .where(F.col("recent") > 0)
         .withColumn("growth", (F.col("recent") + GROWTH_DAMPING) / (F.col("earlier") + GROWTH_DAMPING))
     )
