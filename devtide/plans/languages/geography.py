@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from devtide.functions.dates import leading_date
-from devtide.plans.languages.trends import original_repos
+from devtide.plans.languages.trends import started_repos
 from devtide.plans.maps.countries import count_by_country
 from devtide.plans.profiles.crawl import current_profiles, distinct_commits, repo_languages
 from devtide.sources.tables import read_table
@@ -17,7 +17,7 @@ _SATURDAY = 5
 def country_language_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and year, the developers who started an original repository in each language, and their share."""
     profiles = read_table(spark, data_dir, "dev_profiles")
-    starts = original_repos(profiles).select("profile_id", "created_year", "language").distinct()
+    starts = started_repos(profiles).select("profile_id", "created_year", "language").distinct()
     located = starts.join(current_profiles(profiles, "location"), "profile_id")
     counts = count_by_country(located, read_table(spark, data_dir, "countries"), "created_year", "language")
     share = F.col("count") / F.sum("count").over(Window.partitionBy("country", "created_year"))

@@ -6,15 +6,21 @@ from pyspark.sql import functions as F
 from devtide.functions.dates import leading_month, leading_year, month_number
 from devtide.functions.sketches import distinct_sketch
 from devtide.operators.ranking import most_frequent
-from devtide.plans.profiles.crawl import current_commits, current_repos, distinct_commits, with_repo_language
+from devtide.plans.profiles.crawl import (
+    current_commits,
+    current_repos,
+    distinct_commits,
+    original_repos,
+    with_repo_language,
+)
 from devtide.plans.qa.feeds import by_tag, current_questions
 from devtide.sources.scratch import new_folder
 from devtide.sources.tables import read_table
 
 
-def original_repos(profiles: DataFrame) -> DataFrame:
+def started_repos(profiles: DataFrame) -> DataFrame:
     """`profile_id`, `repo_id`, `language` and `created_year` of the repositories that are no fork and have all four."""
-    repos = current_repos(profiles, "id", "language", "fork", "created_at").where(~F.col("fork").eqNullSafe(True))
+    repos = original_repos(profiles, "id", "created_at")
     year = leading_year(F.col("created_at")).alias("created_year")
     return repos.select("profile_id", F.col("id").alias("repo_id"), "language", year).dropna()
 
@@ -22,7 +28,7 @@ def original_repos(profiles: DataFrame) -> DataFrame:
 def language_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's share of the repositories created in a year, with its rank and its share the year before."""
     counts = (
-        original_repos(read_table(spark, data_dir, "dev_profiles"))
+        started_repos(read_table(spark, data_dir, "dev_profiles"))
         .groupBy("created_year", "language")
         .agg(F.count_distinct("repo_id").alias("repos"), F.count_distinct("profile_id").alias("developers"))
     )
@@ -39,7 +45,7 @@ def language_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many developers moved from one main language to another (or stayed) in each year."""
     main_languages = (
-        original_repos(read_table(spark, data_dir, "dev_profiles"))
+        started_repos(read_table(spark, data_dir, "dev_profiles"))
         .groupBy("profile_id", "created_year", "language")
         .agg(F.count_distinct("repo_id").alias("repos"))
         .groupBy("profile_id", F.col("created_year").alias("to_year"))

@@ -36,6 +36,12 @@ def current_repos(profiles: DataFrame, *fields: str) -> DataFrame:
     return current.select("profile_id", F.inline("entries"))
 
 
+def original_repos(profiles: DataFrame, *fields: str) -> DataFrame:
+    """`profile_id`, `language` and `fields` of those `current_repos` that have a language and are no fork."""
+    repos = current_repos(profiles, "language", "fork", *fields)
+    return repos.where(F.col("language").isNotNull() & ~F.col("fork").eqNullSafe(True)).drop("fork")
+
+
 def current_commits(profiles: DataFrame, *fields: str) -> DataFrame:
     """`profile_id` and `fields` of each entry in the commit lists of the current profiles."""
     current = current_profiles(profiles, entries("commit_list", *fields).alias("entries"))
