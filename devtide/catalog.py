@@ -8,9 +8,11 @@ from devtide.plans.graphs.follows import (
     follower_pagerank,
     language_follow_distance,
 )
+from devtide.plans.languages.adoption import language_peer_adoption
 from devtide.plans.languages.developers import developer_cohort_retention, language_pairs
 from devtide.plans.languages.geography import country_language_trend, language_commit_rhythm
 from devtide.plans.languages.repos import language_license_rollup, repo_contributor_concentration, top_repos_by_language
+from devtide.plans.languages.survival import language_repo_survival
 from devtide.plans.languages.trends import (
     approx_active_developers,
     language_code_vs_questions,
@@ -35,6 +37,7 @@ from devtide.plans.profiles.adhoc import sql_answer_as_json
 from devtide.plans.profiles.crawl import profile_counter_audit, profile_json_scan
 from devtide.plans.profiles.exports import profile_dump_to_csv, users_external_table
 from devtide.plans.profiles.flatten import commits_unnest, location_override, repos_unnest, table_preview, users_flatten
+from devtide.plans.profiles.flow import profile_dump_to_sql
 from devtide.plans.profiles.store import profile_recrawl_upsert
 from devtide.plans.qa.answers import tag_answer_stats, tag_top_answerers
 from devtide.plans.qa.dumps import last_n_records, posts_xml_scan, users_xml_scan
@@ -51,6 +54,7 @@ from devtide.plans.qa.joins import (
 )
 from devtide.plans.qa.messages import joined_from_json, topic_health, topic_preview
 from devtide.plans.qa.quality import dump_attribute_quality, post_link_audit
+from devtide.plans.qa.replay import topic_replay
 from devtide.plans.qa.tags import (
     approx_view_quantiles,
     country_tag_specialities,
@@ -64,6 +68,7 @@ from devtide.streaming.heat import stream_heat_grid
 from devtide.streaming.intake import posts_dump_to_topics, users_dump_to_topic
 from devtide.streaming.join import topics_to_joined_stream
 from devtide.streaming.leaders import stream_heavy_tags, stream_top_tags_by_location
+from devtide.streaming.log_flow import log_landing_to_archive
 from devtide.streaming.logs import log_intake_to_topic, log_rolling_files, stream_log_error_rates
 from devtide.streaming.posts import (
     stream_post_dedup,
@@ -71,6 +76,7 @@ from devtide.streaming.posts import (
     stream_tag_windows,
     stream_unanswered_questions,
 )
+from devtide.streaming.threads import stream_question_threads
 from devtide.streaming.typed_topics import questions_stream, users_stream
 from devtide.streaming.users import stream_users_upsert
 
@@ -93,6 +99,7 @@ QUERIES = {
         active_users_by_location,
         question_location_asof,
         topic_preview,
+        topic_replay,
         joined_from_json,
         topic_health,
         dump_attribute_quality,
@@ -115,11 +122,13 @@ QUERIES = {
         stream_heavy_tags,
         log_intake_to_topic,
         log_rolling_files,
+        log_landing_to_archive,
         stream_log_error_rates,
         stream_tag_windows,
         stream_post_dedup,
         stream_posting_sessions,
         stream_unanswered_questions,
+        stream_question_threads,
         questions_stream,
         users_stream,
         stream_users_upsert,
@@ -135,6 +144,7 @@ QUERIES = {
         location_override,
         table_preview,
         profile_recrawl_upsert,
+        profile_dump_to_sql,
         # Languages
         language_pairs,
         developer_cohort_retention,
@@ -148,6 +158,8 @@ QUERIES = {
         language_commit_trend,
         approx_active_developers,
         language_code_vs_questions,
+        language_peer_adoption,
+        language_repo_survival,
         # Maps
         country_summary,
         country_heat_layer,

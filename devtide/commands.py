@@ -1,7 +1,7 @@
 """The jobs that can be started from the command line.
 
-An option ending in `store` is a folder of topics or `kafka://host:port`. Streaming jobs work off what has arrived and
-end, unless `--every` (such as "1 minute") keeps them running.
+An option ending in `store` is a folder of topics or `kafka://host:port[?client.option=value&...]`. Streaming jobs work
+off what has arrived and end, unless `--every` (such as "1 minute") keeps them running.
 """
 
 import inspect
@@ -24,21 +24,25 @@ from devtide.plans.maps.heat import HeatStyle, world_heat_cells
 from devtide.plans.maps.radius_clusters import radius_clusters
 from devtide.plans.profiles import adhoc, exports
 from devtide.plans.profiles.flatten import flat_tables
+from devtide.plans.profiles.flow import OWNED_AND_AUTHORED, run_profile_flow
 from devtide.plans.profiles.store import ProfileStore
 from devtide.plans.qa.exports import export_posts
 from devtide.plans.qa.history import LocationHistory
 from devtide.plans.qa.joins import JOIN_WINDOW
 from devtide.plans.qa.messages import PREVIEW_MESSAGES, preview_topic
+from devtide.plans.qa.replay import replay
 from devtide.schemas import JOIN_QUESTION, JOIN_USER, TABLES
 from devtide.sources import jdbc, topics
 from devtide.sources.files import stream_parquet
+from devtide.sources.message_log import MessageLog
 from devtide.sources.scratch import materialize
 from devtide.sources.tables import read_table
 from devtide.sources.topics import Topic, open_topics
-from devtide.streaming import heat, intake, leaders, logs, posts, users
+from devtide.streaming import heat, intake, leaders, logs, posts, threads, users
 from devtide.streaming.counts import start_counts
 from devtide.streaming.flows import Flow, table_feeds
 from devtide.streaming.join import JoinTiming, join_topics
+from devtide.streaming.log_flow import LogFlow
 from devtide.streaming.runner import StreamRun, await_all
 from devtide.streaming.typed_topics import land_records
 
@@ -52,6 +56,7 @@ FEED_FOLLOWERS = {
     "clean-feed": (posts.keep_clean_feed, "qa_posts"),
     "sessions": (posts.keep_sessions, "qa_posts"),
     "unanswered": (posts.keep_unanswered, "qa_posts"),
+    "threads": (threads.keep_threads, "qa_posts"),
     "current-users": (users.keep_current_users, "qa_users"),
     "heat-cells": (heat.keep_heat_cells, "map_points"),
     "error-rates": (logs.keep_error_rates, "log_requests"),
@@ -68,6 +73,7 @@ KEYED_TABLES = {
     "tag-windows": posts.tag_windows_table,
     "sessions": posts.sessions_table,
     "unanswered": posts.unanswered_table,
+    "threads": threads.threads_table,
     "current-users": users.current_users_table,
     "heat-cells": heat.heat_cells_table,
     "error-rates": logs.error_rates_table,
@@ -202,6 +208,23 @@ def peek(spark: SparkSession, store: str, topic: str = topics.JOINED_TOPIC, limi
     preview_topic(spark, Topic(open_topics(store), topic), limit).show(limit, truncate=False)
 
 
+@command
+def append_log(spark: SparkSession, messages: str, load: int, log: str) -> None:
+    """Append a numbered load of messages, given as Parquet, to the topics of a message log."""
+    MessageLog(log).append(spark.read.schema(TABLES["topic_messages"]).parquet(messages), load)
+
+
+@command
+def replay_topics(
+    spark: SparkSession, names: str, log: str | None = None, store: str | None = None, out: str | None = None
+) -> None:
+    """Write the comma-separated topics of a message log or a store with their offsets, or show their start."""
+    if bool(log) == bool(store):
+        raise SystemExit("Give either --log or --store.")
+    messages = replay(spark, MessageLog(log) if log else open_topics(store), *names.split(","))
+    _write_or_show(messages.orderBy("topic", "msg_offset"), out)
+
+
 @command
 def follow_feed(
     spark: SparkSession,
@@ -215,8 +238,8 @@ def follow_feed(
 ) -> None:
     """Keep a table up to date from a landing folder of Parquet files.
 
-    Jobs: tag-windows, clean-feed and error-rates, which accept a lateness; sessions, unanswered, current-users and
-    heat-cells.
+    Jobs: tag-windows, clean-feed and error-rates, which accept a lateness; sessions, unanswered, threads,
+    current-users and heat-cells.
     """
     start, table = _choose(FEED_FOLLOWERS, job)
     if lateness and "lateness" not in inspect.signature(start).parameters:
@@ -279,12 +302,32 @@ def archive_logs(
     await_all([logs.archive_logs(requests, out, StreamRun(checkpoint, every), events_per_file)])
 
 
+@command
+def run_logs(spark: SparkSession, landing: str, out: str, every: str | None = None) -> None:
+    """Take raw JSON posts from a landing folder through the log topic to the text archive, all in one folder.
+
+    A landed file is one post, or several that the byte 0xFF separates.
+    """
+    LogFlow(out).run(spark, landing, every)
+
+
 @command
 def export_profiles(
-    spark: SparkSession, dump: str, out: str, strict: bool = False, location: str | None = None
+    spark: SparkSession, dump: str, out: str, strict: bool = False, location: str | None = None, linked: bool = False
+) -> None:
+    """Turn a JSON-lines dump of profiles into the CSV tables users, repos and commits, replacing earlier ones.
+
+    With --linked, each repository and commit ends with its profile's id, so that SQL can join it to its user.
+    """
+    exports.export_dump(spark, dump, out, strict, location, linked)
+
+
+@command
+def run_profiles(
+    spark: SparkSession, dump: str, out: str, statement: str | None = None, answer: str | None = None
 ) -> None:
-    """Turn a JSON-lines dump of profiles into the CSV tables users, repos and commits, replacing earlier ones."""
-    exports.export_dump(spark, dump, out, strict, location)
+    """Export and store a JSON-lines dump under a folder, and answer SQL from the dump, the CSV files and the store."""
+    _write_or_show(run_profile_flow(spark, dump, out, statement or OWNED_AND_AUTHORED), answer)
 
 
 @command
@@ -314,7 +357,7 @@ def sql(
     if data:
         adhoc.register_tables(flat_tables(read_table(spark, data, "dev_profiles")))
     elif csv:
-        adhoc.register_tables({name: exports.declare_table(spark, csv, name) for name in exports.EXPORTS})
+        adhoc.register_tables(exports.declare_tables(spark, csv))
     elif profile_store:
         adhoc.register_tables(ProfileStore(profile_store).tables(spark))
     _emit(adhoc.answer_sql(spark, statement), out)

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from devtide.plans.profiles.exports import LINKED_EXPORTS, SQL_NAMES
 from devtide.plans.profiles.flatten import PREVIEW_ROWS, flat_tables, lists_as_arrays
 from devtide.sources.tables import read_table
 
@@ -24,18 +25,27 @@ SELECT hirable,
        max(followers) AS max_followers
 FROM users
 LEFT JOIN (
-    SELECT line_no, count(id) + count_if(id IS NULL) AS repo_rows FROM repos GROUP BY line_no
-) USING (line_no)
+    SELECT profile_key, count(id) + count_if(id IS NULL) AS repo_rows FROM repos GROUP BY profile_key
+) USING (profile_key)
 LEFT JOIN (
-    SELECT line_no, count(repo_id) + count_if(repo_id IS NULL) AS commit_rows FROM commits GROUP BY line_no
-) USING (line_no)
+    SELECT profile_key, count(repo_id) + count_if(repo_id IS NULL) AS commit_rows FROM commits GROUP BY profile_key
+) USING (profile_key)
 GROUP BY hirable, is_suspicious
 """
 
 
 def register_tables(tables: Mapping[str, DataFrame]) -> None:
-    """Offer users, repos and commits to SQL, along with `users_with_lists`, in which the lists are arrays."""
-    for name, rows in {**tables, "users_with_lists": lists_as_arrays(tables["users"])}.items():
+    """Offer users, repos and commits to SQL, along with `users_with_lists`, in which the lists are arrays.
+
+    The columns are the same wherever the tables come from. `profile_key` links children to their row of users: it is
+    the line of a loaded crawl, which may hold an id several times, and elsewhere the id.
+    """
+    views = {}
+    for name, schema in LINKED_EXPORTS.items():
+        key = next(column for column in ("line_no", "user_id", "id") if column in tables[name].columns)
+        columns = (SQL_NAMES.get(column, column) for column in schema.names)
+        views[name] = tables[name].withColumnsRenamed(SQL_NAMES).select(*columns, F.col(key).alias("profile_key"))
+    for name, rows in {**views, "users_with_lists": lists_as_arrays(views["users"])}.items():
         rows.createOrReplaceTempView(name)
 
 

@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devtide.plans.profiles.flatten import FLAT_USER, flat_tables, flat_users, override_location
-from devtide.schemas import COMMIT, REPO, respelled
+from devtide.schemas import COMMIT, LONG, REPO, fields_of, record, respelled
 from devtide.sources.csv_files import declare_external_table, read_csv, render_text, write_csv
-from devtide.sources.dumps import is_ok, parse_profiles, read_lines, restore_dump
+from devtide.sources.dumps import is_ok, parse_profiles, read_lines, restored_dump
 from devtide.sources.files import replace_output
 from devtide.sources.scratch import Scratch, new_folder
 from devtide.sources.tables import read_table
 
 EXPORTS = {"users": FLAT_USER, "repos": REPO, "commits": COMMIT}
+# In a linked export, each repository and commit ends with the id of the profile that lists it.
+LINKED_EXPORTS = EXPORTS | {name: record(**fields_of(EXPORTS[name]), user_id=LONG) for name in ("repos", "commits")}
+# FOLLOWING is an SQL keyword, so tables that are offered to SQL call that column something else.
+SQL_NAMES = {"following": "followings"}
 
 # Header words that are not simply capitalised.
 _HEADER_WORDS = {"id": "ID", "hirable": "Hireable"}
-# FOLLOWING is an SQL keyword, so the external table calls that column something else.
-_TABLE_COLUMNS = {"following": "followings"}
 
 
 def header_name(column: str) -> str:
@@ -26,19 +28,19 @@ def header_name(column: str) -> str:
     return "".join(_HEADER_WORDS.get(word, word.capitalize()) for word in column.split("_"))
 
 
-def export_table(rows: DataFrame, folder: str, name: str) -> None:
+def export_table(rows: DataFrame, folder: str, name: str, linked: bool = False) -> None:
     """Replace one of the three CSV tables under `folder`."""
-    write_csv(rows.select(*EXPORTS[name].names), f"{folder}/{name}", header_name)
+    write_csv(rows.select(*(LINKED_EXPORTS if linked else EXPORTS)[name].names), f"{folder}/{name}", header_name)
 
 
 def export_dump(
-    spark: SparkSession, dump: str, folder: str, strict: bool = False, location: str | None = None
+    spark: SparkSession, dump: str, folder: str, strict: bool = False, location: str | None = None, linked: bool = False
 ) -> None:
     """Turn a JSON-lines dump into the CSV tables `users`, `repos` and `commits` under `folder`, replacing them.
 
     Bad lines are kept in `folder/quarantine`; if `strict`, the first one fails the job before anything is replaced.
-    With `location`, every user gets that location. The dump is parsed once, into a columnar table from which each
-    output reads only its own fields.
+    With `location`, every user gets that location. If `linked`, children also get their profile's id. The dump is
+    parsed once, into a columnar table from which each output reads only its own fields.
     """
     parsed = parse_profiles(read_lines(spark, dump).select("source", "line"), strict)
     with Scratch(spark, "parsed-profiles") as scratch:
@@ -49,19 +51,25 @@ def export_dump(
         if location is not None:
             profiles = override_location(profiles, location)
         for name, rows in flat_tables(profiles).items():
-            export_table(rows, folder, name)
+            export_table(rows, folder, name, linked)
 
 
-def declare_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def declare_table(spark: SparkSession, folder: str, name: str, linked: bool = False) -> DataFrame:
     """Declare the external table `name` over the export of that name under `folder`, and give its rows."""
-    columns = respelled(EXPORTS[name], lambda column: _TABLE_COLUMNS.get(column, column))
+    columns = respelled((LINKED_EXPORTS if linked else EXPORTS)[name], lambda column: SQL_NAMES.get(column, column))
     return declare_external_table(spark, name, f"{folder}/{name}", columns)
 
 
+def declare_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Declare all three external tables. Over an export that is not linked, `user_id` is null."""
+    return {name: declare_table(spark, folder, name, linked=True) for name in EXPORTS}
+
+
 def profile_dump_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the profile dump as CSV, and give each written record as its table and its fields joined by '|'."""
     folder = new_folder(spark, "profile-csv")
-    export_dump(spark, restore_dump(spark, data_dir, "profile_lines"), folder)
+    with restored_dump(spark, data_dir, "profile_lines") as dump:
+        export_dump(spark, dump, folder)
 
     def written(name: str) -> DataFrame:
         fields = render_text(read_csv(spark, f"{folder}/{name}", EXPORTS[name]))

@@ -2,15 +2,17 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devtide.operators.ranking import latest_per_key
+from devtide.operators.skew_join import skew_join
 from devtide.plans.profiles.crawl import current_profiles
 from devtide.plans.profiles.flatten import FLAT_USER, flat_tables
 from devtide.schemas import COMMIT, INT, LONG, PROFILE, REPO, fields_of, record
-from devtide.sources.dumps import is_ok, parse_profiles, read_lines, restore_dump
+from devtide.sources.dumps import archived_lines, is_ok, parse_profiles, read_lines
 from devtide.sources.files import base_name, is_committed, paths_starting_with, write_committed
 from devtide.sources.scratch import Scratch, new_folder
 from devtide.sources.tables import read_table
@@ -25,84 +27,121 @@ _OWNER = {"users": "id", "repos": "user_id", "commits": "user_id"}
 # The ids that a generation inserted or replaced. It is written last, so it also marks the generation as whole.
 _CHANGES = "changes"
 _PREFIX = "generation-"
+_SNAPSHOT = ".snapshot"
+
+
+def parse_crawl(lines: DataFrame) -> DataFrame:
+    """The profiles in the lines of a crawl, each with the `reason` why it is unusable, if it is."""
+    reason = F.when(~is_ok(), "malformed").when(F.col("id").isNull(), "no id")
+    return parse_profiles(lines).withColumn("reason", reason)
+
+
+def last_states(crawl: DataFrame) -> DataFrame:
+    """Each profile of a parsed crawl as its last usable line has it."""
+    usable = crawl.where(F.col("reason").isNull()).select("split", "place", *PROFILE.names)
+    return latest_per_key(usable, ["id"], F.struct("split", "place")).select(*PROFILE.names)
 
 
 @dataclass(frozen=True)
 class ProfileStore:
     """Three Parquet tables that change together.
 
-    Each merge writes a new numbered generation beside the old ones and readers take the latest whole one, so a
-    merge that stops midway is never seen and can simply be run again.
+    A merge writes only the profiles it changes, as a new numbered generation, and readers take each profile from the
+    latest whole generation that has it. A merge that stops midway is thus never seen and can simply be run again.
+    Every `snapshot_every` merges, the whole tables are written instead, and readers skip all older generations.
     """
 
     folder: str
+    snapshot_every: int = 10
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The current users, repos and commits, by name."""
-        generation = self._require_current(spark)
-        return {name: spark.read.schema(schema).parquet(f"{generation}/{name}") for name, schema in _SCHEMAS.items()}
+        generations = self._require_live(spark)
+
+        def surviving_rows(name: str, age: int) -> DataFrame:
+            rows = spark.read.schema(_SCHEMAS[name]).parquet(f"{generations[age]}/{name}")
+            if not age:
+                return rows
+            changes = spark.read.schema(record(id=LONG)).parquet(*(f"{later}/{_CHANGES}" for later in generations[:age]))
+            return _without(rows, _OWNER[name], changes)
+
+        ages = range(len(generations))
+        return {name: reduce(DataFrame.union, (surviving_rows(name, age) for age in ages)) for name in _SCHEMAS}
 
     def changes(self, spark: SparkSession) -> DataFrame:
         """`id` and `outcome` ('inserted' or 'replaced') of the profiles of the last merge."""
-        return spark.read.parquet(f"{self._require_current(spark)}/{_CHANGES}")
+        return spark.read.parquet(f"{self._require_live(spark)[0]}/{_CHANGES}")
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """`source`, `line` and `reason` of the lines that the last merge set aside, if it read a dump."""
-        return spark.read.parquet(f"{self._require_current(spark)}/quarantine")
+        return spark.read.parquet(f"{self._require_live(spark)[0]}/quarantine")
 
     def merge_loaded(self, profiles: DataFrame) -> None:
         """Merge an already parsed crawl, in which a profile's greatest `line_no` is its last state."""
-        last_states = current_profiles(profiles, *PROFILE.names).drop("profile_id")
-        self._merge(last_states, self._next_generation(profiles.sparkSession))
+        current = current_profiles(profiles, *PROFILE.names).drop("profile_id")
+        self._merge(current, self._next_generation(profiles.sparkSession))
 
     def merge_dump(self, spark: SparkSession, dump: str) -> None:
         """Merge a JSON-lines crawl. A profile's last usable line replaces its user row and all its children."""
-        generation = self._next_generation(spark)
-        reason = F.when(~is_ok(), "malformed").when(F.col("id").isNull(), "no id")
+        self.merge_lines(read_lines(spark, dump))
+
+    def merge_lines(self, lines: DataFrame, replace: bool = False) -> None:
+        """`merge_dump` for the lines of a dump. With `replace`, no profile of an earlier crawl stays."""
+        generation = self._next_generation(lines.sparkSession, replace)
         unusable = F.col("reason").isNotNull()
-        parsed = parse_profiles(read_lines(spark, dump)).withColumn("reason", reason)
-        with Scratch(spark, "parsed-crawl") as scratch:
-            parsed = scratch.save(parsed.withColumn("line", F.when(unusable, F.col("line"))))
-            write_committed(parsed.where(unusable).select("source", "line", "reason"), f"{generation}/quarantine")
-            last_states = latest_per_key(parsed.where(~unusable), ["id"], F.struct("split", "place"))
-            self._merge(last_states.select(*PROFILE.names), generation)
-
-    def _merge(self, profiles: DataFrame, generation: str) -> None:
+        with Scratch(lines.sparkSession, "parsed-crawl") as scratch:
+            crawl = scratch.save(parse_crawl(lines).withColumn("line", F.when(unusable, F.col("line"))))
+            write_committed(crawl.where(unusable).select("source", "line", "reason"), f"{generation}/quarantine")
+            self._merge(last_states(crawl), generation, replace)
+
+    def _merge(self, profiles: DataFrame, generation: str, replace: bool = False) -> None:
         spark = profiles.sparkSession
         with Scratch(spark, "crawl") as scratch:
             profiles = scratch.save(profiles)
-            ids = profiles.select("id")
-            crawled = flat_tables(profiles, numbered=True)
-            stored = self.tables(spark) if self._current(spark) else flat_tables(profiles.limit(0), numbered=True)
-            for name, owner in _OWNER.items():
-                kept = stored[name].join(ids.toDF(owner), owner, "left_anti")
-                write_committed(crawled[name].unionByName(kept), f"{generation}/{name}")
+            ids, afresh = profiles.select("id"), replace or not self._live(spark)
+            stored = flat_tables(profiles.limit(0), numbered=True) if afresh else self.tables(spark)
+            for name, rows in flat_tables(profiles, numbered=True).items():
+                if generation.endswith(_SNAPSHOT):
+                    rows = rows.unionByName(_without(stored[name], _OWNER[name], ids))
+                write_committed(rows, f"{generation}/{name}")
             known = stored["users"].select("id", F.lit("replaced").alias("outcome"))
             write_committed(ids.join(known, "id", "left").fillna({"outcome": "inserted"}), f"{generation}/{_CHANGES}")
 
     def _newest_first(self, spark: SparkSession) -> Iterator[str]:
         return paths_starting_with(spark, f"{self.folder}/{_PREFIX}")
 
-    def _next_generation(self, spark: SparkSession) -> str:
+    def _next_generation(self, spark: SparkSession, replace: bool = False) -> str:
         newest = next(self._newest_first(spark), None)
-        number = int(base_name(newest).removeprefix(_PREFIX)) + 1 if newest else 1
-        return f"{self.folder}/{_PREFIX}{number:06d}"
+        number = int(base_name(newest).removeprefix(_PREFIX).removesuffix(_SNAPSHOT)) + 1 if newest else 1
+        only_changes = not replace and 0 < len(self._live(spark)) < self.snapshot_every
+        return f"{self.folder}/{_PREFIX}{number:06d}{'' if only_changes else _SNAPSHOT}"
+
+    def _live(self, spark: SparkSession) -> list[str]:
+        """The whole generations, from the newest back to the latest snapshot."""
+        generations = []
+        for generation in self._newest_first(spark):
+            if is_committed(spark, f"{generation}/{_CHANGES}"):
+                generations.append(generation)
+                if generation.endswith(_SNAPSHOT):
+                    break
+        return generations
+
+    def _require_live(self, spark: SparkSession) -> list[str]:
+        generations = self._live(spark)
+        if not generations:
+            raise FileNotFoundError(f"No crawl has been merged into {self.folder}.")
+        return generations
 
-    def _current(self, spark: SparkSession) -> str | None:
-        return next((path for path in self._newest_first(spark) if is_committed(spark, f"{path}/{_CHANGES}")), None)
 
-    def _require_current(self, spark: SparkSession) -> str:
-        generation = self._current(spark)
-        if generation is None:
-            raise FileNotFoundError(f"No crawl has been merged into {self.folder}.")
-        return generation
+def _without(rows: DataFrame, owner: str, ids: DataFrame) -> DataFrame:
+    return skew_join(rows, ids.toDF(owner), owner, how="left_anti")
 
 
 def profile_recrawl_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the loaded crawl, merge the later one into it, and give each stored user with what happened to it."""
     store = ProfileStore(new_folder(spark, "profile-store"))
     store.merge_loaded(read_table(spark, data_dir, "dev_profiles"))
-    store.merge_dump(spark, restore_dump(spark, data_dir, "profile_lines", in_order=True))
+    store.merge_lines(archived_lines(spark, data_dir, "profile_lines"))
 
     tables = store.tables(spark)
     return (

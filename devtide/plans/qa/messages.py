@@ -12,7 +12,7 @@ from devtide.functions.text import decimal_integer, digest
 from devtide.operators.scans import Scan, quantile_slicer
 from devtide.schemas import JOINED, LONG, TEXT, attribute_name, joined_key, record, respelled
 from devtide.sources.tables import read_table
-from devtide.sources.topics import JOINED_TOPIC, Topic, archived_topic, as_messages
+from devtide.sources.topics import JOINED_TOPIC, PUBLISHING_ORDER, Topic, archived_topic, as_messages
 
 PREVIEW_MESSAGES = 10
 
@@ -44,8 +44,8 @@ def joined_messages(joined: DataFrame, topic: str) -> DataFrame:
 
 
 def preview_topic(spark: SparkSession, topic: Topic, n: int = PREVIEW_MESSAGES) -> DataFrame:
-    """The first `n` messages of a topic, unparsed."""
-    return topic.read(spark).select("seq", "record_ts", "msg_key", "msg_value").orderBy("seq", "record_ts").limit(n)
+    """The first `n` messages of a topic, unparsed, and the same on every read."""
+    return topic.read(spark).select(*PUBLISHING_ORDER).orderBy(*PUBLISHING_ORDER).limit(n)
 
 
 def topic_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Spark sessions. Library functions work in any session they are given, whatever its time zone or ANSI mode."""
 
+import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHARED_FOLDER = "spark.checkpoint.dir"
+
 
 def build_session(app_name: str = "devtide") -> SparkSession:
     """The session for command-line runs. Master and resources come from spark-submit."""
@@ -13,7 +16,15 @@ def build_session(app_name: str = "devtide") -> SparkSession:
         # Beyond 2,000 partitions Spark otherwise records average block sizes, and adaptive execution sees no skew.
         "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     }
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    if is_local(spark) and not shared_folder(spark):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="devtide-"))
+    return spark
+
+
+def shared_folder(spark: SparkSession) -> str | None:
+    """The folder that the session names for files which all its executors have to reach."""
+    return spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -1,5 +1,8 @@
 """Dumps: text files with one record per line. They are only ever read, never consumed or changed."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,10 +10,11 @@ from pyspark.sql import types as T
 from devtide.functions.json_values import decoded_json
 from devtide.functions.text import decimal_integer
 from devtide.functions.xml_rows import decoded_attributes, is_row_line
+from devtide.operators.scans import quantile_slicer
 from devtide.schemas import LONG, PROFILE, attribute_name
 from devtide.sources.files import file_stream, stream_path
-from devtide.sources.scratch import new_folder
-from devtide.sources.tables import read_table
+from devtide.sources.scratch import Scratch
+from devtide.sources.tables import read_table, table_path
 
 # Values of the `status` column that parsing adds.
 OK = "ok"
@@ -36,16 +40,25 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("source"))
 
 
-def restore_dump(spark: SparkSession, data_dir: str, table: str, in_order: bool = False) -> str:
-    """Write a dump that is archived as a table of numbered lines back out as text files, and give their folder."""
+def archived_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A dump that is archived as a table of numbered lines, with the columns of `read_lines`."""
+    lines, number = read_table(spark, data_dir, table), F.col("line_no")
+    source, split = F.lit(table_path(data_dir, table)), quantile_slicer(lines, number)(number)
+    return lines.select("line", source.alias("source"), split.alias("split"), number.alias("place"))
+
+
+@contextmanager
+def restored_dump(spark: SparkSession, data_dir: str, table: str, in_order: bool = False) -> Iterator[str]:
+    """A folder that holds an archived dump as text files again, for the length of the block."""
     lines = read_table(spark, data_dir, table)
     if in_order:
         lines = lines.orderBy("line_no")
-    folder = new_folder(spark, table)
     # A stray line feed would split a record. To XML and JSON, a carriage return is the same white space.
     one_line = F.regexp_replace("line", r"\r?\n", "\r")
-    lines.select(one_line).write.text(folder, lineSep="\n")
-    return folder
+    with Scratch(spark, table) as scratch:
+        folder = scratch.new_folder()
+        lines.select(one_line).write.text(folder, lineSep="\n")
+        yield folder
 
 
 def parse_xml_records(lines: DataFrame, schema: T.StructType, strict: bool = False) -> DataFrame:

@@ -3,26 +3,23 @@
 A written table survives the loss of any executor, cuts lineage, and gives the planner true sizes for the next step.
 """
 
-import tempfile
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from devtide.session import is_local
+from devtide.session import SHARED_FOLDER, is_local, shared_folder
 from devtide.sources.files import hadoop_path
 
-_SHARED_FOLDER = "spark.checkpoint.dir"
+# Stands in for the setting in a local session that was made without it. A cluster ignores it.
+LOCAL_FOLDER_VARIABLE = "DEVTIDE_LOCAL_DIR"
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not is_local(spark):
-        raise RuntimeError(f"Set {_SHARED_FOLDER} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="devtide-"))
-    return context.getCheckpointDir()
+    root = shared_folder(spark) or (is_local(spark) and os.environ.get(LOCAL_FOLDER_VARIABLE))
+    if not root:
+        raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that every executor can reach.")
+    return root.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -58,9 +55,13 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self._remove(self._root)
 
+    def new_folder(self) -> str:
+        """An unused path for files that are to go when the block ends."""
+        return f"{self._root}/{uuid.uuid4().hex}"
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now and return a frame that reads the stored result."""
-        folder = f"{self._root}/{uuid.uuid4().hex}"
+        folder = self.new_folder()
         saved = _write_and_read(rows, folder)
         self._folders[saved] = folder
         return saved

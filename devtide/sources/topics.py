@@ -3,8 +3,10 @@
 Both stores read and write rows of `schemas.MESSAGE`, so a job does not know which one it runs on.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ TAG_COUNTS_TOPIC = "TagLocation_Counts"
 LOGS_TOPIC = "flume-logs"
 QUARANTINE_TOPIC = "Quarantine"
 
+# The order in which a topic is previewed and replayed. Messages of one batch that have no `seq` go by their content.
+PUBLISHING_ORDER = ("seq", "record_ts", "msg_key", "msg_value")
+
 _KAFKA_SCHEME = "kafka://"
 _BATCH_MESSAGES_PER_TASK = 1_000_000
 
@@ -98,9 +103,13 @@ class FolderTopics:
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """The topics of a Kafka cluster. Needs Spark's Kafka connector; publishing is at-least-once."""
+    """The topics of a Kafka cluster. Needs Spark's Kafka connector; publishing is at-least-once.
+
+    `client_options` are settings of the Kafka client, such as `security.protocol`. They may hold credentials.
+    """
 
     servers: str
+    client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, *topics: str) -> DataFrame:
         return from_kafka_records(spark.read.load(format="kafka", **self._subscription(topics)))
@@ -110,14 +119,18 @@ class KafkaTopics:
         return from_kafka_records(reader.load(format="kafka", **self._subscription(topics)))
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        return to_kafka_records(messages).writeStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        return to_kafka_records(messages).writeStream.format("kafka").options(**self._client())
 
     def changelog_publisher(self, totals: DataFrame, topic: str) -> DataStreamWriter:
         return self.publisher(totals.withColumn("topic", F.lit(topic))).outputMode("update")
 
+    def _client(self) -> dict[str, str]:
+        settings = {**self.client_options, "bootstrap.servers": self.servers}
+        return {f"kafka.{name}": value for name, value in settings.items()}
+
     def _subscription(self, topics: tuple[str, ...]) -> dict[str, str]:
         return {
-            "kafka.bootstrap.servers": self.servers,
+            **self._client(),
             "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
             "includeHeaders": "true",
@@ -148,9 +161,10 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 def open_topics(address: str) -> TopicStore:
-    """The store at an address: `kafka://host:port[,host:port]`, or else a folder."""
+    """The store at an address: `kafka://host:port[,host:port][?client.option=value&...]`, or else a folder."""
     if address.startswith(_KAFKA_SCHEME):
-        return KafkaTopics(address.removeprefix(_KAFKA_SCHEME))
+        servers, _, options = address.removeprefix(_KAFKA_SCHEME).partition("?")
+        return KafkaTopics(servers, dict(parse_qsl(options)))
     return FolderTopics(address)
 
 

@@ -13,7 +13,7 @@ from devtide.plans.qa.joins import count_by_location, count_by_location_and_tag
 from devtide.plans.qa.messages import decode_joined
 from devtide.schemas import LONG, TEXT, record, respelled
 from devtide.session import shuffle_partitions
-from devtide.sources.scratch import new_folder
+from devtide.sources.scratch import Scratch, new_folder
 from devtide.sources.topics import (
     JOINED_TOPIC,
     LOCATION_COUNTS_TOPIC,
@@ -112,15 +112,23 @@ def stream_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_counts_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A restart drill: run both counts, stop them halfway through the joined topic, restart, and give the totals."""
+    """A restart drill: run both counts, stop them while joined messages remain, restart, and give the totals."""
     folder = new_folder(spark, "restart-drill")
-    segments = max(2, shuffle_partitions(spark))
-    archived_topic(data_dir, JOINED_TOPIC).read(spark).repartition(segments, "seq").write.parquet(f"{folder}/joined")
-    joined = Topic(FolderTopics(f"{folder}/joined", files_per_batch=(segments + 1) // 2), JOINED_TOPIC)
     store, checkpoint = FolderTopics(f"{folder}/topics"), f"{folder}/checkpoint"
-
-    # A daily trigger runs its first batch at once and then waits, which is when the counts are stopped.
-    interrupted = start_counts(spark, joined, store, StreamRun(checkpoint, every="1 day"))
-    await_all(interrupted, until=lambda: all(query.lastProgress for query in interrupted))
-    await_all(start_counts(spark, joined, store, StreamRun(checkpoint)))
+    with Scratch(spark, "segments") as scratch:
+        joined = _in_several_batches(spark, archived_topic(data_dir, JOINED_TOPIC), scratch)
+        # A daily trigger runs its first batch at once and then waits, which is when the counts are stopped.
+        interrupted = start_counts(spark, joined, store, StreamRun(checkpoint, every="1 day"))
+        await_all(interrupted, until=lambda: all(query.lastProgress for query in interrupted))
+        await_all(start_counts(spark, joined, store, StreamRun(checkpoint)))
     return current_totals(spark, store)
+
+
+def _in_several_batches(spark: SparkSession, topic: Topic, scratch: Scratch) -> Topic:
+    """A stored topic, read where it lies in bounded batches. Batches are whole files, so a lone file is cut in two."""
+    messages, path = topic.read(spark), topic.store.path
+    files = len(messages.inputFiles())
+    if files == 1:
+        path = scratch.new_folder()
+        messages.write.option("maxRecordsPerFile", (messages.count() + 1) // 2).parquet(path)
+    return Topic(FolderTopics(path, max(min(files // 2, shuffle_partitions(spark)), 1)), topic.name)

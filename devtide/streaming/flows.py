@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from devtide.plans.qa.feeds import is_question
-from devtide.sources.dumps import restore_dump
+from devtide.sources.dumps import restored_dump
 from devtide.sources.scratch import new_folder
 from devtide.sources.tables import read_table, stream_table
 from devtide.sources.topics import JOINED_TOPIC, QUESTIONS_TOPIC, USERS_TOPIC, FolderTopics, Topic
@@ -91,5 +91,6 @@ def backfilled_totals(spark: SparkSession, data_dir: str, folder: str) -> DataFr
 def qa_dumps_to_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow from the two XML dumps, and give the final tag counts per location."""
     flow = Flow(new_folder(spark, "dump-flow"))
-    flow.run_dumps(spark, restore_dump(spark, data_dir, "post_lines"), restore_dump(spark, data_dir, "user_lines"))
+    with restored_dump(spark, data_dir, "post_lines") as posts, restored_dump(spark, data_dir, "user_lines") as users:
+        flow.run_dumps(spark, posts, users)
     return TAG_COUNT.current(spark, flow.counts).select("user_location", "tag", "tag_count")

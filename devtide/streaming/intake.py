@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from devtide.plans.qa.dumps import post_messages, user_messages, zero_defaults, zip_locations
 from devtide.schemas import MESSAGE, POST, USER, attribute_name, narrowed, respelled
-from devtide.sources.dumps import is_ok, parse_xml_records, read_lines, restore_dump, stream_lines
+from devtide.sources.dumps import archived_lines, is_ok, parse_xml_records, read_lines, restored_dump, stream_lines
 from devtide.sources.files import finished_attempt, stream_parquet, write_once
 from devtide.sources.scratch import Scratch, new_folder
 from devtide.sources.topics import POSTS_TOPIC, QUESTIONS_TOPIC, USERS_TOPIC, FolderTopics, Topic, TopicStore
@@ -38,17 +38,23 @@ def publish_users(spark: SparkSession, dump: str, topic: Topic, run: StreamRun)
 def publish_users_with_locations(
     spark: SparkSession, dump: str, locations: str, topic: Topic, run: StreamRun
 ) -> StreamingQuery:
-    """Start publishing each user of a dump with the location that a side file holds for their position.
+    """Start publishing each user of a dump with the location that a side file holds for their position."""
+    return publish_located_users(read_lines(spark, dump), read_lines(spark, locations), topic, run)
+
+
+def publish_located_users(dump: DataFrame, locations: DataFrame, topic: Topic, run: StreamRun) -> StreamingQuery:
+    """`publish_users_with_locations` for the lines of both files.
 
     Positions count from the ends of both files, so the messages are first prepared in one batch, into an outbox
     beside the checkpoint. A rerun finds the outbox and publishes only what is still missing.
     """
+    spark = dump.sparkSession
     outbox = finished_attempt(spark, f"{run.checkpoint}/outbox")
     if outbox is None:
         with Scratch(spark, "user-dump") as scratch:
-            records = parse_xml_records(read_lines(spark, dump), USER)
+            records = parse_xml_records(dump, USER)
             records = scratch.save(records.withColumn("line", F.when(~is_ok(), F.col("line"))))
-            located = zip_locations(records.where(is_ok()), scratch.save(read_lines(spark, locations)))
+            located = zip_locations(records.where(is_ok()), scratch.save(locations))
             complete = zero_defaults(located, USER).unionByName(records.where(~is_ok()))
             outbox = write_once(user_messages(complete, topic.name), f"{run.checkpoint}/outbox")
     return run.part("publishing").publish(stream_parquet(spark, outbox, MESSAGE), topic.store)
@@ -58,9 +64,9 @@ def posts_dump_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the post dump for consumers that expect type 1 on 'Post' and the rest on 'Question'; give both topics."""
     folder = new_folder(spark, "post-topics")
     store = FolderTopics(f"{folder}/topics")
-    dump = restore_dump(spark, data_dir, "post_lines")
     routes = {"question_topic": POSTS_TOPIC, "other_topic": QUESTIONS_TOPIC}
-    await_all([publish_posts(spark, dump, store, StreamRun(f"{folder}/checkpoint"), **routes, fill_absent=True)])
+    with restored_dump(spark, data_dir, "post_lines") as dump:
+        await_all([publish_posts(spark, dump, store, StreamRun(f"{folder}/checkpoint"), **routes, fill_absent=True)])
     messages = store.read(spark, *routes.values()).select("topic", "msg_key", "msg_value")
     return _with_fields(messages, narrowed(POST, "id", "post_type_id", "owner_user_id", "score", "body", "tags"))
 
@@ -69,8 +75,8 @@ def users_dump_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the user dump with the locations of the side file, and give the topic's messages."""
     folder = new_folder(spark, "user-topic")
     topic = Topic(FolderTopics(f"{folder}/topics"), USERS_TOPIC)
-    dump, locations = (restore_dump(spark, data_dir, name, in_order=True) for name in ("user_lines", "location_lines"))
-    await_all([publish_users_with_locations(spark, dump, locations, topic, StreamRun(f"{folder}/checkpoint"))])
+    dump, locations = (archived_lines(spark, data_dir, name) for name in ("user_lines", "location_lines"))
+    await_all([publish_located_users(dump, locations, topic, StreamRun(f"{folder}/checkpoint"))])
     shown = narrowed(USER, "id", "reputation", "display_name", "account_id", "website_url", "location")
     return _with_fields(topic.read(spark).select("topic", "msg_value"), shown)
 

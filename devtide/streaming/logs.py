@@ -52,7 +52,15 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 def log_events(requests: DataFrame) -> DataFrame:
     """One row per event of the accepted requests: the request's `record_ts`, `headers`, `body` and `basename`."""
-    events = parse_requests(requests).select("record_ts", F.inline("events"))
+    return _with_basename(parse_requests(requests).select("record_ts", F.inline("events")))
+
+
+def topic_events(messages: DataFrame) -> DataFrame:
+    """The messages of the log topic with the columns of `log_events`."""
+    return _with_basename(messages.select("record_ts", "headers", F.col("msg_value").alias("body")))
+
+
+def _with_basename(events: DataFrame) -> DataFrame:
     return events.withColumn("basename", F.coalesce(_header("basename"), F.lit("")))
 
 
@@ -106,24 +114,36 @@ def archive_name(basename: Column) -> Column:
 
 def archive_logs(
     requests: DataFrame, folder: str, run: StreamRun, events_per_file: int = EVENTS_PER_FILE
+) -> StreamingQuery:
+    """Start `archive_events` for the events of log requests."""
+    return archive_events(log_events(requests), folder, run, events_per_file)
+
+
+def archive_events(
+    events: DataFrame, folder: str, run: StreamRun, events_per_file: int = EVENTS_PER_FILE
 ) -> StreamingQuery:
     """Start writing event bodies as text files under `folder/source=NAME`, one folder per basename.
 
     Events are written by the task that read them, so a busy source is not funnelled through one writer.
     """
-    lines = log_events(requests).select("body", archive_name(F.col("basename")).alias("source"))
+    lines = events.select("body", archive_name(F.col("basename")).alias("source"))
     writer = lines.writeStream.format("text").partitionBy("source")
     return run.start(lines.sparkSession, writer.options(path=folder, lineSep="\n", maxRecordsPerFile=events_per_file))
 
 
 def audit_archive(requests: DataFrame, folder: str) -> DataFrame:
-    """Per basename, the events that the requests hold beside the lines, bytes and files that the archive holds."""
-    lines = requests.sparkSession.read.schema(record(value=TEXT, source=TEXT)).text(folder, lineSep="\n")
+    """`audit_events` for the events of log requests."""
+    return audit_events(log_events(requests), folder)
+
+
+def audit_events(events: DataFrame, folder: str) -> DataFrame:
+    """Per basename, the number of events beside the lines, bytes and files that the archive holds."""
+    lines = events.sparkSession.read.schema(record(value=TEXT, source=TEXT)).text(folder, lineSep="\n")
     files = lines.groupBy("source", "_metadata.file_path", "_metadata.file_size").count()
     stored = files.groupBy("source").agg(
         F.sum("count").alias("line_count"), F.sum("file_size").alias("byte_count"), F.count("*").alias("file_count")
     )
-    posted = log_events(requests).groupBy("basename").agg(F.count("*").alias("event_count"))
+    posted = events.groupBy("basename").agg(F.count("*").alias("event_count"))
     return posted.join(stored, archive_name(F.col("basename")) == F.col("source"), "left").drop("source").fillna(0)
 
 
