@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from devtide.cli import main
 from devtide.plans.maps.countries import country_summary
+from devtide.plans.profiles.adhoc import ACTIVITY_BY_STANDING
 from devtide.plans.qa.history import LocationHistory, user_location_history
 from devtide.plans.qa.joins import tag_location_counts
 from devtide.sources.topics import FolderTopics
@@ -14,7 +15,7 @@ from devtide.streaming.counts import TAG_COUNT
 from devtide.streaming.flows import Flow
 from devtide.streaming.leaders import top_tags_table
 from devtide.streaming.posts import stream_tag_windows
-from tests.support import assert_matches_spec, assert_same_rows, day, deliver
+from tests.support import assert_matches_spec, assert_same_rows, day, deliver, forget_last_commits
 
 
 @pytest.fixture
@@ -142,3 +143,29 @@ def test_named_queries_run_and_unknown_names_are_refused(spark, run, tmp_path, a
     assert_matches_spec(spark.read.parquet(str(tmp_path / "result")), tag_location_counts, awkward_dir)
     with pytest.raises(SystemExit, match="tag_location_counts"):
         run("query --name nothing --data DATA")
+
+
+def test_the_same_statements_get_the_same_answers_on_every_route(run, tmp_path, capsys):
+    profile = {"id": 5, "following": 2, "repo_list": [{"id": 1}], "commit_list": [{"repo_id": 1}]}
+    (tmp_path / "dump.json").write_text(json.dumps(profile))
+    deliver(tmp_path, "dev_profiles", [{"line_no": 5, **profile}])
+    assert run("export-profiles --dump ~/dump.json --out ~/csv --linked") == 0
+    assert run("run-profiles --dump ~/dump.json --out ~/flow --answer ~/answer") == 0
+    for statement in ("SELECT followings, * FROM users, repos, commits", ACTIVITY_BY_STANDING):
+        for source in ("--data ~", "--csv ~/csv", "--profile-store ~/flow/store"):
+            assert run(f"sql {source} --statement", statement) == 0
+        first, *others = capsys.readouterr().out.splitlines()
+        assert others == [first] * 2
+
+
+def test_raw_log_posts_are_archived_and_can_be_replayed(spark, run, tmp_path):
+    # The posts are made up for the test, the cut one included.
+    (tmp_path / "landing").mkdir()
+    for name, posted in (("1.json", b'[\n{"body": "one"}\n]\n'), ("2.json", b'[{"body": "two"}]\xff[{"cut')):
+        (tmp_path / "landing" / name).write_bytes(posted)
+        assert run("run-logs --landing ~/landing --out ~/logs") == 0
+        forget_last_commits(tmp_path / "logs")
+    assert sorted(file.read_text() for file in tmp_path.glob("logs/archive/*/*.txt")) == ["one\n", "two\n"]
+    assert run("replay-topics --store ~/logs/topics --names flume-logs,Quarantine --out ~/replayed") == 0
+    replayed = spark.read.parquet(str(tmp_path / "replayed")).select("msg_offset", "msg_value")
+    assert_same_rows(replayed, [(0, "one"), (1, "two"), (0, '[{"cut')])

@@ -200,3 +200,13 @@ def test_a_live_flow_starts_on_empty_folders_and_counts_what_arrives(spark, tmp_
         finally:
             stop_all(spark.streams.active)
     running.result()
+
+
+def test_side_file_locations_keep_inner_line_feeds_and_a_byte_order_mark(spark, tmp_path):
+    places = ["\ufeffOby", "two\nlines\r\n"]
+    tables = write_tables(
+        tmp_path,
+        user_lines=[{"line_no": number, "line": f'<row Id="{number}" />'} for number in range(2)],
+        location_lines=[{"line_no": number, "line": place} for number, place in enumerate(places)],
+    )
+    assert_same_rows(users_dump_to_topic(spark, tables).select("id", "location"), [(0, "\ufeffOby"), (1, "two\nlines")])

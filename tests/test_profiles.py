@@ -2,6 +2,7 @@
 
 import csv
 import json
+from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,6 +12,7 @@ from devtide.plans.profiles.adhoc import answer_sql, sql_answer_as_json
 from devtide.plans.profiles.crawl import profile_json_scan
 from devtide.plans.profiles.exports import declare_table, export_dump, profile_dump_to_csv
 from devtide.plans.profiles.flatten import FLAT_USER, override_location
+from devtide.plans.profiles.flow import profile_dump_to_sql, run_profile_flow
 from devtide.plans.profiles.store import ProfileStore, profile_recrawl_upsert
 from devtide.schemas import COMMIT, REPO
 from devtide.sources.csv_files import declare_external_table
@@ -165,3 +167,38 @@ def test_sql_defaults_to_ten_users_binds_parameters_and_reports_errors(spark, sa
     assert answer_sql(spark, "SELECT :a AS a, NULL AS b", {"a": "'"}).first().json_row == '{"a":"\'","b":null}'
     with pytest.raises(AnalysisException, match="no_such_column"):
         answer_sql(spark, "SELECT no_such_column FROM repos")
+
+
+def test_a_small_recrawl_writes_only_its_own_rows_until_a_snapshot_is_due(spark, tmp_path):
+    store = ProfileStore(str(tmp_path / "store"), snapshot_every=3)
+    repos, written = {}, []
+    for number, ids in enumerate([range(20), [3], [3, 20], [4], [20]]):
+        repos |= dict.fromkeys(ids, number)
+        crawl = ({"id": id_, "repo_list": [{"id": number}]} for id_ in ids)
+        store.merge_dump(spark, write_dump(tmp_path / f"{number}.json", *crawl))
+        assert_same_rows(store.tables(spark)["repos"].select("user_id", "id"), repos.items())
+        written.append(spark.read.parquet(str(max((tmp_path / "store").iterdir()) / "repos")).count())
+    assert written == [20, 1, 2, 21, 1]
+
+
+def test_every_route_of_the_flow_gives_the_same_answer(spark, data_dir):
+    profiles = {p["id"]: p for p in crawled_profiles(data_dir).values() if p and p["id"] is not None}
+    owned, authored = (
+        Counter(child[field] for profile in profiles.values() for child in profile[name] or [] if child)
+        for name, field in (("repo_list", "owner_id"), ("commit_list", "author_id"))
+    )
+    expected = [
+        (route, id_, p["following"], None if p["location"] == "null" else p["location"], owned[id_], authored[id_])
+        for route in ("dump", "csv", "store")
+        for id_, p in profiles.items()
+    ]
+    assert_same_rows(profile_dump_to_sql(spark, data_dir), expected)
+
+
+def test_a_rerun_of_the_flow_replaces_all_tables(spark, tmp_path):
+    statement = "SELECT * FROM users JOIN (SELECT profile_key, language FROM repos) USING (profile_key)"
+    for id_ in (1, 2):
+        dump = write_dump(tmp_path / f"{id_}.json", {"id": id_, "following": 7, "repo_list": [{"language": "Zig"}]})
+        answer = run_profile_flow(spark, dump, str(tmp_path / "out"), statement)
+    expected = [(route, 2, 7, "Zig") for route in ("dump", "csv", "store")]
+    assert_same_rows(answer.select("route", "id", "followings", "language"), expected)

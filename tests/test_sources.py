@@ -6,16 +6,23 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from devtide.plans.qa.exports import export_posts, read_exported_posts
+from devtide.plans.qa.messages import preview_topic
+from devtide.plans.qa.replay import replay
 from devtide.schemas import LONG, MESSAGE, TEXT, record
 from devtide.sources.csv_files import read_csv, write_csv
+from devtide.sources.dumps import restored_dump
+from devtide.sources.files import replace_output
 from devtide.sources.jdbc import Database, import_table
 from devtide.sources.keyed_table import KeyedTable
-from devtide.sources.scratch import Scratch, new_folder
+from devtide.sources.message_log import MessageLog
+from devtide.sources.scratch import LOCAL_FOLDER_VARIABLE, Scratch, new_folder
 from devtide.sources.tables import read_table
-from devtide.sources.topics import FolderTopics, KafkaTopics, from_kafka_records, open_topics, to_kafka_records
+from devtide.sources.topics import FolderTopics, KafkaTopics, Topic, from_kafka_records, open_topics, to_kafka_records
 from tests.support import assert_same_rows, day
 
 PAIR = record(key=TEXT, value=LONG)
@@ -108,3 +115,82 @@ def test_import_copies_every_row_once_with_any_number_of_readers(spark, tmp_path
     source.write.jdbc(database.url, "people", properties={"user": database.user, "password": database.password})
     assert_same_rows(import_table(spark, database, "people", str(tmp_path / "copy"), readers, split_by), rows)
     assert database.password not in repr(database)
+
+
+def test_a_failed_or_stopped_rerun_leaves_the_earlier_output_and_the_next_replaces_it(spark, tmp_path):
+    def replace(rows):
+        replace_output(spark, rows.write.format("parquet"), str(tmp_path / "out"))
+
+    replace(spark.range(3))
+    with pytest.raises(Exception, match="broken"):
+        replace(spark.range(9).select(F.when(F.col("id") > 7, F.raise_error(F.lit("broken"))).otherwise(1)))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+    assert [path.name for path in tmp_path.iterdir()] == ["out"]
+
+    # What a run leaves that is killed just before it switches over.
+    spark.range(4).write.parquet(str(tmp_path / "_out.new-1"))
+    replace(spark.range(5))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 5
+
+
+def test_scratch_never_falls_back_on_a_local_folder_unasked_or_on_a_cluster(spark, monkeypatch):
+    monkeypatch.setattr("devtide.sources.scratch.shared_folder", lambda _: None)
+    monkeypatch.delenv(LOCAL_FOLDER_VARIABLE, raising=False)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(spark, "test")
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/local")
+    assert new_folder(spark, "test").startswith("/local/")
+    monkeypatch.setattr("devtide.sources.scratch.is_local", lambda _: False)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(spark, "test")
+
+
+def test_a_restored_dump_goes_with_its_block(spark, awkward_dir):
+    with restored_dump(spark, awkward_dir, "post_lines") as dump:
+        folder = Path(urlparse(dump).path)
+        assert list(folder.glob("*.txt"))
+    assert not folder.exists()
+
+
+def test_client_options_reach_every_kafka_reader_and_writer(spark, tmp_path, monkeypatch):
+    # Nothing is loaded or started, so no broker is needed. The address and its secret are made up for the test.
+    store = open_topics("kafka://a:9092?security.protocol=SSL&ssl.key.password=made%26up")
+    messages = FolderTopics(str(tmp_path)).subscribe(spark, "t")
+    records = to_kafka_records(messages).withColumns({"offset": F.lit(0), "timestamp": F.current_timestamp()})
+    given = []
+    for reader in (DataFrameReader, DataStreamReader):
+        monkeypatch.setattr(reader, "load", lambda _, **options: given.append(options) or records)
+    monkeypatch.setattr(DataStreamWriter, "options", lambda writer, **options: given.append(options) or writer)
+
+    assert store.read(spark, "t", "u").columns == store.subscribe(spark, "t", "u").columns == MESSAGE.names
+    store.publisher(messages)
+    store.changelog_publisher(messages, "t")
+    client = {"kafka.bootstrap.servers": "a:9092", "kafka.security.protocol": "SSL", "kafka.ssl.key.password": "made&up"}
+    reading = client | {"format": "kafka", "subscribe": "t,u", "startingOffsets": "earliest", "includeHeaders": "true"}
+    assert given == [reading, reading, client, client]
+    assert "made&up" not in repr(store)
+
+
+def test_messages_without_a_number_preview_and_replay_in_one_order(spark, tmp_path):
+    rows = [{"record_ts": day(i // 40), "topic": "t", "msg_value": f"{i:03d}"} for i in range(100)]
+    spark.createDataFrame(rows[::-1], MESSAGE).repartition(5).write.parquet(str(tmp_path / "topics"))
+    store = FolderTopics(str(tmp_path / "topics"))
+    assert [int(row.msg_value) for row in preview_topic(spark, Topic(store, "t")).collect()] == list(range(10))
+    assert_same_rows(replay(spark, store, "t").select("msg_offset", "msg_value"), [(i, f"{i:03d}") for i in range(100)])
+
+
+def test_a_message_log_continues_its_offsets_and_ignores_retries(spark, tmp_path):
+    def append(load, *messages):
+        rows = [{"seq": seq, "topic": topic, "msg_value": str(seq)} for seq, topic in messages]
+        log.append(spark.createDataFrame(rows, MESSAGE), load)
+
+    log = MessageLog(str(tmp_path))
+    append(1, (9, "a"), (5, "a"), (7, ""))
+    append(3, (20, "a"), (21, "A"))
+    next(tmp_path.glob("*3.*/_SUCCESS")).unlink()
+    for _ in range(2):
+        append(3, (20, "a"), (21, "A"))
+    with pytest.raises(ValueError, match="past load 2"):
+        append(2, (15, "a"))
+    expected = [("a", 0, "5"), ("a", 1, "9"), ("a", 2, "20"), ("", 0, "7"), ("A", 0, "21")]
+    assert_same_rows(replay(spark, log).select("topic", "msg_offset", "msg_value"), expected)

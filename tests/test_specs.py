@@ -1,4 +1,4 @@
-"""Every query against its SQL statement and on empty tables. No plan may loop over pairs or run Python."""
+"""Every query against its SQL statement, its column types and empty tables. No plan may loop over pairs or run Python."""
 
 import re
 
@@ -7,12 +7,14 @@ import pytest
 from devtide.catalog import QUERIES
 from devtide.specs import spec_sql
 from tests.awkward_tables import awkward_tables
+from tests.result_columns import RESULT_COLUMNS
 from tests.support import assert_matches_spec, physical_plan, write_tables
 
 
 def run_checking_plan(name, spark, tables):
     result = QUERIES[name](spark, tables)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", physical_plan(result))
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULT_COLUMNS[name]
     return result
 
 

@@ -13,7 +13,7 @@ from devtide.plans.qa.messages import decode_joined
 from devtide.sources.tables import read_table, stream_table
 from devtide.sources.topics import JOINED_TOPIC, QUARANTINE_TOPIC, FolderTopics, Topic, archived_topic
 from devtide.specs import spec_sql
-from devtide.streaming import counts, heat, join, leaders, logs, posts, users
+from devtide.streaming import counts, heat, join, leaders, logs, posts, threads, users
 from devtide.streaming.flows import Flow, table_feeds
 from devtide.streaming.runner import StreamRun, await_all
 from tests.awkward_tables import awkward_tables
@@ -63,6 +63,7 @@ def joined_message(seq, location):
         ("qa_posts", posts.keep_tag_windows, posts.tag_windows_table, posts.stream_tag_windows),
         ("qa_posts", posts.keep_sessions, posts.sessions_table, posts.stream_posting_sessions),
         ("qa_posts", posts.keep_unanswered, posts.unanswered_table, posts.stream_unanswered_questions),
+        ("qa_posts", threads.keep_threads, threads.threads_table, threads.stream_question_threads),
         ("qa_users", users.keep_current_users, users.current_users_table, users.stream_users_upsert),
         ("map_points", heat.keep_heat_cells, heat.heat_cells_table, heat.stream_heat_grid),
         ("log_requests", logs.keep_error_rates, logs.error_rates_table, logs.stream_log_error_rates),
