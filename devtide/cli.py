@@ -15,11 +15,11 @@ from devtide.commands import COMMANDS
 from devtide.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="devtide", description="Developer-activity analytics on Apache Spark.")
+def build_parser(commands: Sequence[Callable[..., None]]) -> argparse.ArgumentParser:
+    """The parser of some subcommands."""
+    parser = argparse.ArgumentParser(prog="devtide", description="Data jobs on Apache Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
+    for command in commands:
         description = inspect.getdoc(command)
         name = command.__name__.replace("_", "-")
         _add_options(subcommands.add_parser(name, help=description.splitlines()[0], description=description), command)
@@ -40,9 +40,13 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
             parser.add_argument(flag, type=kind, default=parameter.default, help=f"default: {parameter.default}")
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    commands: Sequence[Callable[..., None]] = COMMANDS,
+) -> int:
     """Run one subcommand and give its exit status. A failure in Spark is reported as a JSON object on stderr."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(commands).parse_args(argv))
     command = options.pop("command")
     try:
         command(spark or build_session(f"devtide {command.__name__}"), **options)
