@@ -128,7 +128,9 @@ def _parcels(texts: DataFrame, length: int, crowded: frozenset[int], shards: int
             packed = [(shard, compress(pickle.dumps(parcel))) for shard, parcel in parcels.items()]
             yield record_batch(packed, shard="int64", parcel="binary")
 
-    return texts.mapInArrow(pack, _PARCELS)
+    # A retried task must pack the same parcels, in whatever order its rows arrive. Sorting also brings copies together.
+    in_order = texts.sortWithinPartitions("text_hash", "doc_id")
+    return in_order.mapInArrow(pack, _PARCELS)
 
 
 def _matched(parcels: DataFrame, length: int, batch_size: int) -> DataFrame:
