@@ -81,11 +81,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 1 / 3) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows of `docs`, unchanged, whose text has a letter and a language that scores at least `min_score`.
 
-    The default lets through a text that mixes up to three languages. A model that knows no language has no grounds to
-    reject a text with a letter.
+    By default, that language has to be as likely as all others together. A model that knows no language has no grounds
+    to reject a text with a letter.
     """
     if not model.languages:
         return docs.where(_has_letter())

@@ -84,7 +84,7 @@ def test_language_of_odd_rows(spark, language_model):
     assert all(row.lang_pred in {*SYLLABLES, "und"} and 0 <= row.score <= 1 for row in found)
     kept = keep_identified(docs, language_model)
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(kept.select("doc_id", "text"), odd_rows()[3:-1])
+    assert_same_rows(kept.select("doc_id", "text"), [row for row in odd_rows()[3:-1] if set(row[1]) != {"x"}])
 
 
 def test_a_mixture_is_rejected_by_a_high_bar(spark, language_model):
