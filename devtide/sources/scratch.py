@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from devtide.session import SHARED_FOLDER, is_local, shared_folder
+from devtide.session import SHARED_FOLDER, default_settings, is_local, shared_folder
 from devtide.sources.files import hadoop_path
 
 # Stands in for the setting in a local session that was made without it. A cluster ignores it.
@@ -28,7 +28,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    # The table stands in for the shuffles behind it, so their files need not wait for a garbage collection.
+    with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
