@@ -162,6 +162,6 @@ class _Builder:
             return
         text, parent = " ".join("".join(self._pieces).split()), self._open[-1]
         if text and not self._nodes[parent].hidden:
-            links = min(self._link_chars, len(text))
-            self._nodes.append(Node(TEXT, parent, len(self._open), text=text, chars=len(text), link_chars=links, blocks=1))
+            depth, links = len(self._open), min(self._link_chars, len(text))
+            self._nodes.append(Node(TEXT, parent, depth, text=text, chars=len(text), link_chars=links, blocks=1))
         self._pieces, self._link_chars = [], 0

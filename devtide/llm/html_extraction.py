@@ -73,4 +73,5 @@ def _true_states(nodes: list[Node], main_text: str) -> list[int]:
     for place in range(len(nodes) - 1, 0, -1):
         held[nodes[place].parent] += held[place]
     wrappers = {node.parent for node, count in zip(nodes, held) if count == held[0] and not node.text}
-    return [_BOILERPLATE if not count else _WRAPPER if place in wrappers else _CONTENT for place, count in enumerate(held)]
+    holders = (_WRAPPER if place in wrappers else _CONTENT for place in range(len(nodes)))
+    return [state if count else _BOILERPLATE for state, count in zip(holders, held)]

@@ -28,7 +28,8 @@ def junk(seed):
 @pytest.fixture(scope="module")
 def quality_model(spark):
     rows = [(i, prose(i, 80)) for i in range(100)] + [(i, junk(i)) for i in range(100, 160)]
-    labels = [(i, int(i < 100)) for i in range(160)] + [(0, 1), (1, 0), (2, None), (None, 0), (3, 7), (901, 1), (5_000, 0)]
+    labels = [(i, int(i < 100)) for i in range(160)]
+    labels += [(0, 1), (1, 0), (2, None), (None, 0), (3, 7), (901, 1), (5_000, 0)]
     labels = spark.createDataFrame(labels, "doc_id long, label int").withColumn("text", F.lit("extra"))
     return fit_quality(documents(spark, rows + odd_rows()), labels, steps=3_000)
 
@@ -37,7 +38,8 @@ def quality_model(spark):
 def language_model(spark):
     rows = [(i, prose(i, 40, SYLLABLES[lang]), lang) for i, lang in enumerate(["xa"] * 200 + ["xb"] * 20 + ["xc"] * 5)]
     rows += [(None, None, "xa"), (1, "", "xb"), (2, "123", "digits"), (3, "no label", None)]
-    return fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 60, steps_per_language=60)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    return fit_languages(docs, max_rows=60, steps_per_language=60)
 
 
 def test_quality_is_judged_on_the_whole_text(spark, quality_model):

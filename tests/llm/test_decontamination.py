@@ -67,7 +67,8 @@ def test_clean_rows_stay_unchanged(spark):
 
 
 def test_query_equals_brute_force(spark, sample_dir):
-    rows, items = ([tuple(row.values())[:2] for row in table_rows(sample_dir, name)] for name in ("documents", "benchmark"))
+    rows = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
+    items = [(row["item_id"], row["text"]) for row in table_rows(sample_dir, "benchmark")]
     assert_same_rows(benchmark_contamination(spark, sample_dir), plain_contamination(rows, items))
 
 

@@ -21,11 +21,13 @@ def blocks(html):
 def labelled_page(seed, paragraphs=4):
     """A made-up page whose advert and reader comments are prose just like its article."""
     random = Random(seed)
-    title, advert, comment, *body = (prose(random.getrandbits(32), random.randint(3, 50)) for _ in range(paragraphs + 3))
+    texts = (prose(random.getrandbits(32), random.randint(3, 50)) for _ in range(paragraphs + 3))
+    title, advert, comment, *body = texts
     parts = [f"<p>{text}" for text in body]
     parts.insert(random.randrange(len(parts)), f'<div class="{random.choice(["ad", "promo"])}">{advert}</div>')
     article = f"<article><h1>{title}</h1>{''.join(parts)}</article><section id=comments><p>{comment}</p></section>"
-    html = f'<nav><a href="/">home</a></nav>{random.choice(["{}", "<div>{}</div>"]).format(article)}<footer>end</footer>'
+    wrapped = random.choice(["{}", "<div>{}</div>"]).format(article)
+    html = f'<nav><a href="/">home</a></nav>{wrapped}<footer>end</footer>'
     return html, "\n".join([title, *body])
 
 

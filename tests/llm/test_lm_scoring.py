@@ -38,7 +38,7 @@ def weighted(events, depth):
 
 @pytest.mark.parametrize(("depth", "head_keys"), [(2, 0), (4, 12), (6, 10_000)])
 def test_score_is_the_mixture_of_all_depths(spark, depth, head_keys):
-    rows = [(1, "the cat sat"), (2, "The  mat\nthe cat"), (2, "The  mat\nthe cat"), (3, None), (-1, "that rat é"), (-2, "")]
+    rows = [(1, "the cat sat"), *[(2, "The  mat\nthe cat")] * 2, (3, None), (-1, "that rat é"), (-2, "")]
     trees = defaultdict(list)
     for tree, context, bit in (step for doc_id, text in rows if doc_id > 0 for step in decisions(text, depth)):
         trees[tree].append((context, bit))

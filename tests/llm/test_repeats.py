@@ -64,9 +64,10 @@ def test_index_finds_exactly_the_repeated_windows(seed, length, batch_size, all_
 
 def test_edges_overlaps_and_odd_rows(spark):
     shared = [prose(size, 200)[:size] for size in (399, 400, 401, 900)]
-    rows = [(10 * i + copy, f"{prose(i + copy * 9, 40)}{copy}{part}{copy}") for i, part in enumerate(shared) for copy in (0, 1)]
+    rows = [(i, f"{prose(i + 20, 40)}{i}{part}{i}") for i, part in enumerate(shared * 2)]
     halves = prose(7, 200)[:500]
-    rows += [(50, halves), (51, halves[:250]), (52, halves[250:]), (53, "ab" * 201), (54, "z" * 400), (55, prose(8, 90) * 2)]
+    rows += [(50, halves), (51, halves[:250]), (52, halves[250:])]
+    rows += [(53, "ab" * 201), (54, "z" * 400), (55, prose(8, 90) * 2)]
     assert_equals_brute_force(spark, rows + odd_rows(), 400, batch_size=5, shard_bytes=2**14)
 
 

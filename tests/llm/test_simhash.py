@@ -63,7 +63,7 @@ def test_range_join_finds_exactly_the_close_pairs(spark, distance):
 
 def test_one_unchanged_row_of_each_group_stays(spark):
     one, two, three = prose(1, 50), prose(2, 50), prose(3, 50)
-    rows = [(5, one), (3, one.upper()), (None, one), (3, two), (3, two), (None, three), (None, three), (8, None), (9, "")]
+    rows = [(5, one), (3, one.upper()), (None, one), *[(3, two), (None, three)] * 2, (8, None), (9, "")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
