@@ -45,9 +45,9 @@ def _text_paths(value_type: T.DataType) -> Iterator[tuple[str, ...]]:
 
 def _may_need_quotes(text: Column, paths: list[tuple[str, ...]]) -> Column:
     """Whether the text seems to hold a fragile number, or an object or array where the schema has none."""
-    containers = sorted({step for path in paths for step in path[:-1]} - {path[-1] for path in paths} - {_ITEM, _MEMBER})
+    containers = {step for path in paths for step in path[:-1]} - {path[-1] for path in paths} - {_ITEM, _MEMBER}
     text_lists = sorted({path[-2] for path in paths if path[1:] and path[-1] == _ITEM})
-    not_declared = "".join(f'(?<!"{name}":)' for name in containers)
+    not_declared = "".join(f'(?<!"{name}":)' for name in sorted(containers))
     signs = [rf"[:,\[]\s*+{_FRAGILE_NUMBER}", rf":{not_declared}\s*+[\[{{]"]
     signs += [rf'"{name}":\s*+\[(?:[^\[\]{{"]++|{_STRING})*+[\[{{]' for name in text_lists]
     return reduce(lambda found, sign: found | text.rlike(sign), signs, F.lit(False))

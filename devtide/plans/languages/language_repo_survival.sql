@@ -11,7 +11,8 @@ entries AS (
       AND year(created) > 0 AND pushed >= created
 ),
 repos AS (
-    SELECT language, (max(pushed) - min(created))::INTEGER AS age_days, max(max(pushed)) OVER () - max(pushed) > 365 AS quiet
+    SELECT language, (max(pushed) - min(created))::INTEGER AS age_days,
+           max(max(pushed)) OVER () - max(pushed) > 365 AS quiet
     FROM entries GROUP BY language, id
 ),
 ages AS (

@@ -35,7 +35,8 @@ def radius_clusters(points: DataFrame, radius: float = CLUSTER_PIXELS) -> DataFr
             with_parents = _with_parents(clusters, radius * 2.0 ** (MAX_ZOOM - zoom))
             layers.append(scratch.save(with_parents.withColumn("zoom", F.lit(zoom + 1))))
             clusters = _parents(layers[-1])
-        every = scratch.together(layers[1:]).unionByName(clusters.withColumn("zoom", F.lit(0)), allowMissingColumns=True)
+        outermost = clusters.withColumn("zoom", F.lit(0))
+        every = scratch.together(layers[1:]).unionByName(outermost, allowMissingColumns=True)
         means = ((F.col(f"{axis}_sum") / F.col("markers")).alias(axis) for axis in ("lat", "lng"))
         shown = every.select("zoom", "cluster_id", "parent_id", "markers", *means, "anchor_lat", "anchor_lng")
         return materialize(shown, "radius-clusters")

@@ -62,8 +62,8 @@ class ProfileStore:
             rows = spark.read.schema(_SCHEMAS[name]).parquet(f"{generations[age]}/{name}")
             if not age:
                 return rows
-            changes = spark.read.schema(record(id=LONG)).parquet(*(f"{later}/{_CHANGES}" for later in generations[:age]))
-            return _without(rows, _OWNER[name], changes)
+            changes = (f"{later}/{_CHANGES}" for later in generations[:age])
+            return _without(rows, _OWNER[name], spark.read.schema(record(id=LONG)).parquet(*changes))
 
         ages = range(len(generations))
         return {name: reduce(DataFrame.union, (surviving_rows(name, age) for age in ages)) for name in _SCHEMAS}

@@ -19,7 +19,7 @@ _POST_SEPARATOR = {"lineSep": "\xff", "encoding": "ISO-8859-1"}
 
 
 def stream_raw_posts(spark: SparkSession, landing: str) -> DataFrame:
-    """The raw posts in the files that arrive in a folder, as log requests that were sent when their file was written."""
+    """The raw posts in the files that arrive in a folder, as log requests with the time of their file."""
     posts = file_stream(spark).options(**_POST_SEPARATOR).text(stream_path(spark, landing))
     return posts.where(F.col("value") != "").select(
         F.lit(None).cast("long").alias("seq"),

@@ -165,7 +165,8 @@ def test_client_options_reach_every_kafka_reader_and_writer(spark, tmp_path, mon
     assert store.read(spark, "t", "u").columns == store.subscribe(spark, "t", "u").columns == MESSAGE.names
     store.publisher(messages)
     store.changelog_publisher(messages, "t")
-    client = {"kafka.bootstrap.servers": "a:9092", "kafka.security.protocol": "SSL", "kafka.ssl.key.password": "made&up"}
+    client = {"kafka.bootstrap.servers": "a:9092", "kafka.security.protocol": "SSL"}
+    client["kafka.ssl.key.password"] = "made&up"
     reading = client | {"format": "kafka", "subscribe": "t,u", "startingOffsets": "earliest", "includeHeaders": "true"}
     assert given == [reading, reading, client, client]
     assert "made&up" not in repr(store)

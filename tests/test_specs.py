@@ -1,4 +1,4 @@
-"""Every query against its SQL statement, its column types and empty tables. No plan may loop over pairs or run Python."""
+"""Every query against its SQL, its column types and empty tables. No plan may loop over pairs or run Python."""
 
 import re
 
