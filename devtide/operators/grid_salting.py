@@ -79,9 +79,12 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows if rows.isStreaming else rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """The inner join of two tables on a key that may be hot in both."""
-    salting = batch_salting(left.select(key), right.select(key))
+def grid_join(left: DataFrame, right: DataFrame, key: str, stand_in: DataFrame | None = None) -> DataFrame:
+    """The inner join of two tables on a key that may be hot in both.
+
+    Hot keys only steer where rows go, so they may be measured on a cheaper `stand_in` for both sides.
+    """
+    salting = batch_salting(*((side if stand_in is None else stand_in).select(key) for side in (left, right)))
     if salting is None:
         return left.join(right, key)
     left, right = (
