@@ -16,6 +16,7 @@ from xxhash import xxh64_intdigest
 from devtide.llm.batches import with_text_fields
 from devtide.llm.corpus import document_key, keyed, salted_join
 from devtide.operators.components import connected_components
+from devtide.operators.grid_salting import grid_join
 from devtide.sources.scratch import Scratch, materialize
 
 _HASH_SEED = 42
@@ -24,6 +25,8 @@ _SHINGLES_AT_ONCE = 2**15
 _SEGMENT_BITS = 2
 _SEGMENT_MASK = 2**_SEGMENT_BITS - 1
 _SEGMENT_SHIFTS = range(0, 64, _SEGMENT_BITS)
+# The share of the fingerprints from which crowded cells are recognised.
+_MEASURED_SHARE = 1 / 16
 
 
 def with_simhash(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -41,13 +44,14 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = 2) -> DataFr
     """The pairs (`src` < `dst`) among distinct values of `fingerprint` that differ in at most `max_distance` bits.
 
     Both sides of the range join walk half the distance and meet in a grid cell. A cell only hears from its direct
-    surroundings, so even a huge cloud of near copies spreads over many cells. A distance of 2 costs about 50 rows a
-    fingerprint, and 3 or 4 about 1,200.
+    surroundings, so a cloud of near copies spreads over many cells, and any cell that is still crowded is salted. A
+    distance of 2 costs about 50 rows a fingerprint, and 3 or 4 about 1,200.
     """
     points = fingerprints.select("fingerprint", _grid_cell(F.col("fingerprint")).alias("cell"))
     left = _cells_within(points, max_distance - max_distance // 2).toDF("src", "cell")
     right = _cells_within(points, max_distance // 2).toDF("dst", "cell")
-    candidates = left.join(right.hint("merge"), "cell").where(F.col("src") < F.col("dst"))
+    some_cells = _cells_within(points.sample(_MEASURED_SHARE, seed=0), max_distance // 2)
+    candidates = grid_join(left, right.hint("merge"), "cell", stand_in=some_cells).where(F.col("src") < F.col("dst"))
     links = candidates.where(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_distance)
     return links.select("src", "dst").distinct()
 
