@@ -19,6 +19,8 @@ from devtide.sources.scratch import Scratch, materialize
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 # How many hashes of its sketch a contained item is sure to share, so that one common phrase makes no candidate.
 _SURE_HITS = 3
+# The Bloom filter has at most 2^21 words of 64 bits, enough for the sketches of a million items.
+_FILTER_ADDRESS_BITS = 21
 
 
 def find_contamination(
@@ -61,7 +63,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, threshold: Fraction, shingle_w
         items = scratch.save(_sketched_items(benchmark, threshold, shingle_words))
         ceilings = dict(items.groupBy("width").agg(F.max(F.array_max("sketch"))).collect()) or {shingle_words: 0}
         sketches = scratch.save(items.select("item", "min_hits", F.explode("sketch").alias("hash")))
-        candidates = scratch.save(_candidates(texts, sketches, ceilings))
+        hashes = scratch.save(_maybe_in(_document_sketches(texts, ceilings), sketches))
+        candidates = scratch.save(_candidates(hashes, sketches))
         return materialize(_verified(texts, items, candidates, list(ceilings)), "leaks")
 
 
@@ -87,16 +90,31 @@ def _sketched_items(benchmark: DataFrame, threshold: Fraction, shingle_words: in
     )
 
 
-def _candidates(texts: DataFrame, sketches: DataFrame, ceilings: dict[int, int]) -> DataFrame:
-    """The pairs whose sketches share enough. A document's sketch is its hashes up to the items' highest."""
+def _document_sketches(texts: DataFrame, ceilings: dict[int, int]) -> DataFrame:
+    """Each `document` with each distinct `hash` up to the highest in the items' sketches of that shingle width."""
 
     def sketch(width: int, ceiling: int) -> Column:
         hashes = map_shingles(words(F.col("text"), _WORD), F.lit(width), F.xxhash64)
         return F.filter(hashes, lambda value: value <= ceiling)
 
     hashes = F.array_distinct(F.concat(*(sketch(width, ceiling) for width, ceiling in ceilings.items())))
-    hits = lookup_join(texts.select("document", F.explode(hashes).alias("hash")), sketches, "hash")
-    counted = hits.groupBy("document", "item", "min_hits").count()
+    return texts.select("document", F.explode(hashes).alias("hash"))
+
+
+def _maybe_in(rows: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The rows whose `hash` passes a Bloom filter of the sketches, which has a fixed size for any benchmark."""
+    word = F.col("hash").bitwiseAND(2**_FILTER_ADDRESS_BITS - 1).alias("word")
+    one, places = F.lit(1).cast("long"), (F.shiftright("hash", _FILTER_ADDRESS_BITS + 6 * i) for i in range(3))
+    a, b, c = (F.call_function("shiftleft", one, place.bitwiseAND(63).cast("int")) for place in places)
+    bits = a.bitwiseOR(b).bitwiseOR(c)
+    bloom = F.broadcast(sketches.groupBy(word).agg(F.bit_or(bits).alias("set_bits")))
+    passing = rows.select("*", word).join(bloom, "word").where(F.col("set_bits").bitwiseAND(bits) == bits)
+    return passing.select(*rows.columns)
+
+
+def _candidates(hashes: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The documents and items whose sketches share enough."""
+    counted = lookup_join(hashes, sketches, "hash").groupBy("document", "item", "min_hits").count()
     return counted.where(F.col("count") >= F.col("min_hits")).select("document", "item")
 
 
