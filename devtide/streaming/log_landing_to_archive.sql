@@ -1,12 +1,12 @@
 -- What the log topic, the archive and the quarantine hold once every posted payload has been taken in.
 WITH posts AS (
-    SELECT payload, j -> '$[*]' AS events,
+    SELECT payload, json_extract(j, '$[*]') AS events,
            coalesce(json_type(j) = 'ARRAY' AND NOT list_contains([
                json_type(event) = 'OBJECT'
                AND coalesce(json_type(event, '$.body'), 'NULL') IN ('NULL', 'VARCHAR')
                AND coalesce(json_type(event, '$.headers'), 'NULL') IN ('NULL', 'OBJECT')
                AND list_has_all(['VARCHAR'], json_type(event, '$.headers.*'))
-               FOR event IN (j -> '$[*]')
+               FOR event IN json_extract(j, '$[*]')
            ], false), false) AS good
     FROM (SELECT payload, try_cast(payload AS JSON) AS j FROM log_requests WHERE payload <> '')
 ),
