@@ -63,20 +63,24 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 2**23,
 
 
 def crowded_routes(texts: DataFrame, length: int, limit: float) -> frozenset[int]:
-    """The routes of over `limit` different segments, from a sample of those. They are a few per shard at most."""
+    """The routes of over `limit` different segments, which are a few per shard at most.
+
+    They only steer where segments go, never the result, so they are estimated from a sample of the texts.
+    """
     crowded: frozenset[int] = frozenset()
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(text for (text,) in rows_of(batches)):
-            hashed = (
+            hashed = {
                 (route, xxh3_64_intdigest(text[start:end]) >> 1)
                 for text in run
                 for start, end, _, route in segments(text, length, crowded)
-            )
-            yield record_batch({pair for pair in hashed if pair[1] % _SAMPLED_ONE_IN == 0}, route="int64", body="int64")
+            }
+            yield record_batch(hashed, route="int64", body="int64")
 
+    sample = texts.select("text").sample(1 / _SAMPLED_ONE_IN, seed=0)
     for _ in NARROWER_BANDS:
-        sampled = texts.select("text").mapInArrow(sample, "route long, body long").distinct()
+        sampled = sample.mapInArrow(routes, "route long, body long").distinct()
         found = sampled.groupBy("route").count().where(F.col("count") * _SAMPLED_ONE_IN > limit).collect()
         if not found:
             break
