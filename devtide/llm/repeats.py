@@ -27,7 +27,7 @@ from devtide.session import shuffle_partitions
 from devtide.sources.scratch import materialize
 
 _SPANS = "doc_id long, text_hash long, start long, end long"
-_PARCELS = "shard long, parcel binary"
+_PARCELS = "shard int, parcel binary"
 _SAMPLED_ONE_IN = 32
 _MIN_CROWD = 512
 
@@ -130,11 +130,11 @@ def _parcels(texts: DataFrame, length: int, crowded: frozenset[int], shards: int
             for turn, span in enumerate(copies.take_repeated(), run[0][0]):
                 parcels[turn % shards][1].append(span)
             packed = [(shard, compress(pickle.dumps(parcel))) for shard, parcel in parcels.items()]
-            yield record_batch(packed, shard="int64", parcel="binary")
+            yield record_batch(packed, shard="int32", parcel="binary")
 
     # A retried task must pack the same parcels, in whatever order its rows arrive. Sorting also brings copies together.
     in_order = texts.sortWithinPartitions("text_hash", "doc_id")
-    return in_order.mapInArrow(pack, _PARCELS)
+    return in_order.mapInArrow(pack, _PARCELS).repartitionById(shards, "shard")
 
 
 def _matched(parcels: DataFrame, length: int, batch_size: int) -> DataFrame:
