@@ -116,7 +116,7 @@ def _parcels(texts: DataFrame, length: int, crowded: frozenset[int], shards: int
     """Compressed parcels of the segments that each shard is to index, and of spans that are already settled."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=1).compress
+        compress = zstandard.ZstdCompressor(level=3).compress
         routed = (
             (route, (*document, start, end), anchor - start, text[start:end])
             for *document, text in rows_of(batches)
