@@ -2,7 +2,7 @@
 
 import re
 from bisect import bisect
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from devtide.llm.dom import TEXT, Node
 
@@ -22,38 +22,48 @@ _NAMES_OF_PARTS = {
 }
 _PART_BY_NAME = {name: part for part, names in _NAMES_OF_PARTS.items() for name in names.split()}
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ARTICLE_TAGS = ("article", "main")
 _SHARES = (0.02, 0.1, 0.25, 0.5, 0.75, 0.9, 0.98)
 
 
 def node_features(nodes: list[Node]) -> Iterator[list[str]]:
     """The features of each node of a page. None depends on the words of its text, so none on its language."""
-    page_prose = max(_prose(nodes[0]), 1)
-    largest, titled = _largest_children(nodes), _holders(nodes, "h1")
+    page_prose, largest = max(_prose(nodes[0]), 1), _largest_children(nodes)
+    parts = [_parts(node) for node in nodes]
+    zones = _zones(nodes, parts)
+    titled = _with_ancestors(nodes, (place for place, node in enumerate(nodes) if node.tag == "h1" and _prose(node)))
     prose_before = 0
-    for place, node in enumerate(nodes):
-        parent = nodes[max(node.parent, 0)]
+    for place, (node, own_parts, zone) in enumerate(zip(nodes, parts, zones)):
         size, links = min(node.chars.bit_length(), 12), bisect(_SHARES, node.link_chars / max(node.chars, 1))
         if node.tag == TEXT:
             prose_before += _prose(node)
-            yield [TEXT, f"text size {size}", f"text links {links} {parent.blocks > 1}"]
+            yield [TEXT, f"text size {size}", f"text links {links} {nodes[node.parent].blocks > 1}"]
             continue
-        page_share = bisect(_SHARES, _prose(node) / page_prose)
         side_of_largest = (place > largest[node.parent]) - (place < largest[node.parent])
         shape = f"{min(node.blocks, 3)} {place in titled}"
-        features = [
-            f"tag {node.tag}",
-            f"tag {node.tag} {shape}",
+        naming = "named boilerplate" if own_parts - {"article"} else "named article" if own_parts else "unnamed"
+        yield [
+            f"tag {node.tag} {zone}",
+            f"tag {node.tag} {zone} {shape}",
             f"links {links} {shape}",
+            f"links {links} {node.tag}",
             f"size {size} {shape}",
-            f"page share {page_share} {shape}",
+            f"page share {bisect(_SHARES, _prose(node) / page_prose)} {shape} {zone}",
             f"place {side_of_largest} {shape} {node.parent in titled}",
             f"after {bisect(_SHARES, prose_before / page_prose)} {shape}",
+            f"{naming} {shape}",
+            f"{naming} {node.tag}",
+            f"{naming} {zone}",
+            *(f"part {part}" for part in sorted(own_parts)),
+            *(f"name {name}" for name in _NAME.findall(node.names)),
         ]
-        names = {name.lower() for name in _NAME.findall(node.names)}
-        features += [f"name {name}" for name in sorted(names)]
-        for part in sorted({_PART_BY_NAME[name] for name in (node.tag, *names) if name in _PART_BY_NAME}):
-            features += [f"part {part}", f"named {part == 'article'}", f"named {part == 'article'} {shape}"]
-        yield features
+
+
+def _parts(node: Node) -> set[str]:
+    """The parts of a page that a node is named as. An article or a body that is also called a comment is a comment."""
+    names = map(str.lower, [node.tag, *_NAME.findall(node.names)])
+    parts = {_PART_BY_NAME[name] for name in names if name in _PART_BY_NAME}
+    return parts - {"article"} or parts
 
 
 def _prose(node: Node) -> int:
@@ -69,11 +79,31 @@ def _largest_children(nodes: list[Node]) -> dict[int, int]:
     return largest
 
 
-def _holders(nodes: list[Node], tag: str) -> set[int]:
-    """The elements of a tag that have unlinked text, and their ancestors."""
-    holders: set[int] = set()
+def _zones(nodes: list[Node], parts: list[set[str]]) -> list[str]:
+    """Whether each node lies under one named as boilerplate or else inside, around or outside an article element."""
+    aside = [False]
+    for node in nodes[1:]:
+        aside.append(aside[node.parent] or bool(parts[node.parent] - {"article"}))
+    articles = {
+        place
+        for place, node in enumerate(nodes)
+        if node.tag in _ARTICLE_TAGS and parts[place] == {"article"} and not aside[place]
+    }
+    around, zones = _with_ancestors(nodes, articles), []
     for place, node in enumerate(nodes):
-        while node.tag == tag and _prose(node) and place >= 0 and place not in holders:
-            holders.add(place)
+        if aside[place]:
+            zones.append("aside")
+        elif place in articles or (place and zones[node.parent] == "inside"):
+            zones.append("inside")
+        else:
+            zones.append("around" if place in around else "outside" if around else "unmarked")
+    return zones
+
+
+def _with_ancestors(nodes: list[Node], places: Iterable[int]) -> set[int]:
+    found: set[int] = set()
+    for place in places:
+        while place >= 0 and place not in found:
+            found.add(place)
             place = nodes[place].parent
-    return holders
+    return found
