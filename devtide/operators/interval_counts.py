@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from devtide.functions.dates import micros_in
 from devtide.operators.interval_join import Side, bucket_of, interval_join, window_edges
+from devtide.operators.skew_join import skew_join
 from devtide.sources.scratch import materialize
 
 # Up to this many windows in one key's bucket, comparing each with every row is cheaper than building a tree.
@@ -30,10 +31,11 @@ def weighted_pairs(
     """The `labels` columns of `interval_join`, with `pairs` saying how many of its rows each row stands for."""
     edges = F.posexplode(F.array(*window_edges(left.micros(), within))).alias("_closes", "_point")
     windows = _placed(left, edges, labels, within)
+    one_pair = F.lit(1).cast("long").alias("pairs")
     # Both plans give the same counts, so a sample may choose between them.
     fraction = min(_SAMPLED_PER_CROWD / max(crowded_above, 1), 1.0)
     if _crowded(windows.sample(fraction, seed=0), fraction * crowded_above).isEmpty():
-        return interval_join(left, right, within).select(*labels, F.lit(1).cast("long").alias("pairs"))
+        return interval_join(left, right, within).select(*labels, one_pair)
 
     trees = materialize(_crowded(windows, crowded_above), "crowded-buckets")
     points = _placed(right, right.micros().alias("_point"), labels, within)
@@ -44,13 +46,21 @@ def weighted_pairs(
     inside = _count_per_node(points, trees, F.col("_path"), labels)
     inside = inside.withColumnsRenamed({"_at": "_right_at", "count": "_right_count"})
     # The planner does not see that the levels multiply both sides, and might take one for small enough to broadcast.
-    return (
+    in_trees = (
         covering.join(inside.hint("merge"), [*_CELL, "_node"])
         .where(F.abs(F.col("_at") - F.col("_right_at")) <= micros_in(within))
         .groupBy(*labels)
         .agg(F.sum(F.col("count") * F.col("_right_count")).alias("pairs"))
     )
 
+    other_windows, other_points = (
+        skew_join(rows, trees.select(*_CELL), *_CELL, how="left_anti") for rows in (windows, points)
+    )
+    elsewhere = other_windows.join(other_points.withColumnRenamed("_time", "_right_time"), _CELL).where(
+        F.abs(F.col("_time") - F.col("_right_time")) <= micros_in(within)
+    )
+    return in_trees.unionByName(elsewhere.select(*labels, one_pair))
+
 
 def _crowded(windows: DataFrame, above: float) -> DataFrame:
     extent = F.min("_point").alias("_low"), F.max("_point").alias("_high")
@@ -67,7 +77,7 @@ def _count_per_node(rows: DataFrame, trees: DataFrame, whole_nodes: Column, labe
     """Count rows under `whole_nodes`, chosen from the `_path` up from their leaf, and under that leaf with their time.
 
     Nodes are numbered as in a heap; as a place for comparing times, a leaf has the negated number. In a whole node all
-    times count as 0, and so match. A bucket that is not crowded is a single leaf.
+    times count as 0, and so match.
     """
     depth = F.greatest(F.ceil(F.log2(F.col("_windows") / _WINDOWS_PER_LEAF)), F.lit(0)).cast("int")
     leaves = F.pow(2.0, depth).cast("long")
@@ -79,7 +89,7 @@ def _count_per_node(rows: DataFrame, trees: DataFrame, whole_nodes: Column, labe
         F.struct((-leaf).alias("_node"), F.col("_time").alias("_at")),
     )
     return (
-        rows.join(trees, _CELL, "left")
+        skew_join(rows, trees, *_CELL)
         .withColumn("_leaf", leaves + F.greatest(F.least(F.floor(share * leaves), leaves - 1), F.lit(0)))
         .withColumn("_path", upwards)
         .select("*", F.inline(places))
