@@ -17,7 +17,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"?'
 _TOKEN = rf'(?s){_STRING}(?:\s*+:)?|[^\s"\[\]{{}},]++|.'
 _FRAGILE_NUMBER = r"(?:-?\d++[.eE]|-0)"
 # The steps of a path besides the names of fields: an item of an array, and any member of a map.
-_ITEM, _MEMBER = r"\[", r"[^/\[]*"
+_ITEM, _MEMBER = r"\[", r"[^/\[{]*"
 
 
 def with_text_values_quoted(text: Column, value_type: T.DataType) -> Column:
@@ -80,11 +80,13 @@ def _rewritten(tokens: Column, is_text_path: str) -> Column:
 
 
 def _path_after(path: Column, token: Column) -> Column:
+    """A path has a step for each open container: `[` in an array, and in an object its current key or else `{`."""
     parent = F.regexp_replace(path, r"/[^/]*\z", "")
     key = F.coalesce(F.try_parse_json(F.rtrim(token, F.lit(":"))).cast("string"), F.lit(""))
     return (
         F.when(token.isin("[", "{"), F.concat(path, F.lit("/"), token))
         .when(token.isin("]", "}"), parent)
+        .when((token == ",") & ~path.endswith("["), F.concat(parent, F.lit("/{")))
         .when(token.endswith(":"), F.concat(parent, F.lit("/"), F.url_encode(key)))
         .otherwise(path)
     )

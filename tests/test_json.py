@@ -1,6 +1,7 @@
 """Strict JSON decoding. The malformed texts are made up for the tests."""
 
 import json
+from random import Random
 
 import pytest
 
@@ -59,6 +60,7 @@ def test_strings_that_look_like_json_are_unchanged(spark):
         ['{"id":1}],"x":[', '{"id":1}],"closed":true} junk', '{"id":1}],"values":[{"id":2}', '{},0],"values":[{}'],
         ['{"id":1}}', '{"id":1},"x":1', '{"id":1},{"id":2}', '{"id":1} junk'],
         ['{"login":{oops}}', '{"login":[1}}', '{"login":1.5x}', '{"login":01.5}', '{"login":[1', '{"login":{\'a\':1}}'],
+        ['{1.5 :2}', '{"login":"a",1.5 :2}', '{"login":"a",[]:2}'],
         ['{"id":1.0}', '{"hirable":1.5}', '{"follower_list":{"a":1.5}}', '{"repo_list":[1.5]}'],
     ],
 )
@@ -70,3 +72,24 @@ def test_a_payload_cannot_close_the_envelope_or_pass_a_number_as_text(spark):
     payloads = ['[{"body":"inj"}]],"x":[', '[{"body":1.5}]', '[{"body":"fine]"}]']
     requests = parse_requests(spark.createDataFrame([(payload,) for payload in payloads], "payload string"))
     assert [row.events is not None for row in requests.collect()] == [False, False, True]
+
+
+def test_damaged_messages_are_accepted_just_if_a_real_parser_accepts_them(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    random, values = Random(0), []
+    pieces = '{ "Id" : 1 , "Location" : [ 1.50 , { "a" : "]" } ] , "x" : 2e1 }'.split()
+    for _ in range(3000):
+        damaged = list(pieces)
+        for _ in range(random.randint(0, 3)):
+            place = random.randrange(len(damaged))
+            damaged[place : place + random.randint(0, 4)] = random.choices(pieces, k=random.randint(0, 1))
+        values.append(random.choice(["", " "]).join(damaged))
+    rows = spark.createDataFrame([{"seq": seq, "msg_value": value} for seq, value in enumerate(values)], MESSAGE)
+    accepted = {values[row.seq]: row.location for row in decode_leniently(rows, JOIN_USER).collect()}
+    assert set(accepted) == set(filter(is_object, values))
+    assert all(location in value for value, location in accepted.items() if location)
