@@ -6,7 +6,6 @@ turned into JSON strings beforehand. A quick search picks the few texts that may
 
 import re
 from collections.abc import Iterator
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,9 +47,10 @@ def _may_need_quotes(text: Column, paths: list[tuple[str, ...]]) -> Column:
     containers = {step for path in paths for step in path[:-1]} - {path[-1] for path in paths} - {_ITEM, _MEMBER}
     text_lists = sorted({path[-2] for path in paths if path[1:] and path[-1] == _ITEM})
     not_declared = "".join(f'(?<!"{name}":)' for name in sorted(containers))
-    signs = [rf"[:,\[]\s*+{_FRAGILE_NUMBER}", rf":{not_declared}\s*+[\[{{]"]
-    signs += [rf'"{name}":\s*+\[(?:[^\[\]{{"]++|{_STRING})*+[\[{{]' for name in text_lists]
-    return reduce(lambda found, sign: found | text.rlike(sign), signs, F.lit(False))
+    nested_in_list = "".join(rf'|(?<="{name}":)\s*+\[(?:[^\[\]{{"]++|{_STRING})*+[\[{{]' for name in text_lists)
+    number = rf"\s*+{_FRAGILE_NUMBER}[\d.eE+-]*+\s*+[,\]}}]"
+    container = rf"(?=\s*+[\[{{])(?<=:)(?:{not_declared}{nested_in_list})"
+    return text.rlike(rf"[:,\[](?:{number}|{container})")
 
 
 def _rewritten(tokens: Column, is_text_path: str) -> Column:
