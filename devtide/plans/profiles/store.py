@@ -27,7 +27,8 @@ _OWNER = {"users": "id", "repos": "user_id", "commits": "user_id"}
 # The ids that a generation inserted or replaced. It is written last, so it also marks the generation as whole.
 _CHANGES = "changes"
 _PREFIX = "generation-"
-_SNAPSHOT = ".snapshot"
+# Ends the name of a generation that is no snapshot of the whole tables.
+_PARTIAL = ".partial"
 
 
 def parse_crawl(lines: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ class ProfileStore:
             ids, afresh = profiles.select("id"), replace or not self._live(spark)
             stored = flat_tables(profiles.limit(0), numbered=True) if afresh else self.tables(spark)
             for name, rows in flat_tables(profiles, numbered=True).items():
-                if generation.endswith(_SNAPSHOT):
+                if not generation.endswith(_PARTIAL):
                     rows = rows.unionByName(_without(stored[name], _OWNER[name], ids))
                 write_committed(rows, f"{generation}/{name}")
             known = stored["users"].select("id", F.lit("replaced").alias("outcome"))
@@ -112,9 +113,9 @@ class ProfileStore:
 
     def _next_generation(self, spark: SparkSession, replace: bool = False) -> str:
         newest = next(self._newest_first(spark), None)
-        number = int(base_name(newest).removeprefix(_PREFIX).removesuffix(_SNAPSHOT)) + 1 if newest else 1
+        number = int(base_name(newest).removeprefix(_PREFIX).removesuffix(_PARTIAL)) + 1 if newest else 1
         only_changes = not replace and 0 < len(self._live(spark)) < self.snapshot_every
-        return f"{self.folder}/{_PREFIX}{number:06d}{'' if only_changes else _SNAPSHOT}"
+        return f"{self.folder}/{_PREFIX}{number:06d}{_PARTIAL if only_changes else ''}"
 
     def _live(self, spark: SparkSession) -> list[str]:
         """The whole generations, from the newest back to the latest snapshot."""
@@ -122,7 +123,7 @@ class ProfileStore:
         for generation in self._newest_first(spark):
             if is_committed(spark, f"{generation}/{_CHANGES}"):
                 generations.append(generation)
-                if generation.endswith(_SNAPSHOT):
+                if not generation.endswith(_PARTIAL):
                     break
         return generations
 
