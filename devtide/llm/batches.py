@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -12,6 +12,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 Item = TypeVar("Item")
 
 _RUN_BYTES = 2**21
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts cross to Python a run at a time, unless the session has chosen a batch size itself.
+
+    Spark's default of 64 MB is held several times over outside the heap. Results are lazy, so the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _RUN_BYTES)
 
 
 def utf8(column: str = "text") -> Column:
@@ -52,6 +62,7 @@ def with_fields(
     `compute` gets a run of tuples of `text` and `more`, and gives a tuple of fields for each. No row is shuffled, and
     the other columns never leave the JVM.
     """
+    use_small_batches(rows.sparkSession)
     schema = T.StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devtide.llm.batches import rows_of, runs, utf8, with_text_fields
+from devtide.llm.batches import rows_of, runs, use_small_batches, utf8, with_text_fields
 from devtide.llm.context_tree import DEPTHS, code_lengths, text_grams
 from devtide.sources.scratch import Scratch, materialize
 
@@ -40,6 +40,7 @@ def score_texts(docs: DataFrame, training: Column, depth: int = 4, head_keys: in
     """
     if depth not in DEPTHS:
         raise ValueError(f"The depth must be from {DEPTHS[0]} to {DEPTHS[-1]} bytes.")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(utf8(), F.coalesce(training, F.lit(False)).alias("training"))
     with Scratch(docs.sparkSession, "lm-scoring") as scratch:
         tokens = scratch.save(_totals(texts.mapInArrow(_count_tokens, "key binary, seen long, training boolean")))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from devtide.llm.anchors import CORE, NARROWER_BANDS, segments
-from devtide.llm.batches import record_batch, rows_of, runs, utf8, with_fields
+from devtide.llm.batches import record_batch, rows_of, runs, use_small_batches, utf8, with_fields
 from devtide.llm.corpus import document_key, keyed, salted_join
 from devtide.llm.suffix_index import SuffixIndex
 from devtide.session import shuffle_partitions
@@ -45,6 +45,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 2**23,
     """
     if length < CORE:
         raise ValueError(f"Repeats must be at least {CORE} bytes long.")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(document_key(), utf8()).select("document.*", "text").where(F.length("text") >= length)
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = max(math.ceil(total_bytes / shard_bytes), shuffle_partitions(docs.sparkSession))
@@ -122,7 +123,7 @@ def _parcels(texts: DataFrame, length: int, crowded: frozenset[int], shards: int
             for *document, text in rows_of(batches)
             for start, end, anchor, route in segments(text, length, crowded)
         )
-        for run in runs(routed, lambda segment: len(segment[-1]), 2 * shard_bytes):
+        for run in runs(routed, lambda segment: len(segment[-1]), shard_bytes):
             copies, parcels = _Copies(), defaultdict(lambda: ([], []))
             for route, span, lead, body in run:
                 if copies.is_first(span, body):

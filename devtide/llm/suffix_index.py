@@ -21,7 +21,7 @@ class SuffixIndex:
     def __init__(self, length: int):
         self.levels: list[np.ndarray | None] = []
         self._length = length
-        self._text = np.zeros(length, np.uint8)
+        self._text = bytearray(length)
         self._segments = 0
 
     def add(self, bodies: Sequence[bytes], leads: Sequence[int]) -> list[tuple[int, int, int]]:
@@ -51,7 +51,7 @@ class SuffixIndex:
         suffixes["position"] = len(self._text) + np.cumsum(sizes) - suffixes["rest"]
         self._segments += len(bodies)
         # The padding keeps a later batch from changing how these suffixes sort.
-        self._text = np.append(self._text, np.frombuffer(b"".join([*bodies, bytes(self._length)]), np.uint8))
+        self._text += b"".join([*bodies, bytes(self._length)])
         return suffixes[np.argsort(self._prefixes(suffixes, self._length))]
 
     def _carry(self, array: np.ndarray) -> None:
@@ -74,7 +74,7 @@ class SuffixIndex:
         """
         if not len(suffixes):
             return []
-        windows = sliding_window_view(self._text, self._length)
+        windows = self._windows(self._length)
         agree_after = _common_prefixes(windows[suffixes["position"]])
         backwards = np.ascontiguousarray(windows[suffixes["position"] - self._length, ::-1])
         backward_order = np.argsort(_as_strings(backwards))
@@ -96,7 +96,10 @@ class SuffixIndex:
         return list(zip(suffixes["segment"][found].tolist(), starts[found].tolist(), ends[found].tolist()))
 
     def _prefixes(self, suffixes: np.ndarray, size: int) -> np.ndarray:
-        return _as_strings(sliding_window_view(self._text, size)[suffixes["position"]])
+        return _as_strings(self._windows(size)[suffixes["position"]])
+
+    def _windows(self, size: int) -> np.ndarray:
+        return sliding_window_view(np.frombuffer(self._text, np.uint8), size)
 
 
 def _as_strings(rows: np.ndarray) -> np.ndarray:
