@@ -23,8 +23,8 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def document_key() -> Column:
     """The column `document`: the id with a hash of the text, which tells rows apart where ids are null or repeated."""
-    parts = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
-    return F.struct(*parts).alias("document")
+    # Nullable like a key that is read back from a table, or a join of the two would cast it and shuffle again.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>").alias("document")
 
 
 def keyed(docs: DataFrame) -> DataFrame:

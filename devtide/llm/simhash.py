@@ -62,8 +62,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Repeated rows stay repeated, and rows that share an id are judged by their own texts. A row without an id links
     like any other; a group in which no row has one has a null `component_id`. Other columns are ignored.
     """
-    groups = _with_leaders(docs, shingle_words, max_distance)
-    return groups.select("document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    rows, nodes, leaders = _groups(docs, shingle_words, max_distance)
+    led = salted_join(nodes.select(F.col("id").alias("fingerprint"), "component"), leaders, "component")
+    ids = materialize(led.select("fingerprint", F.col("leader.doc_id").alias("component_id")), "simhash-groups")
+    return salted_join(rows, ids, "fingerprint").select("document.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -71,13 +73,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     A tie between different texts goes to the lesser hash. All null and wordless texts are one group.
     """
-    groups = _with_leaders(docs, shingle_words, max_distance)
-    leaders = groups.where(F.col("document") == F.col("leader")).select("document")
-    return keyed(docs).dropDuplicates(["document"]).join(leaders, "document", "left_semi").select("row.*")
+    _, _, leaders = _groups(docs, shingle_words, max_distance)
+    distinct_rows = keyed(docs).dropDuplicates(["document"])
+    return distinct_rows.join(leaders, F.col("document") == F.col("leader"), "left_semi").select("row.*")
 
 
-def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's `document` key and `fingerprint`, and the key of its group's `leader`."""
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's `document` key and `fingerprint`; each fingerprint (`id`) with its `component`; and its `leader`."""
 
     def first_of(key: str) -> Column:
         return F.min_by(key, F.struct(F.col(f"{key}.doc_id").isNull(), key)).alias("leader")
@@ -88,10 +90,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
         # Copies collapse here, so only distinct fingerprints are ever compared.
         distinct = scratch.save(rows.groupBy("fingerprint").agg(first_of("document")))
         nodes = connected_components(distinct.toDF("id", "first"), close_fingerprints(distinct, max_distance))
-        leaders = scratch.save(nodes.groupBy("component").agg(first_of("first")))
-        led = salted_join(nodes.select(F.col("id").alias("fingerprint"), "component"), leaders, "component")
-        groups = materialize(led.select("fingerprint", "leader"), "simhash-groups")
-    return salted_join(rows, groups, "fingerprint")
+    return rows, nodes, materialize(nodes.groupBy("component").agg(first_of("first")), "simhash-leaders")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
