@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 from devtide.llm.queries import simhash_groups
 from devtide.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import documents, odd_rows, prose
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows, physical_plan, table_rows, wide_session
 
 
 def plain_simhash(text):
@@ -61,6 +61,15 @@ def test_range_join_finds_exactly_the_close_pairs(spark, distance):
     assert_same_rows(close_fingerprints(table, distance), expected)
 
 
+def test_a_crowded_cell_is_salted_and_loses_no_pair(spark, monkeypatch):
+    monkeypatch.setattr("devtide.llm.simhash._MEASURED_SHARE", 1.0)
+    # Each of nine segments has one bit set, so all these fingerprints lie in one cell.
+    prints = [sum((1 + (choice >> i & 1)) << 2 * i for i in range(9)) for choice in range(2**9)]
+    links = close_fingerprints(wide_session(spark).createDataFrame([(value,) for value in prints], "fingerprint long"))
+    assert "_cell" in physical_plan(links)
+    assert_same_rows(links, [(a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= 2])
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     one, two, three = prose(1, 50), prose(2, 50), prose(3, 50)
     rows = [(5, one), (3, one.upper()), (None, one), *[(3, two), (None, three)] * 2, (8, None), (9, "")]
