@@ -183,8 +183,8 @@ def test_a_batch_publishes_only_the_totals_it_changed(spark, drill):
     assert_same_rows(totals, [(0, "DK", "1"), (0, "US", "1"), (1, "DK", "2")])
 
 
-def test_restart_drill_really_stops_halfway(spark, sample_dir):
-    batches = {Path(file).parent.stem for file in counts.stream_counts_resume(spark, sample_dir).inputFiles()}
+def test_restart_drill_really_stops_halfway(spark, data_dir):
+    batches = {Path(file).parent.stem for file in counts.stream_counts_resume(spark, data_dir).inputFiles()}
     assert len(batches) == 2
 
 
