@@ -11,12 +11,13 @@ from collections.abc import Container, Iterator
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
+from devtide.llm.batches import MIXER
+
 CORE = 32
 # A segment on a crowded route is cut into bands of this many windows, which share more bytes and so part ways.
 NARROWER_BANDS = (16, 1)
 
 _WINDOWS_AT_ONCE = 2**16
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _POSITION_BITS = np.uint64(2**32 - 1)
 
 
@@ -53,7 +54,7 @@ def _anchors(text: bytes, length: int) -> np.ndarray:
     """Every window's anchor, as a sliding minimum whose reach doubles at each step. The leftmost of a tie wins."""
     positions = len(text) - CORE + 1
     eight_bytes = np.ndarray(positions, "<u8", text, strides=(1,))
-    least = (eight_bytes * _MIXER) & ~_POSITION_BITS | np.arange(positions, dtype=np.uint64)
+    least = (eight_bytes * MIXER) & ~_POSITION_BITS | np.arange(positions, dtype=np.uint64)
     reach, choices = 1, length - CORE + 1
     while reach < choices:
         step = min(reach, choices - reach)

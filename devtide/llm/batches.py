@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 Item = TypeVar("Item")
 
+# An odd number near 2^64 over the golden ratio. Multiplying by it spreads any integers over the leading bits.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 _RUN_BYTES = 2**21
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 

@@ -12,12 +12,11 @@ from collections.abc import Iterator
 from itertools import accumulate, compress, repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devtide.llm.batches import rows_of, runs, use_small_batches, utf8, with_text_fields
+from devtide.llm.batches import MIXER, rows_of, runs, use_small_batches, utf8, with_text_fields
 from devtide.llm.context_tree import DEPTHS, code_lengths, text_grams
 from devtide.sources.scratch import Scratch, materialize
 
@@ -25,18 +24,19 @@ _SMOOTHING = 0.1
 # No word is empty or holds a space, so neither the end token nor the stand-in for a long word can be taken for one.
 _END = b""
 _LONGEST_WORD = 64
-_BYTES_COUNTED_AT_ONCE = 2**23
+_BYTES_COUNTED_AT_ONCE = 2**22
+_SLOT_BITS = 20
 
 
 def score_texts(docs: DataFrame, training: Column, depth: int = 4, head_keys: int = 500_000) -> DataFrame:
     """Score every row with models of the rows for which `training` is true, with contexts of up to `depth` bytes.
 
-    A text's tokens are its words, split at ASCII white space and with A to Z in lower case, and one end. Gives `doc_id`;
-    `n_tokens`; `n_known`, those seen in training; `train_tokens`; `base_score`, the log10 probability of the tokens
-    under add-0.1 unigrams; `score`, that of the space-joined words and the end under the context tree; and that code
-    length in `bits_per_byte`. A null text is empty, and so has just its end. Repeated rows train and are scored each
-    time, ids may be null or repeated, and other columns are ignored. Untrained, the tree spends 8 bits on every byte.
-    At most `head_keys` tokens and as many grams are broadcast.
+    A text's tokens are its words, split at ASCII white space and with A to Z in lower case, and one end. Gives
+    `doc_id`; `n_tokens`; `n_known`, those seen in training; `train_tokens`; `base_score`, the log10 probability of the
+    tokens under add-0.1 unigrams; `score`, that of the space-joined words and the end under the context tree; and that
+    code length in `bits_per_byte`. A null text is empty, and so has just its end. Repeated rows train and are scored
+    each time, ids may be null or repeated, and other columns are ignored. Untrained, the tree spends 8 bits on every
+    byte. At most `head_keys` tokens and as many grams are broadcast.
     """
     if depth not in DEPTHS:
         raise ValueError(f"The depth must be from {DEPTHS[0]} to {DEPTHS[-1]} bytes.")
@@ -46,7 +46,8 @@ def score_texts(docs: DataFrame, training: Column, depth: int = 4, head_keys: in
         tokens = scratch.save(_totals(texts.mapInArrow(_count_tokens, "key binary, seen long, training boolean")))
         counted = texts.mapInArrow(lambda rows: _count_grams(rows, depth), "key long, seen long, training boolean")
         grams = scratch.save(code_lengths(scratch.save(_totals(counted)), depth))
-        train_tokens, distinct = tokens.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+        known = tokens.where(F.col("count") > 0)
+        train_tokens, distinct = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
         sums = _head_sums(docs, _head(tokens, "count", head_keys), _head(grams, "bits", head_keys), depth)
         # Once written, the row numbers are the same for every reader and every retry.
@@ -84,13 +85,14 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         seen: Counter[bytes] = Counter()
         for words in texts:
             seen.update(_tokens(words))
-        yield pa.record_batch({"key": list(seen), "seen": list(seen.values()), "training": np.full(len(seen), training)})
+        yield pa.record_batch({"key": list(seen), "seen": list(seen.values()), "training": [training] * len(seen)})
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     for training, texts in _texts_by_role(batches):
-        seen = pa.chunked_array([text_grams(b" ".join(words), depth) for words in texts]).value_counts()
-        yield pa.record_batch([*seen.flatten(), np.full(len(seen), training)], ["key", "seen", "training"])
+        grams = np.concatenate([text_grams(b" ".join(words), depth) for words in texts])
+        keys, seen = np.unique(grams, return_counts=True)
+        yield pa.record_batch({"key": keys, "seen": seen, "training": np.full(len(seen), training)})
 
 
 def _totals(counted: DataFrame) -> DataFrame:
@@ -105,33 +107,49 @@ def _head(table: DataFrame, value: str, limit: int) -> pa.Table:
     sizes = sorted(table.groupBy(frequency_class).count().collect(), reverse=True)
     totals = accumulate(size for _, size in sizes)
     fitting = [name for (name, _), total in zip(sizes, totals) if total <= limit]
-    return table.where(frequency_class.isin(fitting)).select("key", value).toArrow()
+    return table.where(frequency_class.isin(fitting)).select("key", "seen", value).toArrow()
+
+
+def _gram_table(head: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted keys, ending with one above all grams; their bits; and the place of each hash slot's commonest key."""
+    keys, seen, bits = (column.to_numpy() for column in head.sort_by("key").columns)
+    rarest_first = np.argsort(seen)
+    slots = np.zeros(2**_SLOT_BITS, np.int32)
+    slots[_slots(keys[rarest_first])] = rarest_first
+    return np.append(keys, 2**62), np.append(bits, 0.0), slots
+
+
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return (grams.view(np.uint64) * MIXER >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+
+def _find_grams(grams: np.ndarray, keys: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each gram's place among the keys, and which grams have none. Only those that their slot misses are searched."""
+    places = slots.take(_slots(grams))
+    missed = np.flatnonzero(keys.take(places) != grams)
+    places[missed] = np.searchsorted(keys, grams[missed])
+    return places, missed[keys[places[missed]] != grams[missed]]
 
 
 def _head_sums(docs: DataFrame, head_tokens: pa.Table, head_grams: pa.Table, depth: int) -> DataFrame:
     """What the heads add to each row's sums, and the keys of its tails."""
-    heads = docs.sparkSession.sparkContext.broadcast(
-        (
-            dict(zip(head_tokens["key"].to_pylist(), head_tokens["count"].to_pylist())),
-            pd.Index(head_grams["key"].to_numpy()),
-            np.append(head_grams["bits"].to_numpy(), 0.0),
-        )
-    )
+    counts_by_token = dict(zip(head_tokens["key"].to_pylist(), head_tokens["count"].to_pylist()))
+    heads = docs.sparkSession.sparkContext.broadcast((counts_by_token, *_gram_table(head_grams)))
 
     def sums(text: bytes) -> tuple:
-        token_counts, gram_index, gram_bits = heads.value
+        token_counts, gram_keys, gram_bits, slots = heads.value
         words = text.lower().split()
         tokens, grams = _tokens(words), text_grams(b" ".join(words), depth)
         counts = np.fromiter(map(token_counts.get, tokens, repeat(-1)), np.int64, len(tokens))
-        places = gram_index.get_indexer(grams)
+        places, rare = _find_grams(grams, gram_keys, slots)
         return (
             len(tokens),
             np.count_nonzero(counts > 0),
             np.log10(counts[counts >= 0] + _SMOOTHING).sum(),
             len(grams),
-            gram_bits[places].sum(),
+            gram_bits.take(places).sum() - gram_bits[places[rare]].sum(),
             list(compress(tokens, (counts < 0).tolist())),
-            grams[places < 0],
+            grams[rare],
         )
 
     fields = (

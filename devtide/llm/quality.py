@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from devtide.llm.batches import utf8, with_text_fields
+from devtide.llm.batches import MIXER, utf8, with_text_fields
 from devtide.llm.corpus import lookup_join
 from devtide.llm.learning import labelled_sample, softmax
 from devtide.sources.scratch import Scratch
 
 _LONGEST_NGRAM = 5
 _WORDS_AT_ONCE = 20_000
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class QualityModel(NamedTuple):
@@ -87,7 +86,7 @@ def _buckets(text: bytes, bucket_bits: int) -> Iterator[np.ndarray]:
 def _word_ngrams(words: list[bytes]) -> list[np.ndarray]:
     """Hashes of words and word pairs. All repeats of pairs share one hash, or a mean could not show repetition."""
     singles = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    pairs = np.sort((singles[:-1] * _MIXER + singles[1:]) * _MIXER)
+    pairs = np.sort((singles[:-1] * MIXER + singles[1:]) * MIXER)
     pairs[1:][pairs[1:] == pairs[:-1]] = 0
     return [singles, pairs]
 
@@ -97,10 +96,10 @@ def _character_ngrams(words: list[bytes]) -> Iterator[np.ndarray]:
     spaced = b" ".join([b"", *words, b""]).decode(errors="replace")
     characters = np.frombuffer(spaced.encode("utf-32-le"), np.uint32).astype(np.uint64)
     in_word = characters != ord(" ")
-    grams = (characters[:-1] * _MIXER + characters[1:]) * _MIXER
+    grams = (characters[:-1] * MIXER + characters[1:]) * MIXER
     unbroken = np.ones(len(grams), bool)
     for size in range(3, _LONGEST_NGRAM + 1):
-        grams = (grams[:-1] + characters[size - 1 :]) * _MIXER
+        grams = (grams[:-1] + characters[size - 1 :]) * MIXER
         unbroken = unbroken[:-1] & in_word[size - 2 : -1]
         yield grams.compress(unbroken)
 
