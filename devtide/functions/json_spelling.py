@@ -5,7 +5,7 @@ turned into JSON strings beforehand. A quick search picks the few texts that may
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,10 +26,15 @@ def with_text_values_quoted(text: Column, value_type: T.DataType) -> Column:
         return text
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
     is_text_path = rf"\A(?:{'|'.join('/' + '/'.join(path) for path in paths)})\z"
-    rewritten = F.transform(F.array(tokens), lambda bound: _rewritten(bound, is_text_path))[0]
+    rewritten = _let(tokens, lambda bound: _rewritten(bound, is_text_path))
     return F.when(_may_need_quotes(text, paths), rewritten).otherwise(text)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _text_paths(value_type: T.DataType) -> Iterator[tuple[str, ...]]:
     """The patterns of the steps to each text inside a type."""
     if isinstance(value_type, T.StringType):
@@ -54,7 +59,7 @@ def _may_need_quotes(text: Column, paths: list[tuple[str, ...]]) -> Column:
 
 
 def _rewritten(tokens: Column, is_text_path: str) -> Column:
-    """Walk through the tokens. The first `done` are in `out`, and a value to quote may have begun at `start`."""
+    """Walk through the tokens. The first `done` are in `out`, and a value to quote is open if it has a `start_path`."""
 
     def state(path: Column, place: Column, start: Column, start_path: Column, done: Column, out: Column) -> Column:
         fields = dict(path=path, place=place, start=start, start_path=start_path, done=done, out=out)
@@ -64,18 +69,20 @@ def _rewritten(tokens: Column, is_text_path: str) -> Column:
         return F.array_join(F.slice(tokens, first + 1, end - first), "")
 
     def step(before: Column, token: Column) -> Column:
-        path, place = _path_after(before["path"], token), before["place"] + 1
         fragile = token.rlike(rf"\A(?:[\[{{]|{_FRAGILE_NUMBER})")
-        begins = before["start"].isNull() & fragile & before["path"].rlike(is_text_path)
-        start = F.when(begins, before["place"]).otherwise(before["start"])
+        begins = before["start_path"].isNull() & fragile & before["path"].rlike(is_text_path)
+        start = F.when(before["start_path"].isNull(), before["place"]).otherwise(before["start"])
         start_path = F.when(begins, before["path"]).otherwise(before["start_path"])
-        out = F.concat(before["out"], between(before["done"], start), _quoted(between(start, place)))
-        return F.when(path == start_path, state(path, place, no_place, no_path, place, out)).otherwise(
-            state(path, place, start, start_path, before["done"], before["out"])
-        )
+        path, place = _path_after(before["path"], token), before["place"] + 1
+        return _let(state(path, place, start, start_path, before["done"], before["out"]), quote_if_ended)
+
+    def quote_if_ended(now: Column) -> Column:
+        path, place, start = now["path"], now["place"], now["start"]
+        out = F.concat(now["out"], between(now["done"], start), _let(between(start, place), _quoted))
+        return F.when(path == now["start_path"], state(path, place, place, no_path, place, out)).otherwise(now)
 
-    no_place, no_path = F.lit(None).cast("int"), F.lit(None).cast("string")
-    first = state(F.lit(""), F.lit(0), no_place, no_path, F.lit(0), F.lit(""))
+    no_path = F.lit(None).cast("string")
+    first = state(F.lit(""), F.lit(0), F.lit(0), no_path, F.lit(0), F.lit(""))
     return F.aggregate(tokens, first, step, lambda last: F.concat(last["out"], between(last["done"], last["place"])))
 
 

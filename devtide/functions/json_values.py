@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ _STANDARD_JSON = {
 }
 
 
-def decoded_json(text: Column, value_type: T.DataType) -> Column:
-    """Decode a text that should be exactly one JSON object or array, giving a struct of two fields.
+@cache
+def decoded_json(column: str, value_type: T.DataType) -> Column:
+    """Decode a column that should be exactly one JSON object or array, giving a struct of two fields.
 
     `value` is null unless the text is one well-formed value of the outer shape of `value_type`; inside it, a field
     of the wrong type is null and the others are kept. `exact` is true if, besides, no field had the wrong type.
@@ -29,7 +31,7 @@ def decoded_json(text: Column, value_type: T.DataType) -> Column:
     reached. The result is a one-row generator, to be used directly in `select` or `withColumn`: Catalyst cannot
     push filters through it, so the text is parsed once however often the result is used.
     """
-    envelope = record(values=T.ArrayType(value_type), closed=BOOL, error=TEXT)
+    text, envelope = F.col(column), record(values=T.ArrayType(value_type), closed=BOOL, error=TEXT)
     enclosed = F.concat(F.lit('{"values":['), with_text_values_quoted(text, value_type), F.lit('],"closed":true}'))
     parsed = F.from_json(enclosed, envelope, _STANDARD_JSON)
 

@@ -17,6 +17,8 @@ from devtide.session import shuffle_partitions
 _PIECES_PER_TASK = 4
 # In a small table every key looks hot.
 _MIN_PIECE_WORK = 1000
+# A table, unlike a stream, does not grow, and one task makes this many pairs in about a second.
+_MIN_BATCH_WORK = 1_000_000
 
 
 class Salting(NamedTuple):
@@ -41,7 +43,7 @@ class Salting(NamedTuple):
         )
 
 
-def measure_hot_keys(left_keys: DataFrame, right_keys: DataFrame, min_piece: int = _MIN_PIECE_WORK) -> DataFrame:
+def measure_hot_keys(left_keys: DataFrame, right_keys: DataFrame, min_work: int = 0) -> DataFrame:
     """From two one-column frames: `key`, `left_ways` and `right_ways` for each key that has to be split.
 
     A key's work is its pairs or its rows, whichever are more. A listed key fills at least one piece of all the work, so
@@ -57,19 +59,19 @@ def measure_hot_keys(left_keys: DataFrame, right_keys: DataFrame, min_piece: int
         .withColumn("work", F.greatest(left * right, left + right))
     )
     total = counts.agg(F.sum("work")).scalar()
-    piece = F.greatest(total / (_PIECES_PER_TASK * shuffle_partitions(counts.sparkSession)), F.lit(min_piece))
+    piece = F.greatest(total / (_PIECES_PER_TASK * shuffle_partitions(counts.sparkSession)), F.lit(_MIN_PIECE_WORK))
     cells = F.col("cells")
     left_ways = F.least(F.greatest(F.round(F.sqrt(cells * (left + 1) / (right + 1))), F.lit(1)), cells).cast("int")
     return (
         counts.withColumn("cells", F.floor(F.col("work") / piece) + 1)
-        .where(cells > 1)
+        .where((cells > 1) & (F.col("work") >= min_work))
         .select("key", left_ways.alias("left_ways"), F.ceil(cells / left_ways).cast("int").alias("right_ways"))
     )
 
 
-def batch_salting(left_keys: DataFrame, right_keys: DataFrame, min_piece: int = 100_000) -> Salting | None:
+def batch_salting(left_keys: DataFrame, right_keys: DataFrame) -> Salting | None:
     """The salting for a join of two tables, from their key columns; None if no key needs any."""
-    hot_keys = measure_hot_keys(left_keys, right_keys, min_piece)
+    hot_keys = measure_hot_keys(left_keys, right_keys, _MIN_BATCH_WORK)
     found = [F.struct(*map(F.lit, row)) for row in hot_keys.collect()]
     return Salting(hot_keys.sparkSession.tvf.inline(F.array(*found)).toDF(*hot_keys.columns)) if found else None
 

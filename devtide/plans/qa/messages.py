@@ -28,13 +28,13 @@ def decode_leniently(messages: DataFrame, schema: T.StructType) -> DataFrame:
         text = member_ignoring_case(members, attribute_name(field.name))
         return (decimal_integer(text) if field.dataType == LONG else text).alias(field.name)
 
-    decoded = messages.withColumn("json", decoded_json(F.col("msg_value"), T.MapType(TEXT, TEXT)))
+    decoded = messages.withColumn("json", decoded_json("msg_value", T.MapType(TEXT, TEXT)))
     return decoded.where(members.isNotNull()).select("seq", "record_ts", *map(typed, schema))
 
 
 def decode_joined(messages: DataFrame) -> DataFrame:
     """`seq` and the nine joined fields. Keys match exactly, and a message that is no JSON object gives nulls."""
-    decoded = messages.withColumn("json", decoded_json(F.col("msg_value"), respelled(JOINED, joined_key)))
+    decoded = messages.withColumn("json", decoded_json("msg_value", respelled(JOINED, joined_key)))
     return decoded.select("seq", *(F.col("json.value")[joined_key(name)].alias(name) for name in JOINED.names))
 
 
@@ -64,7 +64,7 @@ def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     day = ["topic", F.to_date("record_ts").alias("sent_date")]
 
     # Two narrow passes instead of one wide one: the values never enter the sort that finds late messages.
-    checked = messages.withColumn("json", decoded_json(F.col("msg_value"), record()))
+    checked = messages.withColumn("json", decoded_json("msg_value", record()))
     copies = checked.groupBy("topic", "record_ts", "msg_key", digest(F.col("msg_value"))).agg(
         F.count("*").alias("copies"), F.count_if(F.col("json.value").isNull()).alias("malformed")
     )

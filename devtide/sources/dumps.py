@@ -83,7 +83,7 @@ def parse_profiles(lines: DataFrame, strict: bool = False) -> DataFrame:
     A line that is not one JSON object, or has a value of the wrong type at any depth, is `bad` with all fields
     null, or fails the job if `strict`.
     """
-    decoded = lines.withColumn("_json", decoded_json(F.col("line"), PROFILE))
+    decoded = lines.withColumn("_json", decoded_json("line", PROFILE))
     records = decoded.withColumn("_record", F.when(F.col("_json.exact"), F.col("_json.value")))
     return _with_status(records, strict).select(*lines.columns, "status", "_record.*")
 

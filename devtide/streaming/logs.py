@@ -43,7 +43,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         body = F.coalesce(event["body"], F.lit(""))
         return F.struct(F.coalesce(deduplicated, headers, F.create_map()).alias("headers"), body.alias("body"))
 
-    decoded = requests.withColumn("json", decoded_json(F.col("payload"), _POSTED_EVENTS))
+    decoded = requests.withColumn("json", decoded_json("payload", _POSTED_EVENTS))
     accepted = F.col("json.exact") & F.forall("json.value", is_event)
     events = F.transform(F.col("json.value").cast(_EVENTS), completed)
     # As a one-row generator, the checks are not copied into the filters of later steps.
