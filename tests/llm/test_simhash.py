@@ -63,8 +63,8 @@ def test_range_join_finds_exactly_the_close_pairs(spark, distance):
 
 def test_a_crowded_cell_is_salted_and_loses_no_pair(spark, monkeypatch):
     monkeypatch.setattr("devtide.llm.simhash._MEASURED_SHARE", 1.0)
-    # Each of nine segments has one bit set, so all these fingerprints lie in one cell.
-    prints = [sum((1 + (choice >> i & 1)) << 2 * i for i in range(9)) for choice in range(2**9)]
+    # Each of ten segments has one bit set, so all these fingerprints lie in one cell.
+    prints = [sum((1 + (choice >> i & 1)) << 2 * i for i in range(10)) for choice in range(2**10)]
     links = close_fingerprints(wide_session(spark).createDataFrame([(value,) for value in prints], "fingerprint long"))
     assert "_cell" in physical_plan(links)
     assert_same_rows(links, [(a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= 2])
