@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from devtide.llm import bpe, decontamination, html_extraction, language, licenses, lm_scoring, quality, repeats, simhash
 from devtide.llm.fingerprints import MinHash, with_fingerprints
 from devtide.llm.license_templates import default_templates
+from devtide.llm.repeat_index import RepeatIndex
 
 
 def score_quality(spark: SparkSession, docs: str, labels: str, out: str, label: str = "quality") -> None:
@@ -43,6 +44,11 @@ def remove_repeats(spark: SparkSession, docs: str, out: str, length: int = 400)
     repeats.remove_repeats(spark.read.parquet(docs), length).drop("kept").write.parquet(out)
 
 
+def add_batch(spark: SparkSession, docs: str, index: str, batch: int, out: str, length: int = 400) -> None:
+    """Remove repeats from batch 0, 1, 2, ... of a growing corpus, also those of the earlier batches in an index."""
+    RepeatIndex(spark, index, length).add(batch, spark.read.parquet(docs)).drop("kept").write.parquet(out)
+
+
 def scan_licenses(spark: SparkSession, docs: str, out: str, min_coverage: float = 0.8) -> None:
     """Add the licenses that each document states."""
     licenses.scan_licenses(spark.read.parquet(docs), default_templates(), min_coverage).write.parquet(out)
@@ -79,6 +85,7 @@ COMMANDS = [
     identify_languages,
     score_texts,
     remove_repeats,
+    add_batch,
     scan_licenses,
     extract_text,
     encode,
