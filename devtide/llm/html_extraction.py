@@ -67,11 +67,13 @@ def _forest(pages: list[list[Node]]) -> Forest:
 
 
 def _true_states(nodes: list[Node], main_text: str) -> list[int]:
-    """Content is what holds lines of the main text, up to the lowest element that holds all; above that, wrappers."""
+    """Content holds lines of the main text, up to the lowest container of all its paragraphs; above that, wrappers."""
     lines = {" ".join(line.split()) for line in main_text.split("\n")} - {""}
     held = [int(node.text in lines) for node in nodes]
     for place in range(len(nodes) - 1, 0, -1):
         held[nodes[place].parent] += held[place]
-    wrappers = {node.parent for node, count in zip(nodes, held) if count == held[0] and not node.text}
+    paragraphs = {node.parent for node in nodes if node.text and nodes[node.parent].blocks == 1}
+    containers = (place for place, node in enumerate(nodes) if not node.text and place not in paragraphs)
+    wrappers = {nodes[place].parent for place in containers if held[place] == held[0]}
     holders = (_WRAPPER if place in wrappers else _CONTENT for place in range(len(nodes)))
     return [state if count else _BOILERPLATE for state, count in zip(holders, held)]

@@ -1,7 +1,8 @@
-"""What the content model sees of a node: its kind, its names, and how much linked and unlinked text it holds."""
+"""What the content model sees of a node: its kind, names and place, and how much linked and unlinked text it holds."""
 
 import re
 from bisect import bisect
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 from devtide.llm.dom import TEXT, Node
@@ -22,26 +23,36 @@ _NAMES_OF_PARTS = {
 }
 _PART_BY_NAME = {name: part for part, names in _NAMES_OF_PARTS.items() for name in names.split()}
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A class such as "has-sidebar" says what is in or beside an element, not what it is.
+_LAYOUT_SWITCH = re.compile(r"\b(?:has|with|no)[-_]\S+")
 _ARTICLE_TAGS = ("article", "main")
+_CONTROL_TAGS = ("button", "label")
 _SHARES = (0.02, 0.1, 0.25, 0.5, 0.75, 0.9, 0.98)
 
 
 def node_features(nodes: list[Node]) -> Iterator[list[str]]:
     """The features of each node of a page. None depends on the words of its text, so none on its language."""
     page_prose, largest = max(_prose(nodes[0]), 1), _largest_children(nodes)
-    parts = [_parts(node) for node in nodes]
-    zones = _zones(nodes, parts)
-    titled = _with_ancestors(nodes, (place for place, node in enumerate(nodes) if node.tag == "h1" and _prose(node)))
+    headings = [place for place, node in enumerate(nodes) if node.tag == "h1" and _prose(node)]
+    # Of several main headings, the earlier ones usually name the site.
+    titled, headed = _with_ancestors(nodes, headings[-1:]), _with_ancestors(nodes, headings)
+    parts = _parts_of_page(nodes, titled)
+    with_control = _with_ancestors(nodes, (place for place, node in enumerate(nodes) if node.tag in _CONTROL_TAGS))
+    with_copyright = _with_ancestors(nodes, (place for place, node in enumerate(nodes) if "©" in node.text))
+    likes = Counter((node.parent, node.tag, node.names) for node in nodes)
+    to_title = _bearings(nodes, max((place for place in titled if nodes[place].blocks > 1), default=None))
+    placed = zip(nodes, parts, _zones(nodes, parts), to_title, _bearings(nodes, _densest(nodes)))
     prose_before = 0
-    for place, (node, own_parts, zone) in enumerate(zip(nodes, parts, zones)):
+    for place, (node, own_parts, zone, title_bearing, prose_bearing) in enumerate(placed):
         size, links = min(node.chars.bit_length(), 12), bisect(_SHARES, node.link_chars / max(node.chars, 1))
+        bearings = f"{title_bearing} {prose_bearing}"
         if node.tag == TEXT:
             prose_before += _prose(node)
-            yield [TEXT, f"text size {size}", f"text links {links} {nodes[node.parent].blocks > 1}"]
+            yield [TEXT, f"text size {size}", f"text links {links} {nodes[node.parent].blocks > 1}", f"text {zone}"]
             continue
         side_of_largest = (place > largest[node.parent]) - (place < largest[node.parent])
-        shape = f"{min(node.blocks, 3)} {place in titled}"
-        naming = "named boilerplate" if own_parts - {"article"} else "named article" if own_parts else "unnamed"
+        shape = f"{min(node.blocks, 3)} {(place in titled) + (place in headed)}"
+        naming = _naming(node, own_parts)
         yield [
             f"tag {node.tag} {zone}",
             f"tag {node.tag} {zone} {shape}",
@@ -51,21 +62,40 @@ def node_features(nodes: list[Node]) -> Iterator[list[str]]:
             f"page share {bisect(_SHARES, _prose(node) / page_prose)} {shape} {zone}",
             f"place {side_of_largest} {shape} {node.parent in titled}",
             f"after {bisect(_SHARES, prose_before / page_prose)} {shape}",
+            f"bearings {bearings} {zone}",
+            f"bearings {bearings} {shape}",
+            f"likes {min(likes[node.parent, node.tag, node.names], 3)} {naming} {shape}",
+            f"holds {place in with_control} {place in with_copyright} {shape}",
             f"{naming} {shape}",
             f"{naming} {node.tag}",
             f"{naming} {zone}",
+            f"{naming} {title_bearing}",
             *(f"part {part}" for part in sorted(own_parts)),
             *(f"name {name}" for name in _NAME.findall(node.names)),
         ]
 
 
+def _parts_of_page(nodes: list[Node], titled: set[int]) -> list[set[str]]:
+    """Each node's parts. A frame around the main element or a titled article is no boilerplate, whatever its name."""
+    parts = [_parts(node) for node in nodes]
+    articles = [place for place in titled if parts[place] == {"article"} and nodes[place].blocks > 1]
+    frames = _with_ancestors(nodes, [*articles, *(place for place, node in enumerate(nodes) if node.tag == "main")])
+    return [own & {"article"} if place in frames else own for place, own in enumerate(parts)]
+
+
 def _parts(node: Node) -> set[str]:
     """The parts of a page that a node is named as. An article or a body that is also called a comment is a comment."""
-    names = map(str.lower, [node.tag, *_NAME.findall(node.names)])
+    names = map(str.lower, [node.tag, *_NAME.findall(_LAYOUT_SWITCH.sub("", node.names))])
     parts = {_PART_BY_NAME[name] for name in names if name in _PART_BY_NAME}
     return parts - {"article"} or parts
 
 
+def _naming(node: Node, parts: set[str]) -> str:
+    if parts:
+        return "named article" if parts == {"article"} else "named boilerplate"
+    return "named otherwise" if node.names.strip() else "unnamed"
+
+
 def _prose(node: Node) -> int:
     return node.chars - node.link_chars
 
@@ -79,6 +109,32 @@ def _largest_children(nodes: list[Node]) -> dict[int, int]:
     return largest
 
 
+def _densest(nodes: list[Node]) -> int | None:
+    """The element with most unlinked text in children of one block each, if the page has any text."""
+    prose: Counter[int] = Counter()
+    for node in nodes[1:]:
+        if node.blocks == 1 and (node.tag != TEXT or nodes[node.parent].blocks > 1):
+            prose[node.parent] += _prose(node)
+    return max(prose, key=prose.get, default=None)
+
+
+def _bearings(nodes: list[Node], landmark: int | None) -> list[str]:
+    """Whether each node is the landmark, or lies around it, directly or deeper in it, before it or after it."""
+    if landmark is None:
+        return ["none"] * len(nodes)
+    around, bearings = _with_ancestors(nodes, [landmark]), []
+    for place, node in enumerate(nodes):
+        if place in around:
+            bearings.append("at" if place == landmark else "around")
+        elif node.parent == landmark:
+            bearings.append("child")
+        elif bearings[node.parent] in ("child", "within"):
+            bearings.append("within")
+        else:
+            bearings.append("before" if place < landmark else "after")
+    return bearings
+
+
 def _zones(nodes: list[Node], parts: list[set[str]]) -> list[str]:
     """Whether each node lies under one named as boilerplate or else inside, around or outside an article element."""
     aside = [False]

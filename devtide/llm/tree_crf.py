@@ -31,7 +31,7 @@ def marginals(model: TreeModel, forest: Forest) -> tuple[np.ndarray, np.ndarray]
     """The probability of each state of each node, and the expected number of edges with each pair of states."""
     by_depth = np.split(np.argsort(forest.depths, kind="stable"), np.cumsum(np.bincount(forest.depths))[:-1])
     compatible = np.exp(model.transitions)
-    log_inside = _sum_by(forest.feature_nodes, model.weights[forest.feature_ids], len(forest.parents))
+    log_inside = _sum_by(forest.feature_nodes, model.weights, forest.feature_ids, len(forest.parents))
     for children in by_depth[:0:-1]:
         np.add.at(log_inside, forest.parents[children], np.log(softmax(log_inside[children]) @ compatible.T))
 
@@ -57,12 +57,13 @@ def fit_tree_model(
     optimiser = Adam(model)
     for step in range(steps):
         beliefs, edges = marginals(model, forest)
-        surplus = _sum_by(dense_ids, (beliefs - truth)[forest.feature_nodes], len(used)), edges - true_edges
+        surplus = _sum_by(dense_ids, beliefs - truth, forest.feature_nodes, len(used)), edges - true_edges
         optimiser.step([error + penalty * values for error, values in zip(surplus, model)], 0.5 * (1 - step / steps))
     weights = np.zeros((n_features, n_states))
     weights[used] = model.weights
     return model._replace(weights=weights)
 
 
-def _sum_by(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
-    return np.stack([np.bincount(groups, column, n_groups) for column in rows.T], axis=1, dtype=float)
+def _sum_by(groups: np.ndarray, rows: np.ndarray, picks: np.ndarray, n_groups: int) -> np.ndarray:
+    """The sum of `rows[picks]` in each group, taken a column at a time."""
+    return np.stack([np.bincount(groups, column.take(picks), n_groups) for column in rows.T], axis=1, dtype=float)

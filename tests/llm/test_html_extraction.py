@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from devtide.llm.dom import parse
 from devtide.llm.html_extraction import extract_main_text, fit_content_model
+from devtide.llm.page_features import node_features
 from devtide.llm.tree_crf import Forest, TreeModel, marginals
 from tests.llm.support import documents, prose
 
@@ -65,6 +66,18 @@ def test_any_markup_gives_a_tree(pieces):
     nodes = parse("".join(pieces))
     assert all(node.depth == nodes[node.parent].depth + 1 for node in nodes[1:])
     assert nodes[0].chars == sum(len(node.text) for node in nodes)
+    assert len(list(node_features(nodes))) == len(nodes)
+
+
+def features_of(html, tag):
+    nodes = parse(html)
+    return [features for node, features in zip(nodes, node_features(nodes)) if node.tag == tag]
+
+
+@pytest.mark.parametrize("frame", ["<form>", '<div class="has-sidebar">', '<div id="sidebar-layout">'])
+def test_a_frame_does_not_make_its_article_boilerplate(frame):
+    article = "<article><h1>title</h1><p>text</p></article>"
+    assert features_of(frame + article, "p") == features_of("<div>" + article, "p")
 
 
 def test_marginals_equal_enumeration():
