@@ -2,7 +2,10 @@
 
 import math
 import re
+from bisect import bisect_right
+from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,19 +16,25 @@ from devtide.llm.license_templates import FAMILIES_BY_STRICTNESS, Template
 from devtide.llm.patience import Pair, align
 
 _WORD = re.compile(r"[^\W_]+")
-# How many times its template's words a match may stretch over.
-_STRETCH = 1.3
+# The words of an aside, such as "the terms and conditions of", that even a short notice may have in each gap.
+_ASIDE_WORDS = 9
+# A shorter template is a set phrase, whose words also meet by chance in an ordinary sentence.
+_NOTICE_WORDS = 5
 _MATCHES = "matches array<struct<license: string, family: string, coverage: double, start: long, end: long>>"
 
 
 class _Wording(NamedTuple):
-    """A template as words, of which a match must align `needed`."""
+    """A template as words, of which a match must align `needed`, with up to `gap` others between neighbours."""
 
     template: Template
     words: list[str]
-    vocabulary: frozenset[str]
+    places: dict[str, list[int]]
     key_words: frozenset[str]
     needed: int
+    gap: int
+
+
+_Match = tuple[_Wording, list[Pair]]
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template], min_coverage: float = 0.8) -> DataFrame:
@@ -33,16 +42,19 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template], min_coverage:
 
     A match aligns at least `min_coverage` of a template's words, its key words among them, whatever their case,
     punctuation and line breaks. It has the `license`, `family`, `coverage` and range of characters (`start`, `end`).
-    Of matches that overlap, the one with most aligned less missing words wins; a tie goes to the tighter one and then
-    to the earlier template. A null or empty text has no matches and a null family. Columns of the three names are
-    replaced, and repeated rows stay repeated.
-    """
-    wordings = []
-    for template in templates:
-        if words := _words(template.text):
-            needed = max(math.ceil(round(min_coverage * len(words), 9)), 1)
-            wordings.append(_Wording(template, words, frozenset(words), frozenset(_words(template.key_words)), needed))
 
+    A passage of any length is aligned if it has that many of the template's words in order, and between each and the
+    next at most nine other words, or as many as the template has if that is more. A template of under five words allows
+    only as many as it has. Words that lie further apart count as scattered, not as a notice.
+
+    Matches rank by their aligned words, times their coverage, times the aligned share of their range; a tie goes to the
+    earlier template. One is dropped if a better one has aligned any of its key words (any of its words, if it has no
+    key words), so two licenses named in one sentence both count and their ranges overlap.
+
+    A null or empty text has no matches and a null family. Columns of the three names are replaced, and repeated rows
+    stay repeated.
+    """
+    wordings = [_wording(template, min_coverage) for template in templates if _words(template.text)]
     scanned = with_text_fields(
         docs, _MATCHES, lambda texts: [(_matches(text.decode(errors="replace"), wordings),) for text in texts]
     )
@@ -56,42 +68,108 @@ def _words(text: str) -> list[str]:
     return list(map(str.lower, _WORD.findall(text)))
 
 
+def _wording(template: Template, min_coverage: float) -> _Wording:
+    words, places = _words(template.text), {}
+    for place, word in enumerate(words):
+        places.setdefault(word, []).append(place)
+    needed = max(math.ceil(round(min_coverage * len(words), 9)), 1)
+    gap = len(words) if len(words) < _NOTICE_WORDS else max(len(words), _ASIDE_WORDS)
+    return _Wording(template, words, places, frozenset(_words(template.key_words)), needed, gap)
+
+
 def _matches(text: str, wordings: Sequence[_Wording]) -> list[tuple]:
     words = _words(text)
     present = set(words)
-    possible = (wording for wording in wordings if wording.key_words <= present)
+    possible = (
+        wording
+        for wording in wordings
+        if wording.key_words <= present and sum(word in present for word in wording.words) >= wording.needed
+    )
     found = [(wording, pairs) for wording in possible for pairs in _alignments(words, wording)]
     if not found:
         return []
 
-    def rank(match: tuple[_Wording, list[Pair]]) -> tuple[int, int]:
+    spans = [word.span() for word in _WORD.finditer(text)]
+    matches = []
+    for wording, pairs in _distinct(found, words):
+        template, coverage = wording.template, len(pairs) / len(wording.words)
+        matches.append((template.license, template.family, coverage, spans[pairs[0][0]][0], spans[pairs[-1][0]][1]))
+    return sorted(matches, key=lambda match: match[-1])
+
+
+def _distinct(found: list[_Match], words: list[str]) -> Iterator[_Match]:
+    """One match for each mention of a license: the best of those that reach least over the mentions of others."""
+
+    def covered(match: _Match) -> range:
+        _, pairs = match
+        return range(pairs[0][0], pairs[-1][0] + 1)
+
+    def rank(match: _Match) -> float:
+        # Inserted words count against a match, or one pieced together from two notices would displace both.
         wording, pairs = match
-        return len(wording.words) - 2 * len(pairs), pairs[-1][0] - pairs[0][0]
+        return -(len(pairs) ** 3) / (len(wording.words) * len(covered(match)))
 
-    spans = [word.span() for word in _WORD.finditer(text)]
-    matches, taken = [], set()
+    readings = defaultdict(list)
     for wording, pairs in sorted(found, key=rank):
-        covered = range(pairs[0][0], pairs[-1][0] + 1)
-        if taken.isdisjoint(covered):
-            taken.update(covered)
-            template, coverage = wording.template, len(pairs) / len(wording.words)
-            matches.append((template.license, template.family, coverage, spans[covered[0]][0], spans[covered[-1]][1]))
-    return sorted(matches, key=lambda match: match[-1])
+        aligned = [here for here, _ in pairs]
+        mention = tuple([here for here in aligned if words[here] in wording.key_words] or aligned)
+        readings[wording.template.license, mention].append((wording, pairs))
+
+    mentions, taken = {}, set()
+    for (_, mention), matches in readings.items():
+        if taken.isdisjoint(mention):
+            _, best_pairs = matches[0]
+            taken.update(here for here, _ in best_pairs)
+            mentions[mention] = matches
+
+    mentioned = set().union(*mentions)
+    for matches in mentions.values():
+        yield min(matches, key=lambda match: len(mentioned.intersection(covered(match))))
 
 
 def _alignments(words: list[str], wording: _Wording) -> Iterator[list[Pair]]:
-    """Good alignments with windows of the text. In a window a word can be unique however often the text has it.
+    """Good alignments with passages of the text. In a passage a word can be unique however often the text has it.
 
-    Only a window with enough of the template's words can reach the coverage, so no other is aligned. Windows start so
-    close together that one of them holds any match whole.
+    A passage that reaches back into an earlier one is also aligned without it, since it may be a notice of its own.
     """
-    hits = [place for place, word in enumerate(words) if word in wording.vocabulary]
-    stride = len(wording.words) // 10
-    width = int(_STRETCH * len(wording.words)) + stride
-    tried = -width
-    for start, last_needed in zip(hits, hits[wording.needed - 1 :]):
-        if last_needed < start + width and start > tried + stride:
-            tried = start
-            pairs = align(words[start : start + width], wording.words)
+    stops = [0]
+    for stop, start in _passages(words, wording).items():
+        earlier_stop = stops[bisect_right(stops, stop - wording.needed) - 1]
+        stops.append(stop)
+        for first in sorted({start, max(start, earlier_stop)}):
+            pairs = align(words[first:stop], wording.words)
             if len(pairs) >= wording.needed and wording.key_words <= {wording.words[place] for _, place in pairs}:
-                yield [(start + here, there) for here, there in pairs]
+                yield [(first + here, there) for here, there in pairs]
+
+
+def _passages(words: list[str], wording: _Wording) -> dict[int, int]:
+    """By rising stop, the start of each chain of enough of the template's words, in order and with no gap too wide.
+
+    A chain is its number of words and its start, so the greatest of those that end at a word is the fullest and then
+    the tightest. Chains are kept by the template's word that they end on, for as long as a later word can reach them.
+    """
+    no_chain, spare = (0, 0), len(wording.words) - wording.needed
+    chains, greatest = defaultdict(dict), [no_chain] * len(wording.words)
+    in_reach, starts, previous = deque(), {}, no_chain
+    for here in [place for place, word in enumerate(words) if word in wording.places]:
+        while in_reach and here - in_reach[0] - 1 > wording.gap:
+            passed = in_reach.popleft()
+            for there in wording.places[words[passed]]:
+                if chains[there].pop(passed, None) == greatest[there]:
+                    greatest[there] = max(chains[there].values(), default=no_chain)
+        in_reach.append(here)
+
+        before, best = list(accumulate(greatest, max, initial=(0, here))), no_chain
+        for there in wording.places[words[here]]:
+            count, start = before[there]
+            if there - count <= spare:
+                chains[there][here] = chain = (count + 1, start)
+                greatest[there], best = max(greatest[there], chain), max(best, chain)
+        count, start = best
+        if count >= wording.needed:
+            starts[here + 1] = start
+            if previous == (count - 1, start):
+                # A chain does not stop where the very next word continues it.
+                starts.pop(here, None)
+        previous = best
+    return starts

@@ -59,6 +59,49 @@ def test_edited_and_repeated_notices_deep_in_a_long_text(spark):
     assert (row.licenses, row.strictest) == (["CC-BY-NC-4.0", "MIT"], "restricted")
 
 
+def test_notices_with_inserted_words(spark):
+    # These notices are made up for the test.
+    notices = [
+        ("Distributed under the terms of the MIT License", "MIT", "permissive"),
+        ("Licensed under the terms of the MIT License", "MIT", "permissive"),
+        ("Released under the terms of the ISC License", "ISC", "permissive"),
+        ("Licensed under the terms of the CC BY-NC 4.0", "CC-BY-NC-4.0", "restricted"),
+        ("Licensed under the terms and conditions of the Apache License, Version 2.0", "Apache-2.0", "permissive"),
+        ("Available under the terms of the GNU Lesser General Public License, version 3", "LGPL-3.0", "copyleft"),
+        ("Released to you, free of any charge, under the terms of the MIT open source license", "MIT", "permissive"),
+        ("All other rights are reserved", "LicenseRef-All-Rights-Reserved", "restricted"),
+    ]
+    rows = scanned(spark, [f"{prose(1, 50)} {notice} license. {prose(2, 50)}" for notice, _, _ in notices])
+    for (notice, name, family), row in zip(notices, rows, strict=True):
+        assert (row.licenses, row.strictest) == ([name], family)
+        assert [(row.text[match.start : match.end], match.coverage) for match in row.matches] == [(notice, 1.0)]
+
+
+def test_each_gap_of_a_notice_is_bounded_but_not_their_sum(spark):
+    # Notices that are pulled apart for the test.
+    notice, grant = "Released under the MIT License", default_templates()[0].text
+    cases = [(notice, 9), (notice, 10), (grant, 20), ("All rights reserved", 4)]
+    rows = scanned(spark, [f" {'word ' * gap}".join(text.split()) for text, gap in cases])
+    assert [row.licenses for row in rows] == [["MIT"], [], ["MIT"], []]
+
+
+def test_neighbouring_notices_stay_apart(spark):
+    # These notices are made up for the test.
+    neighbours = [
+        ["Licensed under the terms of the CC BY-NC 4.0", "Licensed under CC BY-SA 4.0"],
+        ["This work is licensed under the MIT License", "Licensed under the terms of the CC BY-NC 4.0"],
+        ["Distributed under the terms of the MIT License"] * 3,
+    ]
+    rows = scanned(spark, [". ".join(notices) for notices in neighbours])
+    assert [[row.text[match.start : match.end] for match in row.matches] for row in rows] == neighbours
+
+
+def test_two_licenses_in_one_sentence(spark):
+    # This notice is made up for the test.
+    (row,) = scanned(spark, ["Licensed under the terms of the MIT License and CC BY-NC 4.0."])
+    assert (row.licenses, row.strictest) == (["CC-BY-NC-4.0", "MIT"], "restricted")
+
+
 def test_scattered_shuffled_or_other_words_are_no_match(spark):
     texts = [
         f" {prose(1, 10)} ".join("Released under the MIT License".split()),
