@@ -8,7 +8,8 @@ very long text, a repeated row and an empty table have the results that the stag
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devtide.llm.bpe import encode_texts, read_vocabulary
+from devtide.llm.batches import utf8
+from devtide.llm.bpe import decode_tokens, encode_texts, read_vocabulary
 from devtide.llm.corpus import DOCUMENT_COLUMNS, read_corpus
 from devtide.llm.decontamination import drop_contaminated
 from devtide.llm.language import fit_languages, keep_identified
@@ -48,8 +49,11 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text with its byte-level BPE ids."""
-    return encode_texts(docs, read_vocabulary()).select("doc_id", "lang", "source", "n_tokens", "token_ids")
+    """Replace each text with its byte-level BPE ids. `round_trip` says whether they decode to it, null as empty."""
+    vocabulary = read_vocabulary()
+    tokens = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
+    round_trip = F.col("decoded").eqNullSafe(utf8())
+    return tokens.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trip.alias("round_trip"))
 
 
 STAGES = [

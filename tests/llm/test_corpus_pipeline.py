@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, run, tokenization
 from devtide.llm.bpe import read_vocabulary
 from devtide.llm.corpus import DOCUMENT_COLUMNS
 from tests.llm.support import documents, odd_rows, prose
@@ -53,6 +53,15 @@ def test_every_stage_takes_odd_rows(spark, tmp_path):
         assert all(row.n_chars == len(row.text) for row in results[name] if row.text is not None)
 
 
+def test_tokenization_tells_whether_the_ids_decode_to_the_text(spark, tmp_path):
+    docs = write_folder(spark, tmp_path, odd_rows())
+    assert [row.round_trip for row in tokenization(spark, docs, str(tmp_path)).collect()] == [True] * len(odd_rows())
+
+    # Invalid UTF-8, made up for the test. It is encoded with a replacement character.
+    corrupted = docs.limit(1).withColumn("text", F.lit(b"cut \xff off").cast("string"))
+    assert [row.round_trip for row in tokenization(spark, corrupted, str(tmp_path)).collect()] == [False]
+
+
 def test_empty_table(spark, tmp_path):
     write_folder(spark, tmp_path, [])
     assert run(spark, str(tmp_path)).collect() == []
