@@ -1,12 +1,27 @@
-"""A naive Bayes classifier whose model is a table, so that labels and vocabulary can both be of any size."""
+"""A naive Bayes classifier whose model is a table, so that labels and vocabulary can both be of any size.
 
-from pyspark.sql import DataFrame
+A common token speaks for thousands of labels, so the votes far outnumber the tokens and must never become rows.
+Examples are dealt into blocks and labels into slices. A task takes one block with what its tokens say about one slice,
+adds up the votes of one example at a time, and passes on only the best label.
+"""
+
+import math
+from collections import defaultdict
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from devtide.operators.ranking import earliest_per_key
-from devtide.operators.skew_join import find_hot_keys, skew_join
+from devtide.operators.skew_join import skew_join
 from devtide.sources.scratch import materialize
 
+# These bound what one task holds. They decide no result.
+_TOKENS_PER_BLOCK = 2**20
+_EVIDENCE_PER_SLICE = 2**21
+
 
 def predict_labels(training: DataFrame, examples: DataFrame, smoothing: float = 10.0) -> DataFrame:
     """`id` and `predicted` for examples (`id`, `tokens`), learnt from training rows (`tokens`, `label`).
@@ -16,29 +31,20 @@ def predict_labels(training: DataFrame, examples: DataFrame, smoothing: float =
     label that it makes likelier, and is silent on the others. With no evidence the commonest label wins, and with no
     training rows the prediction is null.
     """
-    priors = materialize(training.groupBy("label").agg(F.count("*").alias("label_rows")), "priors")
-    total, commonest = priors.agg(F.sum("label_rows"), F.max(F.struct("label_rows", "label"))).first()
+    labels = training.groupBy("label").agg(F.count("*").alias("label_rows")).orderBy("label")
+    priors = materialize(labels.withColumn("code", F.monotonically_increasing_id()), "priors")
+    total, commonest = priors.agg(F.sum("label_rows"), F.max(F.struct("label_rows", "code"))).first()
     if not total:
         return examples.select("id", F.lit(None).cast(training.schema["label"].dataType).alias("predicted"))
 
     model = materialize(_evidence(training, priors, total, smoothing), "model")
-    tokens = examples.select("id", F.explode("tokens").alias("token"))
-    votes = skew_join(tokens, model, "token", hot=find_hot_keys(tokens.select("token")))
-    default_votes = examples.select(
-        "id",
-        F.lit(commonest.label).alias("label"),
-        F.lit(commonest.label_rows).alias("label_rows"),
-        F.lit(0.0).alias("evidence"),
-    )
-    scores = (
-        votes.drop("token")
-        .unionByName(default_votes)
-        .groupBy("id", "label")
-        .agg((F.log(F.max("label_rows")) + F.sum("evidence")).alias("score"))
+    defaults = examples.select(
+        "id", F.lit(commonest.code).alias("code"), F.log(F.lit(commonest.label_rows)).alias("score")
     )
-    # Sums that are equal but for the order of adding must tie, so that reruns agree.
-    best_first = F.struct(-F.round("score", 9), "label")
-    return earliest_per_key(scores, ["id"], best_first, [F.col("label").alias("predicted")])
+    # Sums that are equal but for the order of adding must tie, so that reruns agree. Codes rise with the labels.
+    best_first = F.struct(-F.round("score", 9), "code")
+    winners = earliest_per_key(_best_per_slice(examples, model).unionByName(defaults), ["id"], best_first, ["code"])
+    return skew_join(winners, priors, "code").select("id", F.col("label").alias("predicted"))
 
 
 def _evidence(training: DataFrame, priors: DataFrame, total: int, smoothing: float) -> DataFrame:
@@ -51,5 +57,55 @@ def _evidence(training: DataFrame, priors: DataFrame, total: int, smoothing: flo
         skew_join(counts, token_rows, "token")
         .transform(skew_join, priors, "label")
         .where(lift > 1)
-        .select("token", "label", "label_rows", F.log(lift).alias("evidence"))
+        .select("token", "code", "label_rows", F.log(lift).alias("evidence"))
     )
+
+
+def _best_per_slice(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """`id`, `code` and `score` of each example's best label in each slice that its tokens speak for."""
+    tokens = examples.agg(F.sum(F.array_size("tokens"))).first()[0] or 0
+    blocks = max(math.ceil(tokens / _TOKENS_PER_BLOCK), examples.sparkSession.sparkContext.defaultParallelism)
+    slices = model.count() // _EVIDENCE_PER_SLICE + 1
+
+    def by_cell(rows: DataFrame, *columns: str) -> GroupedData:
+        cell = (F.col("block") * slices + F.col("slice")).cast("int").alias("cell")
+        return rows.select(cell, *columns).repartitionById(blocks * slices, "cell").groupBy("cell")
+
+    dealt = examples.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    votes = model.groupBy("token", F.pmod(F.xxhash64("code"), F.lit(slices)).alias("slice")).agg(
+        F.collect_list(F.struct("code", "label_rows", "evidence")).alias("votes")
+    )
+    needed = dealt.select("block", F.explode("tokens").alias("token")).distinct().join(votes, "token")
+    copied = dealt.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    return (
+        by_cell(copied, "id", "tokens")
+        .cogroup(by_cell(needed, "token", "votes.code", "votes.label_rows", "votes.evidence"))
+        .applyInArrow(_best_in_cell, f"id {examples.schema['id'].dataType.simpleString()}, code long, score double")
+    )
+
+
+def _best_in_cell(examples: pa.Table, model: pa.Table) -> pa.Table:
+    def flat(name: str) -> np.ndarray:
+        return pc.list_flatten(model[name]).to_numpy()
+
+    codes, first, places = np.unique(flat("code"), return_index=True, return_inverse=True)
+    priors, sums = np.log(flat("label_rows")[first]), np.zeros(len(codes))
+    ends = np.cumsum(pc.list_value_length(model["code"]).to_numpy())
+    by_token = dict(zip(model["token"].to_pylist(), zip(np.split(places, ends), np.split(flat("evidence"), ends))))
+    by_id = defaultdict(list)
+    for batch in examples.to_batches(1024):
+        for id_, tokens in zip(batch["id"].to_pylist(), batch["tokens"].to_pylist()):
+            if votes := [by_token[token] for token in tokens or () if token in by_token]:
+                by_id[id_] += votes
+
+    best, best_scores = np.zeros(len(by_id), np.int64), np.zeros(len(by_id))
+    for row, votes in enumerate(by_id.values()):
+        voted, evidence = map(np.concatenate, zip(*votes))
+        np.add.at(sums, voted, evidence)
+        if len(voted) > len(sums):
+            voted = np.flatnonzero(sums > 0)
+        scores = (priors[voted] + sums[voted]).round(9)
+        sums[voted] = 0
+        best_scores[row] = scores.max()
+        best[row] = voted[scores == best_scores[row]].min()
+    return pa.table({"id": pa.array(list(by_id), examples["id"].type), "code": codes[best], "score": best_scores})

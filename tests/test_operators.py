@@ -1,5 +1,6 @@
 """The generic operators against brute force, on inputs with hot keys, ties and nulls."""
 
+import math
 import random
 import statistics
 from collections import Counter
@@ -229,3 +230,51 @@ def test_a_token_may_speak_for_any_number_of_labels(spark):
     )
     predictions = predict_labels(rows.where("id >= 1600"), rows.where("id < 1600"))
     assert_same_rows(predictions, [(label, label) for label in range(1600)])
+
+
+def plain_predictions(training, examples, smoothing=10.0):
+    labels = Counter(label for label, _ in training)
+    token_rows = Counter(token for _, tokens in training for token in tokens)
+    counts = Counter((token, label) for label, tokens in training for token in tokens)
+    for id_, tokens in examples:
+        sums = Counter({max(labels, key=lambda label: (labels[label], label)): 0.0})
+        for (token, label), count in counts.items():
+            prior = labels[label] / len(training)
+            lift = (count + smoothing * prior) / (token_rows[token] + smoothing) / prior
+            if token in (tokens or ()) and lift > 1:
+                sums[label] += math.log(lift)
+        yield id_, min(sums, key=lambda label: (-round(math.log(labels[label]) + sums[label], 9), label))
+
+
+@pytest.mark.parametrize("slice_size", [2**21, 150])
+def test_predictions_equal_adding_up_every_vote(spark, monkeypatch, slice_size):
+    monkeypatch.setattr("devtide.operators.token_classifier._EVIDENCE_PER_SLICE", slice_size)
+    rng, vocabulary = random.Random(4), [f"word{i}" for i in range(25)]
+    training = [(f"label{rng.randrange(40)}", rng.sample(vocabulary, 4)) for _ in range(120)]
+    training += [("tie b", ["tie"]), ("tie a", ["tie"])] * 5
+    examples = [(i, rng.sample(vocabulary, i % 9)) for i in range(200)]
+    examples += [(None, ["word1"]), (-1, None), (-2, ["unseen", None]), (-3, ["tie"])]
+    predictions = predict_labels(
+        spark.createDataFrame(training, "label string, tokens array<string>"),
+        spark.createDataFrame(examples, "id long, tokens array<string>"),
+    )
+    assert_same_rows(predictions, plain_predictions(training, examples))
+
+
+def rows_shuffled(spark, job_group):
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
+def test_votes_are_not_shuffled(spark):
+    training = spark.range(1000).selectExpr("id AS label", "array(concat('word', id % 2)) AS tokens")
+    examples = spark.range(2000).selectExpr("id", "array(concat('word', id % 2)) AS tokens")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "votes")
+    try:
+        assert_same_rows(predict_labels(training, examples), [(i, i % 2) for i in range(2000)])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < rows_shuffled(spark, "votes") < 50_000, "2,000 examples cast a million votes"
