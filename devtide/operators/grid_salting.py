@@ -7,7 +7,7 @@ two rows of the key meet in exactly one cell.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devtide.operators.skew_join import spread_hash
@@ -22,14 +22,21 @@ _MIN_BATCH_WORK = 1_000_000
 
 
 class Salting(NamedTuple):
-    """A result of `measure_hot_keys` or None, and the fewest ways in which the right rows of any key are split."""
+    """A result of `measure_hot_keys` or None, and the fewest ways in which the right rows of any key are split.
+
+    `base_ways` guards against keys that become hot unseen, at the price of as many copies of every left row. It does
+    not apply up to `measured_until`, the time in microseconds since 1970 until which the hot keys are known.
+    """
 
     hot_keys: DataFrame | None
     base_ways: int = 1
+    measured_until: int | None = None
 
-    def applied(self, rows: DataFrame, key: str, side: str) -> DataFrame:
-        """Add `_left_salt` or `_right_salt`, by `side`. The two are equal exactly once for any two rows of one key."""
+    def applied(self, rows: DataFrame, key: str, side: str, time: Column | None = None) -> DataFrame:
+        """Add `_left_salt` or `_right_salt`, by `side`: equal exactly once for any two rows of one key and `time`."""
         ways = {"left": F.lit(1), "right": F.lit(self.base_ways)}
+        if time is not None and self.measured_until is not None:
+            ways["right"] = F.when(time <= self.measured_until, 1).otherwise(self.base_ways)
         spread = rows.withColumn("_spread", spread_hash(rows))
         if self.hot_keys is not None:
             lookup = F.broadcast(self.hot_keys.withColumnRenamed("key", "_hot"))

@@ -68,8 +68,10 @@ def interval_join(left: Side, right: Side, within: timedelta, salting: Salting |
         F.col(right.time) <= F.col(left.time) + interval(within),
     ]
     if salting is not None:
-        left_rows = spread_out(salting.applied(left_rows, left.key, "left"), left.key, "_left_bucket", "_left_salt")
-        right_rows = salting.applied(right_rows, right.key, "right")
+        # A bucket goes by the earliest time whose window touches it, which is the same for both rows of a pair.
+        left_rows = salting.applied(left_rows, left.key, "left", F.col("_left_bucket") - micros_in(within))
+        left_rows = spread_out(left_rows, left.key, "_left_bucket", "_left_salt")
+        right_rows = salting.applied(right_rows, right.key, "right", F.col("_right_bucket") - micros_in(within))
         right_rows = spread_out(right_rows, right.key, "_right_bucket", "_right_salt")
         matches.append(F.col("_left_salt") == F.col("_right_salt"))
     return left_rows.join(right_rows, matches).select(*left.rows.columns, *right.rows.columns)

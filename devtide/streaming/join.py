@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from devtide.functions.dates import epoch_micros
 from devtide.operators.grid_salting import Salting, measure_hot_keys
 from devtide.operators.interval_join import Side, interval_join
 from devtide.plans.qa.joins import JOIN_WINDOW, question_side, user_side
@@ -20,9 +21,12 @@ from devtide.sources.scratch import new_folder
 from devtide.sources.topics import JOINED_TOPIC, QUESTIONS_TOPIC, USERS_TOPIC, FolderTopics, Topic, archived_topic
 from devtide.streaming.runner import StreamRun, await_all, stream_settings, with_event_time
 
+# The newest record in this many may come from a wrong clock, so a shorter backlog does not show how far it reaches.
+_STRAY_ONE_IN = 1000
+
 
 class Feed(NamedTuple):
-    """Typed records as a stream, and at least the join key of those that have arrived so far as a table."""
+    """Typed records as a stream, and at least the join key and `record_ts` of those that have arrived so far as a table."""
 
     stream: DataFrame
     backlog: DataFrame
@@ -43,7 +47,7 @@ class JoinTiming:
 def topic_feed(spark: SparkSession, topic: Topic, schema: T.StructType, key: str) -> Feed:
     """The records on a topic, from its start. The backlog only steers the salting, so its key is merely searched."""
     digits = F.regexp_extract("msg_value", rf'(?i)"{attribute_name(key)}"\s*:\s*"?(-?\d+)', 1)
-    backlog = topic.read(spark).select(digits.try_cast("long").alias(key))
+    backlog = topic.read(spark).select(digits.try_cast("long").alias(key), "record_ts")
     return Feed(decode_leniently(topic.subscribe(spark), schema), backlog)
 
 
@@ -67,16 +71,30 @@ def join_feeds(
 def _salting(users: Feed, questions: Feed, stem: str) -> Salting:
     """How users are split: decided at the first start and then fixed, because the join's state is laid out by it.
 
-    Users who are hot in the backlog get a grid of their own. Any other may become hot later, so the questions of all
-    are split too, in a number of ways that grows with the root of the partitions. That is stored under the null key.
+    Users who are hot in the backlog get a grid of their own. Any other may become hot later, so beyond the time that
+    both backlogs cover the questions of all are split too, in a number of ways that grows with the root of the
+    partitions. Both are stored under the null key. With no such time stored, everyone is split from the start.
     """
     spark = users.backlog.sparkSession
     with stream_settings(spark) as partitions:
         measured = measure_hot_keys(users.backlog.select("id"), questions.backlog.select("owner_user_id"))
-    everyone = spark.range(0, 1, 1, 1).select(F.lit(None), F.lit(1), F.lit(math.isqrt(2 * partitions)))
-    stored = spark.read.schema(measured.schema).parquet(write_once(measured.union(everyone), stem))
-    right_ways = {row.key: row.right_ways for row in stored.collect()}
-    return Salting(stored if len(right_ways) > 1 else None, base_ways=right_ways[None])
+    ends = _backlog_end(users).union(_backlog_end(questions))
+    everyone = ends.agg(
+        F.lit(1).alias("left_ways"),
+        F.lit(math.isqrt(2 * partitions)).alias("right_ways"),
+        F.when(F.count("end") == 2, F.min("end")).alias("measured_until"),
+    )
+    layout = measured.unionByName(everyone, allowMissingColumns=True)
+    stored = spark.read.schema(layout.schema).parquet(write_once(layout, stem))
+    by_key = {row.key: row for row in stored.collect()}
+    hot_keys = stored.select(*measured.columns) if len(by_key) > 1 else None
+    return Salting(hot_keys, by_key[None].right_ways, by_key[None].measured_until)
+
+
+def _backlog_end(feed: Feed) -> DataFrame:
+    """One row with `end`: how far the backlog reaches, in microseconds since 1970, or null if it is too short."""
+    end = F.percentile_approx(epoch_micros(F.col("record_ts")), 1 - 1 / _STRAY_ONE_IN)
+    return feed.backlog.agg(F.when(F.count("record_ts") >= _STRAY_ONE_IN, end).alias("end"))
 
 
 def join_topics(

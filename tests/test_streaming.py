@@ -133,6 +133,23 @@ def test_an_owner_who_becomes_hot_after_an_empty_start_is_spread(spark, drill, p
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3000 + 2 * ways
 
 
+def test_users_are_copied_only_beyond_the_measured_backlog(spark, drill):
+    joined = Topic(FolderTopics(drill.out), JOINED_TOPIC)
+
+    def state_after(records):
+        deliver(Path(drill.data), "qa_users", [{"id": id_, "record_ts": day(days)} for id_, days in records])
+        deliver(Path(drill.data), "qa_posts", [{"owner_user_id": id_, "record_ts": day(days)} for id_, days in records])
+        query = join.join_feeds(*table_feeds(spark, drill.data), joined, drill.run)
+        await_all([query])
+        return query.lastProgress["stateOperators"][0]
+
+    wrong_clock = (-1, 9000)
+    state = state_after([(id_, 0) for id_ in range(3000)] + [wrong_clock])
+    assert state["numRowsTotal"] == 3001 + 3000 * 2 + 2 * 4, "two buckets, and four salts only beyond the backlog"
+    state_after([(-2, days) for days in range(-10, 40)])
+    assert joined.read(spark).count() == 3001 + sum(abs(a - b) <= 7 for a in range(50) for b in range(50))
+
+
 @pytest.mark.parametrize(
     "feed, job, row, state_rows",
     [
