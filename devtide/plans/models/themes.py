@@ -1,9 +1,7 @@
 """The themes of question bodies, found without tags by latent Dirichlet allocation."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from devtide.functions.dates import leading_month, month_start
 from devtide.functions.text import without_markup, words
 from devtide.operators.ranking import top_per_group
 from devtide.operators.skew_join import skew_join
+from devtide.operators.topic_model import with_topic_mix
 from devtide.plans.models.training import SEED
 from devtide.plans.qa.feeds import current_questions
 from devtide.sources.scratch import Scratch, materialize
@@ -49,10 +48,9 @@ def with_theme_mix(texts: DataFrame, themes: int) -> DataFrame:
     stages = [
         HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASHED_WORDS),
         IDF(inputCol="counts", outputCol="features"),
-        LDA(k=themes, maxIter=_PASSES, subsamplingRate=1, learningOffset=1, optimizeDocConcentration=False, seed=SEED),
     ]
-    themed = Pipeline(stages=stages).fit(texts).transform(texts)
-    return themed.select(*texts.columns, vector_to_array(F.col("topicDistribution")).alias("mix"))
+    weighted = Pipeline(stages=stages).fit(texts).transform(texts).select(*texts.columns, "features")
+    return with_topic_mix(weighted, "features", themes, _PASSES, SEED)
 
 
 def _top_words(mixes: DataFrame, themes: int) -> DataFrame:

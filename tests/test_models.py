@@ -7,7 +7,10 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
 
+from devtide.operators.topic_model import with_topic_mix
 from devtide.plans.models.forecast import tag_volume_forecast
 from devtide.plans.models.profiles import repo_language_model, suspicious_profile_model
 from devtide.plans.models.questions import accepted_answer_model, question_tag_model
@@ -163,6 +166,17 @@ def test_theme_shares_account_for_every_question(spark, data_dir):
     np.testing.assert_allclose(result.groupby("month_start")["month_share"].sum(), 1.0)
 
 
+@pytest.mark.parametrize("size", [2, 6000])
+def test_topic_mixes_equal_those_of_mllib(spark, size):
+    words = "slice(transform(sequence(0, 20), i -> string(id % 4 * 9 + pmod(hash(id, i), 14))), 1, id % 20) AS words"
+    rows = spark.range(0, size, 1, 2).selectExpr("id", words)
+    rows = HashingTF(inputCol="words", outputCol="features", numFeatures=64).transform(rows)
+    learner = LDA(k=4, maxIter=4, subsamplingRate=1, learningOffset=1, optimizeDocConcentration=False, seed=7)
+    expected = [row.topicDistribution.toArray() for row in learner.fit(rows).transform(rows).collect()]
+    found = [row.mix for row in with_topic_mix(rows, "features", topics=4, passes=4, seed=7).collect()]
+    np.testing.assert_allclose(found, expected, atol=1e-7)
+
+
 def test_planted_themes_are_found_in_their_own_months(spark, tmp_path):
     rng = random.Random(3)
     stems = {1: "index", 2: "pixel", 3: "socket"}
