stream_post_dedup: shuffle a backlog's posts once

Symptom: Cleaning 0.04 GB of posts wrote and read 211 MB of shuffle.
Evidence: Every whole post crossed two exchanges of 105 MB. The first only keeps a flood of one version off a single task, and removed 852 of 500,000 rows.
Fix: One pass over seq and id finds the backlog's hot ids. Only those, null keys and rows outside the backlog take the salted first step. Runs with a lateness and existing checkpoints keep both steps for all rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 547 -> 456 s, shuffle 2.16 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.63 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1691 -> 1084 s, shuffle 12.92 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 3.65 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 570 -> 478 s, shuffle 2.15 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.63 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,5 +1,6 @@
 """Jobs that follow the post feed. Late and repeated rows never make their results depend on batch boundaries."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from devtide.operators.periods import merge_sessions
 from devtide.plans.qa.feeds import by_tag, is_answer, is_question
 from devtide.schemas import DATE, LONG, POST, TEXT, UTC_TIME, fields_of, record
 from devtide.session import shuffle_partitions
+from devtide.sources.files import is_file
 from devtide.sources.keyed_table import DELETED, KeyedTable
 from devtide.sources.scratch import new_folder
 from devtide.sources.tables import stream_table
@@ -24,6 +26,11 @@ ANSWER_DEADLINE = timedelta(hours=24)
 
 VERSION = record(record_ts=UTC_TIME, **fields_of(POST))
 
+# A sketch of this many counters finds every id that has over a 2,000th of a batch's rows.
+_SKETCHED_IDS = 10_000
+# In a small batch every id looks hot.
+_MIN_FLOOD_ROWS = 1000
+
 
 def tag_windows_table(folder: str) -> KeyedTable:
     """Questions and views per tag and sliding window."""
@@ -59,21 +66,56 @@ def read_clean_feed(spark: SparkSession, folder: str) -> DataFrame:
 def keep_clean_feed(posts: DataFrame, folder: str, run: StreamRun, lateness: str | None = None) -> StreamingQuery:
     """Start appending each version of a post once. The state holds a fingerprint per version, never its text.
 
-    Streaming deduplication does not combine rows before its shuffle, so copies are first thinned out in salted shares,
-    and a flood of one version does not land on a single task. With a `lateness`, older fingerprints are forgotten and
-    older rows dropped; without, a repeat is recognised however late it comes.
+    Streaming deduplication does not combine rows before its shuffle, so rows that may belong to a flood of one version
+    are first thinned out in salted shares, and do not land on a single task. The rest of the backlog is shuffled once.
+
+    With a `lateness`, older fingerprints are forgotten, older rows dropped and all others thinned out; without, a
+    repeat is recognised however late it comes.
     """
     content = F.to_json(F.struct(epoch_micros(F.col("record_ts")), *POST.names))
-    share = F.pmod(F.hash("seq"), F.lit(shuffle_partitions(posts.sparkSession)))
-    versions = (
-        with_event_time(posts, F.col("record_ts"), lateness)
-        .withColumns({"fingerprint": digest(content), "share": share})
-        .dropDuplicates(["event_time", "fingerprint", "share"])
-        .dropDuplicates(["event_time", "fingerprint"])
-    )
+    deliveries = with_event_time(posts, F.col("record_ts"), lateness).withColumn("fingerprint", digest(content))
+    floods = run.part("floods")
+    resuming, has_branches = (is_file(posts.sparkSession, f"{part.checkpoint}/metadata") for part in (run, floods))
+    # Spark counts each branch as a source, so a checkpoint has to keep the branches that it began with.
+    if has_branches or not (resuming or lateness):
+        # A watermark waits for the slower branch. Only a filter on its own column lets both see every time.
+        may_flood = F.isnotnull("event_time") if lateness else _may_flood(posts, floods)
+        thinned = _thin_out(deliveries.where(may_flood)).unionByName(deliveries.where(~may_flood))
+    else:
+        thinned = _thin_out(deliveries)
+    versions = thinned.dropDuplicates(["event_time", "fingerprint"])
     return run.append(versions.select(*VERSION.names), folder)
 
 
+def _thin_out(deliveries: DataFrame) -> DataFrame:
+    """At most as many deliveries of each version as there are shuffle partitions."""
+    share = F.pmod(F.hash("seq"), F.lit(shuffle_partitions(deliveries.sparkSession)))
+    return deliveries.withColumn("share", share).dropDuplicates(["event_time", "fingerprint", "share"]).drop("share")
+
+
+def _may_flood(posts: DataFrame, run: StreamRun) -> Column:
+    """Whether a row lies outside the present backlog, or its id fills over half a task's share of a batch. Never null.
+
+    The backlog is what has arrived since `run` last started. This only steers where rows go, never the result.
+    """
+    size = F.lit(_SKETCHED_IDS)
+    frequent = F.call_function("approx_top_k", F.col("id"), size, size)
+    hot_from = F.greatest(F.count("*") / (2 * shuffle_partitions(posts.sparkSession)), F.lit(_MIN_FLOOD_ROWS))
+    hot = F.filter(frequent, lambda entry: entry["count"] > hot_from)["item"]
+    bounds: list[int] = []
+    hot_ids: set[int] = set()
+
+    def measure(batch: DataFrame, _: int) -> None:
+        first, last, ids = batch.agg(F.min("seq"), F.max("seq"), hot).first()
+        if first is not None:
+            bounds.extend((first, last))
+            hot_ids.update(ids)
+
+    await_all([replace(run, every=None).for_each_batch(posts.select("seq", "id").dropna(), measure)])
+    measured = F.col("seq").between(min(bounds, default=0), max(bounds, default=-1))
+    return F.isnull("seq") | F.isnull("id") | ~measured | F.col("id").isin(hot_ids)
+
+
 def stream_post_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post feed without redeliveries; edited versions of a post all stay."""
     folder = new_folder(spark, "clean-feed")

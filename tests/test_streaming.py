@@ -84,6 +84,62 @@ def test_clean_feed_recognises_repeats_across_restarts(spark, drill):
     assert_same_rows(posts.read_clean_feed(spark, drill.out).select(*posts.VERSION.names), versions)
 
 
+def rows_per_deduplication(query):
+    """How many rows the last batch shuffled to each step of a clean feed: to the salted shares, and to the versions."""
+    steps = [batch for batch in query.recentProgress if batch["numInputRows"]][-1]["stateOperators"]
+    return [step["numRowsUpdated"] + step["customMetrics"]["numDroppedDuplicateRows"] for step in reversed(steps)]
+
+
+def clean_feed_after(spark, drill, rows, lateness=None):
+    deliver(Path(drill.data), "qa_posts", [{"record_ts": day()} | row for row in rows])
+    query = posts.keep_clean_feed(stream_table(spark, drill.data, "qa_posts"), drill.out, drill.run, lateness)
+    await_all([query])
+    return query
+
+
+def test_clean_feed_shuffles_only_a_flood_twice(spark, drill):
+    calm = [{"seq": seq, "id": seq % 3000} for seq in range(4000)]
+    assert rows_per_deduplication(clean_feed_after(spark, drill, calm)) == [0, 4000]
+    flooded = [{"seq": seq, "id": seq if seq % 5 else 7} for seq in range(10_000, 20_000)]
+    assert rows_per_deduplication(clean_feed_after(spark, drill, flooded)) == [2000, 8000 + 8]
+    ids = {(row["id"],) for row in calm + flooded}
+    assert_same_rows(posts.read_clean_feed(spark, drill.out).select("id"), ids)
+
+
+def test_clean_feed_thins_out_a_flood_that_arrives_while_it_runs(spark, drill):
+    deliver(Path(drill.data), "qa_posts", [{"seq": 0, "id": 7, "record_ts": day()}])
+    deliver(drill.folder, "qa_posts", [{"seq": seq, "id": 7, "record_ts": day()} for seq in range(1, 2001)])
+    (flood,) = (drill.folder / "qa_posts.parquet").iterdir()
+    live = StreamRun(drill.run.checkpoint, every="1 second")
+    query = posts.keep_clean_feed(stream_table(spark, drill.data, "qa_posts"), drill.out, live)
+    try:
+        query.processAllAvailable()
+        flood.rename(Path(drill.data, "qa_posts.parquet", flood.name))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_per_deduplication(query) == [2000, 8]
+    assert posts.read_clean_feed(spark, drill.out).count() == 1
+
+
+@pytest.mark.parametrize("before, after, state_rows", [(None, "1 day", 2), ("1 day", None, 4)])
+def test_clean_feed_may_gain_or_lose_its_lateness_at_a_restart(spark, drill, before, after, state_rows):
+    clean_feed_after(spark, drill, [{"seq": 0, "id": 1}], before)
+    query = clean_feed_after(spark, drill, [{"seq": 0, "id": 1}, {"seq": 2, "id": 2, "record_ts": day(100)}], after)
+    assert sum(step["numRowsTotal"] for step in query.lastProgress["stateOperators"]) == state_rows
+    assert_same_rows(posts.read_clean_feed(spark, drill.out).select("id"), [(1,), (2,)])
+
+
+def test_clean_feed_keeps_each_odd_version_once(spark, drill):
+    odd = [{"id": None}, {"id": 1}, {"id": 1, "body": ""}, {"id": 1, "record_ts": None}]
+    flood = [{"seq": seq, "id": 2} for seq in range(2000)]
+    for rows in ([], [{"id": 3}], flood + [{"id": 4}] + [row | {"seq": seq} for row in odd for seq in (5, 5, None)]):
+        clean_feed_after(spark, drill, rows)
+    versions = set(read_table(spark, drill.data, "qa_posts").drop("seq").collect())
+    assert len(versions) == 7
+    assert_same_rows(posts.read_clean_feed(spark, drill.out), versions)
+
+
 def test_join_loses_and_repeats_no_pair(spark, drill):
     inputs = archived_topic(drill.data, "Users"), archived_topic(drill.data, "Question")
     joined = Topic(FolderTopics(drill.out), JOINED_TOPIC)
