@@ -5,11 +5,13 @@ one step, so the Manhattan distance of two points is a lower bound on the number
 differ. A range join on the grid therefore misses no link, and what it finds is verified on the fingerprints.
 """
 
+import math
+from collections.abc import Iterable
 from functools import reduce
-from itertools import islice, repeat
+from itertools import islice, product, repeat
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -17,6 +19,7 @@ from devtide.llm.batches import with_text_fields
 from devtide.llm.corpus import document_key, keyed, salted_join
 from devtide.operators.components import connected_components
 from devtide.operators.grid_salting import grid_join
+from devtide.session import shuffle_partitions
 from devtide.sources.scratch import Scratch, materialize
 
 _HASH_SEED = 42
@@ -27,6 +30,10 @@ _SEGMENT_MASK = 2**_SEGMENT_BITS - 1
 _SEGMENT_SHIFTS = range(0, 64, _SEGMENT_BITS)
 # The share of the fingerprints from which crowded cells are recognised.
 _MEASURED_SHARE = 1 / 16
+# With fewer blocks, much of a cloud of near copies would lie in one district.
+_MIN_BLOCKS = 4
+# Districts are well below a task's share, so that hashing them to tasks comes out even.
+_DISTRICTS_PER_TASK = 4
 
 
 def with_simhash(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -44,13 +51,19 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = 2) -> DataFr
     """The pairs (`src` < `dst`) among distinct values of `fingerprint` that differ in at most `max_distance` bits.
 
     Both sides of the range join walk half the distance and meet in a grid cell. A cell only hears from its direct
-    surroundings, so a cloud of near copies spreads over many cells, and any cell that is still crowded is salted. A
-    distance of 2 costs about 50 rows a fingerprint, and 3 or 4 about 1,200.
+    surroundings, so a cloud of near copies spreads over many cells, and any cell that is still crowded is salted. At a
+    distance of 2, a fingerprint visits about 50 cells, and only those where it is not alone are stored and joined. A
+    distance of 3 or 4 costs about 1,200 rows a fingerprint.
     """
-    points = fingerprints.select("fingerprint", _grid_cell(F.col("fingerprint")).alias("cell"))
-    left = _cells_within(points, max_distance - max_distance // 2).toDF("src", "cell")
-    right = _cells_within(points, max_distance // 2).toDF("dst", "cell")
-    some_cells = _cells_within(points.sample(_MEASURED_SHARE, seed=0), max_distance // 2)
+    if max_distance == 2:
+        shared = materialize(_shared_cells(fingerprints), "simhash-cells")
+        left, right = shared.toDF("src", "cell"), shared.toDF("dst", "cell")
+        some_cells = shared.sample(_MEASURED_SHARE, seed=0)
+    else:
+        points = fingerprints.select("fingerprint", _grid_cell(F.col("fingerprint")).alias("cell"))
+        left = _cells_within(points, max_distance - max_distance // 2).toDF("src", "cell")
+        right = _cells_within(points, max_distance // 2).toDF("dst", "cell")
+        some_cells = _cells_within(points.sample(_MEASURED_SHARE, seed=0), max_distance // 2)
     candidates = grid_join(left, right.hint("merge"), "cell", stand_in=some_cells).where(F.col("src") < F.col("dst"))
     links = candidates.where(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_distance)
     return links.select("src", "dst").distinct()
@@ -113,16 +126,59 @@ def _grid_cell(fingerprint: Column) -> Column:
     return reduce(lambda packed, count: packed.bitwiseOR(count), counts)
 
 
-def _cells_within(points: DataFrame, radius: int) -> DataFrame:
-    """Each `fingerprint` with every `cell` whose Manhattan distance from its own is at most `radius`."""
-    moves = [(0, 0), *((shift, change) for shift in _SEGMENT_SHIFTS for change in (-1, 1))]
-    every_move = F.array(*(F.struct(F.lit(shift).alias("shift"), F.lit(by).alias("change")) for shift, by in moves))
+def _shared_cells(fingerprints: DataFrame) -> DataFrame:
+    """Each `fingerprint` with every `cell` within one step of its own that another fingerprint reaches too.
+
+    The bit counts of whole blocks of segments gather the cells into districts. All steps up within a block end in one
+    district, and so do all steps down. So a fingerprint is shuffled once per district, and walks where it arrives.
+    """
+    tasks = shuffle_partitions(fingerprints.sparkSession)
+    blocks = _blocks(tasks)
+    # Staying where it is, or a step down or up along any one segment of a block.
+    ways = [([0], 0), *product(blocks, (-1, 1))]
+    fingerprint, way = F.col("fingerprint"), F.col("way")
+
+    def count_on_arrival(block: list[int]) -> Column:
+        bits = F.shiftright(fingerprint, block[0]).bitwiseAND(2 ** (_SEGMENT_BITS * len(block)) - 1)
+        return F.bit_count(bits) + F.lit([change if shifts == block else 0 for shifts, change in ways])[way]
+
+    district = F.hash(*map(count_on_arrival, blocks))
+    moves = F.array(*(_move_array((shift, change) for shift in shifts) for shifts, change in ways))[way]
+    arrived = (
+        fingerprints.select("fingerprint", F.explode(F.lit(list(range(len(ways))))).alias("way"))
+        .repartition(tasks, district)
+        .withColumns({"district": district, "cell": _grid_cell(fingerprint)})
+    )
+    visitors = F.count("*").over(Window.partitionBy("cell", "district"))
+    visits = _cells_within(arrived, 1, moves).withColumn("visitors", visitors)
+    return visits.where(F.col("visitors") > 1).select("fingerprint", "cell")
+
+
+def _blocks(tasks: int) -> list[list[int]]:
+    """The segments' shifts in the fewest blocks whose fullest district, with half of all bits set, is small enough."""
+    for count in range(_MIN_BLOCKS, len(_SEGMENT_SHIFTS) + 1):
+        blocks = [block.tolist() for block in np.array_split(_SEGMENT_SHIFTS, count)]
+        widths = [_SEGMENT_BITS * len(block) for block in blocks]
+        fullest_share = math.prod(math.comb(bits, bits // 2) / 2**bits for bits in widths)
+        if fullest_share <= 1 / (_DISTRICTS_PER_TASK * tasks):
+            break
+    return blocks
+
+
+def _move_array(moves: Iterable[tuple[int, int]]) -> Column:
+    return F.array(*(F.struct(F.lit(shift).alias("shift"), F.lit(by).alias("change")) for shift, by in moves))
+
+
+def _cells_within(points: DataFrame, radius: int, moves: Column | None = None) -> DataFrame:
+    """Each point with every `cell` that `radius` of its `moves` lead to; by default, all within that many steps."""
+    if moves is None:
+        moves = _move_array([(0, 0), *product(_SEGMENT_SHIFTS, (-1, 1))])
     count = F.call_function("shiftright", F.col("cell"), F.col("shift")).bitwiseAND(_SEGMENT_MASK)
     new_count = count + F.col("change")
     moved = F.col("cell").bitwiseXOR(F.call_function("shiftleft", count.bitwiseXOR(new_count), F.col("shift")))
     for step in range(radius):
-        possible = points.select("*", F.inline(every_move)).where(new_count.between(0, _SEGMENT_BITS))
-        points = possible.select("fingerprint", moved.alias("cell"))
+        possible = points.select("*", F.inline(moves)).where(new_count.between(0, _SEGMENT_BITS))
+        points = possible.withColumn("cell", moved).select(*points.columns)
         if step:
             points = points.distinct()
     return points

@@ -8,9 +8,9 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from devtide.llm.queries import simhash_groups
-from devtide.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicate_groups
+from devtide.llm.simhash import _shared_cells, close_fingerprints, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import documents, odd_rows, prose
-from tests.support import assert_same_rows, physical_plan, table_rows, wide_session
+from tests.support import assert_same_rows, busiest_task_share, physical_plan, table_rows, wide_session
 
 
 def plain_simhash(text):
@@ -70,6 +70,43 @@ def test_a_crowded_cell_is_salted_and_loses_no_pair(spark, monkeypatch):
     assert_same_rows(links, [(a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= 2])
 
 
+def fingerprint_table(session, prints):
+    return session.createDataFrame([(value,) for value in prints], "fingerprint long")
+
+
+def flipped(value, places):
+    return ((value ^ sum(1 << place for place in places)) + 2**63) % 2**64 - 2**63
+
+
+@pytest.mark.parametrize("partitions", [8, 600])
+def test_any_two_flipped_bits_are_found_however_the_segments_are_blocked(spark, partitions):
+    random = Random(partitions)
+    flips = [*combinations(range(64), 1), *combinations(range(64), 2)]
+    starts = [random.getrandbits(64) - 2**63 for _ in flips]
+    pairs = [sorted((start, flipped(start, places))) for start, places in zip(starts, flips)]
+    table = fingerprint_table(wide_session(spark, partitions), [value for pair in pairs for value in pair])
+    assert_same_rows(close_fingerprints(table), pairs)
+
+
+def test_cells_with_a_single_visitor_are_never_shuffled(spark):
+    random = Random(0)
+    table = fingerprint_table(wide_session(spark), [0, 1, *(random.getrandbits(63) for _ in range(500))])
+    assert spark.read.parquet(*close_fingerprints(table).inputFiles()).count() == 4
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", physical_plan(_shared_cells(table)))
+    assert [re.findall(r"(\w+)#", columns) for columns in shuffled] == [["fingerprint", "way"]]
+
+
+def test_a_cloud_of_near_copies_is_spread_over_tasks(spark):
+    random = Random(0)
+    centre = random.getrandbits(63)
+    cloud = {flipped(centre, random.sample(range(64), random.randint(1, 4))) for _ in range(3000)}
+    assert busiest_task_share(_shared_cells(fingerprint_table(wide_session(spark), cloud))) < 0.125
+
+
+def test_null_and_repeated_fingerprints_add_no_pair(spark):
+    assert_same_rows(close_fingerprints(fingerprint_table(spark, [None, None, 0, 0, 3, -1, -1])), [(0, 3)])
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     one, two, three = prose(1, 50), prose(2, 50), prose(3, 50)
     rows = [(5, one), (3, one.upper()), (None, one), *[(3, two), (None, three)] * 2, (8, None), (9, "")]
