@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
+_DIGEST_BYTES = 32
 
 
 def tag_occurrences(tags: Column) -> Column:
@@ -44,3 +45,8 @@ def without_markup(html: Column) -> Column:
 def digest(text: Column) -> Column:
     """A 32-byte SHA-256 stand-in for a long text that is only compared; null for null."""
     return F.unhex(F.sha2(text, 256))
+
+
+def digest_if_long(text: Column) -> Column:
+    """A text's own bytes if they are fewer than its `digest`, or else that. Their lengths keep the two kinds apart."""
+    return F.when(F.octet_length(text) < _DIGEST_BYTES, text.cast("binary")).otherwise(digest(text))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devtide.functions.text import digest
+from devtide.functions.text import digest_if_long
 from devtide.operators.ranking import latest_per_key
 from devtide.operators.skew_join import find_hot_keys, skew_join
 from devtide.sources.dumps import parse_profiles
@@ -51,11 +51,11 @@ def current_commits(profiles: DataFrame, *fields: str) -> DataFrame:
 def distinct_commits(profiles: DataFrame) -> DataFrame:
     """`repo_id`, `author_id` and `commit_at` of each commit, once however many entries list it.
 
-    A commit has no id, so those three and its message identify it. Only a digest of the message is shuffled.
+    A commit has no id, so those three and its message identify it. Of a long message only a digest is shuffled.
     """
     identities = F.transform(
         entries("commit_list", "repo_id", "author_id", "commit_at", "message"),
-        lambda commit: commit.withField("message", digest(commit["message"])),
+        lambda commit: commit.withField("message", digest_if_long(commit["message"])),
     )
     commits = current_profiles(profiles, identities.alias("entries")).select(F.inline("entries"))
     return commits.distinct().drop("message")
